@@ -85,6 +85,21 @@ def subject(prefix: str, report: Column, schedule: Column, run_date: Column) ->
     return F.coalesce(*lines)
 
 
+def notice_body() -> Column:
+    """The text of a notice, from the columns of a finished run's manifest."""
+    return F.format_string(
+        "The %s %s report of %s is attached.\n\nPeriod: %s to %s\nRun: %s (%s)\nRows: %d\n",
+        "schedule_type",
+        "report_type",
+        "month_label",
+        F.col("start_time").cast("string"),
+        F.col("end_time").cast("string"),
+        "run_label",
+        "time_zone",
+        "record_count",
+    )
+
+
 def is_delivered(report: Column, schedule: Column) -> Column:
     """Whether the runs of a report and schedule go out to the recipients."""
     matches = (F.when((report == r) & (schedule == s), True) for r, s in SUBJECTS)

@@ -10,7 +10,8 @@ from closebook.functions.clock import wall_time
 from closebook.functions.money import money
 from closebook.models.linear import clamp, linear_pipeline, trait, with_prior
 from closebook.models.store import ModelStore
-from closebook.plans.facts import each_transaction, is_kind, look_up
+from closebook.operators.joins import look_up
+from closebook.plans.facts import each_transaction, is_kind
 from closebook.sources.tables import load_tables
 from closebook.storage.scratch import materialize, output_folder
 
@@ -26,8 +27,9 @@ def describe_claims(claims: DataFrame, transactions: DataFrame, policies: DataFr
     paid = each_transaction(
         transactions.where(is_kind("payment")), "claim_id", "booked_at", "amount"
     )
+    report_times = reported.select("claim_id", "reported_at")
     per_claim = (
-        look_up(paid, reported, "claim_id", "reported_at")
+        look_up(paid, report_times, "claim_id", "txn_id", source=transactions)
         .where(F.col("booked_at") < F.col("reported_at") + HORIZON)
         .groupBy("claim_id")
         .agg(F.sum("amount").alias("amount"))
@@ -38,8 +40,9 @@ def describe_claims(claims: DataFrame, transactions: DataFrame, policies: DataFr
     delay = F.datediff(reported_on, F.col("loss_at").cast("date"))
     traits = F.array(*(trait(name, F.col(name)) for name in ("cause", "injured", "vehicle.body")))
     covers = F.transform(F.coalesce("coverages", F.array()), lambda code: trait("cover", code))
+    insured = policies.select("policy_id", "vehicle", "coverages")
     return (
-        look_up(reported, policies, "policy_id", "vehicle", "coverages")
+        look_up(reported, insured, "policy_id", "claim_id")
         .join(per_claim, "claim_id", "left")
         .select(
             "claim_id",

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.operators.joins import look_up
 from closebook.operators.runs import union_all
 from closebook.storage.scratch import materialize
 
@@ -16,7 +17,7 @@ def _extend(paths: DataFrame, known: DataFrame, sums: Sequence[str]) -> DataFram
     lowest id on it, and ``lowest_ahead`` the lowest on the stretch that was added last.
     """
     ahead = known.select(F.col("id").alias("next"), F.struct("*").alias("ahead"))
-    return paths.join(ahead, "next", "left").select(
+    return look_up(paths, ahead, "next", "id").select(
         "id",
         F.col("ahead.next").alias("next"),
         F.coalesce("ahead.last", "last").alias("last"),
@@ -57,7 +58,7 @@ def follow_links(rows: DataFrame, key: str, link: str, sums: Sequence[str] = ())
         known = union_all(*finished, paths).select("id", "next", "last", "lowest", *totals)
         finished.append(paths.where(~unfinished))
         paths = materialize(_extend(paths.where(unfinished), known, totals))
-        if paths.where("moved").isEmpty():
+        if not all(paths.agg(F.bool_or(unfinished), F.bool_or("moved")).first()):
             break
 
     return union_all(*finished, paths).select(

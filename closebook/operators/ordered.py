@@ -126,21 +126,16 @@ def scan_groups(
     )
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), name: str = "row_no"
-) -> DataFrame:
-    """Number the rows of each group from 1, in the given order or else in the one they have.
+def number_rows(rows: DataFrame, keys: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
+    """Add ``row_no``, from 1 in each group. With no keys and no order, rows keep the one they have.
 
-    Meant for few, large groups. It needs no window over the rows: a number is the row's position
-    in its slice plus the group's rows in the slices before.
+    For groups that are few, such as runs: a row for every group and slice is broadcast. In return
+    there is no window over the rows, since a number is the row's position in its slice plus the
+    group's rows in the slices before.
     """
-    ordered = rows
-    if order:
-        ordered = rows.orderBy(*keys, *order)
-    elif keys:
-        arrived = rows.withColumn(_POSITION, F.monotonically_increasing_id())
-        ordered = arrived.sortWithinPartitions(*keys, _POSITION)
-    sliced = _pin(ordered)
+    if keys and not order:
+        raise ValueError("groups need an order, or each would be a single slice")
+    sliced = _pin(rows.orderBy(*keys, *order) if order else rows)
 
     earlier = Window.partitionBy(*keys).orderBy(_SLICE)
     offsets = (
@@ -148,5 +143,5 @@ def number_rows(
         .agg(F.count("*").alias("_rows"), F.max(_POSITION).alias("_last"))
         .select(*keys, _SLICE, (F.sum("_rows").over(earlier) - F.col("_last")).alias("_offset"))
     )
-    numbered = _attach(sliced, offsets, [_SLICE, *keys], "left")
-    return numbered.select(*rows.columns, (F.col(_POSITION) + F.col("_offset")).alias(name))
+    numbered = _attach(sliced, F.broadcast(offsets), [_SLICE, *keys], "left")
+    return numbered.select(*rows.columns, (F.col(_POSITION) + F.col("_offset")).alias("row_no"))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from closebook.functions.clock import business_time
 from closebook.functions.money import money, total
 from closebook.functions.periods import DAILY, MONTHLY, period, reporting_run
+from closebook.operators.joins import look_up
 from closebook.operators.ordered import scan_groups, sum_before
 from closebook.operators.runs import RUN_COLUMNS, assign_runs, union_all
-from closebook.plans.facts import each_payment, look_up, money_rows, paid_run, settled
+from closebook.plans.facts import each_payment, money_rows, paid_run, settled
 from closebook.sources.tables import load_table, load_tables
 from closebook.storage.scratch import materialize, output_folder
 from closebook.storage.tables import save_table
@@ -70,6 +71,7 @@ def inspect_rows(
     Each has its ``faults``, and the number of ``ids`` and ``raw_rows`` that it stands for.
     """
     copies = rows.groupBy(row_id, time, "amount", parent_id, "loaded_at").count()
+    known = parents.select(parent_id, F.lit(True).alias("known"))
     loaded = business_time("loaded_at")
     tests = (
         F.col(time).isNull(),
@@ -79,7 +81,7 @@ def inspect_rows(
         F.coalesce(F.col(time) > loaded, F.lit(False)),
     )
     return (
-        look_up(copies, parents, parent_id, F.lit(True).alias("known"))
+        look_up(copies, known, parent_id, row_id, source=rows)
         .groupBy(
             loaded.cast("date").alias("load_date"),
             F.when(F.greatest(*tests), F.col(row_id)).alias("row_id"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from closebook.functions import periods
 from closebook.functions.labels import CUST_LOSS, PAYMENT
 from closebook.functions.money import money, total, total_over
 from closebook.functions.periods import DAILY, MONTHLY, SCHEDULES, WEEKLY
+from closebook.operators.joins import look_up
 from closebook.operators.runs import (
     RUN_COLUMNS,
     assign_runs,
@@ -20,7 +22,7 @@ from closebook.operators.runs import (
     to_date,
     union_all,
 )
-from closebook.plans.facts import each_payment, each_transaction, look_up, sum_by_owner
+from closebook.plans.facts import each_payment, each_transaction, sum_by_owner
 from closebook.plans.requests import accepted, quarantine_requests
 from closebook.session import local_frame, side_by_side
 from closebook.sources.tables import load_table, load_tables
@@ -38,14 +40,18 @@ def payments_by_run(
 
 
 def payment_report_rows(
-    payments: DataFrame, policyholders: DataFrame, schedules: Sequence[str]
+    payments: DataFrame,
+    policyholders: DataFrame,
+    schedules: Sequence[str],
+    between: tuple[date, date] | None = None,
 ) -> DataFrame:
-    """The rows of every run of the payment report."""
+    """The rows of every run of the payment report, or of the runs due between two dates."""
     rows = each_payment(payments, "paid_at", "customer_id", "amount", "status")
-    named = look_up(rows, policyholders, "customer_id", "customer_name").select(
+    names = policyholders.select("customer_id", "customer_name")
+    named = look_up(rows, names, "customer_id", "payment_id", source=payments).select(
         "payment_id", "paid_at", "customer_id", "customer_name", "amount", "status"
     )
-    return assign_runs(named, "paid_at", schedules)
+    return assign_runs(named, "paid_at", schedules, between)
 
 
 def loss_report_rows(
@@ -136,7 +142,9 @@ def backfill_progress(store: RunStore) -> DataFrame:
         [(*run, stored.notes.get("attempt")) for run, stored in store.finished().items()],
         f"{RUN_SCHEMA}, attempt int",
     )
-    sizes = store.read().groupBy(RUN_COLUMNS).agg(F.count("*").alias("n"), total().alias("amount"))
+    no_rows = finished.withColumn("amount", F.lit(0))
+    rows = store.read() if store.exists() else no_rows
+    sizes = rows.groupBy(RUN_COLUMNS).agg(F.count("*").alias("n"), total().alias("amount"))
     return finished.join(sizes, RUN_COLUMNS, "left").select(
         *RUN_COLUMNS,
         F.coalesce("n", F.lit(0)).alias("record_count"),
@@ -145,6 +153,17 @@ def backfill_progress(store: RunStore) -> DataFrame:
     )
 
 
+def resume_payment_backfill(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, schedule: str = WEEKLY
+) -> DataFrame:
+    """Store the payment runs that earlier attempts didn't finish, and list all finished runs."""
+    payments, policyholders = load_tables(spark, data_dir, "payments", "policyholders")
+    store = RunStore(spark, output_folder(spark, out_dir), PAYMENT)
+    rows_between = partial(payment_report_rows, payments, policyholders, [schedule])
+    resume_backfill(store, runs_spanning(payments, "paid_at", schedule), rows_between)
+    return backfill_progress(store)
+
+
 def serve_requests(requests: DataFrame, reports: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Store every period that a queue asks for, and enter each request in ``request_manifest``.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions import clock
-from closebook.functions.periods import DAILY, MONTHLY, SCHEDULES, WEEKLY, period
+from closebook.functions.periods import DAILY, MONTHLY, SCHEDULES, WEEKLY, due_date, period
 from closebook.operators.copies import once
 from closebook.operators.runs import assign_runs, filter_period, union_all
 from closebook.plans.requests import with_run_clock
@@ -51,6 +51,29 @@ def report_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _period_calendar(spark: SparkSession, data_dir: str, schedule: str) -> DataFrame:
+    days = load_table(spark, data_dir, "payments").select(
+        clock.business_time("loaded_at").cast("date").alias("run_date")
+    )
+    dated = days.distinct().withColumn("period", period(schedule, "run_date"))
+    return dated.select("run_date", due_date(schedule, "run_date").alias("due_date"), "period.*")
+
+
+def daily_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily period of every business date on which payments were loaded."""
+    return _period_calendar(spark, data_dir, DAILY)
+
+
+def weekly_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly period of every business date on which payments were loaded."""
+    return _period_calendar(spark, data_dir, WEEKLY)
+
+
+def monthly_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly period of every business date on which payments were loaded."""
+    return _period_calendar(spark, data_dir, MONTHLY)
+
+
 def prior_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Thursday-to-Wednesday week that ends on or before each request's clock."""
     return (

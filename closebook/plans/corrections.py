@@ -1,5 +1,7 @@
 """Corrections from the billing system: merge them, show what they restate, keep their history."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from closebook.functions.periods import DAILY, reporting_run
 from closebook.operators.copies import latest, once
 from closebook.operators.ordered import first_after, last_before, scan_groups, sum_before
 from closebook.operators.runs import union_all
+from closebook.plans.facts import paid_run
 from closebook.sources.tables import load_tables
 from closebook.storage.scratch import materialize, output_folder
 from closebook.storage.tables import KeyedTable, Table, save_table
@@ -126,6 +129,27 @@ def payment_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return restate_runs(*load_tables(spark, data_dir, "payments", "payment_changes"))
 
 
+def payments_as_of(payments: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:
+    """The payments as the source held them at an instant: loaded, and corrected, by then."""
+    loaded = payments.where(F.col("loaded_at") <= moment).select(
+        "payment_id", F.lit(False).alias("deleted"), *VALUES
+    )
+    changed = changed_states(changes.where(F.col("changed_at") <= moment)).drop("changed_at")
+    # The loaded row has no change_id, and so gives way to any change.
+    states = latest(union_all(loaded, changed), ["payment_id"], ["change_id"])
+    return states.where(~F.col("deleted")).select(
+        "payment_id", *VALUES, F.col("change_id").alias("last_change_id")
+    )
+
+
+def payment_report_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 7, 1, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Every daily payment report as a rerun at a past instant would have shown it."""
+    states = payments_as_of(*load_tables(spark, data_dir, "payments", "payment_changes"), moment)
+    return states.where(F.col("paid_at").isNotNull()).select(paid_run(DAILY), "*")
+
+
 def version_history(payments: DataFrame, changes: DataFrame) -> DataFrame:
     """Every distinct state of each payment, numbered, with its span of validity in UTC.
 

@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from closebook.functions.money import money, total, total_over
 from closebook.functions.periods import MONTHLY
+from closebook.operators.joins import look_up
 from closebook.operators.runs import fill_quiet_runs, to_date
 from closebook.plans.facts import (
     UNKNOWN,
     booked_run,
     each_transaction,
     is_kind,
-    look_up,
-    with_territory,
-    with_typecode,
+    with_claim_territory,
 )
 from closebook.sources.tables import load_tables
 
@@ -26,7 +25,9 @@ def _by_coverage(transactions: DataFrame, coverage_types: DataFrame, *columns: s
     rows = each_transaction(
         transactions, booked_run(MONTHLY), "coverage_type_id", "amount", *columns
     )
-    return with_typecode(rows, coverage_types)
+    codes = coverage_types.select("coverage_type_id", "typecode")
+    coded = look_up(rows, codes, "coverage_type_id", "txn_id", source=transactions)
+    return coded.fillna({"typecode": UNKNOWN})
 
 
 def break_down_losses(
@@ -38,7 +39,6 @@ def break_down_losses(
         .groupBy("run_date", "typecode", "claim_id")
         .agg(F.count("*").alias("losses"), F.sum("amount").alias("amount"))
     )
-    placed = look_up(per_claim, with_territory(claims, policyholders), "claim_id", "territory")
 
     def label(name: str) -> Column:
         return F.coalesce(name, F.lit("all")).alias(name)
@@ -46,7 +46,7 @@ def break_down_losses(
     levels = F.lit(["detail", "coverage", "territory", "total"])
     splits = [("typecode", "territory"), ("typecode",), ("territory",), ()]
     return (
-        placed.fillna({"territory": UNKNOWN})
+        with_claim_territory(per_claim, claims, policyholders)
         .groupingSets([("run_date", *split) for split in splits], "run_date", *splits[0])
         .agg(
             levels[F.grouping_id().cast("int")].alias("level"),

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from closebook.functions.money import money, total, total_over
 from closebook.functions.periods import MONTHLY, shift_run
 from closebook.operators.chains import follow_links
+from closebook.operators.joins import look_up
 from closebook.operators.runs import to_date, union_all
 from closebook.plans.facts import (
     booked_run,
     each_payment,
     each_transaction,
-    look_up,
     paid_run,
     settled,
     sum_by_owner,
@@ -148,7 +148,8 @@ def rank_customers(losses: DataFrame, policyholders: DataFrame, places: int) ->
         .agg(F.count("*").cast("int").alias("previous_place"))
     )
     names = policyholders.join(top, "customer_id", "left_semi")
-    return look_up(top.join(previous, entry, "left"), names, "customer_id", "customer_name").select(
+    described = top.join(previous, entry, "left").join(names, "customer_id", "left")
+    return described.select(
         "run_date", "place", "customer_id", "customer_name", "period_amount", "previous_place"
     )
 
@@ -182,7 +183,7 @@ def group_merged_accounts(
             F.count("*").alias("group_accounts"), total("own_amount").alias("group_amount")
         )
     )
-    grouped = look_up(accounts, groups, "survivor_id", "group_accounts", "group_amount")
+    grouped = look_up(accounts, groups, "survivor_id", "customer_id")
     return grouped.select(*accounts.columns, "group_accounts", "group_amount")
 
 

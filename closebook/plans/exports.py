@@ -12,9 +12,9 @@ from closebook.functions.labels import PAYMENT, parse_file_name
 from closebook.functions.money import total
 from closebook.functions.periods import MONTHLY, reporting_run
 from closebook.operators.copies import once
+from closebook.operators.joins import look_up
 from closebook.operators.runs import assign_runs
 from closebook.plans.backfills import payments_by_run
-from closebook.plans.facts import look_up
 from closebook.sources.tables import load_table, load_tables
 from closebook.sources.workbooks import base_name
 from closebook.storage.runs import CsvRunStore
@@ -62,7 +62,7 @@ def workbook_export(
     rows = payments_by_run(load_table(spark, data_dir, "payments"), [MONTHLY]).drop("schedule_type")
     root = f"{output_folder(spark, out_dir)}/workbooks"
     store = WorkbookStore(spark, root, PAYMENT, rows_per_file=rows_per_file)
-    runs = store.write_runs(rows, MONTHLY, expected_runs, order_by=["paid_at", "payment_id"])
+    runs = store.write_runs(rows, MONTHLY, ["paid_at", "payment_id"], expected_runs)
     return control_totals(store.read(runs), store.prefix)
 
 
@@ -70,7 +70,8 @@ def payment_details(payments: DataFrame, policies: DataFrame) -> DataFrame:
     """Every payment with its memo and its policy's terms, by the month in which it was loaded."""
     terms = "term_start", "autopay", "driving_score", "coverages"
     rows = once(payments, "payment_id", "policy_id", "amount", "loaded_at", "memo")
-    return look_up(rows, policies, "policy_id", *terms).select(
+    terms_by_policy = policies.select("policy_id", *terms)
+    return look_up(rows, terms_by_policy, "policy_id", "payment_id", source=payments).select(
         reporting_run(MONTHLY, business_time("loaded_at")).alias("run_date"),
         "payment_id",
         "amount",
@@ -87,7 +88,7 @@ def workbook_cell_types(
     root = f"{output_folder(spark, out_dir)}/workbooks"
     store = WorkbookStore(spark, root, "payment_detail", rows_per_file=rows_per_file)
     details = payment_details(*load_tables(spark, data_dir, "payments", "policies"))
-    sheets = store.read(store.write_runs(details, MONTHLY))
+    sheets = store.read(store.write_runs(details, MONTHLY, ["payment_id"]))
 
     score, score_kind = F.col("values.driving_score"), F.col("kinds.driving_score")
     infinity = F.when(score == float("inf"), "inf").when(score == float("-inf"), "-inf")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from closebook.operators.copies import once
 from closebook.sources.catalog import attach_tables, read_table
-from closebook.storage.scratch import new_folder
+from closebook.sources.tables import load_table
+from closebook.storage.scratch import new_folder, output_folder
 from closebook.storage.tables import Table
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -46,3 +47,10 @@ def extract_new_rows(
     number = copy.mark("extract_no", 0) + 1
     rows = once(fresh, row_id, *source.drop(row_id).columns).withColumn("extract_no", F.lit(number))
     copy.append(rows, loaded_before_micros=end, extract_no=number)
+
+
+def extract_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring ``payments_copy`` up to date with the payments loaded since the last extract."""
+    copy = Table(spark, f"{output_folder(spark, out_dir)}/payments_copy")
+    extract_new_rows(load_table(spark, data_dir, "payments"), "payment_id", copy)
+    return copy.read()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.periods import reporting_run
 from closebook.operators.copies import once
+from closebook.operators.joins import look_up
 
 UNKNOWN = "unknown"
 
@@ -76,21 +77,15 @@ def sum_by_owner(
     )
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, *columns: Column | str) -> DataFrame:
-    """Add columns from a table that has each key once; null where it lacks the key.
+def with_territory(rows: DataFrame, row_id: str, policyholders: DataFrame) -> DataFrame:
+    """Add the ``territory`` of each row's customer, or 'unknown'."""
+    territories = policyholders.select("customer_id", "territory")
+    return look_up(rows, territories, "customer_id", row_id).fillna({"territory": UNKNOWN})
 
-    Spark broadcasts the table if its measured size allows. Otherwise both sides are shuffled
-    straight into the join, the shape in which adaptive execution splits a hot key over many tasks.
-    """
-    return rows.join(table.select(key, *columns), key, "left")
-
-
-def with_typecode(rows: DataFrame, coverage_types: DataFrame) -> DataFrame:
-    """Add the ``typecode`` of each row's ``coverage_type_id``, or 'unknown'."""
-    coded = look_up(rows, coverage_types, "coverage_type_id", "typecode")
-    return coded.fillna({"typecode": UNKNOWN})
 
-
-def with_territory(rows: DataFrame, policyholders: DataFrame) -> DataFrame:
-    """Add the ``territory`` of each row's ``customer_id``, or 'unknown'."""
-    return look_up(rows, policyholders, "customer_id", "territory").fillna({"territory": UNKNOWN})
+def with_claim_territory(
+    per_claim: DataFrame, claims: DataFrame, policyholders: DataFrame
+) -> DataFrame:
+    """Add the ``territory`` of the claim's customer, or 'unknown', to rows summed per claim."""
+    placed = with_territory(claims, "claim_id", policyholders).select("claim_id", "territory")
+    return per_claim.join(placed, "claim_id", "left").fillna({"territory": UNKNOWN})

@@ -11,11 +11,10 @@ from closebook.operators.chains import follow_links
 from closebook.operators.runs import in_runs, union_all
 from closebook.operators.spans import merge_spans
 from closebook.plans.facts import (
-    UNKNOWN,
     booked_run,
     each_transaction,
-    look_up,
     sum_by_owner,
+    with_claim_territory,
     with_territory,
 )
 from closebook.sources.tables import load_table, load_tables
@@ -113,17 +112,16 @@ def compare_losses_with_premium(
     last_run: date,
 ) -> DataFrame:
     """Earned premium, booked losses and their ratio, per monthly run and territory."""
-    earned = earn_premium(with_territory(policies, policyholders), first_run, last_run)
+    earned = earn_premium(with_territory(policies, "policy_id", policyholders), first_run, last_run)
     in_range = transactions.where(in_runs("booked_at", [MONTHLY], first_run, last_run))
     booked = (
         each_transaction(in_range, "claim_id", booked_run(MONTHLY), "amount")
         .groupBy("claim_id", "run_date")
         .agg(F.sum("amount").alias("amount"))
     )
-    losses = look_up(booked, with_territory(claims, policyholders), "claim_id", "territory")
     premium = F.col("earned_premium")
     return (
-        union_all(earned, losses.fillna({"territory": UNKNOWN}))
+        union_all(earned, with_claim_territory(booked, claims, policyholders))
         .groupBy("run_date", "territory")
         .agg(
             F.coalesce(F.sum(premium), F.lit(0.0)).alias("earned_premium"),

@@ -19,13 +19,18 @@ _SETTINGS_LOCK = Lock()
 _HOLDERS: Counter[tuple[SparkSession, str]] = Counter()
 
 
-def build_session(name: str = "closebook") -> SparkSession:
-    """A session for the command line. Cluster size and folders come from ``spark-submit``."""
+def session_builder(name: str = "closebook") -> SparkSession.Builder:
+    """The settings that suit these jobs. Cluster size and folders come from ``spark-submit``.
+
+    The skew settings are for the joins in SQL templates. Beyond 2,000 shuffle partitions Spark
+    averages the block sizes unless told otherwise, and then no longer sees a hot key.
+    """
     return (
         SparkSession.builder.appName(name)
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.shuffle.accurateBlockSkewedFactor", "5")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
-        .getOrCreate()
     )
 
 

@@ -43,7 +43,9 @@ class Folder:
         finally:
             stream.close()
         target = self._at(name)
-        created = not self._system.exists(target) and self._system.rename(draft, target)
-        if not created:
-            self._system.delete(draft, False)
-        return created
+        if not self._system.exists(target) and self._system.rename(draft, target):
+            return True
+        self._system.delete(draft, False)
+        if not self._system.exists(target):
+            raise OSError(f"could not create {self.path}/{name}")
+        return False

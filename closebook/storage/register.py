@@ -101,10 +101,10 @@ class Register:
 
     def superseded(self) -> list[str]:
         """Folders of writes that were replaced or never finished. Ask while no job is writing."""
-        entry = self.latest()
-        return [
-            f"{self.root.path}/{found}"
-            for name, current in sorted(entry.writes.items())
-            for found in self.root.glob(posixpath.join(name, f"{WRITE_ID}=*"))
-            if found.rpartition("=")[2] not in current
-        ]
+        writes = self.latest().writes
+        current = {self.folder(name, id_) for name, ids in writes.items() for id_ in ids}
+        found, level = [], "*=*"
+        while folders := self.root.glob(level):
+            found += [f"{self.root.path}/{name}" for name in folders if f"{WRITE_ID}=" in name]
+            level += "/*=*"
+        return sorted(set(found) - current)

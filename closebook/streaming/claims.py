@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from closebook.functions.money import total
 from closebook.functions.periods import WEEKLY, reporting_run
+from closebook.operators.joins import look_up
 from closebook.operators.runs import union_all
-from closebook.plans.facts import booked_run, each_transaction, is_kind, look_up
+from closebook.plans.facts import booked_run, each_transaction, is_kind
 from closebook.sources.tables import load_table, stream_table
 from closebook.storage.scratch import materialize, output_folder
 from closebook.storage.tables import KeyedTable, Table
@@ -103,14 +104,9 @@ def stream_loss_attribution(
         new_claims = batch.where(F.col("txn_id").isNull()).select(claim_columns)
         known_claims.append_new(new_claims.distinct(), "claim_id")
         candidates = union_all(batch, waiting.read()) if waiting.exists() else batch
-        tried = materialize(
-            look_up(
-                each_transaction(candidates, *loss_columns),
-                known_claims.read(),
-                *claim_columns,
-                F.lit(True).alias("found"),
-            )
-        )
+        claims = known_claims.read().withColumn("found", F.lit(True))
+        losses = each_transaction(candidates, *loss_columns)
+        tried = materialize(look_up(losses, claims, "claim_id", "txn_id", source=candidates))
         age = F.datediff(F.col("booked_at").cast("date"), F.col("reported_at").cast("date"))
         rows = tried.where("found").select(
             "txn_id",

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from closebook.functions.clock import business_time
 from closebook.functions.money import total
 from closebook.functions.periods import DAILY, closing_time, reporting_run
+from closebook.operators.joins import look_up
 from closebook.plans.corrections import CorrectedPayments
-from closebook.plans.facts import each_payment, look_up, paid_run, settled
+from closebook.plans.facts import each_payment, paid_run, settled
 from closebook.sources.tables import load_table, stream_table
 from closebook.storage.scratch import materialize, output_folder
 from closebook.storage.tables import KeyedTable, Table
@@ -25,7 +26,7 @@ def stream_payment_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Add arriving payments to their daily run in ``live_payment_report``, however late."""
-    policyholders = load_table(spark, data_dir, "policyholders")
+    names = load_table(spark, data_dir, "policyholders").select("customer_id", "customer_name")
     store = Table(spark, f"{output_folder(spark, out_dir)}/live_payment_report", ["run_date"])
     payments = stream_table(spark, data_dir, "payments").select(
         "payment_id", "paid_at", "customer_id", "amount", _loaded_after_close().alias("late")
@@ -33,7 +34,7 @@ def stream_payment_report(
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         paid = each_payment(batch, paid_run(DAILY), "paid_at", "customer_id", "amount", "late")
-        rows = look_up(paid, policyholders, "customer_id", "customer_name").select(
+        rows = look_up(paid, names, "customer_id", "payment_id", source=batch).select(
             "payment_id", "run_date", "paid_at", "customer_id", "customer_name", "amount", "late"
         )
         store.append_new(rows, "payment_id")

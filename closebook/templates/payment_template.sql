@@ -6,6 +6,7 @@ WITH paid AS (
     WHERE paid_at >= TIMESTAMP_NTZ '#start_time#'
       AND paid_at < TIMESTAMP_NTZ '#end_time#' + INTERVAL 1 SECOND
 )
+-- Adaptive execution splits this join wherever one customer has a large share of the payments.
 SELECT payment_id, paid_at, customer_id, customer_name, amount, status
 FROM paid
 LEFT JOIN policyholders USING (customer_id)
