@@ -25,9 +25,14 @@ def wall_time(value: date | datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def add_microseconds(time: Column, count: Column) -> Column:
+    """A wall time moved on by the clock face."""
+    return time + F.expr("INTERVAL 1 MICROSECOND") * count
+
+
 def utc_time(instant: Column | str) -> Column:
     """An instant as UTC wall time."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_time(date(1970, 1, 1)))
+    return add_microseconds(wall_time(date(1970, 1, 1)), F.unix_micros(instant))
 
 
 def utc_to_business(utc: Column, zone: str = BUSINESS_ZONE) -> Column:
@@ -37,7 +42,7 @@ def utc_to_business(utc: Column, zone: str = BUSINESS_ZONE) -> Column:
 
 def business_time(instant: Column | str, zone: str = BUSINESS_ZONE) -> Column:
     """An instant as wall time in the business zone, with daylight saving as it applied then."""
-    return utc_to_business(utc_time(instant), zone)
+    return utc_time(F.from_utc_timestamp(instant, zone))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -1,7 +1,5 @@
 """Checks on the reports themselves: gaps at the cut-offs, faulty source rows, an audit sample."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,15 +125,15 @@ def source_quality_audit(
     return count_faults(findings)
 
 
-def sample_by_money(payments: DataFrame, interval: Decimal = Decimal("5000.00")) -> DataFrame:
+def sample_by_money(payments: DataFrame, interval: int = 5000) -> DataFrame:
     """A monetary-unit sample of each monthly run's settled charges.
 
-    The run's money is laid end to end in order of payment. A point lies in the middle of every
-    ``interval``, and a payment is drawn with as many ``hits`` as it holds points.
+    The run's money is laid end to end in order of payment. A point lies on the whole amount in the
+    middle of every ``interval``, and a payment is drawn with as many ``hits`` as it holds points.
     """
 
     def points_up_to(amount: Column) -> Column:
-        return F.call_function("div", amount + F.lit(interval / 2), F.lit(interval))
+        return F.call_function("div", amount.cast("bigint") + interval // 2, F.lit(interval))
 
     charges = settled(payments).where(F.col("amount") > 0)
     summed = scan_groups(

@@ -66,6 +66,7 @@ class SparkTables:
         self.session.conf.set("spark.sql.session.timeZone", BUSINESS_ZONE)
         self.session.conf.set("spark.sql.timestampType", "TIMESTAMP_NTZ")
         self.session.conf.set("spark.sql.runSQLOnFiles", "false")
+        self.session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
         folder = Folder(spark, data_dir)
         self._unopened = {
             name.removesuffix(".parquet").lower(): f"{folder.path}/{name}"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 
 from closebook.functions.clock import utc_time
 from closebook.functions.periods import WEEKLY, reporting_run
-from closebook.session import session_settings
+from closebook.session import local_frame, session_settings
 from closebook.storage.scratch import materialize
 from closebook.storage.tables import KeyedTable, Table
 
@@ -22,6 +22,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The number of the empty batch that creates the tables when no file has arrived yet.
+_BEFORE_ANY_FILE = -1
+
 
 def run_stream(
     stream: DataFrame,
@@ -47,6 +50,8 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    if not target.exists():
+        apply_batch(local_frame(stream.sparkSession, [], stream.schema), _BEFORE_ANY_FILE)
 
 
 def add_to_totals(
@@ -56,7 +61,7 @@ def add_to_totals(
 
     The rows have the table's columns, so the same aggregates combine rows and totals.
     """
-    if totals.mark("batch", -1) >= batch_id:
+    if totals.mark("batch") == batch_id:
         return
     changed = rows.groupBy(totals.key).agg(*aggregates)
     if totals.exists():

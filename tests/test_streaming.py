@@ -45,6 +45,16 @@ def test_shuffled_pieces_with_a_stop_after_each_table(
     assert not spark.streams.active
 
 
+def test_stream_may_start_before_its_first_file_but_not_without_its_table(spark, tmp_path):
+    job, arguments = payments.stream_daily_payment_totals, (spark, tmp_path, tmp_path / "out")
+    with pytest.raises(FileNotFoundError, match="no table payments"):
+        job(*arguments)
+    (tmp_path / "payments.parquet").mkdir()
+    assert job(*arguments).isEmpty()
+    write_tables(tmp_path, {"payments": odd_tables()["payments"]})
+    assert_matches_sql(job(*arguments), job, tmp_path)
+
+
 def test_every_request_is_delivered_or_set_aside_with_a_reason(spark, tmp_path):
     queue = odd_tables()["report_requests"]
     only_dev = [{"environment": "dev", "email": "dev@example.com"}]

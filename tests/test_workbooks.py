@@ -1,8 +1,10 @@
 """Workbooks: their look, their cells, their parts, and reading them back."""
 
+import json
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,13 +106,11 @@ def test_parts_keep_the_order_and_a_rerun_leaves_none_over(spark, settings, tmp_
     assert store.read().select("row_no").collect() == [(0,)]
 
 
-def test_interrupted_file_never_takes_its_name(spark, tmp_path):
-    file = {"path": str(tmp_path / "a.xlsx"), "longest": [1], "rows": 2, "size": 0}
-    schema = """run_date date, xml binary,
-        file struct<path string, longest array<int>, rows bigint, size bigint>"""
+def test_interrupted_file_never_takes_its_name(tmp_path):
+    file = json.dumps({"label": "a", "path": str(tmp_path / "a.xlsx"), "longest": [1], "rows": 2})
 
     def batches():
-        yield from local_frame(spark, [(RUN.run_date, b"<row/>", file)], schema).toArrow().to_batches()
+        yield pa.record_batch({"file": [file, None], "xml": [None, b"<row/>"]})
         raise ConnectionError
 
     with pytest.raises(ConnectionError):
