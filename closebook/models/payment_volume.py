@@ -47,7 +47,7 @@ def train(counts: DataFrame, before: date, store: ModelStore) -> None:
         labelCol="actual_count", weightCol="weight", regParam=1e-3, solver="normal"
     )
     examples = _describe(history, counts).withColumn("weight", weight)
-    store.train(Pipeline(stages=[regression]), materialize(examples))
+    store.train(Pipeline(stages=[regression]), materialize(examples.orderBy("run_date")))
 
 
 def forecast(counts: DataFrame, first_run: date, last_run: date, store: ModelStore) -> DataFrame:

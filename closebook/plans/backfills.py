@@ -121,13 +121,13 @@ def resume_backfill(
     oldest first in steps of some calendar months. A step's runs, empty ones included, enter the
     store's register together and with the attempt's number, so a stop loses at most one step.
     """
-    finished = store.finished()
-    attempt = 1 + max((run.notes.get("attempt", 0) for run in finished.values()), default=0)
+    attempt = store.mark("attempt", 0) + 1
+    store.register.publish(marks={"attempt": attempt})
 
     def step_of(run: Run) -> int:
         return (run.run_date.year * 12 + run.run_date.month - 1) // months_per_step
 
-    pending = sorted(set(runs) - set(finished), key=lambda run: run.run_date)
+    pending = sorted(set(runs) - set(store.finished()), key=lambda run: run.run_date)
     for _, members in groupby(pending, step_of):
         step = list(members)
         rows = rows_between((step[0].run_date, step[-1].run_date))

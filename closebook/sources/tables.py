@@ -45,7 +45,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """A source table as a stream of its files, present and future."""
-    if not Folder(spark, data_dir).glob(f"{name}.parquet"):
+    if not Folder(spark, data_dir).exists(f"{name}.parquet"):
         raise FileNotFoundError(f"no table {name} in {data_dir}")
     # The braces make the path a pattern, and only a pattern may name a single file to stream.
     return (

@@ -26,6 +26,10 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
 
+    def exists(self, name: str) -> bool:
+        """Whether a file or folder is there."""
+        return self._system.exists(self._at(name))
+
     def read_text(self, name: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._system.open(self._at(name))
@@ -42,10 +46,9 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._at(name)
-        if not self._system.exists(target) and self._system.rename(draft, target):
+        if not self.exists(name) and self._system.rename(draft, self._at(name)):
             return True
         self._system.delete(draft, False)
-        if not self._system.exists(target):
+        if not self.exists(name):
             raise OSError(f"could not create {self.path}/{name}")
         return False

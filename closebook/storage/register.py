@@ -10,7 +10,8 @@ import json
 import posixpath
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
+from pathlib import PurePosixPath
 from threading import Lock
 
 from pyspark.sql import SparkSession
@@ -48,20 +49,35 @@ class Entry:
     marks: dict = field(default_factory=dict)
 
 
+def _entry_file(number: int) -> str:
+    return f"_register/{number:08d}.json"
+
+
 class Register:
     """The numbered entries in an output's ``_register`` folder, of which the last one holds."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.root = Folder(spark, path)
+        self._seen = 0
+
+    def _last_number(self) -> int:
+        """List the entries once, and from then on look only for the next one."""
+        number = self._seen
+        if not number and (names := self.root.glob("_register/*.json")):
+            number = int(PurePosixPath(names[-1]).stem)
+        while self.root.exists(_entry_file(number + 1)):
+            number += 1
+        self._seen = number
+        return number
 
     def latest(self) -> Entry:
         """The present state; number 0 if nothing was ever published."""
-        names = self.root.glob("_register/*.json")
-        return Entry(**json.loads(self.root.read_text(names[-1]))) if names else Entry()
+        number = self._last_number()
+        return Entry(**json.loads(self.root.read_text(_entry_file(number)))) if number else Entry()
 
     def new_write_id(self) -> str:
         """A unique id that sorts after those of all published writes."""
-        return f"{self.latest().number + 1:08d}-{uuid.uuid4().hex[:8]}"
+        return f"{self._last_number() + 1:08d}-{uuid.uuid4().hex[:8]}"
 
     def folder(self, partition: str, write_id: str) -> str:
         """Where one write keeps its files of one partition."""
@@ -78,7 +94,7 @@ class Register:
 
     def publish(
         self,
-        write: Write,
+        write: Write | None = None,
         replaces: Iterable[str] = (),
         notes: Mapping[str, dict] | None = None,
         marks: Mapping | None = None,
@@ -89,14 +105,14 @@ class Register:
             while True:
                 entry = self.latest()
                 entry.number += 1
-                entry.schema = write.schema.jsonValue()
                 entry.writes.update({name: [] for name in replaces})
-                for name in write.partitions:
-                    entry.writes.setdefault(name, []).append(write.write_id)
+                if write:
+                    entry.schema = write.schema.jsonValue()
+                    for name in write.partitions:
+                        entry.writes.setdefault(name, []).append(write.write_id)
                 entry.notes.update(notes or {})
                 entry.marks.update(marks or {})
-                name = f"_register/{entry.number:08d}.json"
-                if self.root.create_text(name, json.dumps(asdict(entry))):
+                if self.root.create_text(_entry_file(entry.number), json.dumps(vars(entry))):
                     return
 
     def superseded(self) -> list[str]:

@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 @cache
 def _single_machine_folder() -> str:
@@ -34,13 +39,29 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir) if out_dir else new_folder(spark, "output")
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Let the tables that this thread materializes in a block last only until the block ends."""
+    with ExitStack() as cleanups:
+        cleanups.callback(_SCOPE.reset, _SCOPE.set(cleanups))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and carry on from a written table.
 
     That cuts the lineage, fixes anything that could differ on a retry, and gives later joins the
-    true size of the rows.
+    true size of the rows. The table gets a new folder of its own, which is removed at the end of
+    the application or of the enclosing ``scratch_scope``.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = made.getFileSystem(spark._jsc.hadoopConfiguration())
+    if scope := _SCOPE.get():
+        scope.callback(system.delete, made, True)
+    else:
+        system.deleteOnExit(made)
     return spark.read.schema(rows.schema).parquet(path)

@@ -55,7 +55,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything, even an empty write, has been published."""
-        return self.register.latest().number > 0
+        return self.register.latest().schema is not None
 
     def mark(self, name: str, default=None):
         """The last saved value of a mark."""
@@ -109,8 +109,11 @@ class Table:
         self.register.publish(write, write.partitions)
 
     def append(self, rows: DataFrame, **marks) -> None:
-        """Add rows, then rewrite any partition that has come to consist of too many writes."""
+        """Add rows."""
         self.register.publish(self.stage(rows), marks=marks)
+
+    def compact(self) -> None:
+        """Rewrite the partitions that have come to consist of more than ``max_writes`` writes."""
         writes = self.register.latest().writes
         if crowded := [name for name, ids in writes.items() if len(ids) > self.max_writes]:
             self.register.publish(self.stage(self.read(crowded)), crowded)
@@ -128,13 +131,14 @@ class Table:
     def append_new(self, rows: DataFrame, key: str | list[str]) -> None:
         """Add the rows whose key isn't stored yet, so that adding them again changes nothing."""
         self.append(self.without_stored(rows, key))
+        self.compact()
 
 
 class KeyedTable(Table):
     """A table with one row per key, kept current by upserts.
 
-    An upsert writes only the changed rows. Reading lays them over the first write, so the cost of
-    a batch follows its own size and not the table's.
+    An upsert writes only the changed rows. Reading lays them over the first write, and the whole
+    table is rewritten only once in ``max_writes`` upserts.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
@@ -163,6 +167,7 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, **marks) -> None:
         """Insert or replace rows. They must hold each key once, and no null in it."""
         self.append(rows, **marks)
+        self.compact()
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from closebook.functions.clock import utc_time
 from closebook.functions.periods import WEEKLY, reporting_run
 from closebook.session import local_frame, session_settings
-from closebook.storage.scratch import materialize
+from closebook.storage.scratch import materialize, scratch_scope
 from closebook.storage.tables import KeyedTable, Table
 
 # State on the executors' disks and not their heaps, unless the session has chosen otherwise.
@@ -37,9 +37,14 @@ def run_stream(
     Returns once all that has arrived is in. With ``every``, such as ``"1 minute"``, it keeps
     looking for more at that interval until the query is stopped.
     """
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            apply_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (
-        stream.writeStream.foreachBatch(apply_batch)
+        stream.writeStream.foreachBatch(apply_and_tidy)
         .outputMode("update")
         .option("checkpointLocation", f"{target.path}/_checkpoint")
         .trigger(**trigger)
@@ -51,7 +56,7 @@ def run_stream(
     finally:
         query.stop()
     if not target.exists():
-        apply_batch(local_frame(stream.sparkSession, [], stream.schema), _BEFORE_ANY_FILE)
+        apply_and_tidy(local_frame(stream.sparkSession, [], stream.schema), _BEFORE_ANY_FILE)
 
 
 def add_to_totals(
@@ -92,5 +97,6 @@ def total_once(
         fresh = materialize(seen.without_stored(arrived, row_id))
         add_to_totals(totals, contributions(fresh), aggregates, batch_id)
         seen.append(fresh.select(row_id, "load_week"))
+        seen.compact()
 
     run_stream(stream, totals, apply_batch, every)

@@ -14,10 +14,13 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone is neither UTC nor the business zone, but skips the same hours."""
+    """A session that retries a failed task, as a cluster does.
+
+    Its time zone is neither UTC nor the business zone, but skips the same hours.
+    """
     session = (
         session_builder("closebook tests")
-        .master("local[*]")
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.codegen.cache.maxEntries", "2000")

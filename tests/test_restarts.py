@@ -35,7 +35,8 @@ def test_stop_resume_and_repeat(spark, odd_dir, tmp_path, job, stop_at):
 
 def test_backfill_resumes_after_its_last_finished_step(spark, odd_dir, tmp_path):
     store = RunStore(spark, tmp_path / "stopped", "payment")
-    with stop_at_publish(3):
+    # The attempt's number is published first, and then the runs of 2022, 2023 and 2024.
+    with stop_at_publish(4):
         backfills.resume_payment_backfill(spark, odd_dir, tmp_path / "stopped")
     first_attempt = store.finished()
     assert max(first_attempt).run_date == date(2023, 12, 30)

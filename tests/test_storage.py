@@ -12,6 +12,7 @@ from closebook.session import local_frame, session_settings, side_by_side
 from closebook.storage import scratch
 from closebook.storage.runs import RUN_SCHEMA, CsvRunStore, Run, RunStore
 from closebook.storage.tables import KeyedTable, Table, save_table, storable
+from tests.sheets import local
 
 JUNE_1, JUNE_8 = date(2024, 6, 1), date(2024, 6, 8)
 
@@ -104,7 +105,7 @@ def test_any_query_result_is_storable(spark, tmp_path):
 
 def test_csv_keeps_any_text_for_spark_and_for_other_readers(spark, tmp_path):
     # Deliberately corrupted text, made up for the test.
-    pieces = [*"\",\\\n\r \t\0\a\x1a#'a﻿￿ \x85🚗", "\r\n", '""', "NULL", "\\N"]
+    pieces = [*"\",\\\n\r \t\0\a\x1a#'a\ufeff\uffff\u2028\x85🚗", "\r\n", '""', "NULL", "\\N"]
     dice = random.Random(0)
     texts = [None, "", *pieces, *("".join(dice.choices(pieces, k=n % 7)) for n in range(4000))]
     listed = [("monthly", JUNE_1, text, n, text) for n, text in enumerate(texts)]
@@ -133,6 +134,15 @@ def test_scratch_space_is_in_the_shared_folder():
         scratch.new_folder(session("yarn", None), "rows")
 
 
+def test_scope_removes_only_what_was_materialized_in_it(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope():
+        files = scratch.materialize(outside).inputFiles()
+        assert all(local(file).exists() for file in files)
+    assert files and not any(local(file).exists() for file in files)
+    assert outside.count() == 3
+
+
 def test_tuning_yields_to_the_user_and_is_undone(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes"
     with session_settings(spark, {chosen: "3", unset: "1k"}):

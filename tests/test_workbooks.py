@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from closebook import xlsx
@@ -106,6 +107,23 @@ def test_parts_keep_the_order_and_a_rerun_leaves_none_over(spark, settings, tmp_
     assert store.read().select("row_no").collect() == [(0,)]
 
 
+def test_lost_tasks_leave_whole_files_and_count_once(spark, tmp_path, monkeypatch):
+    write_files = xlsx.write_files
+
+    def dies_at_first(batches, **options):
+        yield from write_files(batches, **options)
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    monkeypatch.setattr(xlsx, "write_files", dies_at_first)
+    store = WorkbookStore(spark, tmp_path, "payment", rows_per_file=10)
+    store.write_run(spark.range(95), RUN)
+
+    assert store.finished()[RUN].notes == {"record_count": 95, "parts": 10}
+    ids = [int(n) for book in current_files(store).values() for (n,) in book.texts[1:]]
+    assert sorted(ids) == list(range(95))
+
+
 def test_interrupted_file_never_takes_its_name(tmp_path):
     file = json.dumps({"label": "a", "path": str(tmp_path / "a.xlsx"), "longest": [1], "rows": 2})
 
