@@ -15,11 +15,6 @@ BUSINESS_ZONE = "America/Chicago"
 RUN_DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 
 
-def column(value: Column | str) -> Column:
-    """A column, given as itself or by name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
 def wall_time(value: date | datetime) -> Column:
     """A literal wall time. ``lit`` alone would read a datetime in the machine's time zone."""
     return F.lit(value.isoformat()).cast("timestamp_ntz")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from closebook.functions.clock import column
+from closebook.functions.columns import column
 
 TOTAL_TYPE = "decimal(22,2)"
 

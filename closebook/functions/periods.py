@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from closebook.functions.clock import column
+from closebook.functions.columns import column
 
 SCHEDULES = DAILY, WEEKLY, MONTHLY = ("daily", "weekly", "monthly")
 DAILY_CLOSE_HOUR = 17

@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from closebook.functions.money import ratio
 from closebook.models.linear import clamp, linear_pipeline, trait, with_prior
 from closebook.models.store import ModelStore
 from closebook.operators.ordered import scan_groups, sum_before
@@ -15,8 +16,9 @@ from closebook.storage.scratch import output_folder
 
 EARLY_DAYS = 90
 
-_NUMBERS = ["score", "exposure"]
+_NUMBERS = ["score", "exposure", "price"]
 _TYPICAL_SCORE = 70
+_TYPICAL_DAILY_PREMIUM = 6
 
 
 def describe_terms(policies: DataFrame) -> DataFrame:
@@ -25,6 +27,7 @@ def describe_terms(policies: DataFrame) -> DataFrame:
     known_score = F.when(score.between(0, 100), score)
     # A short term has fewer of the early days in which to be cancelled.
     term_days = F.coalesce(F.datediff("term_end", "term_start"), F.lit(EARLY_DAYS))
+    price = ratio(F.col("premium") / _TYPICAL_DAILY_PREMIUM, F.datediff("term_end", "term_start"))
     cancelled_early = F.datediff("cancelled_on", "term_start") < EARLY_DAYS
     traits = F.array(
         trait("autopay", F.col("autopay")),
@@ -38,6 +41,7 @@ def describe_terms(policies: DataFrame) -> DataFrame:
         traits.alias("traits"),
         F.coalesce(known_score - _TYPICAL_SCORE, F.lit(0.0)).alias("score"),
         F.log(clamp(term_days, 28, EARLY_DAYS) / EARLY_DAYS).alias("exposure"),
+        clamp(F.log(price), -2, 2).alias("price"),
     )
 
 

@@ -20,6 +20,9 @@ HORIZON = timedelta(days=180)
 _NUMBERS = ["vehicle_age", "report_delay"]
 _TYPICAL_VEHICLE_AGE = 7
 
+# Each trait is taken to have no effect until about this many claims show one.
+_PRIOR_CLAIMS = 3
+
 
 def describe_claims(claims: DataFrame, transactions: DataFrame, policies: DataFrame) -> DataFrame:
     """Each reported claim with its first-notice facts and ``paid_180``, the amount to predict."""
@@ -89,7 +92,8 @@ def claim_cost_model(
     is_new = F.col("reported_at") >= wall_time(score_from)
 
     training = described.where(~is_new & (F.col("paid_180") > 0))
-    regression = LinearRegression(weightCol="weight", regParam=0.01, solver="normal")
+    shrinkage = _PRIOR_CLAIMS / max(training.count(), 1)
+    regression = LinearRegression(weightCol="weight", regParam=shrinkage, standardization=False)
     examples = with_prior(training.withColumn("label", F.log("paid_180")), _NUMBERS)
     store.train(linear_pipeline(_NUMBERS, regression), examples)
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from closebook.functions.clock import column
+from closebook.functions.columns import column
 from closebook.storage.scratch import materialize
 
 _SLICE, _POSITION = "_slice", "_position"

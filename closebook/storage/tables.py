@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from closebook.functions.columns import quote_name
 from closebook.session import ALL_CORES, local_frame, session_settings
 from closebook.storage.register import WRITE_ID, Register, Write
 from closebook.storage.scratch import materialize
@@ -31,11 +32,7 @@ def storable(rows: DataFrame) -> DataFrame:
         names[name.lower()] = name
     renamed = rows.toDF(*names.values())
     untyped = [f.name for f in renamed.schema if f.dataType.simpleString() in ("void", "interval")]
-    return renamed.withColumns({name: F.col(_quoted(name)).cast("string") for name in untyped})
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    return renamed.withColumns({name: F.col(quote_name(name)).cast("string") for name in untyped})
 
 
 class Table:
@@ -81,7 +78,7 @@ class Table:
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows as published now, of all partitions or some. Later writes don't affect them."""
         schema, folders = self.register.contents(partitions)
-        return self._scan(schema, folders).select([_quoted(name) for name in schema.names])
+        return self._scan(schema, folders).select([quote_name(name) for name in schema.names])
 
     def stage(self, rows: DataFrame) -> Write:
         """Write rows without publishing them. Spark splits large partitions over several tasks."""

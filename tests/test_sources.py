@@ -1,7 +1,9 @@
 """Reading from the catalog, and from a database that lives in the test's own JVM."""
 
 import uuid
-from datetime import date
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -20,14 +22,28 @@ from tests.sheets import Workbook, local
 LOGIN = {"user": "app", "password": "made-up-secret"}
 
 
+@contextmanager
+def machine_zone(spark, name: str) -> Iterator[None]:
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(name))
+    try:
+        yield
+    finally:
+        zones.setDefault(before)
+
+
 @pytest.fixture(scope="module")
-def database(spark, odd_dir) -> Database:
+def database(spark, odd_dir) -> Iterator[Database]:
     no_log_file = "java.io.OutputStream.nullOutputStream"
     spark._jvm.System.setProperty("derby.stream.error.method", no_log_file)
     url = f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true"
-    rows = load_table(spark, odd_dir, "claim_transactions")
-    rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, "claim_transactions", properties=LOGIN)
-    return Database(spark, url, LOGIN, connections=3)
+    # Spark hands Derby a wall time as if it were UTC, and Derby reads it in the JVM's zone.
+    with machine_zone(spark, "UTC"):
+        rows = load_table(spark, odd_dir, "claim_transactions")
+        rows = rows.toDF(*map(str.upper, rows.columns))
+        rows.write.jdbc(url, "claim_transactions", properties=LOGIN)
+        yield Database(spark, url, LOGIN, connections=3)
 
 
 def test_database_evaluates_the_query_and_keeps_its_types(database, odd_dir):
@@ -50,6 +66,13 @@ def test_no_split_loses_or_doubles_a_row(spark, database, odd_dir, split):
     assert rows.orderBy("txn_id").collect() == wanted.orderBy("txn_id").collect()
 
 
+def test_wall_times_ignore_the_time_zone_of_the_machine(spark, database):
+    sql = "SELECT TIMESTAMP('2024-06-30 23:59:59.999999') AS booked_at FROM sysibm.sysdummy1"
+    with machine_zone(spark, "Asia/Tokyo"):
+        row = database.query(sql).first()
+    assert row == (datetime(2024, 6, 30, 23, 59, 59, 999999),)
+
+
 def test_only_semicolons_outside_quotes_and_comments_go():
     sql = """SELECT ';', "a;", E'\\';', $x$;$x$ /* ; */ FROM t; -- end;"""
     assert as_subquery(sql) == f"(\n{sql.replace('t;', 't ')}\n) report_rows"
