@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from closebook.functions.money import ratio
 from closebook.models.linear import clamp, linear_pipeline, trait, with_prior
 from closebook.models.store import ModelStore
-from closebook.operators.ordered import scan_groups, sum_before
+from closebook.operators.ordered import scan_large_groups, sum_before
 from closebook.sources.tables import load_table
 from closebook.storage.scratch import output_folder
 
@@ -58,7 +58,7 @@ def measure_quality(scored: DataFrame) -> DataFrame:
         F.count_if("cancelled_early").alias("lost"),
         F.count_if(~F.col("cancelled_early")).alias("kept"),
     )
-    ranked = scan_groups(per_risk, [], ["risk"], kept_below=sum_before("kept"))
+    ranked = scan_large_groups(per_risk, [], ["risk"], kept_below=sum_before("kept"))
     terms = F.sum(lost + kept)
     pairs = F.sum(lost).cast("double") * F.sum(kept)
     return ranked.agg(

@@ -1,23 +1,20 @@
-"""Lookups that stay even when one key, such as a fleet customer, is on a large share of the rows."""
+"""Lookups that stay even when one key, such as a fleet customer, is on many of the rows."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if it is on this share of the rows, so there are at most 1 / _HOT_SHARE of them.
-_HOT_SHARE = 0.005
-_PROBED_SHARE = 0.01
-
+from closebook.operators.skew import fits_broadcast, hot_keys, shuffle_partitions
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of a table's size is within the session's broadcast threshold."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+_SALTS_PER_TASK = 16
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that seem hot. They only steer where rows are joined, never which."""
-    probed = rows.select(key).dropna().sample(_PROBED_SHARE, seed=0)
-    return probed.freqItems([key], _HOT_SHARE).first()[0]
+def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on keys in which null matches null, keeping the key columns of ``rows`` only."""
+    renamed = {key: f"_other{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
+    return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def look_up(
@@ -25,20 +22,22 @@ def look_up(
 ) -> DataFrame:
     """Add the columns of a table that has each key once; null where it lacks the key.
 
-    A small table is broadcast. Otherwise the rows of a hot or null key are salted by their
-    ``row_id``, which spreads them over all tasks, and the table's row is repeated for every salt.
-    Hot keys are sought in ``source``, the stored rows that ``rows`` derive from, to save computing
-    those twice.
+    A small table is broadcast. Otherwise the rows of a hot key are salted by their ``row_id``,
+    which spreads them over many tasks, and the table's row is repeated for every salt. Hot keys are
+    sought in ``source``, the stored rows that ``rows`` derive from, to save computing those twice.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
-
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.col(key).isin(hot_keys(rows if source is None else source, key))
-    own_salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.hash(row_id), salts)).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn("_salt", own_salt)
-        .join(table.withColumn("_salt", every_salt), [key, "_salt"], "left")
-        .drop("_salt")
+    hot = hot_keys(rows if source is None else source, [key])
+    if hot is None:
+        return rows.join(table, key, "left")
+
+    # Salts in proportion to each key's share, so the table grows by a few rows per task in all.
+    tasks = F.col("_share") * shuffle_partitions(rows)
+    salts = F.coalesce(F.ceil(tasks * _SALTS_PER_TASK), F.lit(1))
+    own_salt, every_salt = F.pmod(F.hash(row_id), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    salted, repeated = (
+        join_null_safe(side, F.broadcast(hot), [key], "left").withColumn("_salt", salt)
+        for side, salt in ((rows, own_salt), (table, every_salt))
     )
+    return salted.join(repeated, [key, "_salt"], "left").drop("_salt", "_share")

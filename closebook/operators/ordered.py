@@ -7,14 +7,14 @@ one summary row per slice. The results are exactly those of a window over the wh
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from closebook.functions.columns import column
+from closebook.operators.joins import join_null_safe
+from closebook.operators.skew import hot_keys, task_count
 from closebook.storage.scratch import materialize
 
 _SLICE, _POSITION = "_slice", "_position"
@@ -30,23 +30,25 @@ class Measure(NamedTuple):
     summed: bool
     before: bool
 
-    def frame(self, groups: Sequence[str], order: str) -> WindowSpec:
-        direction = F.asc(order) if self.before else F.desc(order)
-        window = Window.partitionBy(*groups).orderBy(direction)
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
-    def over(self, values: Column, frame: WindowSpec) -> Column:
-        return (F.sum(values) if self.summed else F.last(values, ignorenulls=True)).over(frame)
+    def over(self, values: Column, groups: Sequence[str], order: Sequence[str]) -> Column:
+        """The measure as a window. Later rows are scanned in reverse, which keeps it linear."""
+        window = Window.partitionBy(*groups).orderBy(*map(F.asc if self.before else F.desc, order))
+        frame = window.rowsBetween(Window.unboundedPreceding, -1)
+        if self.summed:
+            return F.coalesce(F.sum(values).over(frame), F.lit(0))
+        return F.last(values, ignorenulls=True).over(frame)
 
     def of_slice(self) -> Column:
+        """The aggregate that a slice of a group hands on to the group's other slices."""
         if self.summed:
             return F.sum(self.value)
         nearest = F.max_by if self.before else F.min_by
         return nearest(self.value, F.when(self.value.isNotNull(), F.col(_POSITION)))
 
     def combine(self, within: Column, carried: Column) -> Column:
+        """The measure over a row's own slice, joined with that over the other slices."""
         if self.summed:
-            return F.coalesce(within + carried, within, carried, F.lit(0))
+            return within + F.coalesce(carried, F.lit(0))
         return F.coalesce(within, carried)
 
 
@@ -70,62 +72,85 @@ def first_after(value: Column | str) -> Measure:
     return Measure(column(value), summed=False, before=False)
 
 
+def _sort(rows: DataFrame, slices: int, *columns: str) -> DataFrame:
+    """Sort into slices of equal row counts. ``orderBy`` would even out their compressed bytes."""
+    return rows.repartitionByRange(slices, *columns).sortWithinPartitions(*columns)
+
+
 def _pin(ordered: DataFrame) -> DataFrame:
     """Write down each row's slice and position, since a second sort would cut other slices."""
     places = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
     return materialize(ordered.withColumns(places))
 
 
-def _attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on keys that may be null, keeping the key columns of ``rows`` only."""
-    renamed = {key: f"_other{key}" for key in keys}
-    matches = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
-    return rows.join(summary.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
-def scan_groups(
+def scan_small_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
-    """Add a column for each measure, taken within the groups of ``keys`` in the given order.
+    """Add a column for each measure, taken within groups that each fit in a task.
 
-    Null is a key like any other and sorts first. The order should tell all rows of a group apart,
-    because equal rows stay in one slice.
+    Null is a key like any other, and sorts first in the order.
     """
-    sliced = _pin(rows.orderBy(*keys, *order))
+    return rows.withColumns(
+        {name: measure.over(measure.value, keys, order) for name, measure in measures.items()}
+    )
+
+
+def scan_large_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+) -> DataFrame:
+    """``scan_small_groups`` for groups of any size, whose rows the order must tell apart."""
+    slices = task_count(rows)
+    sliced = _pin(_sort(rows, slices, *keys, *order))
 
     # Only a group that opens a slice can span several, so both summaries have at most two rows
     # per slice, however many rows and groups there are.
     opens_slice = F.col(_POSITION) == F.shiftleft(F.col(_SLICE).cast("bigint"), _ROW_BITS)
     openers = F.broadcast(sliced.where(opens_slice).select(*keys))
-    spanning = _attach(sliced, openers, keys, "left_semi") if keys else sliced
+    spanning = join_null_safe(sliced, openers, keys, "left_semi") if keys else sliced
     per_slice = spanning.groupBy(*keys, _SLICE).agg(
-        *(measure.of_slice().alias(f"_own{name}") for name, measure in measures.items())
-    )
-    carried = per_slice.select(
-        *keys,
-        _SLICE,
-        *(
-            measure.over(F.col(f"_own{name}"), measure.frame(keys, _SLICE)).alias(f"_carried{name}")
-            for name, measure in measures.items()
-        ),
+        *(measure.of_slice().alias(name) for name, measure in measures.items())
     )
+    handed_on = (m.over(F.col(name), keys, [_SLICE]).alias(name) for name, m in measures.items())
+    carried = per_slice.select(*keys, _SLICE, F.struct(*handed_on).alias("_carried"))
 
     pieces = [_SLICE, *keys]
-    within = sliced.withColumns(
-        {
-            f"_within{name}": measure.over(measure.value, measure.frame(pieces, _POSITION))
-            for name, measure in measures.items()
-        }
-    )
-    return _attach(within, F.broadcast(carried), pieces, "left").select(
+    by_slice = sliced.repartitionById(slices, _SLICE)
+    within = scan_small_groups(by_slice, pieces, [_POSITION], **measures)
+    return join_null_safe(within, F.broadcast(carried), pieces, "left").select(
         *rows.columns,
-        *(
-            measure.combine(F.col(f"_within{name}"), F.col(f"_carried{name}")).alias(name)
-            for name, measure in measures.items()
-        ),
+        *(m.combine(F.col(n), F.col("_carried")[n]).alias(n) for n, m in measures.items()),
     )
 
 
+def split_by_group_size(
+    rows: DataFrame, keys: Sequence[str], source: DataFrame
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the small groups, and those of the large ones if there are any.
+
+    Sizes are judged in ``source``, the stored rows that ``rows`` derive from.
+    """
+    hot = hot_keys(source, keys)
+    if hot is None:
+        return rows, None
+    small, large = (join_null_safe(rows, F.broadcast(hot), keys, how) for how in ("anti", "semi"))
+    return small, large
+
+
+def scan_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    source: DataFrame,
+    **measures: Measure,
+) -> DataFrame:
+    """``scan_large_groups`` where most groups are small and can take a window at half the cost."""
+    small, large = split_by_group_size(rows, keys, source)
+    scanned = scan_small_groups(small, keys, order, **measures)
+    if large is None:
+        return scanned
+    return scanned.unionByName(scan_large_groups(large, keys, order, **measures))
+
+
 def number_rows(rows: DataFrame, keys: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
     """Add ``row_no``, from 1 in each group. With no keys and no order, rows keep the one they have.
 
@@ -135,7 +160,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str] = (), order: Sequence[str]
     """
     if keys and not order:
         raise ValueError("groups need an order, or each would be a single slice")
-    sliced = _pin(rows.orderBy(*keys, *order) if order else rows)
+    sliced = _pin(_sort(rows, task_count(rows), *keys, *order) if order else rows)
 
     earlier = Window.partitionBy(*keys).orderBy(_SLICE)
     offsets = (
@@ -143,5 +168,5 @@ def number_rows(rows: DataFrame, keys: Sequence[str] = (), order: Sequence[str]
         .agg(F.count("*").alias("_rows"), F.max(_POSITION).alias("_last"))
         .select(*keys, _SLICE, (F.sum("_rows").over(earlier) - F.col("_last")).alias("_offset"))
     )
-    numbered = _attach(sliced, F.broadcast(offsets), [_SLICE, *keys], "left")
+    numbered = join_null_safe(sliced, F.broadcast(offsets), [_SLICE, *keys], "left")
     return numbered.select(*rows.columns, (F.col(_POSITION) + F.col("_offset")).alias("row_no"))

@@ -76,15 +76,14 @@ def run_calendar(
     spark: SparkSession, schedules: Sequence[str], first: date, last: date
 ) -> DataFrame:
     """One row of ``schedule_type`` and ``run_date`` per run due from ``first`` through ``last``."""
-    seed = spark.range(1, numPartitions=1)
-    calendars = (
-        seed.select(
-            F.lit(name).alias("schedule_type"),
-            F.explode(periods.run_dates(name, _first_due(name, first), F.lit(last))).alias("run_date"),
+
+    def runs_of(schedule: str) -> DataFrame:
+        dates = periods.run_dates(schedule, _first_due(schedule, first), F.lit(last))
+        return spark.range(1, numPartitions=1).select(
+            F.lit(schedule).alias("schedule_type"), F.explode(dates).alias("run_date")
         )
-        for name in schedules
-    )
-    return union_all(*calendars)
+
+    return union_all(*map(runs_of, schedules))
 
 
 def count_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from closebook.functions.clock import business_time
 from closebook.functions.money import money, total
 from closebook.functions.periods import DAILY, MONTHLY, period, reporting_run
 from closebook.operators.joins import look_up
-from closebook.operators.ordered import scan_groups, sum_before
+from closebook.operators.ordered import scan_large_groups, sum_before
 from closebook.operators.runs import RUN_COLUMNS, assign_runs, union_all
 from closebook.plans.facts import each_payment, money_rows, paid_run, settled
 from closebook.sources.tables import load_table, load_tables
@@ -136,7 +136,7 @@ def sample_by_money(payments: DataFrame, interval: int = 5000) -> DataFrame:
         return F.call_function("div", amount.cast("bigint") + interval // 2, F.lit(interval))
 
     charges = settled(payments).where(F.col("amount") > 0)
-    summed = scan_groups(
+    summed = scan_large_groups(
         each_payment(charges, "paid_at", "amount").select("*", paid_run(MONTHLY)),
         keys=["run_date"],
         order=["paid_at", "payment_id"],

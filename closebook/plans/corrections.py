@@ -1,5 +1,6 @@
 """Corrections from the billing system: merge them, show what they restate, keep their history."""
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 from closebook.functions.clock import utc_time
 from closebook.functions.money import money, total
 from closebook.functions.periods import DAILY, reporting_run
+from closebook.operators import ordered
 from closebook.operators.copies import latest, once
-from closebook.operators.ordered import first_after, last_before, scan_groups, sum_before
 from closebook.operators.runs import union_all
 from closebook.plans.facts import paid_run
 from closebook.sources.tables import load_tables
-from closebook.storage.scratch import materialize, output_folder
+from closebook.storage.scratch import output_folder
 from closebook.storage.tables import KeyedTable, Table, save_table
 
 VALUES = ["customer_id", "paid_at", "amount", "status"]
@@ -129,14 +130,18 @@ def payment_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return restate_runs(*load_tables(spark, data_dir, "payments", "payment_changes"))
 
 
+def _all_states(payments: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changed states and the loaded ones, which have no ``change_id`` and so sort first."""
+    loaded = payments.select(
+        "payment_id", F.col("loaded_at").alias("changed_at"), F.lit(False).alias("deleted"), *VALUES
+    )
+    return union_all(changed_states(changes), loaded)
+
+
 def payments_as_of(payments: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:
     """The payments as the source held them at an instant: loaded, and corrected, by then."""
-    loaded = payments.where(F.col("loaded_at") <= moment).select(
-        "payment_id", F.lit(False).alias("deleted"), *VALUES
-    )
-    changed = changed_states(changes.where(F.col("changed_at") <= moment)).drop("changed_at")
-    # The loaded row has no change_id, and so gives way to any change.
-    states = latest(union_all(loaded, changed), ["payment_id"], ["change_id"])
+    known = _all_states(payments, changes).where(F.col("changed_at") <= moment)
+    states = latest(known, ["payment_id"], ["change_id"])
     return states.where(~F.col("deleted")).select(
         "payment_id", *VALUES, F.col("change_id").alias("last_change_id")
     )
@@ -151,38 +156,32 @@ def payment_report_as_of(
 
 
 def version_history(payments: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every distinct state of each payment, numbered, with its span of validity in UTC.
+    """Every distinct state of each payment, numbered, with its span of validity in UTC."""
+    keys, order, state = ["payment_id"], ["change_id"], F.struct("deleted", *VALUES)
+
+    def versions_of(steps: DataFrame, scan: Callable[..., DataFrame]) -> DataFrame:
+        # A copy of a step equals the step before it, and drops out like any other repetition.
+        compared = scan(steps, keys, order, before=ordered.last_before(state))
+        return scan(
+            compared.where(~state.eqNullSafe(F.col("before"))).drop("before"),
+            keys,
+            order,
+            earlier=ordered.sum_before(F.lit(1)),
+            replaced_at=ordered.first_after("changed_at"),
+        )
 
-    Most payments never change and have their one version without any sorting.
-    """
-    loaded = payments.dropDuplicates(["payment_id"]).select(
-        "payment_id",
-        F.lit(False).alias("deleted"),
-        *VALUES,
-        utc_time("loaded_at").alias("valid_from"),
-    )
-    altered = changed_states(changes).distinct().withColumn("valid_from", utc_time("changed_at"))
-    altered_ids = changed_states(changes).select("payment_id", F.lit(True).alias("altered"))
-    loaded = materialize(loaded.join(altered_ids.distinct(), "payment_id", "left"))
-
-    # The loaded row has no change_id, and so sorts before the changes.
-    sequence = {"keys": ["payment_id"], "order": ["change_id"]}
-    state = F.struct("deleted", *VALUES)
-    steps = union_all(loaded.where("altered").drop("altered"), altered.drop("changed_at"))
-    compared = scan_groups(steps, **sequence, before=last_before(state))
-    versions = scan_groups(
-        compared.where(~state.eqNullSafe(F.col("before"))).drop("before"),
-        **sequence,
-        earlier=sum_before(F.lit(1)),
-        valid_to=first_after("valid_from"),
-    )
-    return union_all(versions, loaded.where(F.col("altered").isNull())).select(
+    steps = _all_states(payments, changes)
+    small, large = ordered.split_by_group_size(steps, keys, source=steps)
+    versions = versions_of(small, ordered.scan_small_groups)
+    if large is not None:
+        versions = versions.unionByName(versions_of(large.distinct(), ordered.scan_large_groups))
+    return versions.select(
         "payment_id",
-        (F.coalesce("earlier", F.lit(0)) + 1).cast("int").alias("version_no"),
+        (F.col("earlier") + 1).cast("int").alias("version_no"),
         "deleted",
         *VALUES,
-        "valid_from",
-        "valid_to",
+        utc_time("changed_at").alias("valid_from"),
+        utc_time("replaced_at").alias("valid_to"),
     )
 
 

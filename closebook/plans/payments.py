@@ -83,6 +83,7 @@ def find_double_charges(payments: DataFrame, within: timedelta = DOUBLE_CHARGE_G
         each_payment(charges, "policy_id", "paid_at", "amount"),
         keys=["policy_id", "amount"],
         order=["paid_at", "payment_id"],
+        source=charges,
         previous=last_before(F.struct("payment_id", "paid_at")),
     )
     crosses_cutoff = reporting_run(DAILY, "previous.paid_at") != reporting_run(DAILY, "paid_at")
@@ -116,6 +117,7 @@ def follow_up_failures(payments: DataFrame, within: timedelta = RECOVERY_TIME) -
         each_payment(relevant, "customer_id", "amount", "paid_at", failed),
         keys=["customer_id", "amount"],
         order=["paid_at", "failed", "payment_id"],
+        source=relevant,
         later=first_after(F.when(~F.col("failed"), F.struct("payment_id", "paid_at"))),
     )
     recovery = F.when(F.col("later.paid_at") - F.col("paid_at") <= within, F.col("later"))

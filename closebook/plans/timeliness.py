@@ -8,7 +8,7 @@ from closebook.functions.clock import business_time, seconds_between
 from closebook.functions.labels import CUST_LOSS, PAYMENT
 from closebook.functions.money import money, total, total_over
 from closebook.functions.periods import DAILY, MONTHLY, WEEKLY, reporting_run
-from closebook.operators.ordered import scan_groups, sum_after, sum_before
+from closebook.operators.ordered import scan_large_groups, sum_after, sum_before
 from closebook.operators.runs import RUN_COLUMNS, assign_runs, to_date, union_all
 from closebook.plans.facts import (
     booked_run,
@@ -137,7 +137,7 @@ def measure_shortfalls(requests: DataFrame, payments: DataFrame) -> DataFrame:
     )
     # Loads have no request_id, and so sort before a request of the same moment, which sees them.
     is_load = F.col("request_id").isNull()
-    timeline = scan_groups(
+    timeline = scan_large_groups(
         union_all(loads, asked),
         keys=["schedule_type", "due_date"],
         order=["moment", "request_id", "payment_id"],

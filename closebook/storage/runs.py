@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 from closebook.operators.runs import RUN_COLUMNS
 from closebook.storage.register import Register
@@ -92,7 +92,7 @@ class CsvRunStore(RunStore):
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     }
 
-    def _writer(self, rows: DataFrame):
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("csv").options(**self._DIALECT)
 
     def _reader(self) -> DataFrameReader:

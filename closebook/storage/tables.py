@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -65,7 +65,7 @@ class Table:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
 
-    def _writer(self, rows: DataFrame):
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet")
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:

@@ -49,7 +49,8 @@ def write_foreign_workbook(path: Path, sheet: str, shared: list[str], rows: str)
             <Relationship Id="c" Type="{LINKS}/sharedStrings" Target="sharedStrings.xml"/>
             </Relationships>""",
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}"><si>{"</si><si>".join(shared)}</si></sst>',
-        "xl/worksheets/data.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>',
+        "xl/worksheets/data.xml": f"""<worksheet xmlns="{MAIN}">
+            <sheetData>{rows}</sheetData></worksheet>""",
     }
     with zipfile.ZipFile(path, "w") as package:
         for name, content in parts.items():

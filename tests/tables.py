@@ -111,13 +111,14 @@ def _request(dice: _Dice, n: int) -> dict:
 
 def _policy(dice: _Dice, n: int) -> dict:
     start = dice.choice(_DAYS) + timedelta(dice.choice([0, 0, 1, 31]))
+    cancelled_on = start + timedelta(dice.choice([-1, 0, 1, 31, 89, 90, 400]))
     return {
         "policy_id": n,
         "customer_id": dice.key(60),
         "prior_policy_id": n - 1 if n < 70 else dice.pick(n, n + 1, n - 1, dice.randrange(210)),
         "term_start": dice.pick(start),
         "term_end": dice.pick(*(start + timedelta(days) for days in (-5, 0, 1, 31, 31, 182, 365))),
-        "cancelled_on": dice.pick(None, start + timedelta(dice.choice([-1, 0, 1, 31, 89, 90, 400]))),
+        "cancelled_on": dice.pick(None, cancelled_on),
         "premium": dice.pick(Decimal("0.01"), Decimal("600"), Decimal("1234.56")),
         "autopay": dice.pick(True, False),
         "driving_score": dice.pick(0.0, 1 / 3, 71.5, 1e300, *map(float, ("nan", "inf", "-inf"))),
@@ -158,11 +159,12 @@ def _change(dice: _Dice, n: int, payments: list[dict]) -> dict:
 def _bank_line(dice: _Dice, n: int) -> dict:
     bad_times = ["2024-01-15T24:00:00Z", "2024-01-15T23:59:60Z", "2023-02-29T00:00:00Z", ""]
     bad_amounts = ["50", "+50.00", "50.001", "12345678901.00", "５0.00", "50.00\n"]
+    amounts = ["50.00"] * 5 + ["-0.00", "0050.00", "9999999999.99"]
     time = f"{dice.instant():%Y-%m-%dT%H:%M:%SZ}"
     fields = [
         dice.choice([f"P{dice.randrange(420)}"] * 8 + ["", "p1"]),
         dice.choice([time] * 8 + [time + "\n", dice.choice(bad_times)]),
-        dice.choice(["50.00"] * 5 + ["-0.00", "0050.00", "9999999999.99", dice.choice(bad_amounts)]),
+        dice.choice([*amounts, dice.choice(bad_amounts)]),
         dice.choice(AWKWARD_TEXT[:-1]),
         "extra",
     ]

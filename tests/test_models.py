@@ -2,7 +2,7 @@
 
 import math
 import statistics
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -29,7 +29,7 @@ def large_dir(data_root) -> str:
 def test_volume_forecast_halves_the_error_of_the_recent_mean(spark, large_dir):
     daily = "SELECT (paid_at + INTERVAL 7 HOUR)::DATE, count(DISTINCT payment_id) FROM payments"
     counts = dict(zip(*duck(large_dir, f"{daily} GROUP BY ALL").to_pydict().values()))
-    mean = sum(n for day, n in counts.items() if day and 0 < (date(2024, 10, 1) - day).days <= 91) / 91
+    mean = statistics.mean(counts[date(2024, 10, 1) - timedelta(back)] for back in range(1, 92))
 
     rows = payment_volume_forecast(spark, large_dir).collect()
 
@@ -94,7 +94,9 @@ def without_later_outcomes(tables: dict) -> dict:
     }
 
 
-@pytest.mark.parametrize("job", [payment_volume_forecast, claim_cost_model, cancellation_risk_model])
+@pytest.mark.parametrize(
+    "job", [payment_volume_forecast, claim_cost_model, cancellation_risk_model]
+)
 def test_odd_rows_get_predictions_that_later_outcomes_leave_alone(
     spark, job, odd_dir, empty_dir, tmp_path
 ):

@@ -2,13 +2,15 @@
 
 import random
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from closebook.operators import chains, ordered
-from closebook.operators.joins import hot_keys, look_up
+from closebook.operators.joins import look_up
+from closebook.operators.skew import hot_keys
 from closebook.operators.spans import merge_spans
 from closebook.session import local_frame
 
@@ -28,9 +30,17 @@ def largest_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_scan_groups_equals_a_window(lopsided, keys):
-    scanned = ordered.scan_groups(
+def test_hot_keys_are_found_with_their_share(lopsided):
+    assert dict(hot_keys(lopsided, ["key"]).collect()) == pytest.approx({7: 0.5, None: 0.2}, 0.1)
+    assert hot_keys(lopsided, ["id"]) is None
+
+
+@pytest.mark.parametrize(
+    "keys, probed", [(["key"], False), ([], False), (["key"], True), (["id"], True)]
+)
+def test_scan_groups_equals_a_window(lopsided, keys, probed):
+    scan = partial(ordered.scan_groups, source=lopsided) if probed else ordered.scan_large_groups
+    scanned = scan(
         lopsided,
         keys,
         ["id"],
@@ -51,9 +61,11 @@ def test_scan_groups_equals_a_window(lopsided, keys):
     assert sorted(scanned.collect()) == sorted(wanted.collect())
 
 
-def test_scan_groups_splits_the_hot_group(settings, lopsided):
+@pytest.mark.parametrize("probed", [False, True])
+def test_scan_groups_splits_the_hot_group(settings, lopsided, probed):
     settings({"spark.sql.shuffle.partitions": "32"})
-    scanned = ordered.scan_groups(lopsided, ["key"], ["id"], n=ordered.sum_before(F.lit(1)))
+    scan = partial(ordered.scan_groups, source=lopsided) if probed else ordered.scan_large_groups
+    scanned = scan(lopsided, ["key"], ["id"], n=ordered.sum_before(F.lit(1)))
     assert largest_share(scanned.where("n >= 0")) < 0.2
 
 
@@ -72,8 +84,8 @@ def test_look_up_equals_a_join_and_spreads_hot_and_null_keys(spark, settings, lo
     settings({"spark.sql.shuffle.partitions": "32"})
     table = spark.range(500).select(F.col("id").alias("key"), (F.col("id") * 2).alias("twice"))
     found = look_up(lopsided, table, "key", "id")
-    assert 7 in hot_keys(lopsided, "key")
-    assert found.orderBy("id").collect() == lopsided.join(table, "key", "left").orderBy("id").collect()
+    joined = lopsided.join(table, "key", "left")
+    assert found.orderBy("id").collect() == joined.orderBy("id").collect()
     assert largest_share(found) < 0.1
 
 

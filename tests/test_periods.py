@@ -64,7 +64,9 @@ def test_unknown_schedule_is_refused(spark):
         period("hourly", "run_date")
 
 
-@pytest.mark.parametrize("first, last", [("2024-06-01", "2024-08-31"), ("2024-06-02", "2024-06-07")])
+@pytest.mark.parametrize(
+    "first, last", [("2024-06-01", "2024-08-31"), ("2024-06-02", "2024-06-07")]
+)
 def test_calendar_lists_the_due_dates(spark, first, last):
     first, last = at(first).date(), at(last).date()
     days = [first + timedelta(n) for n in range((last - first).days + 1)]

@@ -25,8 +25,8 @@ def test_run_writes_its_rows_and_a_notice_and_a_rerun_replaces_both(spark, sampl
     rows = job.run(request).rows.orderBy("paid_at", "payment_id").collect()
 
     (notice,) = job.notices("prod").read().collect()
-    addresses = duck(sample_dir, "SELECT email_list FROM report_settings WHERE environment = 'prod'")
-    assert notice.recipients.split(",") == addresses["email_list"][0].as_py()
+    prod = duck(sample_dir, "SELECT email_list FROM report_settings WHERE environment = 'prod'")
+    assert notice.recipients.split(",") == prod["email_list"][0].as_py()
     assert notice.subject == "01152024 : Acme Daily Payment Report"
     assert "2024-01-14 17:00:00 to 2024-01-15 16:59:59" in notice.body
     assert notice.record_count == len(rows) > 100
@@ -63,7 +63,8 @@ def test_failed_run_leaves_no_notice(spark, odd_dir, tmp_path):
 
 def test_command_reads_its_environment_and_routes_the_run(spark, odd_dir, tmp_path, caplog):
     file = tmp_path / "settings.toml"
-    file.write_text(f"[prod]\ndata_dir='{odd_dir}'\nout_dir='{tmp_path}'\nrecipients='x@example.com'")
+    folders = f"data_dir='{odd_dir}'\nout_dir='{tmp_path}'"
+    file.write_text(f"[prod]\n{folders}\nrecipients='x@example.com'")
     with caplog.at_level(logging.INFO, "closebook"):
         for schedule in ("daily", "weekly"):
             cli.main(f"-e prod -r cust_loss -s {schedule} -o 2024-3-16 --settings {file}".split())

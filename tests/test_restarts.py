@@ -47,7 +47,8 @@ def test_backfill_resumes_after_its_last_finished_step(spark, odd_dir, tmp_path)
 
     assert first_attempt.items() <= store.finished().items()
     assert sorted(resumed.drop("attempt").collect()) == sorted(unbroken.drop("attempt").collect())
-    assert {(row.run_date.year > 2023, row.attempt) for row in resumed.collect()} == {(0, 1), (1, 2)}
+    attempts = {(row.run_date.year, row.attempt) for row in resumed.collect()}
+    assert attempts == {(2022, 1), (2023, 1), (2024, 2), (2025, 2)}
     assert not resumed.where("record_count = 0").isEmpty()
 
 
@@ -56,8 +57,9 @@ def test_backfill_of_no_payments_finishes_no_runs(spark, empty_dir):
 
 
 def test_extract_saves_its_mark_with_its_rows(spark, odd_dir, tmp_path):
-    payments, copy = load_table(spark, odd_dir, "payments"), Table(spark, tmp_path / "payments_copy")
-    extracts.extract_new_rows(payments, "payment_id", copy, datetime(2024, 1, 1, tzinfo=timezone.utc))
+    copy = Table(spark, tmp_path / "payments_copy")
+    limit = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    extracts.extract_new_rows(load_table(spark, odd_dir, "payments"), "payment_id", copy, limit)
     with stop_at_publish(1):
         extracts.extract_payments(spark, odd_dir, tmp_path)
     extracts.extract_payments(spark, odd_dir, tmp_path)
@@ -103,7 +105,9 @@ def test_manifest_leads_each_request_to_the_rows_of_a_single_run(spark, odd_dir,
 
     manifest = KeyedTable(spark, tmp_path / "request_manifest", ["request_id"]).read()
     largest = F.max_by(F.struct("run_date", "rows_folder"), "record_count")
-    for report, schedule, run in manifest.groupBy("report_type", "schedule_type").agg(largest).collect():
+    examples = manifest.groupBy("report_type", "schedule_type").agg(largest).collect()
+    assert len(examples) == 6
+    for report, schedule, run in examples:
         single = report_rows(spark, odd_dir, report, schedule, run.run_date)
         assert sorted(spark.read.parquet(run.rows_folder).collect()) == sorted(single.collect())
 
@@ -112,6 +116,7 @@ def test_audit_lists_the_ids_that_it_counts_as_faulty(spark, odd_dir, tmp_path):
     counts = audits.source_quality_audit(spark, odd_dir, tmp_path).groupBy().sum().first()
     faulty = Table(spark, tmp_path / "faulty_rows").read().collect()
     ids = counts["sum(raw_rows)"] - counts["sum(repeated_rows)"]
-    assert len({(row.source_table, row.row_id) for row in faulty}) == ids - counts["sum(clean_rows)"]
+    listed = {(row.source_table, row.row_id) for row in faulty}
+    assert len(listed) == len(faulty) == ids - counts["sum(clean_rows)"]
     for fault in audits.FAULTS:
         assert sum(fault in row.faults for row in faulty) == counts[f"sum({fault}s)"] > 0
