@@ -12,7 +12,7 @@ import pkgutil
 import time
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
-from decimal import Decimal
+from decimal import Decimal, InvalidOperation
 
 from closebook import models, plans, streaming
 from closebook.cli import add_settings_arguments, log_progress
@@ -28,11 +28,18 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def _amount(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise argparse.ArgumentTypeError(f"{text!r} is not an amount") from None
+
+
 _OPTION_TYPES = {
     str: str,
     str | None: str,
     int: int,
-    Decimal: Decimal,
+    Decimal: _amount,
     date: date.fromisoformat,
     datetime: _instant,
 }

@@ -6,7 +6,9 @@ of even size. Windows run within a slice, and a group that spans slices is stitc
 one summary row per slice. The results are exactly those of a window over the whole group.
 """
 
+from collections import Counter
 from collections.abc import Sequence
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from closebook.functions.columns import column
 from closebook.operators.joins import join_null_safe
 from closebook.operators.skew import hot_keys, task_count
+from closebook.session import local_frame
 from closebook.storage.scratch import materialize
 
 _SLICE, _POSITION = "_slice", "_position"
@@ -154,19 +157,21 @@ def scan_groups(
 def number_rows(rows: DataFrame, keys: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
     """Add ``row_no``, from 1 in each group. With no keys and no order, rows keep the one they have.
 
-    For groups that are few, such as runs: a row for every group and slice is broadcast. In return
-    there is no window over the rows, since a number is the row's position in its slice plus the
-    group's rows in the slices before.
+    For groups that are few, such as runs: one offset is broadcast per group and per slice. In
+    return there is no window, since a number is the row's position in its slice plus the group's
+    rows in the slices before.
     """
     if keys and not order:
         raise ValueError("groups need an order, or each would be a single slice")
     sliced = _pin(_sort(rows, task_count(rows), *keys, *order) if order else rows)
 
-    earlier = Window.partitionBy(*keys).orderBy(_SLICE)
-    offsets = (
-        sliced.groupBy(*keys, _SLICE)
-        .agg(F.count("*").alias("_rows"), F.max(_POSITION).alias("_last"))
-        .select(*keys, _SLICE, (F.sum("_rows").over(earlier) - F.col("_last")).alias("_offset"))
-    )
+    pieces = sliced.groupBy(*keys, _SLICE).agg(F.count("*").alias("_rows"), F.max(_POSITION))
+    counted, shifts = Counter(), []
+    for *key, slice_no, size, last in sorted(pieces.collect(), key=itemgetter(_SLICE)):
+        counted[tuple(key)] += size
+        shifts.append((*key, slice_no, counted[tuple(key)] - last))
+    schema = pieces.select(*keys, _SLICE, F.col("_rows").alias("_offset")).schema
+    offsets = local_frame(rows.sparkSession, shifts, schema)
+
     numbered = join_null_safe(sliced, F.broadcast(offsets), [_SLICE, *keys], "left")
     return numbered.select(*rows.columns, (F.col(_POSITION) + F.col("_offset")).alias("row_no"))

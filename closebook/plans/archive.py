@@ -10,7 +10,7 @@ from closebook.functions.labels import DEFAULT_PREFIX, parse_file_name
 from closebook.operators.runs import union_all
 from closebook.session import local_frame
 from closebook.sources.workbooks import base_name, read_sheets, workbook_files
-from closebook.storage.runs import RunStore
+from closebook.storage.runs import Run, RunStore
 from closebook.storage.scratch import materialize
 from closebook.storage.tables import save_table
 
@@ -59,10 +59,12 @@ def load_archive(
     )
     save_table(unreadable, f"{out_dir}/unreadable_workbooks/report={report}")
 
+    readable = opened.where(F.col("error").isNull()).select("path", "run")
+    runs = readable.select("run.schedule_type", "run.run_date").distinct().collect()
+    rows = sheets.where(F.col("row_no") > 0).join(readable, "path")
     store = RunStore(spark, out_dir, report)
     store.replace_runs(
-        sheets.where(F.col("row_no") > 0)
-        .join(opened.where(F.col("error").isNull()).select("path", "run"), "path")
-        .select("run.report_type", "run.schedule_type", "run.run_date", "values.*")
+        rows.select("run.report_type", "run.schedule_type", "run.run_date", "values.*"),
+        [Run(*run) for run in runs],
     )
     return store.read()

@@ -76,7 +76,12 @@ def stream_claim_status(
     """Keep ``claim_status``: each claim's current status, which no back-dated entry replaces."""
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/claim_status", ["claim_id"])
     statuses = current_statuses(stream_table(spark, data_dir, "claim_statuses"))
-    run_stream(statuses, table, lambda changed, _: table.upsert(changed), every)
+
+    def apply_batch(changed: DataFrame, _: int) -> None:
+        # A file per core, and not one per partition of the state.
+        table.upsert(changed.repartition(spark.sparkContext.defaultParallelism, "claim_id"))
+
+    run_stream(statuses, table, apply_batch, every)
     return table.read()
 
 
