@@ -130,7 +130,7 @@ def split_by_group_size(
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the small groups, and those of the large ones if there are any.
 
-    Sizes are judged in ``source``, the stored rows that ``rows`` derive from.
+    Sizes are measured in ``source``, the stored rows that ``rows`` derive from.
     """
     hot = hot_keys(source, keys)
     if hot is None:
@@ -146,7 +146,7 @@ def scan_groups(
     source: DataFrame,
     **measures: Measure,
 ) -> DataFrame:
-    """``scan_large_groups`` where most groups are small and can take a window at half the cost."""
+    """``scan_large_groups`` where most groups are small and are spared the extra sort."""
     small, large = split_by_group_size(rows, keys, source)
     scanned = scan_small_groups(small, keys, order, **measures)
     if large is None:

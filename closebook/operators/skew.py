@@ -48,20 +48,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """
     most = 2 * shuffle_partitions(rows)
     rows = rows.select(*keys)
-    share = shuffle_partitions(rows) * _PROBE_BYTES_PER_TASK / _estimated_bytes(rows)
+    probed = shuffle_partitions(rows) * _PROBE_BYTES_PER_TASK / _estimated_bytes(rows)
     largest = (
-        rows.sample(min(max(share, _LEAST_PROBED_SHARE), 1.0), seed=0)
+        rows.sample(min(max(probed, _LEAST_PROBED_SHARE), 1.0), seed=0)
         .select(F.struct(*keys).alias("key"))
         .rollup("key")
         .agg(F.count("*").alias("seen"))
+        .where(F.col("seen") >= _LEAST_SIGHTINGS)
         .orderBy(F.desc("seen"), F.asc_nulls_first("key"))
         .take(1 + most)
     )
     # The first row is the rollup's total.
-    hot = [
-        (*key, seen / largest[0].seen)
-        for key, seen in largest[1:]
-        if seen > max(largest[0].seen / most, _LEAST_SIGHTINGS)
-    ]
+    shares = ((key, seen / largest[0].seen) for key, seen in largest[1:])
+    hot = [(*key, share) for key, share in shares if share > 1 / most]
     schema = StructType(list(rows.schema)).add("_share", "double")
     return local_frame(rows.sparkSession, hot, schema) if hot else None

@@ -1,7 +1,7 @@
 """Many runs of the two reports in one job: a scan of the sources serves all periods at once."""
 
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from datetime import date, datetime, timezone
 from functools import partial
 from itertools import groupby
 
@@ -25,6 +25,7 @@ from closebook.operators.runs import (
 from closebook.plans.facts import each_payment, each_transaction, sum_by_owner
 from closebook.plans.requests import accepted, quarantine_requests
 from closebook.session import local_frame, side_by_side
+from closebook.sources.loads import Load
 from closebook.sources.tables import load_table, load_tables
 from closebook.storage.runs import RUN_SCHEMA, Run, RunStore
 from closebook.storage.scratch import output_folder
@@ -46,6 +47,8 @@ def payment_report_rows(
     between: tuple[date, date] | None = None,
 ) -> DataFrame:
     """The rows of every run of the payment report, or of the runs due between two dates."""
+    if between:
+        payments = payments.where(in_runs("paid_at", schedules, *between))
     rows = each_payment(payments, "paid_at", "customer_id", "amount", "status")
     names = policyholders.select("customer_id", "customer_name")
     named = look_up(rows, names, "customer_id", "payment_id", source=payments).select(
@@ -135,21 +138,21 @@ def resume_backfill(
     return attempt
 
 
-def backfill_progress(store: RunStore) -> DataFrame:
-    """Each finished payment run with its stored count and total, and the attempt that made it."""
+def stored_payment_runs(store: RunStore, note: str) -> DataFrame:
+    """Each finished payment run with its stored count and total, and a number noted with it."""
     finished = local_frame(
         store.spark,
-        [(*run, stored.notes.get("attempt")) for run, stored in store.finished().items()],
-        f"{RUN_SCHEMA}, attempt int",
+        [(*run, stored.notes.get(note)) for run, stored in store.finished().items()],
+        f"{RUN_SCHEMA}, {note} int",
     )
-    no_rows = finished.withColumn("amount", F.lit(0))
+    no_rows = local_frame(store.spark, [], f"{RUN_SCHEMA}, amount decimal(12,2)")
     rows = store.read() if store.exists() else no_rows
     sizes = rows.groupBy(RUN_COLUMNS).agg(F.count("*").alias("n"), total().alias("amount"))
     return finished.join(sizes, RUN_COLUMNS, "left").select(
         *RUN_COLUMNS,
         F.coalesce("n", F.lit(0)).alias("record_count"),
         money("amount").alias("total_amount"),
-        "attempt",
+        note,
     )
 
 
@@ -161,7 +164,37 @@ def resume_payment_backfill(
     store = RunStore(spark, output_folder(spark, out_dir), PAYMENT)
     rows_between = partial(payment_report_rows, payments, policyholders, [schedule])
     resume_backfill(store, runs_spanning(payments, "paid_at", schedule), rows_between)
-    return backfill_progress(store)
+    return stored_payment_runs(store, "attempt")
+
+
+def refresh_payment_runs(
+    payments: DataFrame, policyholders: DataFrame, store: RunStore, limit: datetime | None = None
+) -> None:
+    """Rerun just the daily runs that have had payments loaded since the store's last refresh."""
+    if load := Load.next_for(store, payments, limit):
+        touched = assign_runs(load.new(payments), "paid_at", [DAILY]).select(RUN_COLUMNS)
+        runs = sorted(Run(*run) for run in touched.distinct().collect())
+        between = (runs[0].run_date, runs[-1].run_date) if runs else None
+        rows = payment_report_rows(load.known(payments), policyholders, [DAILY], between)
+        store.replace_runs(only_runs(rows, runs), runs, load.marks, refresh_no=load.number)
+
+
+def payment_report_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    splits: Sequence[datetime] = (datetime(2024, 12, 1, tzinfo=timezone.utc),),
+) -> DataFrame:
+    """Keep the stored daily payment reports current without rebuilding the unaffected ones.
+
+    There is a refresh at each load instant in ``splits`` that is still ahead, and one for the rest.
+    Returns each run's size and the refresh that wrote it last.
+    """
+    sources = load_tables(spark, data_dir, "payments", "policyholders")
+    store = RunStore(spark, output_folder(spark, out_dir), PAYMENT)
+    for limit in (*splits, None):
+        refresh_payment_runs(*sources, store, limit)
+    return stored_payment_runs(store, "refresh_no").where(F.col("schedule_type") == DAILY)
 
 
 def serve_requests(requests: DataFrame, reports: dict[str, DataFrame], out_dir: str) -> DataFrame:

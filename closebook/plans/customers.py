@@ -19,6 +19,7 @@ from closebook.plans.facts import (
     settled,
     sum_by_owner,
 )
+from closebook.sources.loads import Load
 from closebook.sources.tables import load_tables
 from closebook.storage.scratch import materialize, output_folder
 from closebook.storage.tables import KeyedTable
@@ -38,20 +39,20 @@ class LossHistory:
     def __init__(self, spark: SparkSession, out_dir: str):
         self.table = KeyedTable(spark, f"{out_dir}/cust_loss_history", ["run_date", "customer_id"])
 
-    def apply(self, batch: int, transactions: DataFrame, claims: DataFrame) -> None:
-        """Upsert the effect of the next batch; one that was applied already changes nothing.
+    def update(
+        self, transactions: DataFrame, claims: DataFrame, limit: datetime | None = None
+    ) -> None:
+        """Upsert the effect of the next batch: the rows loaded since the last, up to ``limit``.
 
-        Earlier transactions aren't read again. Of the stored rows, only those of the batch's
-        customers from their first affected month on are rewritten.
+        A limit that has been reached already changes nothing. Earlier transactions aren't read
+        again, and only the batch's customers are rewritten, from their first affected month on.
         """
-        applied = self.table.mark("batch", 0)
-        if batch <= applied:
+        load = Load.next_for(self.table, transactions, limit)
+        if load is None:
             return
-        if batch > applied + 1:
-            raise ValueError(f"batch {applied + 1} must be applied before batch {batch}")
-
-        rows = monthly_losses(transactions, claims).withColumn("last_batch", F.lit(batch))
-        if applied:
+        batch = F.lit(load.number)
+        rows = monthly_losses(load.new(transactions), claims).withColumn("last_batch", batch)
+        if self.table.exists():
             rows = materialize(rows)
             stored = self.table.read().join(rows.select("customer_id"), "customer_id", "left_semi")
             rows = (
@@ -71,15 +72,7 @@ class LossHistory:
             total_over("period_amount", to_date("customer_id")).alias("to_date_amount"),
             F.max("last_batch").over(to_date("customer_id")).alias("last_batch"),
         )
-        self.table.upsert(restated.where(F.col("last_batch") == batch), batch=batch)
-
-    def catch_up(
-        self, transactions: DataFrame, claims: DataFrame, splits: Sequence[datetime]
-    ) -> None:
-        """Apply the batches still missing, ``splits`` being the load instants between them."""
-        for batch, (start, end) in enumerate(zip([None, *splits], [*splits, None]), 1):
-            rows = transactions.where(F.col("loaded_at") >= start) if start else transactions
-            self.apply(batch, rows.where(F.col("loaded_at") < end) if end else rows, claims)
+        self.table.upsert(restated.where(F.col("last_batch") == batch), **load.marks)
 
 
 def cust_loss_incremental(
@@ -92,9 +85,14 @@ def cust_loss_incremental(
         datetime(2024, 7, 1, tzinfo=timezone.utc),
     ),
 ) -> DataFrame:
-    """Build the monthly loss history by upserting one load after another, late rows included."""
+    """Build the monthly loss history by upserting one load after another, late rows included.
+
+    A batch ends at each load instant in ``splits`` that is still ahead; one more takes the rest.
+    """
     history = LossHistory(spark, output_folder(spark, out_dir))
-    history.catch_up(*load_tables(spark, data_dir, "claim_transactions", "claims"), splits)
+    sources = load_tables(spark, data_dir, "claim_transactions", "claims")
+    for limit in (*splits, None):
+        history.update(*sources, limit)
     return history.table.read()
 
 

@@ -1,18 +1,16 @@
 """Take rows out of the source systems: a whole table, or only what is new since the last time."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.operators.copies import once
 from closebook.sources.catalog import attach_tables, read_table
+from closebook.sources.loads import Load
 from closebook.sources.tables import load_table
 from closebook.storage.scratch import new_folder, output_folder
 from closebook.storage.tables import Table
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-
 
 def table_scan(
     spark: SparkSession, data_dir: str, schema: str = "claims_source", table: str = "coverage_types"
@@ -22,35 +20,20 @@ def table_scan(
     return read_table(spark, f"{schema}.{table}")
 
 
-def extract_new_rows(
-    source: DataFrame, row_id: str, copy: Table, limit: datetime | None = None
-) -> None:
+def extract_new_rows(source: DataFrame, copy: Table, limit: datetime | None = None) -> None:
     """Add to a copy the source rows loaded from its saved mark up to, excluding, ``limit``.
 
     Without a limit it takes all that has been loaded by now. The rows and the new mark are
-    published in one step, so an extract that stops can simply be run again. Copies of a row share
-    its ``loaded_at`` and so come in the same extract; the stored rows needn't be read. Each row
-    gets the ``extract_no`` that brought it.
+    published in one step, so an extract that stops can simply be run again. The copy's own rows are
+    never read. Each row gets the ``extract_no`` that brought it.
     """
-    if limit is None:
-        latest = source.agg(F.unix_micros(F.max("loaded_at"))).first()[0]
-        end = None if latest is None else latest + 1
-    else:
-        end = (limit - _EPOCH) // timedelta(microseconds=1)
-    start = copy.mark("loaded_before_micros")
-    if start is not None and (end is None or end <= start):
-        return
-
-    fresh = source.where(F.col("loaded_at") < F.timestamp_micros(F.lit(end).cast("bigint")))
-    if start is not None:
-        fresh = fresh.where(F.col("loaded_at") >= F.timestamp_micros(F.lit(start)))
-    number = copy.mark("extract_no", 0) + 1
-    rows = once(fresh, row_id, *source.drop(row_id).columns).withColumn("extract_no", F.lit(number))
-    copy.append(rows, loaded_before_micros=end, extract_no=number)
+    if load := Load.next_for(copy, source, limit):
+        rows = load.new(source).distinct().withColumn("extract_no", F.lit(load.number))
+        copy.append(rows, **load.marks)
 
 
 def extract_payments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring ``payments_copy`` up to date with the payments loaded since the last extract."""
     copy = Table(spark, f"{output_folder(spark, out_dir)}/payments_copy")
-    extract_new_rows(load_table(spark, data_dir, "payments"), "payment_id", copy)
+    extract_new_rows(load_table(spark, data_dir, "payments"), copy)
     return copy.read()

@@ -6,7 +6,7 @@ WITH fields AS (
                 THEN try_strptime(field[2], '%Y-%m-%dT%H:%M:%SZ') END AS settled_utc
     FROM bank_lines
 ),
-judged AS (
+checked AS (
     SELECT *,
            CASE WHEN len(field) <> 4 THEN 'bad_shape'
                 WHEN field[1] = '' THEN 'bad_ref'
@@ -20,9 +20,9 @@ typed AS (
            timezone('America/Chicago', timezone('UTC', settled_utc)) AS settled_local,
            settled_local::DATE + (hour(settled_local) >= 17)::INT AS run_date,
            TRY_CAST(field[3] AS DECIMAL(12, 2)) AS amount, field[4] AS note
-    FROM judged
+    FROM checked
     WHERE verdict = 'ok'
 )
 SELECT line_id, verdict, bank_ref, settled_local, run_date, amount, note
-FROM judged
+FROM checked
 LEFT JOIN typed USING (line_id)

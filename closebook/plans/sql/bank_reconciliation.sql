@@ -6,7 +6,7 @@ WITH fields AS (
                 THEN try_strptime(field[2], '%Y-%m-%dT%H:%M:%SZ') END AS settled_utc
     FROM bank_lines
 ),
-judged AS (
+checked AS (
     SELECT *,
            CASE WHEN len(field) <> 4 THEN 'bad_shape'
                 WHEN field[1] = '' THEN 'bad_ref'
@@ -17,7 +17,7 @@ judged AS (
 ),
 bank AS (
     SELECT field[1] AS bank_ref, count(*) AS n, sum(TRY_CAST(field[3] AS DECIMAL(12, 2))) AS amount
-    FROM (SELECT DISTINCT field FROM judged WHERE verdict = 'ok')
+    FROM (SELECT DISTINCT field FROM checked WHERE verdict = 'ok')
     GROUP BY ALL
 ),
 book AS (

@@ -59,14 +59,16 @@ class RunStore(Table):
         """The rows of some runs, without listing the others."""
         return self.read(run.partition for run in runs)
 
-    def replace_runs(self, rows: DataFrame, runs: Iterable[Run] = (), **notes) -> None:
+    def replace_runs(
+        self, rows: DataFrame, runs: Iterable[Run] = (), marks: dict | None = None, **notes
+    ) -> None:
         """Replace every run that has rows here or is named in ``runs``, and no other.
 
         A named run without rows becomes empty. ``notes`` are recorded with each replaced run.
         """
         write = self.stage(rows)
         replaced = {*write.partitions, *(run.partition for run in runs)}
-        self.register.publish(write, replaced, dict.fromkeys(replaced, notes))
+        self.register.publish(write, replaced, dict.fromkeys(replaced, notes), marks)
 
     def replace_schedules(self, rows: DataFrame, *schedules: str) -> DataFrame:
         """Make these rows the whole history of some schedules, and return them as stored."""

@@ -4,33 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.labels import DEFAULT_PREFIX, is_delivered
-from closebook.plans.requests import accepted, check_requests, requested_file, with_addresses
+from closebook.plans.requests import accepted, rejected, requested_file, with_addresses
 from closebook.sources.tables import load_table, stream_table
 from closebook.storage.scratch import output_folder
 from closebook.storage.tables import Table
 from closebook.streaming.batches import run_stream
 
 
-def address_notices(requests: DataFrame, settings: DataFrame, prefix: str) -> DataFrame:
-    """One notice per delivered request and distinct recipient."""
-    delivered = accepted(requests).where(is_delivered(F.col("report_type"), F.col("schedule_type")))
-    return with_addresses(delivered, settings).select(
+def route_requests(
+    requests: DataFrame, settings: DataFrame, prefix: str
+) -> tuple[DataFrame, DataFrame]:
+    """A notice per delivered request and distinct recipient, and the rest with their ``reason``."""
+    routed = is_delivered(F.col("report_type"), F.col("schedule_type"))
+    unaddressed = F.get("addresses", 0).isNull()
+    valid = with_addresses(accepted(requests), settings).withColumn(
+        "reason", F.when(~routed, "not_routed").when(unaddressed, "no_recipients")
+    )
+    notices = valid.where(F.col("reason").isNull()).select(
         "request_id",
         F.explode(F.array_distinct("addresses")).alias("recipient"),
         "run_date",
         requested_file(prefix),
     )
-
-
-def explain_undelivered(requests: DataFrame, notices: DataFrame) -> DataFrame:
-    """The requests without a notice, as they were typed, each with the ``reason``."""
-    reason = (
-        F.when(F.col("verdict") != "ok", F.col("verdict"))
-        .when(is_delivered(F.col("report_type"), F.col("schedule_type")), "no_recipients")
-        .otherwise("not_routed")
-    )
-    unanswered = requests.join(notices, "request_id", "left_anti")
-    return check_requests(unanswered).select(*requests.columns, reason.alias("reason"))
+    undelivered = valid.where(F.col("reason").isNotNull()).select(*requests.columns, "reason")
+    invalid = rejected(requests).withColumnRenamed("verdict", "reason")
+    return notices, undelivered.unionByName(invalid)
 
 
 def stream_request_deliveries(
@@ -47,10 +45,9 @@ def stream_request_deliveries(
     set_aside = Table(spark, f"{out_dir}/undelivered_requests")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        requests = batch.distinct()
-        notices = address_notices(requests, settings, prefix)
+        notices, others = route_requests(batch.distinct(), settings, prefix)
         outbox.append_new(notices, ["request_id", "recipient"])
-        set_aside.append_new(explain_undelivered(requests, notices), "request_id")
+        set_aside.append_new(others, "request_id")
 
     run_stream(stream_table(spark, data_dir, "report_requests"), outbox, apply_batch, every)
     return outbox.read()

@@ -121,7 +121,8 @@ def test_run_date_keeps_the_time_of_day(spark, odate, wanted):
 
 @pytest.mark.parametrize("day, start, end", [(13, 4, 10), (17, 11, 17), (18, 11, 17)])
 def test_prior_week(spark, day, start, end):
-    week = evaluate(spark, clock.prior_week(F.col("v")), datetime(2024, 1, day, 9), "timestamp_ntz")
+    moment = datetime(2024, 1, day, 9)
+    week = evaluate(spark, clock.prior_week(F.col("v")), moment, "timestamp_ntz")
     assert week == (datetime(2024, 1, start, 9), datetime(2024, 1, end, 9))
 
 
@@ -140,7 +141,7 @@ def test_run_label(spark, moment, label):
 @pytest.mark.parametrize(
     "name, wanted",
     [
-        ("A_b_cust_loss_weekly_Report_03162024.xlsx", ("cust_loss", "weekly", date(2024, 3, 16), 1)),
+        ("A_b_cust_loss_weekly_Report_03092024.xlsx", ("cust_loss", "weekly", date(2024, 3, 9), 1)),
         ("A_b_payment_daily_Report_01052024_12.xlsx", ("payment", "daily", date(2024, 1, 5), 12)),
         ("A_b_payment_daily_Report_02302024.xlsx", None),
         ("B_b_payment_daily_Report_01052024.xlsx", None),

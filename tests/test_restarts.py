@@ -12,6 +12,7 @@ from closebook.storage.runs import RunStore
 from closebook.storage.tables import KeyedTable, Table
 from tests.compare import assert_matches_sql, assert_same, duck
 from tests.faults import stop_at_publish
+from tests.tables import write_tables
 
 
 @pytest.mark.parametrize(
@@ -22,6 +23,7 @@ from tests.faults import stop_at_publish
         (bank.bank_file_ingest, 2),
         (backfills.payment_report_backfill, 1),
         (backfills.cust_loss_backfill, 1),
+        (backfills.payment_report_refresh, 2),
         (corrections.payment_change_merge, 3),
         (customers.cust_loss_incremental, 3),
     ],
@@ -52,6 +54,26 @@ def test_backfill_resumes_after_its_last_finished_step(spark, odd_dir, tmp_path)
     assert not resumed.where("record_count = 0").isEmpty()
 
 
+def test_refresh_rewrites_only_the_runs_of_newly_loaded_payments(spark, tmp_path):
+    def load(payment_id: int, paid_day: int, loaded_day: int) -> dict:
+        payment = {
+            "payment_id": payment_id,
+            "paid_at": datetime(2024, 1, paid_day),
+            "loaded_at": datetime(2024, 1, loaded_day, tzinfo=timezone.utc),
+        }
+        write_tables(tmp_path, {"payments": [payment], "policyholders": []})
+        backfills.payment_report_refresh(spark, tmp_path, tmp_path / "out", splits=[])
+        return store.finished()
+
+    store = RunStore(spark, tmp_path / "out", "payment")
+    load(1, paid_day=1, loaded_day=1)
+    before, after = load(2, paid_day=2, loaded_day=2), load(3, paid_day=1, loaded_day=30)
+
+    assert [run.run_date.day for run in after if after[run] != before[run]] == [1]
+    rows = store.read().collect()
+    assert sorted((row.run_date.day, row.payment_id) for row in rows) == [(1, 1), (1, 3), (2, 2)]
+
+
 def test_backfill_of_no_payments_finishes_no_runs(spark, empty_dir):
     assert backfills.resume_payment_backfill(spark, empty_dir).isEmpty()
 
@@ -59,7 +81,7 @@ def test_backfill_of_no_payments_finishes_no_runs(spark, empty_dir):
 def test_extract_saves_its_mark_with_its_rows(spark, odd_dir, tmp_path):
     copy = Table(spark, tmp_path / "payments_copy")
     limit = datetime(2024, 1, 1, tzinfo=timezone.utc)
-    extracts.extract_new_rows(load_table(spark, odd_dir, "payments"), "payment_id", copy, limit)
+    extracts.extract_new_rows(load_table(spark, odd_dir, "payments"), copy, limit)
     with stop_at_publish(1):
         extracts.extract_payments(spark, odd_dir, tmp_path)
     extracts.extract_payments(spark, odd_dir, tmp_path)
@@ -92,10 +114,22 @@ def test_files_are_registered_in_any_order(spark, odd_dir, tmp_path):
     assert_matches_sql(files.read(), requests.latest_report_files, odd_dir)
 
 
-def test_loss_history_refuses_to_skip_a_batch(spark, odd_dir, tmp_path):
-    sources = load_tables(spark, odd_dir, "claim_transactions", "claims")
-    with pytest.raises(ValueError, match="batch 1 must be applied"):
-        customers.LossHistory(spark, tmp_path).apply(2, *sources)
+def test_loss_history_goes_on_with_rows_loaded_after_it_was_built(spark, tmp_path):
+    def load(txn_id: int, booked_month: int, loaded_year: int) -> list:
+        transaction = {
+            "txn_id": txn_id,
+            "claim_id": 1,
+            "amount": 10,
+            "booked_at": datetime(2024, booked_month, 5),
+            "loaded_at": datetime(loaded_year, 9, 1, tzinfo=timezone.utc),
+        }
+        write_tables(tmp_path, {"claim_transactions": [transaction]})
+        history = customers.cust_loss_incremental(spark, tmp_path, tmp_path / "out").collect()
+        return sorted((row.run_date.month, row.to_date_amount, row.last_batch) for row in history)
+
+    write_tables(tmp_path, {"claims": [{"claim_id": 1, "customer_id": 1}]})
+    assert load(1, booked_month=8, loaded_year=2024) == [(9, 10, 4)]
+    assert load(2, booked_month=2, loaded_year=2025) == [(3, 10, 5), (9, 20, 5)]
 
 
 def test_manifest_leads_each_request_to_the_rows_of_a_single_run(spark, odd_dir, tmp_path):

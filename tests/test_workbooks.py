@@ -183,7 +183,7 @@ def test_archive_loads_foreign_workbooks_and_sets_bad_files_aside(spark, tmp_pat
         ]
     quarantine = Table(spark, tmp_path / "out/unreadable_workbooks/report=payment").read()
     errors = {local(row.path).name: row.error for row in quarantine.collect()}
-    reasons = ["header is", "no sheet named", "ParseError", "id is no bigint", "BadZipFile", "empty"]
+    reasons = ["header is", "no sheet", "ParseError", "id is no bigint", "BadZipFile", "empty"]
     assert errors.pop("notes.xlsx") == "the name is not that of a report"
     assert sorted(errors) == [file(day).name for day in range(3, 9)]
     assert all(reason in errors[name] for reason, name in zip(reasons, sorted(errors)))
