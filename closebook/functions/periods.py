@@ -14,7 +14,7 @@ stands for them all. A weekly run on any day but Saturday therefore reports a we
 A ``schedule`` argument is a schedule's name, or a column of names to decide row by row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,12 +27,13 @@ DAILY_CLOSE_HOUR = 17
 Schedule = str | Column
 
 
-def _by_schedule(schedule: Schedule, **rules: Column) -> Column:
+def _by_schedule(schedule: Schedule, **rules: Callable[[], Column]) -> Column:
+    """Apply a schedule's rule. For a schedule given by name, the others aren't even built."""
     if isinstance(schedule, Column):
-        return F.coalesce(*(F.when(schedule == name, rule) for name, rule in rules.items()))
+        return F.coalesce(*(F.when(schedule == name, rule()) for name, rule in rules.items()))
     if schedule not in rules:
         raise ValueError(f"unknown schedule {schedule!r}; choose from {', '.join(SCHEDULES)}")
-    return rules[schedule]
+    return rules[schedule]()
 
 
 def _hours(count: int) -> Column:
@@ -43,9 +44,9 @@ def due_date(schedule: Schedule, run_date: Column | str) -> Column:
     """The date on which the period of ``run_date`` closes."""
     return _by_schedule(
         schedule,
-        daily=column(run_date),
-        weekly=F.next_day(F.date_sub(run_date, 1), "SAT"),
-        monthly=F.trunc(run_date, "month"),
+        daily=lambda: column(run_date),
+        weekly=lambda: F.next_day(F.date_sub(run_date, 1), "SAT"),
+        monthly=lambda: F.trunc(run_date, "month"),
     )
 
 
@@ -53,9 +54,9 @@ def shift_run(schedule: Schedule, due: Column | str, runs: int | Column) -> Colu
     """The due date that lies a number of runs after ``due``, or before it if negative."""
     return _by_schedule(
         schedule,
-        daily=F.date_add(due, runs),
-        weekly=F.date_add(due, runs * 7),
-        monthly=F.add_months(due, runs),
+        daily=lambda: F.date_add(due, runs),
+        weekly=lambda: F.date_add(due, runs * 7),
+        monthly=lambda: F.add_months(due, runs),
     )
 
 
@@ -68,9 +69,9 @@ def run_dates(schedule: Schedule, first: Column | str, last: Column | str) -> Co
     """An array of the due dates from the due date ``first`` through ``last``; null if none."""
     steps = _by_schedule(
         schedule,
-        daily=F.datediff(last, first),
-        weekly=(F.datediff(last, first) / 7).cast("int"),
-        monthly=months_apart(first, last),
+        daily=lambda: F.datediff(last, first),
+        weekly=lambda: (F.datediff(last, first) / 7).cast("int"),
+        monthly=lambda: months_apart(first, last),
     )
     dates = F.transform(F.sequence(F.lit(0), steps), lambda n: shift_run(schedule, first, n))
     return F.when(column(first) <= column(last), dates)
@@ -78,10 +79,13 @@ def run_dates(schedule: Schedule, first: Column | str, last: Column | str) -> Co
 
 def closing_time(schedule: Schedule, due: Column | str) -> Column:
     """The wall time at which the run due on a date closes."""
-    hours = _by_schedule(
-        schedule, daily=_hours(DAILY_CLOSE_HOUR), weekly=_hours(0), monthly=_hours(0)
+    midnight = column(due).cast("timestamp_ntz")
+    return _by_schedule(
+        schedule,
+        daily=lambda: midnight + _hours(DAILY_CLOSE_HOUR),
+        weekly=lambda: midnight,
+        monthly=lambda: midnight,
     )
-    return column(due).cast("timestamp_ntz") + hours
 
 
 def period(schedule: Schedule, run_date: Column | str) -> Column:
@@ -104,9 +108,9 @@ def reporting_run(schedule: Schedule, time: Column | str) -> Column:
     day = column(time).cast("date")
     return _by_schedule(
         schedule,
-        daily=(column(time) + _hours(24 - DAILY_CLOSE_HOUR)).cast("date"),
-        weekly=F.next_day(day, "SAT"),
-        monthly=F.date_add(F.last_day(day), 1),
+        daily=lambda: (column(time) + _hours(24 - DAILY_CLOSE_HOUR)).cast("date"),
+        weekly=lambda: F.next_day(day, "SAT"),
+        monthly=lambda: F.date_add(F.last_day(day), 1),
     )
 
 

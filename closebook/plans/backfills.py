@@ -5,7 +5,7 @@ from datetime import date, datetime, timezone
 from functools import partial
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions import periods
@@ -197,6 +197,12 @@ def payment_report_refresh(
     return stored_payment_runs(store, "refresh_no").where(F.col("schedule_type") == DAILY)
 
 
+def _within_calendar(due: Column) -> Column:
+    """The last week of 9999 can be requested, but is due on no date that Python has."""
+    weekly = F.col("schedule_type") == WEEKLY
+    return F.when(weekly, F.least(due, F.lit(date.max))).otherwise(due)
+
+
 def serve_requests(requests: DataFrame, reports: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Store every period that a queue asks for, and enter each request in ``request_manifest``.
 
@@ -212,7 +218,7 @@ def serve_requests(requests: DataFrame, reports: dict[str, DataFrame], out_dir:
         "report_type",
         *RUN_COLUMNS,
         periods.period(schedule, "run_date")["start_time"].alias("start_time"),
-        periods.due_date(schedule, "run_date").alias("due_date"),
+        _within_calendar(periods.due_date(schedule, "run_date")).alias("due_date"),
     )
     period_key = ["report_type", "schedule_type", "due_date"]
     wanted = valid.select(period_key).distinct().collect()
@@ -220,7 +226,8 @@ def serve_requests(requests: DataFrame, reports: dict[str, DataFrame], out_dir:
     def store_report(report: str) -> DataFrame:
         runs = [Run(*run) for report_type, *run in wanted if report_type == report]
         store = RunStore(spark, out_dir, report)
-        store.replace_runs(only_runs(reports[report], runs), runs)
+        rows = reports[report].withColumn("run_date", _within_calendar(F.col("run_date")))
+        store.replace_runs(only_runs(rows, runs), runs)
         finished = store.finished()
         folders = local_frame(
             spark,

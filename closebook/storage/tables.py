@@ -122,7 +122,8 @@ class Table:
         touched = None
         if self.partition_by:
             rows = materialize(rows)
-            touched = map(self.partition, rows.select(self.partition_by).distinct().collect())
+            values = rows.select([F.col(name).cast("string") for name in self.partition_by])
+            touched = map(self.partition, values.distinct().collect())
         return rows.join(self.read(touched).select(key), key, "left_anti").select(rows.columns)
 
     def append_new(self, rows: DataFrame, key: str | list[str]) -> None:

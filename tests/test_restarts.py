@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from closebook.plans import audits, backfills, bank, corrections, customers, extracts, requests
 from closebook.plans.reports import report_rows
-from closebook.sources.tables import load_table, load_tables
+from closebook.sources.tables import SCHEMAS, load_table, load_tables
 from closebook.storage.runs import RunStore
 from closebook.storage.tables import KeyedTable, Table
 from tests.compare import assert_matches_sql, assert_same, duck
@@ -146,6 +146,19 @@ def test_manifest_leads_each_request_to_the_rows_of_a_single_run(spark, odd_dir,
         assert sorted(spark.read.parquet(run.rows_folder).collect()) == sorted(single.collect())
 
 
+def test_dates_at_the_end_of_the_calendar_stop_no_job(spark, tmp_path):
+    request = {"request_id": 1, "report_type": "payment", "schedule_type": "weekly"}
+    rows = {
+        "report_requests": [request | {"submitted_at": datetime.now(), "odate": "9999-12-31"}],
+        "payments": [{"payment_id": 1, "paid_at": datetime.max, "loaded_at": datetime.now()}],
+        "bank_lines": [{"line_id": 1, "raw_line": "P1|9999-12-31T23:59:59Z|1.00|"}],
+    }
+    folders = write_tables(tmp_path, dict.fromkeys(SCHEMAS, []) | rows), tmp_path / "out"
+
+    assert backfills.report_request_batch(spark, *folders).first().record_count == 1
+    assert [bank.bank_file_ingest(spark, *folders).count() for _ in range(2)] == [1, 1]
+
+
 def test_audit_lists_the_ids_that_it_counts_as_faulty(spark, odd_dir, tmp_path):
     counts = audits.source_quality_audit(spark, odd_dir, tmp_path).groupBy().sum().first()
     faulty = Table(spark, tmp_path / "faulty_rows").read().collect()
