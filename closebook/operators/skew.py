@@ -10,8 +10,8 @@ from closebook.session import local_frame
 
 _TASK_BYTES = 16 << 20
 
-# The search for hot keys counts some thousand keys per task, and trusts no count below twenty.
-_PROBE_BYTES_PER_TASK = 32 << 10
+# The search for hot keys counts about a thousand rows per task, and trusts no small count.
+_PROBE_BYTES_PER_TASK = 8 << 10
 _LEAST_PROBED_SHARE = 0.001
 _LEAST_SIGHTINGS = 20
 

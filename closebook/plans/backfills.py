@@ -236,7 +236,8 @@ def serve_requests(requests: DataFrame, reports: dict[str, DataFrame], out_dir:
         )
         return count_runs(store.read_runs(runs), folders).withColumnRenamed("run_date", "due_date")
 
-    served = valid.join(union_all(*side_by_side(spark, store_report, reports)), period_key)
+    one_row_per_period = union_all(*side_by_side(spark, store_report, reports))
+    served = valid.join(F.broadcast(one_row_per_period), period_key)
     manifest = KeyedTable(spark, f"{out_dir}/request_manifest", ["request_id"])
     manifest.upsert(served.select(*valid.columns, "record_count", "rows_folder"))
     return manifest.read()

@@ -22,7 +22,7 @@ _HOLDERS: Counter[tuple[SparkSession, str]] = Counter()
 def session_builder(name: str = "closebook") -> SparkSession.Builder:
     """The settings that suit these jobs. Cluster size and folders come from ``spark-submit``.
 
-    The skew settings are for the joins in SQL templates. Beyond 2,000 shuffle partitions Spark
+    The skew settings are for the joins in users' templates. Beyond 2,000 shuffle partitions Spark
     averages the block sizes unless told otherwise, and then no longer sees a hot key.
     """
     return (

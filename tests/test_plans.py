@@ -8,6 +8,7 @@ import pytest
 
 from closebook.jobs import all_jobs
 from closebook.session import side_by_side
+from closebook.sources.templates import SparkTables
 from tests.compare import assert_matches_sql
 from tests.tables import odd_tables, write_tables
 
@@ -55,17 +56,26 @@ def test_salted_and_sliced_plans_give_the_same_results(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_payment_template_splits_a_hot_customer(spark, settings, sample_dir, tmp_path):
+def test_payment_template_salts_its_join(spark, odd_dir):
+    plan = plan_of(JOBS["payment_report"](spark, odd_dir))
+    assert re.search(r"keys \[2\]: \[customer_id\S*, salt\S*\]\nJoin type: LeftOuter", plan)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_spark_splits_a_hot_key_in_a_users_template(spark, settings, sample_dir, tmp_path):
     settings(
         {
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    payments = spark.read.parquet(f"{sample_dir}/payments.parquet").drop("customer_id")
-    payments.selectExpr("*", "0L customer_id").write.parquet(f"{tmp_path}/payments.parquet")
+    payments = spark.read.parquet(f"{sample_dir}/payments.parquet").repartition(4)
+    payments.selectExpr("amount", "0L customer_id").write.parquet(f"{tmp_path}/payments.parquet")
     write_tables(tmp_path, {"policyholders": [{"customer_id": 0}]})
 
-    rows = JOBS["payment_report"](spark, tmp_path)
+    rows = SparkTables(spark, tmp_path).query(
+        """SELECT customer_id, sum(amount)
+           FROM payments JOIN policyholders USING (customer_id) GROUP BY customer_id"""
+    )
     rows.collect()
     assert "skew=true" in plan_of(rows)
