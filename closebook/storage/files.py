@@ -39,11 +39,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
+        """``create`` for a UTF-8 file."""
+        return self.create(name, text.encode())
+
+    def create(self, name: str, content: bytes) -> bool:
         """Make a file appear whole. If it exists already, leave it and return false."""
         draft = self._at(posixpath.join(posixpath.dirname(name), f".{uuid.uuid4().hex}.draft"))
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self.exists(name) and self._system.rename(draft, self._at(name)):

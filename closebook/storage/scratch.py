@@ -1,31 +1,38 @@
 """Working space in the folder that the cluster shares, so that it outlives any executor."""
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from closebook.session import session_settings
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
 
+# Nothing reads the shuffles behind a written table again, so Spark may free their disk at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_local_folder: str | None = None
+
 
-@cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="closebook-")
+def name_local_folder(folder: str | None) -> None:
+    """Say where sessions on a local master work if they name no shared folder themselves."""
+    global _local_folder
+    _local_folder = folder
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
-        return folder.rstrip("/")
-    if context.master == "local" or context.master.startswith("local["):
-        return _single_machine_folder()
-    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder and (context.master == "local" or context.master.startswith("local[")):
+        folder = _local_folder or spark.conf.get("spark.sql.warehouse.dir")
+    if not folder:
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return folder.rstrip("/")
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -56,7 +63,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
-    rows.write.mode("errorifexists").parquet(path)
+    with session_settings(spark, _FREE_SHUFFLES):
+        rows.write.mode("errorifexists").parquet(path)
 
     made = spark._jvm.org.apache.hadoop.fs.Path(path)
     system = made.getFileSystem(spark._jsc.hadoopConfiguration())
