@@ -26,6 +26,10 @@ class Folder:
         depth = pattern.count("/") + 1
         return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)
 
+    def make(self) -> None:
+        """Create the folder, unless it exists."""
+        self._system.mkdirs(self._hadoop_path(self.path))
+
     def exists(self, name: str) -> bool:
         """Whether a file or folder is there."""
         return self._system.exists(self._at(name))
