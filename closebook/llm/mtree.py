@@ -9,9 +9,9 @@ Distances only prune, with room for rounding; scores and ties are decided in int
 """
 
 import heapq
+import itertools
 import math
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.llm.tasks import ship_package
-from closebook.operators.skew import shuffle_partitions
+from closebook.llm.tasks import map_numbered
 
 _ROUNDING = 1e-6
 
@@ -89,7 +88,7 @@ class MTree:
             return np.sqrt(np.maximum(both_squares - 2.0 * scores, 0))
 
         best: list[tuple[int, int]] = []
-        reach, least_score, arrival = math.inf, np.iinfo(np.int64).min, count()
+        reach, least_score, arrival = math.inf, np.iinfo(np.int64).min, itertools.count()
         waiting = [(0.0, next(arrival), distance(self._vectors[0] @ query), self.root)]
         while waiting and waiting[0][0] <= reach:
             _, _, to_parent, page = heapq.heappop(waiting)
@@ -145,42 +144,34 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_package(vectors.sparkSession)
     queries, vectors = (
         side.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
         for side in (queries, vectors)
     )
-    sizes = {
-        "block": max(math.ceil(queries.count() / block_rows), 1),
-        "shard": max(math.ceil(vectors.count() / shard_rows), 1),
-    }
-    tasks = min(math.prod(sizes.values()), shuffle_partitions(vectors))
-
-    def tiles(side: DataFrame, one: str, every: str):
-        dealt = side.dropna().distinct().select(
-            "*",
-            F.pmod(F.xxhash64("vec_id", "vector"), F.lit(sizes[one])).alias(one),
-            F.explode(F.sequence(F.lit(0), F.lit(sizes[every] - 1))).alias(every),
-        )
-        tile = F.col("block").cast("long") * sizes["shard"] + F.col("shard")
-        named = dealt.select(
-            tile.alias("tile"),
-            (tile % tasks).cast("int").alias("task"),
-            *(F.col(name).alias(name) for name in ("vec_id", "vector")),
-        )
-        return named.repartitionById(tasks, "task").groupBy("task", "tile")
-
-    def search_tile(asked: pa.Table, held: pa.Table) -> pa.Table:
-        found = []
+    blocks = max(math.ceil(queries.count() / block_rows), 1)
+    shards = max(math.ceil(vectors.count() / shard_rows), 1)
+
+    def one_of(count: int) -> Column:
+        return F.pmod(F.hash("vec_id", "vector"), F.lit(count))
+
+    def in_tiles(side: DataFrame, first: Column, count: int, step: int) -> DataFrame:
+        tiles = F.sequence(first, first + (count - 1) * step, F.lit(step))
+        return side.distinct().withColumn("tile", F.explode(tiles))
+
+    def search_tile(_: int, asked: pa.Table, held: pa.Table) -> list:
+        asked, held, found = asked.drop_null(), held.drop_null(), []
         if len(asked) and len(held):
             width = max(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (asked, held))
             tree = MTree(held["vec_id"].to_numpy(), _matrix(held["vector"], width))
             for own, query in zip(asked["vec_id"].to_pylist(), _matrix(asked["vector"], width)):
                 found += [(own, *hit) for hit in tree.search(query, k, own if skip_own else None)]
-        columns = np.array(found, np.int64).reshape(-1, 3).T
-        return pa.table(list(columns), names=["query_id", "vec_id", "score"])
-
-    paired = tiles(queries, "block", "shard").cogroup(tiles(vectors, "shard", "block"))
-    found = paired.applyInArrow(search_tile, "query_id long, vec_id long, score long")
+        return list(np.array(found, np.int64).reshape(-1, 3).T)
+
+    sides = [
+        in_tiles(queries, one_of(blocks) * shards, shards, 1),
+        in_tiles(vectors, one_of(shards), blocks, shards),
+    ]
+    schema = "query_id long, vec_id long, score long"
+    found = map_numbered(sides, "tile", blocks * shards, search_tile, schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)

@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.llm import bpe, decontamination, hilbert, language, mtree, token_files
+from closebook.llm import bpe, decontamination, hilbert, jaccard, language, mtree, token_files
+from closebook.llm.substring_dedup import remove_repeated_words, single_spaced
+from closebook.llm.suffix_dedup import remove_repeated_bytes
 from closebook.llm.vocabularies import read_tokenizer_file
 from closebook.storage.scratch import materialize, output_folder
 
@@ -57,6 +59,11 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_overlaps(docs, benchmark)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group under a Jaccard similarity of 0.75 on shingles of five words."""
+    return jaccard.group_similar(read_table(spark, data_dir, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding, in steps of 1/256."""
     vectors = read_table(spark, data_dir, "embeddings").select(
@@ -74,6 +81,27 @@ def bpe_round_trip(
     return token_digests(bpe.encode_and_decode(docs, vocabulary))
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to strings of 50 bytes that an earlier one has too."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeated_bytes(docs).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to passages of 50 words that an earlier one has too."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = single_spaced(F.coalesce("text", F.lit("")))
+    return remove_repeated_words(docs).select(
+        "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256")
+    )
+
+
 def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 40 shards of equal row counts, by language, source and size."""
     content = F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -4,12 +4,13 @@ import io
 import posixpath
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 
 import closebook
 from closebook.llm.arrays import offsets_of, portions
+from closebook.operators.skew import shuffle_partitions
 from closebook.storage.files import Folder
 from closebook.storage.scratch import new_folder
 
@@ -60,6 +62,22 @@ def in_portions(
             yield part[rows]
 
 
+def in_whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, column: str, size: int
+) -> Iterator[pa.Table]:
+    """``in_portions`` for batches sorted by an integer ``key``, never parting a key's rows."""
+    held: list[pa.RecordBatch] = []
+    for portion in in_portions(batches, column, size):
+        keys = portion[key].to_numpy()
+        last_group = int(np.searchsorted(keys, keys[-1]))
+        if last_group or (held and held[-1][key][-1].as_py() != keys[0]):
+            yield pa.Table.from_batches([*held, portion[:last_group]])
+            held = []
+        held.append(portion[last_group:])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def with_computed(
     rows: DataFrame,
     source: Column,
@@ -96,6 +114,27 @@ def map_batches(
     return rows.mapInArrow(mapped, schema)
 
 
+def map_numbered(
+    sides: Sequence[DataFrame], key: str, count: int, work: Callable, schema: StructType | str
+) -> DataFrame:
+    """Call ``work(number, *tables)`` for each group of one or two frames; it gives the columns.
+
+    The groups are of bounded size and numbered below ``count``. They are dealt to the tasks in
+    turn, which is more even than a hash.
+    """
+    ship_package(sides[0].sparkSession)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields, tasks = to_arrow_schema(schema), min(count, shuffle_partitions(sides[0]))
+    first, *second = (side.repartitionById(tasks, key).groupBy(key) for side in sides)
+
+    def table(number: tuple, *groups: pa.Table) -> pa.Table:
+        return pa.table(work(number[0].as_py(), *groups), schema=fields)
+
+    if second:
+        return first.cogroup(*second).applyInArrow(lambda n, a, b: table(n, a, b), schema)
+    return first.applyInArrow(lambda n, a: table(n, a), schema)
+
+
 def _file_system(path: str) -> tuple[fs.FileSystem, str]:
     if path.startswith("file:"):
         return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
@@ -121,8 +160,9 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
 
 
 def empty_folder(spark: SparkSession, path: str) -> str:
-    """The full name of a folder to write files to. One that holds anything is refused."""
+    """Make a folder to write files to, and give its full name. One with any content is refused."""
     folder = Folder(spark, path)
     if folder.glob("*"):
         raise FileExistsError(f"{folder.path} is not empty")
+    folder.make()
     return folder.path
