@@ -10,8 +10,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from closebook.sources.tables import SCHEMAS
-
 
 def sql_file(job: Callable) -> Path:
     """Where the SQL for a job's result is, if it has any."""
@@ -22,11 +20,10 @@ def duck(data_dir: str, sql: str, **frames: DataFrame) -> pa.Table:
     """The result of a query over a data folder's tables and any further frames."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql.lower():
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+                connection.read_parquet(str(files)).create_view(path.stem)
         for name, frame in frames.items():
             connection.register(name, frame.toArrow())
         return connection.sql(sql).to_arrow_table()
