@@ -26,7 +26,8 @@ def _cut_points(points: DataFrame, axes: list[str], bits: int, total: int) -> di
     """For each axis, the (cell, least value) of its cells, which hold equal numbers of rows.
 
     The quantiles are exact, and so the same in every run. A value takes the cell of the middle of
-    its rows; one that has many rows leaves the cells around it empty.
+    its rows; one that has many rows leaves the cells around it empty. An axis without any value
+    is left out.
     """
     alone = (
         F.struct(
@@ -40,7 +41,8 @@ def _cut_points(points: DataFrame, axes: list[str], bits: int, total: int) -> di
     cell = _div((2 * F.col("before") + F.col("count")) * (1 << bits), 2 * total)
     least = ranked.groupBy("axis", cell.alias("cell")).agg(*(F.min(a).alias(a) for a in axes))
     found = sorted(least.collect(), key=lambda row: row.cell)
-    return {a: [(row.cell, row[a]) for row in found if row[a] is not None] for a in axes}
+    cuts = {a: [(row.cell, row[a]) for row in found if row[a] is not None] for a in axes}
+    return {axis: own for axis, own in cuts.items() if own}
 
 
 def _quantise(points: DataFrame, cuts: dict[str, list]) -> DataFrame:
@@ -64,6 +66,8 @@ def with_curve_index(cells: DataFrame, axes: Sequence[str], bits: int) -> DataFr
     This is Skilling's transform (2004). Each step is a projection of its own, which keeps the
     generated code linear in the number of bits.
     """
+    if not axes:
+        return cells.withColumn("curve", F.lit(0).cast("long"))
     first = axes[0]
     for level in reversed(range(1, bits)):
         bit = 1 << level
@@ -108,8 +112,9 @@ def assign_shards(
         *(F.col(quote_name(name)).alias(alias) for alias, name in (axes | order).items()),
     )
     total = max(points.count(), 1)
-    cells = _quantise(points, _cut_points(points, list(axes), bits, total))
-    numbered = number_rows(with_curve_index(cells, list(axes), bits), order=["curve", *order])
+    cuts = _cut_points(points, list(axes), bits, total)
+    indexed = with_curve_index(_quantise(points, cuts), list(cuts), bits).drop(*axes)
+    numbered = number_rows(indexed, order=["curve", *order])
 
     place = F.col("row_no") - 1
     shard = _div(place * shards, total)
