@@ -1,6 +1,7 @@
 """The risk that a new policy term is cancelled early, from what is known on its first day."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
@@ -21,7 +22,18 @@ _TYPICAL_SCORE = 70
 _TYPICAL_DAILY_PREMIUM = 6
 
 
-def describe_terms(policies: DataFrame) -> DataFrame:
+class Limits(NamedTuple):
+    """The plausible range of each numeric fact, so that a mistyped value cannot sway the fit.
+
+    A value beyond it counts as the limit; no term is left out. The price is the logarithm of the
+    daily premium over the typical one.
+    """
+
+    term_days: tuple[float, float] = (28, EARLY_DAYS)
+    log_price: tuple[float, float] = (-2, 2)
+
+
+def describe_terms(policies: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Each term with its first-day facts and ``cancelled_early``, the outcome to predict."""
     score = F.col("driving_score")
     known_score = F.when(score.between(0, 100), score)
@@ -40,8 +52,8 @@ def describe_terms(policies: DataFrame) -> DataFrame:
         F.coalesce(cancelled_early, F.lit(False)).alias("cancelled_early"),
         traits.alias("traits"),
         F.coalesce(known_score - _TYPICAL_SCORE, F.lit(0.0)).alias("score"),
-        F.log(clamp(term_days, 28, EARLY_DAYS) / EARLY_DAYS).alias("exposure"),
-        clamp(F.log(price), -2, 2).alias("price"),
+        F.log(clamp(term_days, *limits.term_days) / EARLY_DAYS).alias("exposure"),
+        clamp(F.log(price), *limits.log_price).alias("price"),
     )
 
 
@@ -76,13 +88,14 @@ def cancellation_risk_model(
     learn_before: date = date(2023, 10, 1),
     score_from: date = date(2024, 1, 1),
     measure_before: date = date(2024, 10, 1),
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Learn early cancellations from old terms, and score every term starting from a later day.
 
     Quality is measured on the terms starting before ``measure_before``, whose outcome is known.
     """
     store = ModelStore(spark, output_folder(spark, out_dir), "cancellation_risk")
-    terms = describe_terms(load_table(spark, data_dir, "policies"))
+    terms = describe_terms(load_table(spark, data_dir, "policies"), limits)
     start = F.col("term_start")
 
     label = F.col("cancelled_early").cast("double")

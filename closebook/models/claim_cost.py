@@ -1,6 +1,7 @@
 """What a new claim will cost in its first 180 days, from what is known when it is reported."""
 
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,20 @@ _TYPICAL_VEHICLE_AGE = 7
 _PRIOR_CLAIMS = 3
 
 
-def describe_claims(claims: DataFrame, transactions: DataFrame, policies: DataFrame) -> DataFrame:
+class Limits(NamedTuple):
+    """The plausible range of each numeric fact, so that a mistyped value cannot sway the fit.
+
+    A value beyond it counts as the limit; no claim is left out. The vehicle's age is in years above
+    the typical seven, and the delay is in days from the accident to its report.
+    """
+
+    vehicle_age: tuple[float, float] = (-10, 30)
+    report_delay: tuple[float, float] = (0, 1000)
+
+
+def describe_claims(
+    claims: DataFrame, transactions: DataFrame, policies: DataFrame, limits: Limits = Limits()
+) -> DataFrame:
     """Each reported claim with its first-notice facts and ``paid_180``, the amount to predict."""
     reported = claims.where(F.col("reported_at").isNotNull())
     paid = each_transaction(
@@ -52,8 +66,8 @@ def describe_claims(claims: DataFrame, transactions: DataFrame, policies: DataFr
             "reported_at",
             money("amount").alias("paid_180"),
             F.concat(traits, covers).alias("traits"),
-            clamp(age, -10, 30).alias("vehicle_age"),
-            F.log1p(clamp(delay, 0, 1000)).alias("report_delay"),
+            clamp(age, *limits.vehicle_age).alias("vehicle_age"),
+            F.log1p(clamp(delay, *limits.report_delay)).alias("report_delay"),
         )
     )
 
@@ -81,6 +95,7 @@ def claim_cost_model(
     out_dir: str | None = None,
     score_from: date = date(2024, 1, 1),
     measure_before: date = date(2024, 7, 1),
+    limits: Limits = Limits(),
 ) -> DataFrame:
     """Learn the log cost of the paid claims reported before a day, and predict all later claims.
 
@@ -88,7 +103,7 @@ def claim_cost_model(
     """
     store = ModelStore(spark, output_folder(spark, out_dir), "claim_cost")
     sources = load_tables(spark, data_dir, "claims", "claim_transactions", "policies")
-    described = materialize(describe_claims(*sources))
+    described = materialize(describe_claims(*sources, limits))
     is_new = F.col("reported_at") >= wall_time(score_from)
 
     training = described.where(~is_new & (F.col("paid_180") > 0))

@@ -1,14 +1,14 @@
 """What the claim and policy models share: their kinds of facts and their pipeline."""
 
 from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VarianceThresholdSelector, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.session import local_frame
 
-# Traits beyond the most frequent ones are too rare to learn from, and count as unknown.
-_KNOWN_TRAITS = 1000
+# Traits are hashed to this many flags, so that every one counts, however many there are.
+_TRAIT_FLAGS = 1 << 16
 
 
 def trait(name: str, value: Column) -> Column:
@@ -28,17 +28,19 @@ def with_prior(examples: DataFrame, numbers: list[str]) -> DataFrame:
     They don't move a fit, but make one possible when there is no history or only one outcome.
     """
     weighted = examples.select("label", F.lit(1.0).alias("weight"), "traits", *numbers)
-    blank = [(label, 1e-6, ["blank"], *[0.0] * len(numbers)) for label in (0.0, 1.0)]
+    blank = [(label, 1e-6, [f"blank{label}"], *[0.0] * len(numbers)) for label in (0.0, 1.0)]
     return weighted.unionByName(local_frame(examples.sparkSession, blank, weighted.schema))
 
 
 def linear_pipeline(numbers: list[str], estimator: Estimator) -> Pipeline:
-    """A linear model over numeric columns and the array ``traits``."""
+    """A linear model over numeric columns and the array ``traits``.
+
+    Flags that are the same in all examples can teach nothing, and stay out of the fit.
+    """
     return Pipeline(
         stages=[
-            CountVectorizer(
-                inputCol="traits", outputCol="trait_flags", binary=True, vocabSize=_KNOWN_TRAITS
-            ),
+            HashingTF(inputCol="traits", outputCol="hashed", binary=True, numFeatures=_TRAIT_FLAGS),
+            VarianceThresholdSelector(featuresCol="hashed", outputCol="trait_flags"),
             VectorAssembler(inputCols=[*numbers, "trait_flags"], outputCol="features"),
             estimator,
         ]

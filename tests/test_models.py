@@ -5,12 +5,14 @@ import statistics
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.ml.regression import LinearRegression
 
 from closebook.models.cancellation import cancellation_risk_model
 from closebook.models.claim_cost import claim_cost_model
+from closebook.models.linear import linear_pipeline, with_prior
 from closebook.models.payment_volume import payment_volume_forecast
 from closebook.models.store import ModelStore
-from closebook.session import side_by_side
+from closebook.session import local_frame, side_by_side
 from tests.compare import duck
 from tests.tables import odd_tables, write_tables
 
@@ -80,6 +82,14 @@ def test_cancellation_risk_ranks_and_is_calibrated(spark, large_dir, tmp_path):
     assert recorded.asDict() == pytest.approx(measured)
 
 
+def test_the_rarest_of_many_traits_affects_the_fit(spark):
+    listed = [(0.0, [f"common={n % 1100}"]) for n in range(3300)] + [(9.0, ["rare"])]
+    examples = local_frame(spark, listed, "label double, traits array<string>")
+    regression = LinearRegression(weightCol="weight", regParam=1e-6, solver="l-bfgs", maxIter=8)
+    fitted = linear_pipeline([], regression).fit(with_prior(examples, []))
+    assert fitted.transform(examples.where("label > 0")).first().prediction > 8
+
+
 def without_later_outcomes(tables: dict) -> dict:
     """The tables without anything that happened to the rows being predicted."""
     new = {c["claim_id"] for c in tables["claims"] if (c["reported_at"] or date.min).year >= 2024}
