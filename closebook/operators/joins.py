@@ -9,6 +9,9 @@ from closebook.operators.skew import fits_broadcast, hot_keys, shuffle_partition
 
 _SALTS_PER_TASK = 16
 
+# The most 64-bit words of a Bloom filter, which bounds its broadcast whatever the number of keys.
+_FILTER_WORDS = 1 << 21
+
 
 def join_null_safe(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on keys in which null matches null, keeping the key columns of ``rows`` only."""
@@ -41,3 +44,24 @@ def look_up(
         for side, salt in ((rows, own_salt), (table, every_salt))
     )
     return salted.join(repeated, [key, "_salt"], "left").drop("_salt", "_share")
+
+
+def within_range_of(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of a table from the least to the greatest key of some rows. It reaches the scan."""
+    least, greatest = rows.agg(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(F.lit(least), F.lit(greatest)))
+
+
+def narrow(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Without a shuffle, the rows whose key is in a stored table, and perhaps a few others.
+
+    Keys that are too many to broadcast are summed up in a Bloom filter with three bits for each.
+    """
+    keys = table.select(key)
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    word = F.pmod(F.xxhash64(key), F.lit(_FILTER_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({seed}, {key}))" for seed in range(3)))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    holds = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), holds, "left_semi")

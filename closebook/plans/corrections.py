@@ -11,10 +11,12 @@ from closebook.functions.money import money, total
 from closebook.functions.periods import DAILY, reporting_run
 from closebook.operators import ordered
 from closebook.operators.copies import latest, once
+from closebook.operators.joins import narrow
 from closebook.operators.runs import union_all
 from closebook.plans.facts import paid_run
+from closebook.sources.loads import Load
 from closebook.sources.tables import load_tables
-from closebook.storage.scratch import output_folder
+from closebook.storage.scratch import materialize, output_folder
 from closebook.storage.tables import KeyedTable, Table, save_table
 
 VALUES = ["customer_id", "paid_at", "amount", "status"]
@@ -51,18 +53,30 @@ class CorrectedPayments:
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self.table = KeyedTable(spark, f"{out_dir}/payments", ["payment_id"])
-        self.quarantine = Table(spark, f"{out_dir}/rejected_changes")
-
-    def start_from(self, payments: DataFrame) -> None:
-        """Store the uncorrected payments, unless the table is there already."""
-        if not self.table.exists():
-            unchanged = {"deleted": F.lit(False), "last_change_id": F.lit(None).cast("bigint")}
-            self.table.overwrite(once(payments, "payment_id", *VALUES).withColumns(unchanged))
+        self.table = KeyedTable(spark, f"{out_dir}/payments", ["payment_id"], "payment_id")
+        self.quarantine = Table(spark, f"{out_dir}/rejected_changes", ranged_by="change_id")
+
+    def take_in(self, payments: DataFrame) -> None:
+        """Add the payments that the table lacks. One that was changed or deleted stays so.
+
+        Only those loaded since the last time are looked at, unless a count shows that rows with an
+        earlier ``loaded_at`` have appeared as well.
+        """
+        load, rows = Load.next_for(self.table, payments, None), payments.count()
+        unseen = rows - self.table.mark("source_rows", 0)
+        if load is None and not unseen:
+            return
+        if load and self.table.exists() and load.new(payments).count() == unseen:
+            payments = load.new(payments)
+        unchanged = {"deleted": F.lit(False), "last_change_id": F.lit(None).cast("bigint")}
+        arrived = once(payments, "payment_id", *VALUES).withColumns(unchanged)
+        marks = {"source_rows": rows} | (load.marks if load else {})
+        self.table.upsert(self.table.without_stored(arrived, "payment_id"), **marks)
 
     def pending(self, changes: DataFrame) -> DataFrame:
         """The new states that these changes bring: those later than what the table holds."""
-        applied = self.table.read().where(F.col("last_change_id").isNotNull())
+        stored = self.table.read(self.table.partitions_of(changes))
+        applied = stored.where(F.col("last_change_id").isNotNull())
         applied_id = F.col("last_change_id").alias("applied_id")
         return (
             deciding_changes(changes)
@@ -92,7 +106,7 @@ def payment_change_merge(
     """Store the payments, merge all inserts, updates and deletes into them, return the result."""
     payments, changes = load_tables(spark, data_dir, "payments", "payment_changes")
     corrected = CorrectedPayments(spark, output_folder(spark, out_dir))
-    corrected.start_from(payments)
+    corrected.take_in(payments)
     corrected.merge(changes)
     return corrected.read()
 
@@ -100,8 +114,9 @@ def payment_change_merge(
 def restate_runs(payments: DataFrame, changes: DataFrame) -> DataFrame:
     """How the changes alter each daily run. Only changed payments are compared."""
     values = F.struct(*VALUES)
-    new = deciding_changes(changes).select("payment_id", values.alias("new"))
-    old = payments.dropDuplicates(["payment_id"]).select("payment_id", values.alias("old"))
+    new = materialize(deciding_changes(changes).select("payment_id", values.alias("new")))
+    touched = once(narrow(payments, new, "payment_id"), "payment_id", *VALUES)
+    old = touched.select("payment_id", values.alias("old"))
     old_run, new_run = (reporting_run(DAILY, f"{state}.paid_at") for state in ("old", "new"))
     stays = old_run.eqNullSafe(new_run)
 

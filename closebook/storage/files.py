@@ -7,6 +7,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def folder_name(text: str) -> str:
+    """Any text as part of a folder's name, in which it cannot lead elsewhere."""
+    return re.sub(r"[^\w.-]", lambda found: f"~{ord(found[0]):x}~", text, flags=re.ASCII)
+
+
 class Folder:
     """A folder on HDFS, an object store or a mounted disk, opened with Spark's own credentials."""
 
@@ -30,6 +35,10 @@ class Folder:
         """Create the folder, unless it exists."""
         self._system.mkdirs(self._hadoop_path(self.path))
 
+    def remove_own(self, name: str) -> None:
+        """Remove a subfolder that this very run has made, under a name that it drew itself."""
+        self._system.delete(self._at(name), True)
+
     def exists(self, name: str) -> bool:
         """Whether a file or folder is there."""
         return self._system.exists(self._at(name))

@@ -2,8 +2,8 @@
 
 Every write goes to new folders, ``<partition>/write_id=<id>``, and counts only once it is entered
 in the register, which takes one rename. A job that stops halfway changes nothing, a rerun
-replaces its runs all at once, and a reader never sees a mix. No output is deleted or overwritten:
-``superseded`` lists the folders that a retention policy may expire.
+replaces its runs all at once, and a reader never sees a mix. A job never deletes what an
+earlier one wrote: ``superseded`` lists the folders that a retention policy may expire.
 """
 
 import json
@@ -49,6 +49,10 @@ class Entry:
     marks: dict = field(default_factory=dict)
 
 
+def _columns(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in schema}
+
+
 def _entry_file(number: int) -> str:
     return f"_register/{number:08d}.json"
 
@@ -99,7 +103,10 @@ class Register:
         notes: Mapping[str, dict] | None = None,
         marks: Mapping | None = None,
     ) -> None:
-        """Empty the partitions in ``replaces`` and add the write to its own, all in one step."""
+        """Empty the partitions in ``replaces`` and add the write to its own, all in one step.
+
+        A write with other columns than the rows that stay is refused and discarded.
+        """
         replaces = list(replaces)
         with _PUBLISH_LOCK:
             while True:
@@ -107,7 +114,10 @@ class Register:
                 entry.number += 1
                 entry.writes.update({name: [] for name in replaces})
                 if write:
-                    entry.schema = write.schema.jsonValue()
+                    if any(entry.writes.values()):
+                        self._require_columns(write, StructType.fromJson(entry.schema))
+                    else:
+                        entry.schema = write.schema.jsonValue()
                     for name in write.partitions:
                         entry.writes.setdefault(name, []).append(write.write_id)
                 entry.notes.update(notes or {})
@@ -115,6 +125,17 @@ class Register:
                 if self.root.create_text(_entry_file(entry.number), json.dumps(vars(entry))):
                     return
 
+    def _require_columns(self, write: Write, stored: StructType) -> None:
+        if _columns(write.schema) != _columns(stored):
+            self.discard(write.write_id, write.partitions)
+            found, given = stored.simpleString(), write.schema.simpleString()
+            raise ValueError(f"{self.root.path} has the columns {found}, not {given}")
+
+    def discard(self, write_id: str, partitions: Iterable[str]) -> None:
+        """Remove folders that this run has just written and will not publish."""
+        for name in partitions:
+            self.root.remove_own(posixpath.join(name, f"{WRITE_ID}={write_id}"))
+
     def superseded(self) -> list[str]:
         """Folders of writes that were replaced or never finished. Ask while no job is writing."""
         writes = self.latest().writes

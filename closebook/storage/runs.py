@@ -2,13 +2,16 @@
 
 import uuid
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
+from closebook.functions.columns import quote_name
 from closebook.operators.runs import RUN_COLUMNS
-from closebook.storage.register import Register
+from closebook.storage.register import Register, Write
 from closebook.storage.tables import Table
 
 RUN_SCHEMA = "schedule_type string, run_date date"
@@ -64,11 +67,32 @@ class RunStore(Table):
     ) -> None:
         """Replace every run that has rows here or is named in ``runs``, and no other.
 
-        A named run without rows becomes empty. ``notes`` are recorded with each replaced run.
+        A named run without rows becomes empty. A run whose rows are the same as before keeps its
+        files, so repeating a job leaves the store as it was. ``notes`` are recorded with each run.
         """
         write = self.stage(rows)
-        replaced = {*write.partitions, *(run.partition for run in runs)}
-        self.register.publish(write, replaced, dict.fromkeys(replaced, notes), marks)
+        named = {*write.partitions, *(run.partition for run in runs)}
+        unchanged = self._unchanged(write)
+        self.register.discard(write.write_id, unchanged)
+        changed = replace(write, partitions=sorted(set(write.partitions) - unchanged))
+        self.register.publish(changed, named - unchanged, dict.fromkeys(named, notes), marks)
+
+    def _unchanged(self, write: Write) -> set[str]:
+        """The partitions in which a write has just the rows that are published already."""
+        entry = self.register.latest()
+        again = [name for name in write.partitions if entry.writes.get(name)]
+        if not again:
+            return set()
+        folders = [self.register.folder(name, write.write_id) for name in again]
+        old, new = self.read(again), self._scan(write.schema, folders)
+        if old.schema.simpleString() != write.schema.simpleString():
+            return set()
+        values = [F.col(quote_name(name)) for name in old.columns]
+        content = [*(value.cast("string") for value in values), *map(F.isnull, values)]
+        sums = [F.sum(F.xxhash64(F.lit(seed), *content).cast("decimal(38,0)")) for seed in (0, 1)]
+        run = [F.col(name).cast("string") for name in RUN_COLUMNS]
+        same = old.groupBy(run).agg(*sums).intersect(new.groupBy(run).agg(*sums))
+        return {self.partition(row[: len(run)]) for row in same.collect()}
 
     def replace_schedules(self, rows: DataFrame, *schedules: str) -> DataFrame:
         """Make these rows the whole history of some schedules, and return them as stored."""
@@ -94,6 +118,12 @@ class CsvRunStore(RunStore):
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     }
 
+    def stage(self, rows: DataFrame) -> Write:
+        """Write rows without publishing them, in the stored order of columns: CSV has no other."""
+        stored = self.register.contents([])[0].names if self.exists() else []
+        same_names = sorted(stored) == sorted(rows.columns)
+        return super().stage(rows.select(*map(quote_name, stored)) if same_names else rows)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("csv").options(**self._DIALECT)
 

@@ -1,5 +1,6 @@
 """Lasting Parquet tables whose every change is all or nothing."""
 
+import posixpath
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -11,6 +12,11 @@ from closebook.session import ALL_CORES, local_frame, session_settings
 from closebook.storage.register import WRITE_ID, Register, Write
 from closebook.storage.scratch import materialize
 
+# Ids are partitioned in ranges of about a million. Beyond 1,024 ranges the partitions are used
+# again in turn, so scattered ids don't make a folder each.
+KEY_RANGE = "key_range"
+_RANGE_BITS, _RANGES = 20, 1024
+
 
 def load_folders(spark: SparkSession, reader: DataFrameReader, folders: Sequence[str]) -> DataFrame:
     """Load many folders, listing them in a few tasks per core instead of one task each."""
@@ -38,15 +44,24 @@ def storable(rows: DataFrame) -> DataFrame:
 class Table:
     """A table that one job at a time appends to or rewrites.
 
-    Partition columns hold dates or plain words. Keyword arguments of the writing methods are
-    marks: progress that is saved together with the rows, and read again with ``mark``.
+    Partition columns hold dates or plain words. A table that is ``ranged_by`` an integer id is
+    partitioned by ranges of that instead, so that a small change reads and compacts only its own.
+    Keyword arguments of the writing methods are marks: progress that is saved together with the
+    rows, and read again with ``mark``.
     """
 
     max_writes = 64
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        ranged_by: str | None = None,
+    ):
         self.spark = spark
-        self.partition_by = list(partition_by)
+        self.ranged_by = ranged_by
+        self.partition_by = [KEY_RANGE] if ranged_by else list(partition_by)
         self.register = Register(spark, path)
         self.path = self.register.root.path
 
@@ -62,6 +77,19 @@ class Table:
         """The name of the partition with the given values."""
         return "/".join(f"{n}={v}" for n, v in zip(self.partition_by, values, strict=True))
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        if not self.ranged_by:
+            return rows
+        number = F.shiftright(F.coalesce(self.ranged_by, F.lit(0)), _RANGE_BITS)
+        return rows.withColumn(KEY_RANGE, F.pmod(number, F.lit(_RANGES)))
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The names of the partitions that rows belong to."""
+        if not self.partition_by:
+            return [""]
+        values = self._placed(rows).select([F.col(n).cast("string") for n in self.partition_by])
+        return list(map(self.partition, values.distinct().collect()))
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet")
 
@@ -86,10 +114,10 @@ class Table:
         if not self.partition_by:
             self._writer(rows).save(self.register.folder("", write_id))
             return Write(write_id, [""], rows.schema)
-        spread = rows.hint("rebalance", *self.partition_by).withColumn(WRITE_ID, F.lit(write_id))
+        spread = self._placed(rows).hint("rebalance", *self.partition_by)
         with session_settings(rows.sparkSession, ALL_CORES):
-            writer = self._writer(spread).partitionBy(*self.partition_by, WRITE_ID)
-            writer.mode("append").save(self.path)
+            writer = self._writer(spread.withColumn(WRITE_ID, F.lit(write_id)))
+            writer.partitionBy(*self.partition_by, WRITE_ID).mode("append").save(self.path)
         anywhere = self.partition(["*"] * len(self.partition_by))
         folders = self.register.root.glob(f"{anywhere}/{WRITE_ID}={write_id}")
         return Write(write_id, [folder.rpartition("/")[0] for folder in folders], rows.schema)
@@ -119,12 +147,9 @@ class Table:
         """The rows whose key isn't stored yet, looking only in the partitions they belong to."""
         if not self.exists():
             return rows
-        touched = None
-        if self.partition_by:
-            rows = materialize(rows)
-            values = rows.select([F.col(name).cast("string") for name in self.partition_by])
-            touched = map(self.partition, values.distinct().collect())
-        return rows.join(self.read(touched).select(key), key, "left_anti").select(rows.columns)
+        rows = materialize(rows) if self.partition_by else rows
+        stored = self.read(self.partitions_of(rows))
+        return rows.join(stored.select(key), key, "left_anti").select(rows.columns)
 
     def append_new(self, rows: DataFrame, key: str | list[str]) -> None:
         """Add the rows whose key isn't stored yet, so that adding them again changes nothing."""
@@ -135,22 +160,25 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key, kept current by upserts.
 
-    An upsert writes only the changed rows. Reading lays them over the first write, and the whole
-    table is rewritten only once in ``max_writes`` upserts.
+    An upsert writes only the changed rows. Reading lays them over a partition's first write, and a
+    partition is rewritten only once in ``max_writes`` upserts that touch it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], ranged_by: str | None = None
+    ):
+        super().__init__(spark, path, ranged_by=ranged_by)
         self.key = list(key)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The latest row of every key."""
         schema, folders = self.register.contents(partitions)
-        rows = self._scan(schema, folders[:1]).drop(WRITE_ID)
-        if len(folders) > 1:
+        firsts = set({posixpath.dirname(folder): folder for folder in reversed(folders)}.values())
+        rows = self._scan(schema, sorted(firsts)).select(schema.names)
+        if later := [folder for folder in folders if folder not in firsts]:
             values = F.struct(*(name for name in schema.names if name not in self.key))
             changed = (
-                self._scan(schema, folders[1:])
+                self._scan(schema, later)
                 .groupBy(self.key)
                 .agg(F.max_by(values, WRITE_ID).alias("latest"))
                 .select(*self.key, "latest.*")
@@ -159,8 +187,9 @@ class KeyedTable(Table):
         return rows.select(schema.names)
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in ``rows``."""
-        return self.read().join(rows.select(self.key), self.key, "left_semi")
+        """The stored rows whose key occurs in ``rows``, from the partitions of those alone."""
+        stored = self.read(self.partitions_of(rows))
+        return stored.join(rows.select(self.key), self.key, "left_semi")
 
     def upsert(self, rows: DataFrame, **marks) -> None:
         """Insert or replace rows. They must hold each key once, and no null in it."""

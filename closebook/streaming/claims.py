@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.money import total
 from closebook.functions.periods import WEEKLY, reporting_run
-from closebook.operators.joins import look_up
+from closebook.operators.joins import look_up, within_range_of
 from closebook.operators.runs import union_all
 from closebook.plans.facts import booked_run, each_transaction, is_kind
 from closebook.sources.tables import load_table, stream_table
@@ -20,7 +20,7 @@ def stream_cust_loss_balances(
     """Keep ``cust_loss_balances``: every customer's losses and reserve to date."""
     owners = load_table(spark, data_dir, "claims").where(F.col("customer_id").isNotNull())
     path = f"{output_folder(spark, out_dir)}/cust_loss_balances"
-    balances = KeyedTable(spark, path, ["customer_id"])
+    balances = KeyedTable(spark, path, ["customer_id"], ranged_by="customer_id")
     transactions = (
         stream_table(spark, data_dir, "claim_transactions")
         .where(F.col("booked_at").isNotNull())
@@ -34,7 +34,8 @@ def stream_cust_loss_balances(
             total(where=is_kind("reserve")).alias("reserved"),
             F.max("booked_at").alias("last_booked_at"),
         )
-        return per_claim.join(owners.select("claim_id", "customer_id"), "claim_id")
+        nearby = within_range_of(owners, fresh, "claim_id")
+        return per_claim.join(nearby.select("claim_id", "customer_id"), "claim_id")
 
     aggregates = (
         F.sum("losses").alias("losses"),
@@ -74,14 +75,10 @@ def stream_claim_status(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep ``claim_status``: each claim's current status, which no back-dated entry replaces."""
-    table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/claim_status", ["claim_id"])
+    path = f"{output_folder(spark, out_dir)}/claim_status"
+    table = KeyedTable(spark, path, ["claim_id"], ranged_by="claim_id")
     statuses = current_statuses(stream_table(spark, data_dir, "claim_statuses"))
-
-    def apply_batch(changed: DataFrame, _: int) -> None:
-        # A file per core, and not one per partition of the state.
-        table.upsert(changed.repartition(spark.sparkContext.defaultParallelism, "claim_id"))
-
-    run_stream(statuses, table, apply_batch, every)
+    run_stream(statuses, table, lambda changed, _: table.upsert(changed), every)
     return table.read()
 
 
@@ -92,12 +89,12 @@ def stream_loss_attribution(
 
     Either side may be late without limit, so a stream-stream join would keep every transaction
     as state for ever, all of a claim in one task. Here only the transactions still unmatched wait,
-    in a table, and each batch is an ordinary join.
+    in a table, and each batch is an ordinary join with the ranges of claim ids that it touches.
     """
     out_dir = output_folder(spark, out_dir)
     matched = Table(spark, f"{out_dir}/attributed_losses", ["run_date"])
-    known_claims = Table(spark, f"{out_dir}/attributed_losses_claims")
-    waiting = Table(spark, f"{out_dir}/attributed_losses_waiting")
+    known_claims = Table(spark, f"{out_dir}/attributed_losses_claims", ranged_by="claim_id")
+    waiting = Table(spark, f"{out_dir}/attributed_losses_waiting", ranged_by="claim_id")
     claim_columns = ["claim_id", "customer_id", "reported_at"]
     loss_columns = ["claim_id", "booked_at", "amount"]
     arrivals = union_all(
@@ -108,8 +105,10 @@ def stream_loss_attribution(
     def apply_batch(batch: DataFrame, _: int) -> None:
         new_claims = batch.where(F.col("txn_id").isNull()).select(claim_columns)
         known_claims.append_new(new_claims.distinct(), "claim_id")
-        candidates = union_all(batch, waiting.read()) if waiting.exists() else batch
-        claims = known_claims.read().withColumn("found", F.lit(True))
+        woken = waiting.partitions_of(new_claims) if waiting.exists() else []
+        candidates = union_all(batch, waiting.read(woken)) if woken else batch
+        nearby = known_claims.read(known_claims.partitions_of(batch))
+        claims = nearby.withColumn("found", F.lit(True))
         losses = each_transaction(candidates, *loss_columns)
         tried = materialize(look_up(losses, claims, "claim_id", "txn_id", source=candidates))
         age = F.datediff(F.col("booked_at").cast("date"), F.col("reported_at").cast("date"))
@@ -122,7 +121,9 @@ def stream_loss_attribution(
             age.alias("claim_age_days"),
         )
         matched.append_new(rows, "txn_id")
-        waiting.overwrite(tried.where(F.col("found").isNull()).select("txn_id", *loss_columns))
+        unmatched = tried.where(F.col("found").isNull()).select("txn_id", *loss_columns)
+        waiting.register.publish(waiting.stage(unmatched), replaces=woken)
+        waiting.compact()
 
     run_stream(arrivals, matched, apply_batch, every)
     return matched.read()

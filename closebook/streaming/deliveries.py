@@ -41,8 +41,8 @@ def stream_request_deliveries(
     """Fill ``outbox`` from arriving requests, and put the rest in ``undelivered_requests``."""
     out_dir = output_folder(spark, out_dir)
     settings = load_table(spark, data_dir, "report_settings")
-    outbox = Table(spark, f"{out_dir}/outbox")
-    set_aside = Table(spark, f"{out_dir}/undelivered_requests")
+    outbox = Table(spark, f"{out_dir}/outbox", ranged_by="request_id")
+    set_aside = Table(spark, f"{out_dir}/undelivered_requests", ranged_by="request_id")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         notices, others = route_requests(batch.distinct(), settings, prefix)

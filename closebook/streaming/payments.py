@@ -107,8 +107,8 @@ def stream_restated_totals(
         F.sum("payment_count").alias("payment_count"),
         total("total_amount").alias("total_amount"),
     )
-    corrected.start_from(load_table(spark, data_dir, "payments"))
     if not totals.exists():
+        corrected.take_in(load_table(spark, data_dir, "payments"))
         totals.overwrite(_run_shares(corrected.read(), 1).groupBy("run_date").agg(*aggregates))
 
     def apply_batch(changes: DataFrame, batch_id: int) -> None:

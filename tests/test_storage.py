@@ -69,6 +69,53 @@ def test_rerun_replaces_only_its_own_runs(spark, tmp_path):
     assert stored(store) == [("monthly", JUNE_1, 3)]
 
 
+def test_repeating_a_write_leaves_the_same_files_for_any_reader(spark, tmp_path):
+    listed = [("weekly", JUNE_1, 1, None), ("weekly", JUNE_1, 1, None), ("weekly", JUNE_8, None, 2)]
+    rows = local_frame(spark, listed, f"{RUN_SCHEMA}, a int, b int")
+    store = RunStore(spark, tmp_path, "payment")
+    store.replace_runs(rows)
+    files = set(tmp_path.rglob("*.parquet"))
+
+    store.replace_runs(rows.repartition(3))
+    assert set(tmp_path.rglob("*.parquet")) == files
+    assert spark.read.parquet(store.path).count() == 3
+
+    changed = [listed[0], ("weekly", JUNE_8, 2, None)]
+    store.replace_runs(local_frame(spark, changed, rows.schema))
+    assert stored(store) == changed
+
+
+def test_a_write_with_other_columns_is_refused_while_older_runs_stay(spark, tmp_path):
+    store, first = RunStore(spark, tmp_path, "payment"), [("monthly", JUNE_1, 1, "Ann")]
+    store.replace_runs(local_frame(spark, first, f"{RUN_SCHEMA}, id int, name string"))
+    narrower = local_frame(spark, [("weekly", JUNE_8, 2)], f"{RUN_SCHEMA}, id int")
+
+    with pytest.raises(ValueError, match="has the columns"):
+        store.replace_runs(narrower)
+    assert stored(store) == first and not store.register.superseded()
+
+    store.replace_runs(narrower, store.finished())
+    assert stored(store) == [("weekly", JUNE_8, 2)]
+
+
+def test_a_ranged_table_reads_and_compacts_only_the_ranges_that_change(spark, tmp_path):
+    def rows(*ids: int, value: int = 0):
+        return local_frame(spark, [(n, value) for n in ids], "id bigint, value int")
+
+    table, far = KeyedTable(spark, tmp_path, ["id"], ranged_by="id"), [-(2**63) + 2**22, 5_000_000]
+    table.max_writes = 2
+    table.upsert(rows(1, 2, *far))
+    before = table.register.latest().writes
+    for value in (1, 2):
+        table.upsert(rows(1, value=value))
+
+    after = table.register.latest().writes
+    assert [name for name in after if after[name] != before[name]] == ["key_range=0"]
+    assert len(after["key_range=0"]) == 1
+    assert all("/key_range=0/" in file for file in table.matching(rows(2)).inputFiles())
+    assert stored(table) == [(far[0], 0), (1, 2), (2, 0), (far[1], 0)]
+
+
 def test_append_new_adds_each_key_once(spark, tmp_path):
     table = Table(spark, tmp_path, ["day"])
     for listed in ([(1, JUNE_1)], [(1, JUNE_1), (2, JUNE_1), (3, JUNE_8)], [(3, JUNE_8)], []):
@@ -123,7 +170,9 @@ def test_csv_keeps_any_text_for_spark_and_for_other_readers(spark, tmp_path):
     assert found == {n: text or "" for n, text in enumerate(texts)}
 
 
-def test_scratch_space_is_in_the_shared_folder():
+def test_scratch_space_is_in_the_shared_folder(monkeypatch):
+    monkeypatch.setattr(scratch, "_local_folder", "/named")
+
     def session(master: str, folder: str | None):
         context = SimpleNamespace(master=master, applicationId="a1", getCheckpointDir=lambda: None)
         return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
@@ -132,6 +181,7 @@ def test_scratch_space_is_in_the_shared_folder():
     assert folder.startswith("hdfs:///shared/closebook/a1/rows-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(session("yarn", None), "rows")
+    assert scratch.new_folder(session("local[2]", None), "rows").startswith("/named/closebook/")
 
 
 def test_scope_removes_only_what_was_materialized_in_it(spark):

@@ -3,6 +3,7 @@
 import random
 import threading
 import time
+from datetime import datetime
 
 import pytest
 
@@ -45,6 +46,50 @@ def test_shuffled_pieces_with_a_stop_after_each_table(
     assert not spark.streams.active
 
 
+def rows_of(number: int, change: int) -> dict[str, list[dict]]:
+    """A row for every table, all of whose ids are that number."""
+    ids = dict.fromkeys(["request_id", "payment_id", "claim_id", "customer_id"], number)
+    ids |= {"change_id": number + change, "txn_id": number + change}
+    times = dict.fromkeys(["submitted_at", "paid_at", "booked_at", "loaded_at"], datetime(2024, 1, 1))
+    row = ids | times | {"report_type": "payment", "schedule_type": "daily", "op": "update"}
+    row |= {"amount": 1, "status": "settled"}
+    unknown_claim = row | {"txn_id": number + change + 10, "claim_id": number + 1}
+    rows = {"payment_changes": [row], "claim_transactions": [row, unknown_claim]}
+    rows["report_requests"] = [row | {"request_id": number + change}]
+    return rows if change else rows | {"payments": [row], "claims": [row]}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        payments.stream_restated_totals,
+        claims.stream_cust_loss_balances,
+        claims.stream_loss_attribution,
+        deliveries.stream_request_deliveries,
+    ],
+)
+def test_a_small_batch_opens_and_rewrites_only_its_own_range_of_ids(spark, tmp_path, job):
+    def far_files() -> dict:
+        return {file: file.read_bytes() for file in tmp_path.rglob("key_range=7/*/*.parquet")}
+
+    write_tables(tmp_path, {"report_settings": [{"environment": "dev", "email": "a@example.com"}]})
+    for number in (1, 7 << 20):
+        write_tables(tmp_path, rows_of(number, change=0))
+    job(spark, tmp_path, tmp_path / "out")
+
+    # The other range's files are unreadable while the batch runs.
+    intact = far_files()
+    for file in intact:
+        file.write_text("Deliberately corrupted for the test.")
+    write_tables(tmp_path, rows_of(1, change=1))
+    job(spark, tmp_path, tmp_path / "out")
+    assert intact and far_files().keys() == intact.keys()
+
+    for file, content in intact.items():
+        file.write_bytes(content)
+    assert_matches_sql(job(spark, tmp_path, tmp_path / "out"), job, tmp_path)
+
+
 def test_stream_may_start_before_its_first_file_but_not_without_its_table(spark, tmp_path):
     job, arguments = payments.stream_daily_payment_totals, (spark, tmp_path, tmp_path / "out")
     with pytest.raises(FileNotFoundError, match="no table payments"):
