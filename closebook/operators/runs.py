@@ -8,10 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from closebook.functions import periods
-from closebook.functions.clock import wall_time
+from closebook.functions.clock import add_microseconds, seconds_between, wall_time
 
 RUN_COLUMNS = ["schedule_type", "run_date"]
 
+# A scan is given at most this many spans of time.
+_MOST_SPANS = 64
+
 
 def union_all(*frames: DataFrame) -> DataFrame:
     """All rows of several frames, matched by column name, with null where one lacks a column."""
@@ -56,6 +59,33 @@ def in_runs(time: str, schedules: Sequence[str], first: date, last: date) -> Col
     return reduce(lambda a, b: a | b, spans)
 
 
+def covering_spans(runs: DataFrame) -> list[tuple[Column, Column]]:
+    """A few ascending spans of wall time, as constants, that cover the periods of all the runs.
+
+    Periods that are too many are taken together by month, by year, or else all in one.
+    """
+    origin = wall_time(date(1970, 1, 1))
+    bounds = periods.period(F.col("schedule_type"), "run_date")
+    start, end = (seconds_between(origin, bounds[name]) for name in ("start_time", "end_exclusive"))
+    for together in (RUN_COLUMNS, [F.trunc("run_date", "month")], [F.year("run_date")], []):
+        found = runs.groupBy(*together).agg(F.min(start), F.max(end)).take(_MOST_SPANS + 1)
+        if len(found) <= _MOST_SPANS:
+            break
+    spans: list[list[int]] = []
+    for first, last in sorted(row[-2:] for row in found):
+        if spans and first <= spans[-1][1]:
+            spans[-1][1] = max(spans[-1][1], last)
+        else:
+            spans.append([first, last])
+    return [tuple(add_microseconds(origin, F.lit(s * 10**6)) for s in span) for span in spans]
+
+
+def in_spans(time: str, spans: Sequence[tuple[Column, Column]]) -> Column:
+    """Whether a time lies in one of the spans. The condition reaches the scan."""
+    inside = ((F.col(time) >= start) & (F.col(time) < end) for start, end in spans)
+    return reduce(lambda a, b: a | b, inside, F.lit(False))
+
+
 def assign_runs(
     rows: DataFrame,
     time: str,

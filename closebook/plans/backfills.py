@@ -1,6 +1,6 @@
 """Many runs of the two reports in one job: a scan of the sources serves all periods at once."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timezone
 from functools import partial
 from itertools import groupby
@@ -17,7 +17,9 @@ from closebook.operators.runs import (
     RUN_COLUMNS,
     assign_runs,
     count_runs,
+    covering_spans,
     in_runs,
+    in_spans,
     run_calendar,
     to_date,
     union_all,
@@ -28,7 +30,7 @@ from closebook.session import local_frame, side_by_side
 from closebook.sources.loads import Load
 from closebook.sources.tables import load_table, load_tables
 from closebook.storage.runs import RUN_SCHEMA, Run, RunStore
-from closebook.storage.scratch import output_folder
+from closebook.storage.scratch import materialize, output_folder
 from closebook.storage.tables import KeyedTable
 
 
@@ -80,6 +82,23 @@ def loss_report_rows(
     )
 
 
+def _schedules_of(runs: DataFrame) -> list[str]:
+    return sorted(runs.agg(F.collect_set("schedule_type")).first()[0]) or [DAILY]
+
+
+def payment_rows_around(payments: DataFrame, policyholders: DataFrame, runs: DataFrame) -> DataFrame:
+    """The payment report's rows of some runs, and perhaps of others. Only their times are read."""
+    near = payments.where(in_spans("paid_at", covering_spans(runs)))
+    return payment_report_rows(near, policyholders, _schedules_of(runs))
+
+
+def loss_rows_through(transactions: DataFrame, claims: DataFrame, runs: DataFrame) -> DataFrame:
+    """The loss report's rows up to the last of some runs. Later transactions aren't read."""
+    spans = covering_spans(runs)
+    booked = transactions.where(F.col("booked_at") < spans[-1][1] if spans else F.lit(False))
+    return loss_report_rows(booked, claims, _schedules_of(runs))
+
+
 def payment_report_backfill(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -97,14 +116,13 @@ def cust_loss_backfill(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store.replace_schedules(loss_report_rows(*sources, [WEEKLY, MONTHLY]), WEEKLY, MONTHLY)
 
 
-def runs_spanning(rows: DataFrame, time: str, schedule: str) -> list[Run]:
-    """Every run from the one that reports the earliest row to the one that reports the latest."""
-    span = rows.agg(
-        periods.reporting_run(schedule, F.min(time)).alias("first"),
-        periods.reporting_run(schedule, F.max(time)).alias("last"),
-    )
-    dates = span.select(periods.run_dates(schedule, "first", "last")).first()[0]
-    return [Run(schedule, run_date) for run_date in dates or []]
+def runs_spanning(rows: DataFrame, time: str, schedule: str) -> dict[Run, bool]:
+    """Every run from that of the earliest row to that of the latest, and whether it has rows."""
+    busy = rows.agg(F.collect_set(periods.reporting_run(schedule, time)).alias("busy"))
+    span = periods.run_dates(schedule, F.array_min("busy"), F.array_max("busy"))
+    with_rows, dates = busy.select("busy", span).first()
+    runs = {Run(schedule, run_date): False for run_date in dates or []}
+    return runs | {Run(schedule, run_date): True for run_date in with_rows}
 
 
 def only_runs(rows: DataFrame, runs: Sequence[Run]) -> DataFrame:
@@ -114,15 +132,16 @@ def only_runs(rows: DataFrame, runs: Sequence[Run]) -> DataFrame:
 
 def resume_backfill(
     store: RunStore,
-    runs: Iterable[Run],
+    runs: Mapping[Run, bool],
     rows_between: Callable[[tuple[date, date]], DataFrame],
     months_per_step: int = 12,
 ) -> int:
     """Store those of the runs that aren't finished yet, and return the number of this attempt.
 
-    ``rows_between`` gives the rows of the runs due from one date through another. The work goes
-    oldest first in steps of some calendar months. A step's runs, empty ones included, enter the
-    store's register together and with the attempt's number, so a stop loses at most one step.
+    ``runs`` tells whether each has rows, and ``rows_between`` gives the rows of the runs due from
+    one date through another. The work goes oldest first in steps of some calendar months. A step's
+    runs, empty ones included, enter the store's register together and with the attempt's number, so
+    a stop loses at most one step. Any stretch of steps without rows is finished at once.
     """
     attempt = store.mark("attempt", 0) + 1
     store.register.publish(marks={"attempt": attempt})
@@ -131,10 +150,15 @@ def resume_backfill(
         return (run.run_date.year * 12 + run.run_date.month - 1) // months_per_step
 
     pending = sorted(set(runs) - set(store.finished()), key=lambda run: run.run_date)
-    for _, members in groupby(pending, step_of):
-        step = list(members)
-        rows = rows_between((step[0].run_date, step[-1].run_date))
-        store.replace_runs(only_runs(rows, step), step, attempt=attempt)
+    steps = [list(members) for _, members in groupby(pending, step_of)]
+    for has_rows, stretch in groupby(steps, lambda step: any(map(runs.get, step))):
+        if has_rows:
+            for step in stretch:
+                rows = rows_between((step[0].run_date, step[-1].run_date))
+                store.replace_runs(only_runs(rows, step), step, attempt=attempt)
+        else:
+            notes = {run.partition: {"attempt": attempt} for step in stretch for run in step}
+            store.register.publish(replaces=notes, notes=notes)
     return attempt
 
 
@@ -174,8 +198,8 @@ def refresh_payment_runs(
     if load := Load.next_for(store, payments, limit):
         touched = assign_runs(load.new(payments), "paid_at", [DAILY]).select(RUN_COLUMNS)
         runs = sorted(Run(*run) for run in touched.distinct().collect())
-        between = (runs[0].run_date, runs[-1].run_date) if runs else None
-        rows = payment_report_rows(load.known(payments), policyholders, [DAILY], between)
+        listed = local_frame(store.spark, runs, RUN_SCHEMA)
+        rows = payment_rows_around(load.known(payments), policyholders, listed)
         store.replace_runs(only_runs(rows, runs), runs, load.marks, refresh_no=load.number)
 
 
@@ -203,12 +227,15 @@ def _within_calendar(due: Column) -> Column:
     return F.when(weekly, F.least(due, F.lit(date.max))).otherwise(due)
 
 
-def serve_requests(requests: DataFrame, reports: dict[str, DataFrame], out_dir: str) -> DataFrame:
+def serve_requests(
+    requests: DataFrame, reports: Mapping[str, Callable[[DataFrame], DataFrame]], out_dir: str
+) -> DataFrame:
     """Store every period that a queue asks for, and enter each request in ``request_manifest``.
 
-    ``reports`` has the rows of all runs of each report. Requests for one period share its rows,
-    stored under its due date; the manifest's ``rows_folder`` leads there, and is null for an empty
-    report. Only the list of periods leaves the executors, and the calendar bounds it.
+    ``reports`` has for each report a function from runs to their rows. Requests for one period
+    share its rows, stored under its due date; the manifest's ``rows_folder`` leads there, and is
+    null for an empty report. The requested periods stay in the cluster: only the names of the runs
+    that have stored rows leave it.
     """
     spark = requests.sparkSession
     quarantine_requests(requests, out_dir)
@@ -220,24 +247,33 @@ def serve_requests(requests: DataFrame, reports: dict[str, DataFrame], out_dir:
         periods.period(schedule, "run_date")["start_time"].alias("start_time"),
         _within_calendar(periods.due_date(schedule, "run_date")).alias("due_date"),
     )
-    period_key = ["report_type", "schedule_type", "due_date"]
-    wanted = valid.select(period_key).distinct().collect()
+    wanted = materialize(valid.select("report_type", *RUN_COLUMNS, "due_date").distinct())
+    period = F.concat_ws(" ", "report_type", "schedule_type", "due_date").alias("period")
 
     def store_report(report: str) -> DataFrame:
-        runs = [Run(*run) for report_type, *run in wanted if report_type == report]
         store = RunStore(spark, out_dir, report)
-        rows = reports[report].withColumn("run_date", _within_calendar(F.col("run_date")))
-        store.replace_runs(only_runs(rows, runs), runs)
-        finished = store.finished()
-        folders = local_frame(
-            spark,
-            [(report, *run, finished[run].folder) for run in runs],
-            f"report_type string, {RUN_SCHEMA}, rows_folder string",
-        )
-        return count_runs(store.read_runs(runs), folders).withColumnRenamed("run_date", "due_date")
 
-    one_row_per_period = union_all(*side_by_side(spark, store_report, reports))
-    served = valid.join(F.broadcast(one_row_per_period), period_key)
+        def runs_with_rows() -> DataFrame:
+            listed = [(*run, kept.folder) for run, kept in store.finished().items() if kept.folder]
+            stored = local_frame(spark, listed, f"{RUN_SCHEMA}, rows_folder string")
+            return stored.join(due, RUN_COLUMNS, "left_semi")
+
+        def names(runs: DataFrame) -> list[Run]:
+            return [Run(*run) for run in runs.select(RUN_COLUMNS).collect()]
+
+        asked = wanted.where(F.col("report_type") == report)
+        due = asked.select("schedule_type", F.col("due_date").alias("run_date"))
+        rows = reports[report](asked).withColumn("run_date", _within_calendar(F.col("run_date")))
+        store.replace_runs(rows.join(due, RUN_COLUMNS, "left_semi"), names(runs_with_rows()))
+        filled = runs_with_rows()
+        counted = count_runs(store.read_runs(names(filled)), filled)
+        named = counted.withColumns({"report_type": F.lit(report), "due_date": F.col("run_date")})
+        return named.select(period, "record_count", "rows_folder")
+
+    sizes = materialize(union_all(*side_by_side(spark, store_report, reports)))
+    served = look_up(valid.select("*", period), sizes, "period", "request_id").fillna(
+        {"record_count": 0}
+    )
     manifest = KeyedTable(spark, f"{out_dir}/request_manifest", ["request_id"])
     manifest.upsert(served.select(*valid.columns, "record_count", "rows_folder"))
     return manifest.read()
@@ -250,8 +286,8 @@ def report_request_batch(
     paid = load_tables(spark, data_dir, "payments", "policyholders")
     lost = load_tables(spark, data_dir, "claim_transactions", "claims")
     reports = {
-        PAYMENT: payment_report_rows(*paid, SCHEDULES),
-        CUST_LOSS: loss_report_rows(*lost, SCHEDULES),
+        PAYMENT: partial(payment_rows_around, *paid),
+        CUST_LOSS: partial(loss_rows_through, *lost),
     }
     requests = load_table(spark, data_dir, "report_requests")
     manifest = serve_requests(requests, reports, output_folder(spark, out_dir))

@@ -12,7 +12,7 @@ from closebook.storage.runs import RunStore
 from closebook.storage.tables import KeyedTable, Table
 from tests.compare import assert_matches_sql, assert_same, duck
 from tests.faults import stop_at_publish
-from tests.tables import write_tables
+from tests.tables import odd_tables, write_tables
 
 
 @pytest.mark.parametrize(
@@ -74,6 +74,23 @@ def test_refresh_rewrites_only_the_runs_of_newly_loaded_payments(spark, tmp_path
     assert sorted((row.run_date.day, row.payment_id) for row in rows) == [(1, 1), (1, 3), (2, 2)]
 
 
+def test_backfill_finishes_an_empty_century_in_one_step(spark, tmp_path):
+    payments = [{"payment_id": year, "paid_at": datetime(year, 6, 1)} for year in (2024, 2124)]
+    data_dir = write_tables(tmp_path, {"payments": payments, "policyholders": []})
+    runs = backfills.resume_payment_backfill(spark, data_dir, tmp_path / "out").collect()
+    assert len(runs) > 5200 and sum(run.record_count for run in runs) == 2
+    assert RunStore(spark, tmp_path / "out", "payment").register.latest().number == 4
+
+
+def test_a_later_merge_takes_in_new_payments_but_undoes_no_change(spark, tmp_path):
+    tables, job = odd_tables(), corrections.payment_change_merge
+    by_load = sorted(tables["payments"], key=lambda payment: payment["loaded_at"])
+    write_tables(tmp_path, {"payment_changes": tables["payment_changes"]})
+    for arrived in (by_load[100:500], by_load[500:], by_load[:100]):
+        data_dir = write_tables(tmp_path, {"payments": arrived})
+        assert_matches_sql(job(spark, data_dir, tmp_path / "out"), job, data_dir)
+
+
 def test_backfill_of_no_payments_finishes_no_runs(spark, empty_dir):
     assert backfills.resume_payment_backfill(spark, empty_dir).isEmpty()
 
@@ -94,7 +111,7 @@ def test_extract_saves_its_mark_with_its_rows(spark, odd_dir, tmp_path):
 def test_changes_merge_in_any_order_and_a_stop_leaves_the_table(spark, odd_dir, tmp_path):
     payments, changes = load_tables(spark, odd_dir, "payments", "payment_changes")
     corrected = corrections.CorrectedPayments(spark, tmp_path)
-    corrected.start_from(payments)
+    corrected.take_in(payments)
     before = sorted(corrected.read().collect())
     with stop_at_publish(2):
         corrected.merge(changes)
