@@ -1,10 +1,10 @@
 """Evaluate a whole collection of users' SQL templates, so that a broken one stops no other."""
 
-import re
+from collections.abc import Iterator
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException, PythonException
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.functions.periods import SCHEDULES
@@ -12,6 +12,7 @@ from closebook.plans.reports import Source
 from closebook.session import local_frame, side_by_side
 from closebook.sources.tables import load_table
 from closebook.sources.templates import SparkTables, bind, period_of
+from closebook.storage.files import folder_name
 from closebook.storage.runs import Run
 from closebook.storage.scratch import output_folder
 from closebook.storage.tables import Table, save_table, storable
@@ -19,11 +20,31 @@ from closebook.storage.tables import Table, save_table, storable
 _OUTCOME = """run_date date, file_name string, schedule_type string, bound_sql string,
     succeeded boolean, record_count bigint, error string"""
 
+# The SQLSTATE classes for which a query is to blame: an unsupported feature, too many rows from a
+# subquery, bad data, a failing function, bad syntax or names, and an error that it raises itself.
+_QUERY_FAULTS = ("0A", "21", "22", "38", "42", "P0")
+
+
+def _sql_states(error: Exception) -> Iterator[str]:
+    """The SQLSTATE codes that Spark or a database gave an error and its causes."""
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause is not None:
+        for getter in {"getSqlState", "getSQLState"}.intersection(dir(cause)):
+            yield getattr(cause, getter)() or ""
+        cause = cause.getCause()
+
+
+def _is_query_fault(error: Exception) -> bool:
+    """Whether the query itself is wrong, and not the storage, the database or an executor."""
+    if isinstance(error, AnalysisException):
+        return not (error.getCondition() or "").startswith("PATH_")
+    states = _sql_states(error)
+    return isinstance(error, PythonException) or any(s.startswith(_QUERY_FAULTS) for s in states)
+
 
 def result_path(out_dir: str, file_name: str, run: Run) -> str:
     """The table that holds a template's result for a run. The name cannot lead elsewhere."""
-    folder = re.sub(r"[^\w.-]", lambda found: f"~{ord(found[0]):x}~", file_name, flags=re.ASCII)
-    return f"{out_dir}/template_results/template={folder}/{run.partition}"
+    return f"{out_dir}/template_results/template={folder_name(file_name)}/{run.partition}"
 
 
 def evaluate_templates(
@@ -32,7 +53,8 @@ def evaluate_templates(
     """Run each template under every schedule and record the outcomes in ``template_runs``.
 
     The templates are program text, which Spark must be handed query by query. Their results go
-    from the executors straight to tables of their own.
+    from the executors straight to tables of their own. A fault of the storage, the database or
+    the cluster is no outcome of a template, and ends the job.
     """
     spark = templates.sparkSession
     bounds = {schedule: period_of(spark, schedule, run_date) for schedule in SCHEDULES}
@@ -44,6 +66,8 @@ def evaluate_templates(
             stored = save_table(rows, result_path(out_dir, file_name, Run(schedule, run_date)))
             return run_date, *task, True, stored.count(), None
         except (PySparkException, Py4JJavaError) as error:
+            if not _is_query_fault(error):
+                raise
             return run_date, *task, False, None, str(error).strip().partition("\n\tat ")[0]
 
     tasks = (

@@ -6,7 +6,9 @@ from pathlib import Path
 from threading import Lock
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.functions.clock import BUSINESS_ZONE
 from closebook.functions.periods import period
@@ -18,6 +20,21 @@ START_TOKEN, END_TOKEN = "#start_time#", "#end_time#"
 
 _BUILT_IN = Path(__file__).parent.parent / "templates"
 
+_TEMPLATE_SETTINGS = {
+    "spark.sql.session.timeZone": BUSINESS_ZONE,
+    "spark.sql.timestampType": "TIMESTAMP_NTZ",
+    "spark.sql.runSQLOnFiles": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# Unless the caller has chosen otherwise, a join key is split once it fills twice a usual task.
+# Spark by itself waits for five times that, and for 256 MB.
+_SKEW_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+}
+
 
 class Period(NamedTuple):
     """A run's bounds in business wall time. ``end_time`` is its last whole second."""
@@ -53,20 +70,17 @@ def load_templates(spark: SparkSession, folder: str | None = None) -> dict[str,
 class SparkTables:
     """Evaluates templates as Spark SQL over a data folder's tables and those of the catalog.
 
-    The queries run in a session of their own, so the views don't leak into the caller's, and a
-    bound means business wall time whatever time zone the caller's session has.
+    The queries run in a copy of the caller's session. So they can use its functions and views,
+    their own views don't leak into it, and a bound means business wall time in any time zone.
+    With ``loaded_before``, tables that have a ``loaded_at`` show only the rows loaded by then.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.session = spark.newSession()
-        inherited = self.session.conf.getAll
-        for name, value in spark.conf.getAll.items():
-            if inherited.get(name) != value:
-                self.session.conf.set(name, value)
-        self.session.conf.set("spark.sql.session.timeZone", BUSINESS_ZONE)
-        self.session.conf.set("spark.sql.timestampType", "TIMESTAMP_NTZ")
-        self.session.conf.set("spark.sql.runSQLOnFiles", "false")
-        self.session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+    def __init__(self, spark: SparkSession, data_dir: str, loaded_before: datetime | None = None):
+        self.session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        unchosen = {n: v for n, v in _SKEW_SETTINGS.items() if spark.conf.get(n, None) is None}
+        for name, value in (unchosen | _TEMPLATE_SETTINGS).items():
+            self.session.conf.set(name, value)
+        self._loaded_before = loaded_before
         folder = Folder(spark, data_dir)
         self._unopened = {
             name.removesuffix(".parquet").lower(): f"{folder.path}/{name}"
@@ -78,7 +92,13 @@ class SparkTables:
         """Open only tables whose name occurs in the query, as each one costs a file listing."""
         with self._opening:
             for name in self._unopened.keys() & re.findall(r"\w+", sql.lower()):
-                self.session.read.parquet(self._unopened[name]).createTempView(f"`{name}`")
+                try:
+                    rows = self.session.read.parquet(self._unopened[name])
+                except AnalysisException as error:
+                    raise OSError(f"cannot open {self._unopened[name]}") from error
+                if self._loaded_before and "loaded_at" in rows.columns:
+                    rows = rows.where(F.col("loaded_at") < self._loaded_before)
+                rows.createOrReplaceTempView(f"`{name}`")
                 del self._unopened[name]
 
     def query(self, sql: str) -> DataFrame:
