@@ -1,23 +1,91 @@
-"""Take rows out of the source systems: a whole table, or only what is new since the last time."""
+"""Take rows out of the source systems: whole tables, or only what is new since the last time."""
 
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from closebook.sources.catalog import attach_tables, read_table
+from closebook.functions.clock import wall_time
+from closebook.functions.columns import quote_name
+from closebook.operators.runs import union_all
+from closebook.session import local_frame, side_by_side
+from closebook.sources.catalog import Catalog
+from closebook.sources.database import Database
 from closebook.sources.loads import Load
 from closebook.sources.tables import load_table
-from closebook.storage.scratch import new_folder, output_folder
-from closebook.storage.tables import Table
+from closebook.storage.files import folder_name
+from closebook.storage.scratch import output_folder
+from closebook.storage.tables import Table, save_table, storable
 
+_CONTROL_TYPE = "decimal(38,2)"
+_CONTROLS = f"""table_name string, column_name string, column_no int, row_count bigint,
+    null_count bigint, control_total {_CONTROL_TYPE}"""
 
-def table_scan(
-    spark: SparkSession, data_dir: str, schema: str = "claims_source", table: str = "coverage_types"
-) -> DataFrame:
-    """Every row and column of a source table, read by its schema-qualified name."""
-    attach_tables(spark, schema, new_folder(spark, "schema"), data_dir, table)
-    return read_table(spark, f"{schema}.{table}")
+
+def table_scan(source: Catalog | Database, table: str) -> DataFrame:
+    """Every row and column of an existing ``<schema>.<table>``. An unknown name is an error."""
+    if "." not in table:
+        raise ValueError(f"{table!r} does not name its schema")
+    return source.table(table)
+
+
+def _control_value(value: Column, kind: T.DataType) -> Column:
+    """What a value adds to its column's control total."""
+    match kind:
+        case T.DecimalType():
+            return value
+        case T.NumericType() | T.BooleanType():
+            number = value
+        case T.TimestampType():
+            number = F.unix_micros(value)
+        case T.TimestampNTZType() | T.DateType():
+            since = value.cast("timestamp_ntz") - wall_time(date(1970, 1, 1))
+            number = since.cast("decimal(20,6)") * 1_000_000
+        case T.BinaryType():
+            number = F.length(value)
+        case _:
+            number = F.length(value.cast("string"))
+    return number.try_cast(_CONTROL_TYPE)
+
+
+def control_totals(rows: DataFrame, table: str) -> DataFrame:
+    """For each column its place, its rows, its nulls and an exact sum, all from one scan.
+
+    Numbers count as they are, true as 1, times as microseconds since 1970, and text as its length.
+    """
+    figures = (
+        F.struct(
+            F.lit(table.lower()).alias("table_name"),
+            F.lit(field.name.lower()).alias("column_name"),
+            F.lit(number).alias("column_no"),
+            F.count("*").alias("row_count"),
+            F.count_if((value := F.col(quote_name(field.name))).isNull()).alias("null_count"),
+            F.coalesce(F.sum(_control_value(value, field.dataType)), F.lit(0))
+            .cast(_CONTROL_TYPE)
+            .alias("control_total"),
+        )
+        for number, field in enumerate(rows.schema, 1)
+    )
+    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+
+
+def snapshot_schema(source: Catalog | Database, schema: str, out_dir: str) -> DataFrame:
+    """Copy every table of a schema whole into ``snapshots``, and return the copies' control totals.
+
+    Nothing is filtered or cleaned, and the source is only read. A rerun replaces each copy.
+    """
+    folder = f"{out_dir}/snapshots/schema={folder_name(schema.lower())}"
+
+    def copy(item: tuple[str, str]) -> DataFrame:
+        name, qualified = item
+        rows = table_scan(source, qualified)
+        stored = save_table(storable(rows), f"{folder}/table={folder_name(name)}")
+        return control_totals(stored.toDF(*rows.columns), name)
+
+    totals = side_by_side(source.spark, copy, source.tables(schema).items(), width=4)
+    every_table = union_all(local_frame(source.spark, [], _CONTROLS), *totals)
+    return save_table(every_table, f"{folder}/control_totals")
 
 
 def extract_new_rows(source: DataFrame, copy: Table, limit: datetime | None = None) -> None:

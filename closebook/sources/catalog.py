@@ -1,34 +1,23 @@
-"""Source tables under schema-qualified names in Spark's catalog."""
+"""Source tables under schema-qualified names in Spark's catalog, which is only ever read."""
 
-from pyspark.sql import DataFrame, SparkSession
-
-from closebook.storage.files import Folder
+from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
 
-def _quote(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+from closebook.functions.columns import quote_name
 
 
-def attach_tables(
-    spark: SparkSession, schema: str, location: str, data_dir: str, *tables: str
-) -> None:
-    """Make Parquet tables of a data folder available as ``<schema>.<table>``.
+@dataclass(frozen=True)
+class Catalog:
+    """The session's catalog as a source, with the same two methods as a ``Database``."""
 
-    They become views, so nothing is copied and no real table of that name is ever displaced.
-    ``location`` is the schema's own folder, used only if the schema has to be created.
-    """
-    spark.sql(
-        f"CREATE SCHEMA IF NOT EXISTS IDENTIFIER({_quote(schema)}) LOCATION {_quote(location)}"
-    )
-    folder = Folder(spark, data_dir).path
-    for table in tables:
-        name = _quote(f"{schema}.{table}")
-        path = f"{folder}/{table}.parquet".replace("`", "``")
-        spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER({name}) AS SELECT * FROM parquet.`{path}`")
+    spark: SparkSession
 
+    def table(self, name: str) -> DataFrame:
+        """Every row and column of a table. An unknown schema or table is an error."""
+        return self.spark.table(name)
 
-def read_table(spark: SparkSession, qualified_name: str) -> DataFrame:
-    """Every row and column of ``<schema>.<table>``. An unknown schema or table is an error."""
-    if "." not in qualified_name:
-        raise ValueError(f"{qualified_name!r} does not name its schema")
-    return spark.table(qualified_name)
+    def tables(self, schema: str) -> dict[str, str]:
+        """The qualified name of each table of a schema. An unknown schema is an error."""
+        listed = self.spark.sql("SHOW TABLES IN IDENTIFIER(?)", [schema]).where("NOT isTemporary")
+        return {row.tableName: f"{schema}.{quote_name(row.tableName)}" for row in listed.collect()}

@@ -8,11 +8,11 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import AnalysisException
 
-from closebook import cli
-from closebook.plans.extracts import table_scan
+from closebook import cli, jobs
+from closebook.plans.extracts import snapshot_schema, table_scan
 from closebook.plans.source_queries import claim_totals
-from closebook.sources.catalog import read_table
-from closebook.sources.database import Database, as_subquery
+from closebook.sources.catalog import Catalog
+from closebook.sources.database import Database, Split, as_subquery
 from closebook.sources.tables import load_table
 from closebook.storage.tables import Table
 from tests.compare import assert_same, duck
@@ -57,15 +57,24 @@ def test_database_evaluates_the_query_and_keeps_its_types(database, odd_dir):
     assert_same(totals, duck(odd_dir, wanted))
 
 
-@pytest.mark.parametrize("split", [{}, {"split_by": "claim_id"}, {"bounds": (10, 40)}])
+@pytest.mark.parametrize("split", [None, Split("claim_id"), Split("claim_id", (10, 40))])
 def test_no_split_loses_or_doubles_a_row(spark, database, odd_dir, split):
     columns = "txn_id", "claim_id", "amount", "booked_at"
-    rows = database.table("app.claim_transactions", **split).select(*columns)
+    rows = database.table("app.claim_transactions", split).select(*columns)
     wanted = load_table(spark, odd_dir, "claim_transactions").select(*columns)
     assert rows.rdd.getNumPartitions() == 3
     assert rows.orderBy("txn_id").collect() == wanted.orderBy("txn_id").collect()
 
 
+def test_a_split_is_ranges_that_an_index_can_serve_and_the_nulls(database):
+    assert database.ranges("t", "k", (1, 30)) == [
+        '"k" < 11',
+        '"k" >= 11 AND "k" < 21',
+        '"k" >= 21',
+        '"k" IS NULL',
+    ]
+
+
 def test_wall_times_ignore_the_time_zone_of_the_machine(spark, database):
     sql = "SELECT TIMESTAMP('2024-06-30 23:59:59.999999') AS booked_at FROM sysibm.sysdummy1"
     with machine_zone(spark, "Asia/Tokyo"):
@@ -86,7 +95,12 @@ def test_statements_that_write_are_refused(database):
     assert database.table("claim_transactions").count() == before
 
 
-def test_command_runs_a_template_in_the_database(database, tmp_path, monkeypatch, capsys):
+@pytest.mark.parametrize(
+    "split",
+    ["", "splits.payment = {column = 'txn_id', bounds = [0, 900], order_by = 'txn_id desc'}"],
+    ids=["one connection", "four connections"],
+)
+def test_command_runs_a_template_in_the_database(database, tmp_path, monkeypatch, capsys, split):
     (tmp_path / "payment_template.sql").write_text(
         """SELECT DISTINCT txn_id FROM claim_transactions WHERE booked_at <= TIMESTAMP('#end_time#')
            ORDER BY txn_id DESC FETCH FIRST 50 ROWS ONLY; -- not Spark SQL"""
@@ -96,7 +110,12 @@ def test_command_runs_a_template_in_the_database(database, tmp_path, monkeypatch
         out_dir = '{tmp_path}/out'
         template_dir = '{tmp_path}'
         recipients = ['a@example.com', 'b@example.com']
-        database = {{url = '{database.url}', user_variable = 'U', password_variable = 'P'}}"""
+        [dev.database]
+        url = '{database.url}'
+        user_variable = 'U'
+        password_variable = 'P'
+        connections = 4
+        {split}"""
     )
     monkeypatch.chdir(tmp_path)
     monkeypatch.setenv("U", LOGIN["user"])
@@ -113,15 +132,51 @@ def test_command_runs_a_template_in_the_database(database, tmp_path, monkeypatch
     assert LOGIN["password"] not in f"{database} {capsys.readouterr()} {written}"
 
 
-def test_unknown_schema_or_table_is_an_error(spark, odd_dir):
-    table_scan(spark, odd_dir)
-    for name in ("claims_source.no_such_table", "no_such_schema.coverage_types"):
+@pytest.fixture(scope="module")
+def catalog(spark) -> Catalog:
+    spark.sql("CREATE SCHEMA billing")
+    rows = """SELECT * FROM VALUES
+        (1, 1.50, 'é🚗', true, TIMESTAMP_NTZ '1970-01-01 00:00:01.000002', timestamp_micros(-7)),
+        (1, 1.50, '', NULL, NULL, NULL) AS t(Id, fee, note, paid, wall, instant)"""
+    spark.sql(rows).write.saveAsTable("billing.fees")
+    spark.sql("CREATE VIEW billing.nothing AS SELECT Id FROM billing.fees WHERE false")
+    return Catalog(spark)
+
+
+def test_a_scan_reads_an_existing_table_and_changes_nothing(spark, catalog, tmp_path):
+    folders = ["--data_dir", str(tmp_path), "--out_dir", str(tmp_path)]
+    jobs.main(["table_scan", "--table", "billing.fees", *folders])
+    stored = Table(spark, tmp_path / "results/table_scan").read()
+    assert stored.columns[:2] == ["Id", "fee"] and stored.count() == 2
+    assert table_scan(catalog, "billing.nothing").isEmpty()
+
+    for name in ("billing.no_such_table", "no_such_schema.fees"):
         with pytest.raises(AnalysisException):
-            read_table(spark, name)
+            table_scan(catalog, name)
     with pytest.raises(ValueError, match="schema"):
-        read_table(spark, "coverage_types")
-
-
-def test_scan_takes_its_columns_from_the_source(spark, tmp_path):
-    spark.sql("SELECT 1 AS added").write.parquet(str(tmp_path / "coverage_types.parquet"))
-    assert table_scan(spark, tmp_path).columns == ["added"]
+        table_scan(catalog, "fees")
+    assert not spark.catalog.databaseExists("no_such_schema")
+
+
+def test_a_snapshot_copies_every_table_with_control_totals(catalog, tmp_path):
+    snapshot_schema(catalog, "billing", tmp_path)
+    assert sorted(snapshot_schema(catalog, "billing", tmp_path).collect()) == [
+        ("fees", "fee", 2, 2, 0, 3),
+        ("fees", "id", 1, 2, 0, 2),
+        ("fees", "instant", 6, 2, 1, -7),
+        ("fees", "note", 3, 2, 0, 2),
+        ("fees", "paid", 4, 2, 1, 1),
+        ("fees", "wall", 5, 2, 1, 1_000_002),
+        ("nothing", "id", 1, 0, 0, 0),
+    ]
+    with pytest.raises(AnalysisException):
+        snapshot_schema(catalog, "no_such_schema", tmp_path)
+
+
+def test_a_snapshot_finds_the_tables_of_a_database(database, odd_dir, tmp_path):
+    totals = snapshot_schema(database, "app", tmp_path).where("column_name = 'amount'")
+    wanted = duck(odd_dir, "SELECT count(*), sum(amount) FROM claim_transactions").to_pylist()
+    found = totals.select("table_name", "row_count", "control_total").collect()
+    assert found == [("claim_transactions", *wanted[0].values())]
+    with pytest.raises(ValueError, match="no schema"):
+        snapshot_schema(database, "no_such_schema", tmp_path)
