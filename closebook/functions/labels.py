@@ -87,8 +87,9 @@ def subject(prefix: str, report: Column, schedule: Column, run_date: Column) ->
 
 def notice_body() -> Column:
     """The text of a notice, from the columns of a finished run's manifest."""
+    cut = F.concat(F.lit("Texts too long for a cell are kept whole in "), "long_texts", F.lit("\n"))
     return F.format_string(
-        "The %s %s report of %s is attached.\n\nPeriod: %s to %s\nRun: %s (%s)\nRows: %d\n",
+        "The %s %s report of %s is attached.\n\nPeriod: %s to %s\nRun: %s (%s)\nRows: %d\n%s",
         "schedule_type",
         "report_type",
         "month_label",
@@ -97,6 +98,7 @@ def notice_body() -> Column:
         "run_label",
         "time_zone",
         "record_count",
+        F.coalesce(cut, F.lit("")),
     )
 
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.operators.skew import hot_keys
+
 
 def once(rows: DataFrame, row_id: str, *columns: Column | str) -> DataFrame:
     """One row per id, with the given columns, from a table whose equal ids mark exact copies.
@@ -15,6 +17,16 @@ def once(rows: DataFrame, row_id: str, *columns: Column | str) -> DataFrame:
     return rows.select(row_id, *columns).distinct()
 
 
+def thinned(rows: DataFrame, row_id: str, *columns: Column | str) -> DataFrame:
+    """The columns of ``once``, for a later sort that drops the copies without a shuffle of its own.
+
+    Only if the copies of one id would crowd a task of that sort are they dropped beforehand.
+    """
+    if hot_keys(rows, [row_id]) is None:
+        return rows.select(row_id, *columns)
+    return once(rows, row_id, *columns)
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key in the given order.
 

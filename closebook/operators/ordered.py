@@ -75,9 +75,10 @@ def first_after(value: Column | str) -> Measure:
     return Measure(column(value), summed=False, before=False)
 
 
-def _sort(rows: DataFrame, slices: int, *columns: str) -> DataFrame:
+def _sort(rows: DataFrame, slices: int, *columns: str, distinct: bool = False) -> DataFrame:
     """Sort into slices of equal row counts. ``orderBy`` would even out their compressed bytes."""
-    return rows.repartitionByRange(slices, *columns).sortWithinPartitions(*columns)
+    ranged = rows.repartitionByRange(slices, *columns)
+    return (ranged.distinct() if distinct else ranged).sortWithinPartitions(*columns)
 
 
 def _pin(ordered: DataFrame) -> DataFrame:
@@ -154,16 +155,18 @@ def scan_groups(
     return scanned.unionByName(scan_large_groups(large, keys, order, **measures))
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
+def number_rows(
+    rows: DataFrame, keys: Sequence[str] = (), order: Sequence[str] = (), distinct: bool = False
+) -> DataFrame:
     """Add ``row_no``, from 1 in each group. With no keys and no order, rows keep the one they have.
 
     For groups that are few, such as runs: one offset is broadcast per group and per slice. In
     return there is no window, since a number is the row's position in its slice plus the group's
-    rows in the slices before.
+    rows in the slices before. With ``distinct``, copies are dropped where the sort has gathered them.
     """
-    if keys and not order:
-        raise ValueError("groups need an order, or each would be a single slice")
-    sliced = _pin(_sort(rows, task_count(rows), *keys, *order) if order else rows)
+    if (keys or distinct) and not order:
+        raise ValueError("groups and copies need an order to be gathered by")
+    sliced = _pin(_sort(rows, task_count(rows), *keys, *order, distinct=distinct) if order else rows)
 
     pieces = sliced.groupBy(*keys, _SLICE).agg(F.count("*").alias("_rows"), F.max(_POSITION))
     counted, shifts = Counter(), []

@@ -1,14 +1,11 @@
 """Turn a folder of past report workbooks back into a table."""
 
-from urllib.parse import unquote, urlsplit
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.functions.labels import DEFAULT_PREFIX, parse_file_name
 from closebook.operators.runs import union_all
-from closebook.session import local_frame
 from closebook.sources.workbooks import base_name, read_sheets, workbook_files
 from closebook.storage.runs import Run, RunStore
 from closebook.storage.scratch import materialize
@@ -17,13 +14,23 @@ from closebook.storage.tables import save_table
 
 def _empty_files(files: DataFrame, opened: DataFrame) -> DataFrame:
     """Files of no bytes, which Spark lists but never opens."""
-    listed = [(unquote(uri), unquote(urlsplit(uri).path)) for uri in files.inputFiles()]
+    spark = files.sparkSession
+    names = spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toList()
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    uris = DataFrame(spark._jsparkSession.createDataset(names, strings).toDF(), spark)
+    listed = uris.select(F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B"))).alias("path"))
     place = F.regexp_replace("path", r"\A\w+:(//[^/]*)?", "").alias("place")
-    return (
-        local_frame(files.sparkSession, listed, "path string, place string")
-        .join(opened.select(place), "place", "left_anti")
-        .select("path", F.lit("the file is empty").alias("error"))
+    unopened = listed.select("path", place).join(opened.select(place), "place", "left_anti")
+    return unopened.select("path", F.lit("the file is empty").alias("error"))
+
+
+def _is_superseded() -> Column:
+    """Whether a file isn't from the same write and folder as the newest first part of its run."""
+    origin = F.struct(F.regexp_replace("path", "[^/]*$", "").alias("folder"), "stamp")
+    precedence = Window.partitionBy("run.schedule_type", "run.run_date").orderBy(
+        F.isnull("stamp"), "run.part", F.desc("written_at"), F.desc("path")
     )
+    return origin != F.first(origin).over(precedence)
 
 
 def load_archive(
@@ -34,12 +41,13 @@ def load_archive(
     out_dir: str,
     prefix: str = DEFAULT_PREFIX,
 ) -> DataFrame:
-    """Store the rows of a report's workbooks by run, and return the store.
+    """Store the rows of a report's workbooks by run under ``archive``, and return that store.
 
     A file's name tells its run; the files of other reports are passed over. A file goes to
     ``unreadable_workbooks`` with the reason, and gives no rows, if it is misnamed, is no workbook,
-    or has a header or a cell that doesn't fit ``schema``. Subfolders are searched too, so for a
-    ``WorkbookStore`` with reruns pass the folders of its finished runs.
+    or has a header or a cell that doesn't fit ``schema``. Subfolders are searched too. Of a run
+    that was written more than once only the latest write counts: older copies, and parts that it
+    left over, are listed there as well.
     """
     named = parse_file_name(prefix, base_name())
     not_another_report = F.coalesce(named["report_type"] == report, F.lit(True))
@@ -47,11 +55,13 @@ def load_archive(
     sheets = materialize(read_sheets(files, report, StructType.fromDDL(schema)).drop("kinds"))
 
     misnamed = F.when(F.col("run").isNull(), "the name is not that of a report")
+    superseded = F.when(_is_superseded(), "a later write of its run supersedes it")
     opened = materialize(
         sheets.groupBy("path")
-        .agg(F.min("error").alias("error"))
+        .agg(F.min("error").alias("error"), F.min("stamp").alias("stamp"))
+        .join(files.select("path", "written_at"), "path")
         .withColumn("run", named)
-        .withColumn("error", F.coalesce(misnamed, "error"))
+        .withColumn("error", F.coalesce(misnamed, "error", superseded))
     )
     unreadable = union_all(
         opened.where(F.col("error").isNotNull()).select("path", "error"),
@@ -62,7 +72,7 @@ def load_archive(
     readable = opened.where(F.col("error").isNull()).select("path", "run")
     runs = readable.select("run.schedule_type", "run.run_date").distinct().collect()
     rows = sheets.where(F.col("row_no") > 0).join(readable, "path")
-    store = RunStore(spark, out_dir, report)
+    store = RunStore(spark, f"{out_dir}/archive", report)
     store.replace_runs(
         rows.select("run.report_type", "run.schedule_type", "run.run_date", "values.*"),
         [Run(*run) for run in runs],

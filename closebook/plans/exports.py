@@ -11,10 +11,9 @@ from closebook.functions.clock import business_time, whole_seconds
 from closebook.functions.labels import PAYMENT, parse_file_name
 from closebook.functions.money import total
 from closebook.functions.periods import MONTHLY, reporting_run
-from closebook.operators.copies import once
+from closebook.operators.copies import thinned
 from closebook.operators.joins import look_up
 from closebook.operators.runs import assign_runs
-from closebook.plans.backfills import payments_by_run
 from closebook.sources.tables import load_table, load_tables
 from closebook.sources.workbooks import base_name
 from closebook.storage.runs import CsvRunStore
@@ -59,17 +58,22 @@ def workbook_export(
 
     A run in ``expected_runs`` gets a workbook even if it has no payments.
     """
-    rows = payments_by_run(load_table(spark, data_dir, "payments"), [MONTHLY]).drop("schedule_type")
+    payments = load_table(spark, data_dir, "payments")
+    reported = thinned(payments, "payment_id", "paid_at", "customer_id", "amount", "status")
+    rows = assign_runs(reported, "paid_at", [MONTHLY]).drop("schedule_type")
     root = f"{output_folder(spark, out_dir)}/workbooks"
     store = WorkbookStore(spark, root, PAYMENT, rows_per_file=rows_per_file)
-    runs = store.write_runs(rows, MONTHLY, ["paid_at", "payment_id"], expected_runs)
+    runs = store.write_runs(rows, MONTHLY, ["paid_at", "payment_id"], expected_runs, distinct=True)
     return control_totals(store.read(runs), store.prefix)
 
 
 def payment_details(payments: DataFrame, policies: DataFrame) -> DataFrame:
-    """Every payment with its memo and its policy's terms, by the month in which it was loaded."""
+    """Every payment with its memo and its policy's terms, by the month in which it was loaded.
+
+    Repeated rows are left for the sort of the workbooks to drop.
+    """
     terms = "term_start", "autopay", "driving_score", "coverages"
-    rows = once(payments, "payment_id", "policy_id", "amount", "loaded_at", "memo")
+    rows = thinned(payments, "payment_id", "policy_id", "amount", "loaded_at", "memo")
     terms_by_policy = policies.select("policy_id", *terms)
     return look_up(rows, terms_by_policy, "policy_id", "payment_id", source=payments).select(
         reporting_run(MONTHLY, business_time("loaded_at")).alias("run_date"),
@@ -86,9 +90,11 @@ def workbook_cell_types(
 ) -> DataFrame:
     """Export the payment details, with columns of every type, and return the cells' values."""
     root = f"{output_folder(spark, out_dir)}/workbooks"
-    store = WorkbookStore(spark, root, "payment_detail", rows_per_file=rows_per_file)
+    store = WorkbookStore(
+        spark, root, "payment_detail", rows_per_file=rows_per_file, cut_long_text=True
+    )
     details = payment_details(*load_tables(spark, data_dir, "payments", "policies"))
-    sheets = store.read(store.write_runs(details, MONTHLY, ["payment_id"]))
+    sheets = store.read(store.write_runs(details, MONTHLY, ["payment_id"], distinct=True))
 
     score, score_kind = F.col("values.driving_score"), F.col("kinds.driving_score")
     infinity = F.when(score == float("inf"), "inf").when(score == float("-inf"), "-inf")

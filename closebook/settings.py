@@ -3,6 +3,7 @@
 import os
 import tomllib
 from dataclasses import dataclass, field, fields
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from closebook.functions.labels import DEFAULT_PREFIX
 from closebook.plans.reports import ReportJob
 from closebook.session import local_frame
-from closebook.sources.database import Database
+from closebook.sources.catalog import Catalog
+from closebook.sources.database import Database, Split
 from closebook.sources.tables import SCHEMAS, load_table
 from closebook.sources.templates import SparkTables
 
@@ -25,12 +27,16 @@ def _from_table(kind: type, table: dict):
 
 @dataclass(frozen=True)
 class DatabaseSettings:
-    """A source database. The file names the environment variables that hold the credentials."""
+    """A source database. The file names the environment variables that hold the credentials.
+
+    A report that has an entry in ``splits`` is read over all ``connections``.
+    """
 
     url: str = field(default="", repr=False)
     user_variable: str | None = None
     password_variable: str | None = None
-    connections: int = 1
+    connections: int = 8
+    splits: dict[str, Split] = field(default_factory=dict)
 
     def credentials(self) -> dict[str, str]:
         """The JDBC properties with the user and password."""
@@ -46,11 +52,13 @@ class Settings:
 
     Templates run in ``database`` if there is one, and otherwise on the tables in ``data_dir``.
     ``recipients`` is one address or a list, and defaults to the table ``report_settings``.
+    Workbooks go to ``report_dir``, by default ``<out_dir>/<environment>/workbooks``.
     """
 
     environment: str
     data_dir: str | None = None
     out_dir: str | None = None
+    report_dir: str | None = None
     template_dir: str | None = None
     prefix: str = DEFAULT_PREFIX
     recipients: str | list[str] | None = None
@@ -75,7 +83,9 @@ class Settings:
             table = tomllib.loads(text).get(environment, {})
         table |= {name: value for name, value in overrides.items() if value is not None}
         if "database" in table:
-            table["database"] = _from_table(DatabaseSettings, table["database"])
+            listed = table["database"].get("splits", {})
+            splits = {report: _from_table(Split, split) for report, split in listed.items()}
+            table["database"] = _from_table(DatabaseSettings, table["database"] | {"splits": splits})
         return _from_table(cls, table | {"environment": environment})
 
     def _recipients(self, spark: SparkSession) -> DataFrame:
@@ -84,11 +94,22 @@ class Settings:
         addresses = [self.recipients] if isinstance(self.recipients, str) else self.recipients
         return local_frame(spark, [(self.environment, None, addresses)], SCHEMAS["report_settings"])
 
-    def report_job(self, spark: SparkSession) -> ReportJob:
-        """The report job of this environment."""
+    def source(self, spark: SparkSession) -> Database | Catalog:
+        """Where tables are found by their qualified names: the database, or else the catalog."""
         if database := self.database:
-            source = Database(spark, database.url, database.credentials(), database.connections)
-        else:
-            source = SparkTables(spark, self.data_dir)
-        recipients = self._recipients(spark)
-        return ReportJob(source, recipients, self.out_dir, self.prefix, self.template_dir)
+            return Database(spark, database.url, database.credentials(), database.connections)
+        return Catalog(spark)
+
+    def report_job(self, spark: SparkSession, loaded_before: datetime | None = None) -> ReportJob:
+        """The report job of this environment, optionally blind to rows loaded from an instant on."""
+        if self.database and loaded_before:
+            raise ValueError("a database cannot be read as of an earlier load")
+        return ReportJob(
+            self.source(spark) if self.database else SparkTables(spark, self.data_dir, loaded_before),
+            self._recipients(spark),
+            self.out_dir,
+            self.prefix,
+            self.template_dir,
+            report_dir=self.report_dir,
+            splits=self.database.splits if self.database else None,
+        )

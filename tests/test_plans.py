@@ -3,12 +3,19 @@
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import date
 
 import pytest
 
 from closebook.jobs import all_jobs
-from closebook.session import side_by_side
+from closebook.operators import ordered
+from closebook.operators.joins import narrow
+from closebook.plans.backfills import loss_rows_through, payment_rows_around
+from closebook.session import local_frame, side_by_side
+from closebook.sources.tables import load_tables
 from closebook.sources.templates import SparkTables
+from closebook.storage.runs import RUN_SCHEMA
+from closebook.storage.scratch import materialize
 from tests.compare import assert_matches_sql
 from tests.tables import odd_tables, write_tables
 
@@ -56,9 +63,54 @@ def test_salted_and_sliced_plans_give_the_same_results(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_payment_template_salts_its_join(spark, odd_dir):
-    plan = plan_of(JOBS["payment_report"](spark, odd_dir))
-    assert re.search(r"keys \[2\]: \[customer_id\S*, salt\S*\]\nJoin type: LeftOuter", plan)
+def test_payment_report_scans_and_joins_once_and_splits_a_fleet_customer(spark, tmp_path):
+    spark.range(600_000, numPartitions=4).selectExpr(
+        "xxhash64(id) payment_id",
+        "TIMESTAMP_NTZ '2024-03-02' + make_dt_interval(0, 0, 0, id) paid_at",
+        "if(id % 3 = 0, 0, id) customer_id",
+        "CAST(hash(id) AS DECIMAL(12, 2)) amount",
+        "'settled' status",
+    ).write.parquet(f"{tmp_path}/payments.parquet")
+    write_tables(tmp_path, {"policyholders": [{"customer_id": 0}]})
+    rows = JOBS["payment_report"](spark, tmp_path)
+
+    plan = plan_of(rows)
+    assert len(re.findall("ReadSchema.*payment_id", plan)) == plan.count("Join type") == 1
+    assert rows.toArrow().num_rows == 600_000
+    assert "skew=true" in plan_of(rows)
+
+
+def test_requested_periods_reach_the_scans(spark, odd_dir):
+    days = [("daily", date(2023, 1, 1)), ("daily", date(2024, 6, 1)), ("daily", date(2024, 6, 2))]
+    runs = local_frame(spark, days, RUN_SCHEMA)
+    paid = payment_rows_around(*load_tables(spark, odd_dir, "payments", "policyholders"), runs)
+    lost = loss_rows_through(*load_tables(spark, odd_dir, "claim_transactions", "claims"), runs)
+
+    pushed = " ".join(re.findall("PushedFilters.*", plan_of(paid)))
+    assert re.findall(r"paid_at,([-\d]+)T17:00", pushed) == [
+        "2022-12-31",
+        "2023-01-01",
+        "2024-05-31",
+        "2024-06-02",
+    ]
+    assert "LessThan(booked_at,2024-06-02T17:00)" in plan_of(lost)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_restatement_shuffles_only_changed_payments(spark, odd_dir):
+    keys = materialize(spark.range(0, 100_000, 100))
+    assert 1000 <= narrow(spark.range(100_000), keys, "id").count() < 1010
+    rows = JOBS["payment_restatement"](spark, odd_dir)
+    assert "SortAggregate" not in plan_of(rows) and "BroadcastHashJoin LeftSemi" in plan_of(rows)
+    assert_matches_sql(rows, JOBS["payment_restatement"], odd_dir)
+
+
+def test_the_sort_of_the_workbooks_drops_copies_in_its_own_shuffle(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(ordered, "materialize", lambda r: plans.append(plan_of(r)) or materialize(r))
+    rows = spark.range(100).selectExpr("id % 2 run", "id % 10 n")
+    assert ordered.number_rows(rows, ["run"], ["n"], distinct=True).count() == 10
+    assert len(re.findall(r"\(\d+\) Exchange", plans[0])) == 1
 
 
 @pytest.mark.usefixtures("as_if_large")

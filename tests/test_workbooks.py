@@ -1,6 +1,7 @@
 """Workbooks: their look, their cells, their parts, and reading them back."""
 
 import json
+import shutil
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
@@ -23,8 +24,8 @@ NAME = "Acme_payment_daily_Report_01052024"
 
 
 def current_files(store: WorkbookStore) -> dict[str, Workbook]:
-    folder = local(store.finished()[RUN].folder)
-    return {file.name: Workbook(file) for file in sorted(folder.iterdir())}
+    folder, notes = store.finished()[RUN]
+    return {name: Workbook(local(folder) / name) for name in notes["files"]}
 
 
 def test_look(spark, tmp_path):
@@ -80,15 +81,18 @@ def test_each_type_has_its_kind_of_cell_and_comes_back(spark, tmp_path):
     assert read == (*values, None, datetime(2024, 1, 1, 18))
 
 
-def test_text_comes_back_up_to_the_cell_limit(spark, tmp_path):
+def test_text_comes_back_from_its_cell_and_overlong_text_from_a_table(spark, tmp_path):
     store = WorkbookStore(spark, tmp_path, "payment")
     store.write_run(local_frame(spark, zip(AWKWARD_TEXT), "memo string"), RUN)
     read = store.read().where("row_no > 0").orderBy("row_no").select("values.memo").collect()
     assert [row.memo for row in read] == [text[:32_767] or None for text in AWKWARD_TEXT]
+    whole = spark.read.parquet(store.finished()[RUN].notes["long_texts"])
+    assert whole.collect() == [(f"{NAME}.xlsx", "A19", "memo", AWKWARD_TEXT[-1])]
+    assert current_files(store)[f"{NAME}.xlsx"].sheet.find("{*}cols")[0].get("width") == "255"
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_parts_keep_the_order_and_a_rerun_leaves_none_over(spark, settings, tmp_path):
+def test_parts_keep_the_order_and_readers_see_only_the_last_rerun(spark, settings, tmp_path):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
     store = WorkbookStore(spark, tmp_path, "payment", rows_per_file=3)
 
@@ -101,12 +105,35 @@ def test_parts_keep_the_order_and_a_rerun_leaves_none_over(spark, settings, tmp_
         f"{NAME}_2.xlsx": ["id", "3", "2", "1"],
         f"{NAME}_3.xlsx": ["id", "0"],
     }
-    assert store.finished()[RUN].notes == {"record_count": 7, "parts": 3}
+    assert store.finished()[RUN].notes["record_count"] == 7
+    shutil.copytree(tmp_path, tmp_path / "older copy")
     assert write(3) == {f"{NAME}.xlsx": ["id", "2", "1", "0"]}
+    assert [local(path).name for path in store.superseded()] == [f"{NAME}_2.xlsx", f"{NAME}_3.xlsx"]
+    loaded = load_archive(spark, [str(tmp_path)], "payment", "id bigint", tmp_path / "out")
+    assert sorted(row.id for row in loaded.collect()) == [0, 1, 2]
     assert write(0) == {f"{NAME}.xlsx": ["id"]}
     assert store.read().select("row_no").collect() == [(0,)]
 
 
+def test_a_rerun_writes_over_its_file_and_a_failed_one_changes_nothing(
+    spark, tmp_path, monkeypatch
+):
+    def on_disk() -> dict:
+        return {file: Workbook(file).texts for file in tmp_path.rglob("*.xlsx")}
+
+    def dies_at_the_end(batches, **options):
+        yield from write_files(batches, **options)
+        raise ConnectionError("executor lost")
+
+    store, write_files = WorkbookStore(spark, tmp_path, "payment"), xlsx.write_files
+    for first in (5, 6):
+        store.write_run(spark.range(first, first + 1), RUN)
+    monkeypatch.setattr(xlsx, "write_files", dies_at_the_end)
+    with pytest.raises(Exception, match="executor lost"):
+        store.write_run(spark.range(3), RUN)
+    assert on_disk() == {tmp_path / f"{NAME}.xlsx": [["id"], ["6"]]}
+
+
 def test_lost_tasks_leave_whole_files_and_count_once(spark, tmp_path, monkeypatch):
     write_files = xlsx.write_files
 
@@ -119,13 +146,13 @@ def test_lost_tasks_leave_whole_files_and_count_once(spark, tmp_path, monkeypatc
     store = WorkbookStore(spark, tmp_path, "payment", rows_per_file=10)
     store.write_run(spark.range(95), RUN)
 
-    assert store.finished()[RUN].notes == {"record_count": 95, "parts": 10}
+    assert store.finished()[RUN].notes["record_count"] == 95 and len(current_files(store)) == 10
     ids = [int(n) for book in current_files(store).values() for (n,) in book.texts[1:]]
     assert sorted(ids) == list(range(95))
 
 
 def test_interrupted_file_never_takes_its_name(tmp_path):
-    file = json.dumps({"label": "a", "path": str(tmp_path / "a.xlsx"), "longest": [1], "rows": 2})
+    file = json.dumps({"path": str(tmp_path / "a.xlsx"), "longest": [1], "rows": 2})
 
     def batches():
         yield pa.record_batch({"file": [file, None], "xml": [None, b"<row/>"]})
