@@ -1,7 +1,8 @@
 """``python -m closebook.jobs``: run a backfill, audit, stream or model by name.
 
 A job is a public function of ``(spark, data_dir)`` in ``plans``, ``streaming`` or ``models``. Its
-further parameters of simple types become options.
+further parameters of simple types become options. The example dates in the jobs' signatures are
+never used here: a run's date is today unless given, and any other date must be given.
 """
 
 import argparse
@@ -13,11 +14,15 @@ import time
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from decimal import Decimal, InvalidOperation
+from zoneinfo import ZoneInfo
 
 from closebook import models, plans, streaming
 from closebook.cli import add_settings_arguments, log_progress
+from closebook.functions.clock import BUSINESS_ZONE
+from closebook.plans import extracts
 from closebook.session import session_builder
 from closebook.settings import Settings
+from closebook.storage.runs import Run
 from closebook.storage.tables import save_table
 
 log = logging.getLogger("closebook.jobs")
@@ -35,16 +40,38 @@ def _amount(text: str) -> Decimal:
         raise argparse.ArgumentTypeError(f"{text!r} is not an amount") from None
 
 
-_OPTION_TYPES = {
-    str: str,
-    str | None: str,
-    int: int,
-    Decimal: _amount,
-    date: date.fromisoformat,
-    datetime: _instant,
+def _run(text: str) -> Run:
+    schedule, _, run_date = text.partition(":")
+    return Run(schedule, date.fromisoformat(run_date))
+
+
+_OPTIONS = {
+    str: {"type": str},
+    str | None: {"type": str},
+    int: {"type": int},
+    Decimal: {"type": _amount},
+    date: {"type": date.fromisoformat, "required": True},
+    datetime: {"type": _instant, "required": True},
+    Sequence[date]: {"type": date.fromisoformat, "nargs": "*", "default": ()},
+    Sequence[datetime]: {"type": _instant, "nargs": "*", "default": ()},
+    Sequence[Run]: {"type": _run, "nargs": "+", "required": True, "metavar": "SCHEDULE:DATE"},
 }
 _FROM_SETTINGS = ("data_dir", "out_dir", "environment", "prefix")
 
+# These read the environment's database, or else Spark's catalog, and no data folder.
+_SOURCE_JOBS = {job.__name__: job for job in (extracts.table_scan, extracts.snapshot_schema)}
+
+
+def _option(parameter: inspect.Parameter) -> dict:
+    """How the command line takes a job's parameter."""
+    option = {"default": parameter.default} | _OPTIONS[parameter.annotation]
+    if parameter.name in ("odate", "run_date"):
+        today = datetime.now(ZoneInfo(BUSINESS_ZONE)).date().isoformat()
+        return option | {"required": False, "default": today, "help": "default: today"}
+    if option.get("required") or parameter.default is parameter.empty:
+        return option | {"required": True}
+    return option | {"help": "default: %(default)s"}
+
 
 def _is_job(function: Callable) -> bool:
     parameters = inspect.signature(function).parameters.values()
@@ -69,20 +96,15 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         add_settings_arguments(command)
-        for option in inspect.signature(job).parameters.values():
-            if option.name not in _FROM_SETTINGS and option.annotation in _OPTION_TYPES:
-                command.add_argument(
-                    f"--{option.name}",
-                    type=_OPTION_TYPES[option.annotation],
-                    default=option.default,
-                    help="default: %(default)s",
-                )
+        for parameter in inspect.signature(job).parameters.values():
+            if parameter.name not in _FROM_SETTINGS and parameter.annotation in _OPTIONS:
+                command.add_argument(f"--{parameter.name}", **_option(parameter))
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a job. One that has no output of its own gets its result saved as ``results/<job>``."""
-    jobs = all_jobs()
+    jobs = all_jobs() | _SOURCE_JOBS
     parser = _parser(jobs)
     args = parser.parse_args(argv)
     try:
@@ -90,16 +112,16 @@ def main(argv: Sequence[str] | None = None) -> None:
         settings = Settings.load(args.environment, args.settings, **folders)
     except (ValueError, OSError) as error:
         parser.error(str(error))
-    if not settings.data_dir:
+    if not settings.data_dir and args.job not in _SOURCE_JOBS:
         parser.error(f"{args.environment} has no data_dir")
 
-    job = jobs[args.job]
-    given = vars(args) | {name: getattr(settings, name) for name in _FROM_SETTINGS}
-    arguments = {name: given[name] for name in inspect.signature(job).parameters if name in given}
-
     log_progress()
     started = time.perf_counter()
-    result = job(session_builder(f"closebook {args.job}").getOrCreate(), **arguments)
+    job, spark = jobs[args.job], session_builder(f"closebook {args.job}").getOrCreate()
+    given = vars(args) | {name: getattr(settings, name) for name in _FROM_SETTINGS}
+    given |= {"spark": spark, "source": settings.source(spark)}
+    arguments = {name: given[name] for name in inspect.signature(job).parameters if name in given}
+    result = job(**arguments)
     if "out_dir" not in arguments:
         result = save_table(result, f"{settings.out_dir}/results/{args.job}")
     rows = result.count()

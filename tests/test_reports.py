@@ -33,7 +33,8 @@ def test_run_writes_its_rows_and_a_notice_and_a_rerun_replaces_both(spark, sampl
 
     files = [local(path) for path in notice.files]
     assert files[0].name == notice.file_name == "Acme_payment_daily_Report_01152024.xlsx"
-    assert files == sorted(files[0].parent.iterdir())
+    left_over = set(map(local, job.workbooks("prod", "payment").superseded()))
+    assert files == sorted(set((tmp_path / "prod/workbooks").rglob("*.xlsx")) - left_over)
     written = [int(cells[0]) for file in files for cells in Workbook(file).texts[1:]]
     assert written == [row.payment_id for row in rows]
 
@@ -104,12 +105,40 @@ def test_bad_settings_are_explained(tmp_path, text, complaint):
 def test_any_job_runs_by_name(spark, odd_dir, tmp_path):
     folders = ["--data_dir", odd_dir, "--out_dir", str(tmp_path)]
     result = Table(spark, tmp_path / "results/claim_detail_pit")
-    jobs.main(["claim_detail_pit", *folders])
+    jobs.main(["claim_detail_pit", *folders, "--run_date", "2024-07-01"])
     assert_matches_sql(result.read(), jobs.all_jobs()["claim_detail_pit"], odd_dir)
     jobs.main(["claim_detail_pit", *folders, "--run_date", "2020-01-01"])
     assert result.read().isEmpty()
 
 
+def test_a_job_runs_for_today_and_for_its_own_environment(spark, odd_dir, tmp_path):
+    folders = ["--data_dir", odd_dir, "--out_dir", str(tmp_path)]
+    jobs.main(["payment_daily_report", "-e", "dev", *folders])
+    (notice,) = Table(spark, tmp_path / "dev/notices").read().collect()
+    assert notice.environment == "dev" and abs((notice.run_date - date.today()).days) <= 1
+    assert not (tmp_path / "prod").exists()
+
+    with pytest.raises(SystemExit, match="2"):
+        jobs.main(["missed_runs", *folders])
+    jobs.main(["period_filter", *folders, "--runs", "weekly:2024-03-16"])
+    rows = Table(spark, tmp_path / "results/period_filter").read().collect()
+    assert {(row.schedule_type, row.paid_at.month) for row in rows} == {("weekly", 3)}
+
+
+def test_the_notice_leads_to_text_that_no_cell_can_hold(spark, tmp_path):
+    name = "n" * 40_000
+    tables = {
+        "payments": [{"payment_id": 1, "customer_id": 1, "paid_at": datetime(2024, 1, 15)}],
+        "policyholders": [{"customer_id": 1, "customer_name": name}],
+        "report_settings": [],
+    }
+    job = ReportJob.over_folder(spark, write_tables(tmp_path, tables), tmp_path / "out")
+    job.run(RunRequest("payment", "daily", "2024-01-15"))
+    (notice,) = job.notices("dev").read().collect()
+    assert notice.long_texts in notice.body
+    assert spark.read.parquet(notice.long_texts).first()[1:] == ("D2", "customer_name", name)
+
+
 def test_binding_replaces_exactly_the_two_tokens():
     bounds = Period(datetime(2024, 2, 1), datetime(2024, 2, 29, 23, 59, 59))
     assert bind("-- #start_time#\n'#end_time#' #START_TIME# {x} :y #start_time#", bounds) == (
@@ -151,7 +180,10 @@ def test_only_single_queries_run_as_templates(spark, tmp_path):
         "SET spark.sql.ansi.enabled=false",
         f"WITH a AS (SELECT 1 x) INSERT OVERWRITE DIRECTORY '{stolen}' USING csv SELECT * FROM a",
         "SELECT raise_error('fails late') FROM claims",
+        "SELECT 1 / (claim_id - 1) FROM claims",
     ]
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION doubled(n BIGINT) RETURNS BIGINT RETURN 2 * n")
+    queries.append("SELECT doubled(claim_id) FROM claims")
     texts = queries + others
     templates = [{"file_name": f"../{n}", "sql_text": text} for n, text in enumerate(texts)]
     data_dir = write_tables(tmp_path, {"report_templates": templates, "claims": [{"claim_id": 1}]})
@@ -164,3 +196,14 @@ def test_only_single_queries_run_as_templates(spark, tmp_path):
     assert {row.bound_sql for row in failures.collect()} == set(others)
     first = result_path(tmp_path / "out", "../0", Run("daily", date(2024, 3, 1)))
     assert Table(spark, first).read().collect() == [(None, 1, 2)]
+
+
+@pytest.mark.parametrize("damaged", ["out/template_results", "claims.parquet"])
+def test_a_storage_fault_ends_the_job_and_blames_no_template(spark, tmp_path, damaged):
+    sql = "SELECT * FROM claims" if "claims" in damaged else "SELECT 1 x"
+    data_dir = write_tables(tmp_path, {"report_templates": [{"file_name": "a", "sql_text": sql}]})
+    (tmp_path / "out").mkdir()
+    (tmp_path / damaged).write_text("Made up for the test: neither a folder nor Parquet.")
+    with pytest.raises(Exception, match="template_results|claims.parquet"):
+        sql_template(spark, data_dir, tmp_path / "out")
+    assert not Table(spark, tmp_path / "out/template_runs").exists()
