@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.money import money, total, total_over
 from closebook.functions.periods import MONTHLY, shift_run
 from closebook.operators.chains import follow_links
 from closebook.operators.joins import look_up
+from closebook.operators.ordered import number_rows
 from closebook.operators.runs import to_date, union_all
 from closebook.plans.facts import (
     booked_run,
@@ -123,28 +124,19 @@ def customer_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_customers(losses: DataFrame, policyholders: DataFrame, places: int) -> DataFrame:
     """The first places of each run in ``monthly_losses``, with their place a month before.
 
-    No run is ever ranked whole. Spark keeps only each task's best rows for the top list, and a
-    previous place is a count of those who cost more, which compares each row with at most
-    ``places`` others.
+    The runs are ranked by one sort across the cluster, so neither the size of a run nor the number
+    of places gathers in a task or a broadcast.
     """
-    costs = materialize(
-        losses.where(F.col("period_amount") > 0).select("run_date", "customer_id", "period_amount")
-    )
-    rank_key = F.struct((-F.col("period_amount")).alias("saving"), "customer_id")
-    ranking = Window.partitionBy("run_date").orderBy(F.desc("period_amount"), "customer_id")
-    top = materialize(
-        costs.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)
+    costs = losses.where(F.col("period_amount") > 0).select(
+        "run_date", "customer_id", "period_amount", (-F.col("period_amount")).alias("saving")
     )
+    ranked = number_rows(costs, ["run_date"], ["saving", "customer_id"])
+    place = F.col("row_no").cast("int")
+    top = ranked.where(F.col("row_no") <= places).withColumn("place", place)
 
     entry = ["run_date", "customer_id"]
-    month_before = costs.withColumn("run_date", shift_run(MONTHLY, "run_date", 1))
-    returning = month_before.join(top, entry, "left_semi").select("run_date", rank_key.alias("own"))
-    previous = (
-        month_before.join(F.broadcast(returning), "run_date")
-        .where(rank_key <= F.col("own"))
-        .groupBy("run_date", F.col("own.customer_id"))
-        .agg(F.count("*").cast("int").alias("previous_place"))
-    )
+    month_after = shift_run(MONTHLY, "run_date", 1).alias("run_date")
+    previous = ranked.select(month_after, "customer_id", place.alias("previous_place"))
     names = policyholders.join(top, "customer_id", "left_semi")
     described = top.join(previous, entry, "left").join(names, "customer_id", "left")
     return described.select(

@@ -1,18 +1,21 @@
-"""The exposure behind the losses: cover in force, earned premium, lapses and renewal chains."""
+"""The exposure behind the losses: cover in force, premium and arrears, lapses and renewals."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from closebook.functions.money import TOTAL_TYPE, ratio, total
+from closebook.functions.clock import wall_time
+from closebook.functions.money import TOTAL_TYPE, money, ratio, total, total_over
 from closebook.functions.periods import MONTHLY, WEEKLY, reporting_run, run_dates, shift_run
 from closebook.operators.chains import follow_links
-from closebook.operators.runs import in_runs, union_all
+from closebook.operators.runs import in_runs, to_date, union_all
 from closebook.operators.spans import merge_spans
 from closebook.plans.facts import (
     booked_run,
+    each_payment,
     each_transaction,
+    settled,
     sum_by_owner,
     with_claim_territory,
     with_territory,
@@ -142,6 +145,64 @@ def monthly_loss_ratio(
     return compare_losses_with_premium(*load_tables(spark, data_dir, *names), first_run, last_run)
 
 
+def find_arrears(
+    policies: DataFrame, payments: DataFrame, first_run: date, last_run: date
+) -> DataFrame:
+    """The policies whose settled payments fall short of the premium earned, at each monthly run.
+
+    A policy's payments are reduced to one sum per run before they meet it, and only then is it
+    spread over its runs. So the windows see at most one row per run.
+    """
+    run_date = F.col("run_date")
+    received = settled(payments).where(
+        F.col("policy_id").isNotNull() & (F.col("paid_at") < wall_time(last_run))
+    )
+    counted_in = F.greatest(reporting_run(MONTHLY, "paid_at"), F.lit(first_run)).alias("run_date")
+    receipts = (
+        each_payment(received, "policy_id", counted_in, "amount")
+        .groupBy("policy_id", "run_date")
+        .agg(total().alias("amount"))
+        .groupBy("policy_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("run_date", "amount"))).alias("receipts"))
+    )
+
+    own_first_run = F.greatest(reporting_run(MONTHLY, "term_start"), F.lit(first_run))
+    covered = F.datediff(F.least("term_end", "cancelled_on", run_date), "term_start")
+    cent_days = (F.col("premium") * 100).cast("bigint") * F.greatest(covered, F.lit(0))
+    cents = F.call_function("div", cent_days, F.datediff("term_end", "term_start"))
+    so_far = to_date("policy_id")
+    last_paid_up = F.max(F.when(F.col("arrears") <= 0, run_date)).over(so_far)
+    return (
+        policies.where((F.col("premium") > 0) & (F.col("term_start") < F.col("term_end")))
+        .join(receipts, "policy_id", "left")
+        .withColumn("run_date", F.explode(run_dates(MONTHLY, own_first_run, F.lit(last_run))))
+        .select(
+            "run_date",
+            "policy_id",
+            "customer_id",
+            money(cents.cast("decimal(20,0)") / 100).alias("earned"),
+            F.try_element_at("receipts", run_date).alias("collected"),
+        )
+        .withColumn("collected", total_over("collected", so_far))
+        .withColumn("arrears", money(F.col("earned") - F.col("collected")))
+        .withColumn(
+            "behind_since",
+            F.coalesce(shift_run(MONTHLY, last_paid_up, 1), F.min(run_date).over(so_far)),
+        )
+        .where(F.col("arrears") > 0)
+    )
+
+
+def premium_arrears_pit(
+    spark: SparkSession,
+    data_dir: str,
+    first_run: date = date(2023, 2, 1),
+    last_run: date = date(2025, 1, 1),
+) -> DataFrame:
+    """The policies that are behind with their premium on each 1st in a range, and since when."""
+    return find_arrears(*load_tables(spark, data_dir, "policies", "payments"), first_run, last_run)
+
+
 def find_lost_customers(policies: DataFrame, before: date) -> DataFrame:
     """Each unbroken spell of a customer's cover that ended before a date, and why it ended."""
     terms = with_cover(policies.where(F.col("customer_id").isNotNull())).select(
