@@ -4,6 +4,8 @@
    *prefixes*, the first quarter or so of each in that order. Most documents have only unique
    shingles there, and are done.
 2. The others go to the *cells* that the tickets of their prefixes name, each distinct text once.
+   A pair is sought only in the cell of its rarest common shingle, so a document leaves a cell if
+   too few of its shingles come after that to link with any member.
 3. A task numbers the actual shingles of a cell, builds its inverted lists, and searches them for
    the documents that reach the required overlap. A cell too large for that is cut into chunks.
 
@@ -83,7 +85,10 @@ class Similarity:
         return Ragged(held & 0xFFFFFFFF, offsets_of(np.bincount(held >> 32, minlength=len(texts))))
 
     def profile(self, block: Block, shingles: Keys, tickets: np.ndarray) -> list:
-        """Each row's size, cells and mean level of its shingles, and its text if it has a cell."""
+        """Each row's size, cells and mean level of its shingles, and its text if it has a cell.
+
+        Its ``reach`` in a cell is the size of the largest document that it could link with there.
+        """
         count = len(block.texts)
         sizes = np.diff(np.searchsorted(shingles.starts, block.texts.offsets))
         owners = np.repeat(np.arange(count), sizes)[tickets > 0]
@@ -92,15 +97,19 @@ class Similarity:
 
         # A linked document holds at least `least` of the shingles, so not only the last least - 1.
         least = np.maximum(-(-self.percent * sizes // 100), 1)
-        prefixes = shared[ranges(offsets_of(n_shared)[:-1], np.maximum(n_shared - least + 1, 0))]
-        cells = prefixes[opens_run(prefixes)]
-        n_cells = np.bincount(cells >> 32, minlength=count)
+        bounds = offsets_of(n_shared)
+        prefixes = ranges(bounds[:-1], np.maximum(n_shared - least + 1, 0))
+        firsts = prefixes[opens_run(shared[prefixes])]
+        holders = shared[firsts] >> 32
+        reach = (bounds[holders + 1] - firsts) * (100 + self.percent) // self.percent - sizes[holders]
+        cells = pa.StructArray.from_arrays([shared[firsts] & 0xFFFFFFFF, reach], ["cell", "reach"])
+        n_cells = np.bincount(holders, minlength=count)
         levels = np.bincount(owners, (shared & 0xFFFFFFFF) >> HOME_BITS, count)
         return [
             block.number << 32 | np.arange(count),
             block.rows["doc_id"],
             sizes,
-            pa.ListArray.from_arrays(offsets_of(n_cells).astype(np.int32), cells & 0xFFFFFFFF),
+            pa.ListArray.from_arrays(offsets_of(n_cells).astype(np.int32), cells),
             levels / np.maximum(sizes, 1),
             block.rows["text"].take(pa.array(np.arange(count), mask=n_cells == 0)),
         ]
@@ -166,21 +175,25 @@ class _Join:
         profiles = Census(similarity.hashed, _BYTES_PER_SHARD).run(
             self.blocks,
             similarity.profile,
-            "row long, doc_id long, n_shingles long, cells array<long>, level double, text string",
+            """row long, doc_id long, n_shingles long,
+            cells array<struct<cell: long, reach: long>>, level double, text string""",
         )
         node = F.substring(F.unhex(F.sha2("text", 256)), 1, 16)
         weight = F.octet_length("text").cast("long") + _MEMBER_BYTES
         self.profiles = materialize(profiles.withColumns({"node": node, "weight": weight}))
         self.candidates = self.profiles.where(F.col("node").isNotNull())
 
-        listed = self.candidates.select(F.explode("cells").alias("cell"), "node", "weight", "level")
-        members = listed.distinct()
+        facts = ["node", "n_shingles", "weight", "level"]
+        listed = self.candidates.select("row", F.inline("cells"), *facts)
+        smallest = listed.groupBy("cell").agg(F.min("n_shingles").alias("smallest"))
+        able = look_up(listed, smallest, "cell", "row").where(F.col("reach") >= F.col("smallest"))
+        members = materialize(able.select("cell", "reach", *facts).distinct())
         cells = members.groupBy("cell").agg(
             F.count("*").alias("size"),
             self._chunks.alias("chunks"),
             F.max(F.struct("level", "node"))["node"].alias("hub"),
         )
-        sized = look_up(members, cells, "cell", "node", source=listed)
+        sized = look_up(members, cells, "cell", "node")
         self.members = materialize(sized.where(F.col("size") > 1))
 
     def _search(self, placed: DataFrame, links_of: Callable, schema: str) -> DataFrame:
@@ -206,11 +219,9 @@ class _Join:
 
     def _against_all(self, askers: DataFrame, members: DataFrame) -> DataFrame:
         """Tiles in which each block of a cell's askers meets each chunk of its members."""
-        sizes = askers.groupBy("cell").agg(self._chunks.alias("blocks"))
-        askers, members = (
-            look_up(side, sizes, "cell", "node").where(F.col("blocks").isNotNull())
-            for side in (askers, members)
-        )
+        sizes = askers.groupBy("cell").agg(self._chunks.alias("blocks"), F.max("reach").alias("most"))
+        askers, members = (look_up(side, sizes, "cell", "node") for side in (askers, members))
+        members = members.where(F.col("n_shingles") <= F.col("most"))
         asking = askers.select("*", _chunk("blocks").alias("i"), _every("chunks").alias("j"))
         asked = members.select("*", _every("blocks").alias("i"), _chunk("chunks").alias("j"))
         return asking.unionByName(asked).withColumn("tile", F.struct("i", "j"))

@@ -67,6 +67,20 @@ def test_groups_match_brute_force(spark, odd_rows, sizes):
     assert tally(group_similar(frame(spark, odd_rows), **sizes)) == tally(expected)
 
 
+def test_many_texts_near_the_threshold_match_brute_force(spark):
+    rng, texts = random.Random(6), []
+    for base in (prose(rng, length).split() for length in (30, 60, 90)):
+        for _ in range(70):
+            words = base[rng.choice([0, 0, 3, 7]) : len(base) - rng.choice([0, 0, 4, 9])]
+            for place in rng.sample(range(0, len(words), 3), rng.randint(1, 4)):
+                words[place] = "x"
+            texts.append(" ".join(words))
+    rows = list(enumerate(texts))
+    expected = [(n, min(group)) for n, group in enumerate(groups_of(len(rows), links_of(rows)))]
+    grouped = group_similar(frame(spark, rows), block_bytes=30_000, chunk_bytes=9000)
+    assert tally(grouped.drop("n_shingles")) == tally(expected)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark, odd_rows):
     docs = with_clashing_columns(frame(spark, odd_rows))
     kept = keep_first_of_similar(docs)
