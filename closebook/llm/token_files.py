@@ -13,13 +13,15 @@ without it is unfinished.
 """
 
 import json
+import re
 import struct
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,25 +57,27 @@ def _splits_like_gpt2(definition: dict) -> bool:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not any(map(model.get, extras))
-        and all(token["special"] for token in definition.get("added_tokens", ()))
     )
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str):
+def _encoder(definition: str, spell_out_special: bool) -> Callable[[pa.Array], Ragged]:
     """A function from texts to their ids, kept by a Python worker for its later tasks."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = spell_out_special
 
     def ids_of(inputs: list, **options) -> Ragged:
         found = tokenizer.encode_batch_fast(inputs, add_special_tokens=False, **options)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in found), ID_TYPE)
         return Ragged(ids, offsets_of([len(encoding) for encoding in found]))
 
+    def encode_whole(texts: pa.Array) -> Ragged:
+        return ids_of(texts.fill_null("").to_pylist())
+
     if not _splits_like_gpt2(json.loads(definition)):
-        return lambda texts: ids_of(texts.fill_null("").to_pylist())
+        return encode_whole
 
     # A byte-level token is spelt with one character per byte.
     names = map(tokenizer.id_to_token, range(max(tokenizer.get_vocab().values()) + 1))
@@ -85,10 +89,24 @@ def _encoder(definition: str):
             bounds = np.searchsorted(offsets_of(sizes[ids]), offsets_of(list(map(len, some))))
             yield from Ragged(ids, bounds).to_arrow().to_numpy(zero_copy_only=False)
 
-    return ChunkEncoder(encode_chunks).encode
+    by_chunks = ChunkEncoder(encode_chunks)
+    added = "|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values())
+
+    def encode(texts: pa.Array) -> Ragged:
+        """An added token changes how the text beside it splits, so such a text goes whole."""
+        ids, has_added = by_chunks.encode(texts), pc.match_substring_regex(texts, added)
+        if not pc.any(has_added).as_py():
+            return ids
+        again = encode_whole(texts.filter(has_added)).to_arrow()
+        merged = pc.replace_with_mask(ids.to_arrow(), has_added.fill_null(False), again)
+        return Ragged.from_arrow(merged, ID_TYPE)
+
+    return encode if added else by_chunks.encode
 
 
-def _write_file(path: str, parts: Iterable[tuple[pa.Array, Ragged]], size: int, share: float) -> int:
+def _write_file(
+    path: str, parts: Iterable[tuple[pa.Array, Ragged]], size: int, share: float
+) -> int:
     """Write documents until a file has ``size`` tokens or none are left, and count its tokens."""
     sizes, documents, total, rest = [], [], 0, np.empty(0, ID_TYPE)
     with create_file(path) as file:
@@ -148,12 +166,14 @@ def write_token_files(
     end_id: int = 0,
     file_tokens: int = 1 << 24,
     share: float = 0.9,
+    spell_out_special: bool = False,
 ) -> None:
     """Tokenize every whole text, append ``end_id``, and write the ids by ascending ``doc_id``.
 
     ``tokenizer`` is the JSON definition of one from the tokenizers library. No special tokens are
-    added, and their names in a text are ordinary text. ``path`` must be new or empty. A file ends
-    soon after ``file_tokens`` ids, between two documents.
+    added. Where a text names one it gets that id, as in the library, unless ``spell_out_special``
+    makes the name ordinary text. ``path`` must be new or empty. A file ends soon after
+    ``file_tokens`` ids, between two documents, and ``share`` of a block's ids fit its width.
 
     A null or empty text is the end id alone. Every row is written, repeated or not: rows without
     an id come last, and those with equal ids in a fixed order that their texts decide.
@@ -161,7 +181,7 @@ def write_token_files(
     folder = empty_folder(docs.sparkSession, path)
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Ragged]]:
-        encode = _encoder(tokenizer)
+        encode = _encoder(tokenizer, spell_out_special)
         for portion in in_portions(batches, "text", _PORTION_BYTES):
             ids = encode(portion["text"])
             ended = np.insert(ids.values, ids.offsets[1:], end_id)

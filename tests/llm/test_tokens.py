@@ -31,6 +31,7 @@ def awkward_texts() -> list[str | None]:
     """Deliberately scrambled text, made up for the test."""
     rng = random.Random(7)
     pieces = [*" \n\t\r\x0b\x1c\x85\xa0 　'stlA1٣²é日🙂.!\0", "  ", "'re", "the", "ing"]
+    pieces.append("<|endoftext|>")
     scrambled = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(400)]
     return [*ODD_TEXTS, *scrambled, "a" * 5001, "=" * 777, " " * 300, prose(rng, 20_000)]
 
@@ -75,7 +76,8 @@ def test_a_character_comes_with_its_last_byte():
 def test_tables_encode_like_tiktoken_and_decode_again(spark, encoding, tokenizer_dir):
     vocabulary = bpe.Vocabulary.load(spark, queries.RANK_FILE, str(tokenizer_dir))
     rows = [*enumerate(awkward_texts()), (None, "twice"), (None, "twice")]
-    coded = bpe.decode(bpe.encode(with_clashing_columns(frame(spark, rows)), vocabulary), vocabulary)
+    docs = with_clashing_columns(frame(spark, rows))
+    coded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
     ids = ((doc_id, text or "", encoding.encode_ordinary(text or "")) for doc_id, text in rows)
     assert tally(coded.select("doc_id", "decoded", "token_ids", "n_tokens")) == tally(
         [(doc_id, text, as_bytes(own), len(own)) for doc_id, text, own in ids]
@@ -114,7 +116,6 @@ def test_files_hold_the_ids_in_order_although_tasks_are_lost(
     monkeypatch.setattr(token_files, "_write_file", dies_at_first)
     monkeypatch.setattr(token_files, "_PORTION_BYTES", 5000)
     tokenizer = Tokenizer.from_file(str(tokenizer_dir / name))
-    tokenizer.encode_special_tokens = True
     rows = [*enumerate(awkward_texts(), -5), (900, "twice"), (900, "twice"), (None, "last")]
     docs = with_clashing_columns(frame(spark, random.Random(3).sample(rows, len(rows))))
     folder = str(tmp_path / "100% tokens")
@@ -132,6 +133,12 @@ def test_files_hold_the_ids_in_order_although_tasks_are_lost(
         token_files.write_token_files(docs, folder, tokenizer.to_str())
 
 
+def test_a_special_token_in_a_text_can_be_spelt_out(tokenizer_dir, encoding):
+    definition = (tokenizer_dir / queries.TOKENIZER_FILE).read_text(encoding="utf-8")
+    ids = token_files._encoder(definition, True)(pa.array(ODD_TEXTS)).to_arrow().to_pylist()
+    assert ids == [as_bytes(encoding.encode_ordinary(text or "")) for text in ODD_TEXTS]
+
+
 def test_no_documents_make_an_empty_stream(spark, tokenizer_dir, tmp_path):
     definition = (tokenizer_dir / queries.TOKENIZER_FILE).read_text(encoding="utf-8")
     token_files.write_token_files(frame(spark, []), str(tmp_path), definition)
