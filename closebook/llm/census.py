@@ -1,9 +1,10 @@
-"""Tell every block which of its hashed keys occur elsewhere, for about five shuffled bytes a key.
+"""Tell every block which of its hashed keys occur elsewhere, and where they can meet.
 
 Each block counts its own keys and sends each distinct one once, to the shard that owns it, so a key
 in a third of all documents costs its shard one entry per block. The shard merges the counts and
 answers every entry with a *ticket*. Both the number of blocks and of shards grow with the corpus,
-and nothing is collected or broadcast.
+and nothing is collected or broadcast. An entry is five bytes, and those from one block to one shard
+share a row; beyond some terabytes, a row seldom has more than one.
 
 A ticket is 0 for a key that occurs once. Otherwise it holds the key's *level*, the base-2
 logarithm of its count rounded up, above a hash of its *home*, the first small region of a block
@@ -127,4 +128,5 @@ class Census(NamedTuple):
         summary = "shard int, block int, keys binary, repeats binary, regions binary"
         asked = blocks.map(summarise, summary)
         reply = "block int, shard int, tickets binary"
-        return blocks.map(with_tickets, schema, map_numbered([asked], "shard", shards, answer, reply))
+        answers = map_numbered([asked], "shard", shards, answer, reply)
+        return blocks.map(with_tickets, schema, answers)

@@ -127,7 +127,7 @@ def _holds(bitmap: np.ndarray, seeds: np.ndarray) -> np.ndarray:
 def _matches(
     docs: DataFrame, benchmark: DataFrame, width: int, substitutions: int, shortest: int
 ) -> DataFrame:
-    """The verified hits: ``doc`` (its id and a hash of its text), ``start``, item, ``differing``."""
+    """The verified hits: a ``doc``, which is an id and a hash of its text, beside an item."""
     if not 0 <= substitutions <= width - 2 or not 2 <= shortest <= width:
         raise ValueError("a window needs two words that match, and an item at least two words")
     shapes = [Shape(width, substitutions), *(Shape(n, 0) for n in range(shortest, width))]

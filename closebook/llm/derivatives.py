@@ -163,7 +163,7 @@ def derive(content: bytes | None, most_inflated_bytes: int) -> list[Derivative]:
 
 
 def derive_records(records: DataFrame, most_inflated_bytes: int = 1 << 27) -> DataFrame:
-    """A ``Derivative`` row for each record derived from a ``record``, with that row's other columns.
+    """A row for each ``Derivative`` of a ``record``, with the other columns of its source.
 
     Every response gives a ``metadata`` record, and one with HTML or other text, even if empty, a
     ``conversion`` record too. Other types of record give nothing. Headers that a response lacks are
@@ -178,7 +178,8 @@ def derive_records(records: DataFrame, most_inflated_bytes: int = 1 << 27) -> Da
     def derived(contents: pa.Array) -> list:
         return [[derive(content, most_inflated_bytes) for content in contents.to_pylist()]]
 
-    fields = ", ".join(f"{n}: {'binary' if n == 'record' else 'string'}" for n in Derivative._fields)
+    kinds = dict.fromkeys(Derivative._fields, "string") | {"record": "binary"}
+    fields = ", ".join(f"{name}: {kind}" for name, kind in kinds.items())
     others = [name for name in records.columns if name.lower() not in Derivative._fields]
     rows = records.select(F.col("record").cast("binary"), packed(others).alias("others"))
     rows = with_computed(rows, F.col("record"), derived, f"derived array<struct<{fields}>>")

@@ -101,7 +101,8 @@ class Similarity:
         prefixes = ranges(bounds[:-1], np.maximum(n_shared - least + 1, 0))
         firsts = prefixes[opens_run(shared[prefixes])]
         holders = shared[firsts] >> 32
-        reach = (bounds[holders + 1] - firsts) * (100 + self.percent) // self.percent - sizes[holders]
+        remaining = bounds[holders + 1] - firsts
+        reach = remaining * (100 + self.percent) // self.percent - sizes[holders]
         cells = pa.StructArray.from_arrays([shared[firsts] & 0xFFFFFFFF, reach], ["cell", "reach"])
         n_cells = np.bincount(holders, minlength=count)
         levels = np.bincount(owners, (shared & 0xFFFFFFFF) >> HOME_BITS, count)
@@ -219,7 +220,9 @@ class _Join:
 
     def _against_all(self, askers: DataFrame, members: DataFrame) -> DataFrame:
         """Tiles in which each block of a cell's askers meets each chunk of its members."""
-        sizes = askers.groupBy("cell").agg(self._chunks.alias("blocks"), F.max("reach").alias("most"))
+        sizes = askers.groupBy("cell").agg(
+            self._chunks.alias("blocks"), F.max("reach").alias("most")
+        )
         askers, members = (look_up(side, sizes, "cell", "node") for side in (askers, members))
         members = members.where(F.col("n_shingles") <= F.col("most"))
         asking = askers.select("*", _chunk("blocks").alias("i"), _every("chunks").alias("j"))

@@ -36,7 +36,7 @@ class Page:
 
 
 class MTree:
-    """A bulk-loaded tree over integer vectors. ``computed`` counts the products its searches took."""
+    """A bulk-loaded tree over integer vectors. ``computed`` counts its searches' products."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int = 256, fanout: int = 8):
         if leaf_size < 1 or fanout < 2:
@@ -150,6 +150,8 @@ def top_k(
     )
     blocks = max(math.ceil(queries.count() / block_rows), 1)
     shards = max(math.ceil(vectors.count() / shard_rows), 1)
+    if blocks * shards >= 1 << 31:
+        raise ValueError(f"{blocks} blocks by {shards} shards are too many; make them larger")
 
     def one_of(count: int) -> Column:
         return F.pmod(F.hash("vec_id", "vector"), F.lit(count))

@@ -24,6 +24,7 @@ from closebook.llm.arrays import Ragged, mix, offsets_of, opens_run, run_bounds
 from closebook.llm.blocks import Block, Blocks
 from closebook.llm.census import HOME_BITS, Census, Keys
 from closebook.llm.tasks import in_whole_groups, map_batches
+from closebook.operators.runs import union_all
 from closebook.storage.scratch import materialize
 
 # A bucket takes up to about 2 ** CROWD_LEVEL occurrences of each key.
@@ -158,7 +159,7 @@ def remove_repeats(blocks: Blocks, kind: Windows, crowd_level: int = CROWD_LEVEL
         .where(F.col("first") < F.col("last"))
     )
     beaten = winners.join(contested, "window").where(F.col("doc_id") > F.col("first"))
-    lost = verdicts.where(~is_winner).select("block", "spans").union(beaten.select("block", "spans"))
+    lost = union_all(verdicts.where(~is_winner).drop("window"), beaten).select("block", "spans")
     return blocks.revise(
         lambda block, notes: kind.cut(block, _lost_spans(block, notes)), lost, kind.added_columns
     )

@@ -134,7 +134,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 def write_warc(
     records: DataFrame, path: str, suffix: str = "warc", file_bytes: int = 1 << 30, level: int = 6
 ) -> DataFrame:
-    """Write each non-null ``record`` as its own gzip member, and list each ``file``'s ``n_records``.
+    """Write each non-null ``record`` as its own gzip member; list ``file`` and ``n_records``.
 
     ``path`` must be new or empty. A task starts another file after ``file_bytes``, and a retried
     task replaces its own files.

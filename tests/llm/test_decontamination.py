@@ -32,7 +32,7 @@ def tables() -> tuple[list, list]:
     items = [prose(rng, length) for length in (40, 20, 13, 12, 8, 7)]
     texts = [f"{prose(rng, 7)} {edited(rng, item, n)} x" for item in items for n in (0, 1, 2, 3, 7)]
     texts += [items[0].upper().replace(" ", "”,\n"), " ".join(items[0].split()[5:17]), *ODD_TEXTS]
-    docs = [*enumerate(texts), (0, texts[0]), (0, "a clean text under the same id"), (None, items[1])]
+    docs = [*enumerate(texts), (0, texts[0]), (0, "clean, under the same id"), (None, items[1])]
     return docs, [*enumerate(items), (1, items[1]), (None, items[2]), (8, None), (9, "")]
 
 

@@ -13,6 +13,7 @@ from closebook.llm.arrays import Ragged, offsets_of
 from closebook.llm.components import connected_components
 from closebook.llm.divide_skip import InvertedIndex, merge_skip
 from closebook.llm.jaccard import group_similar, keep_first_of_similar, similar_pairs
+from closebook.session import side_by_side
 from tests.compare import assert_matches_sql
 from tests.llm.corpus import ODD_TEXTS, edited, frame, prose, tally, with_clashing_columns, words_of
 
@@ -58,16 +59,8 @@ def odd_rows(rows) -> list[tuple]:
     return rows + repeats + [(None, rows[0][1]), (None, "alone"), (None, None)]
 
 
-@pytest.mark.parametrize("sizes", [{}, TINY], ids=["plain", "chunked"])
-def test_groups_match_brute_force(spark, odd_rows, sizes):
-    expected = []
-    for (doc_id, text), group in zip(odd_rows, groups_of(len(odd_rows), links_of(odd_rows))):
-        ids = {odd_rows[index][0] for index in group} - {None}
-        expected.append((doc_id, len(shingles(text)), min(ids, default=None)))
-    assert tally(group_similar(frame(spark, odd_rows), **sizes)) == tally(expected)
-
-
-def test_many_texts_near_the_threshold_match_brute_force(spark):
+def near_the_threshold() -> list[tuple]:
+    """Shortened and altered copies whose alterations often coincide."""
     rng, texts = random.Random(6), []
     for base in (prose(rng, length).split() for length in (30, 60, 90)):
         for _ in range(70):
@@ -75,10 +68,19 @@ def test_many_texts_near_the_threshold_match_brute_force(spark):
             for place in rng.sample(range(0, len(words), 3), rng.randint(1, 4)):
                 words[place] = "x"
             texts.append(" ".join(words))
-    rows = list(enumerate(texts))
-    expected = [(n, min(group)) for n, group in enumerate(groups_of(len(rows), links_of(rows)))]
-    grouped = group_similar(frame(spark, rows), block_bytes=30_000, chunk_bytes=9000)
-    assert tally(grouped.drop("n_shingles")) == tally(expected)
+    return list(enumerate(texts))
+
+
+def test_groups_match_brute_force_whole_or_in_chunks(spark, odd_rows):
+    def check(case: tuple[list, dict]) -> None:
+        (rows, sizes), expected = case, []
+        for (doc_id, text), group in zip(rows, groups_of(len(rows), links_of(rows))):
+            ids = {rows[index][0] for index in group} - {None}
+            expected.append((doc_id, len(shingles(text)), min(ids, default=None)))
+        assert tally(group_similar(frame(spark, rows), **sizes)) == tally(expected)
+
+    cases = [(odd_rows, {}), (odd_rows, TINY), (near_the_threshold(), TINY), ([], {})]
+    side_by_side(spark, check, cases)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark, odd_rows):
@@ -102,10 +104,6 @@ def test_pairs_lose_no_link_between_different_texts(spark, rows):
     assert tally(similar_pairs(frame(spark, rows), **TINY)) == tally(list(expected))
 
 
-def test_an_empty_table_has_no_groups(spark):
-    assert group_similar(frame(spark, [])).collect() == []
-
-
 def test_components_of_a_long_path_a_star_and_a_loop(spark):
     nodes = random.Random(1).sample(range(120), 120)
     links = [*zip(nodes[:39], nodes[1:40]), *((nodes[40], node) for node in nodes[40:110])]

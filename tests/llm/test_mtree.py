@@ -21,7 +21,9 @@ def best(rows, query, k: int, own_id) -> list[tuple]:
 
 
 @settings(deadline=None, database=None)
-@given(st.integers(1, 150), st.integers(0, 4), st.sampled_from([1, 2, 300, 10**9]), st.integers(1, 7))
+@given(
+    st.integers(1, 150), st.integers(0, 4), st.sampled_from([1, 2, 300, 10**9]), st.integers(1, 7)
+)
 def test_a_search_finds_the_highest_products_and_breaks_ties(count, width, spread, k):
     rng = np.random.default_rng(count)
     ids, vectors = rng.permutation(count), rng.integers(-spread, spread, (count, width))

@@ -1,4 +1,4 @@
-"""WARC files and their derivatives. All pages, and the damaged records, are made up for the test."""
+"""WARC files and their derivatives. All pages and damaged records are made up for the test."""
 
 import base64
 import gzip
@@ -14,7 +14,8 @@ from closebook.llm.derivatives import derive, derive_records, write_derivatives
 from closebook.llm.html_text import read_page
 from tests.llm.corpus import frame, tally, with_clashing_columns
 
-PAGE = """<!DOCTYPE html><html><head><TITLE>Caf&eacute; &amp; bar</title><meta name=robots content='a>b'>
+PAGE = """<!DOCTYPE html><html><head><TITLE>Caf&eacute; &amp; bar</title>
+<meta name=robots content='a>b'>
 <style>p{}</style><script src="s.js">var t = "</p>";</script></head><body><!-- <p>hidden -->
 <h1>Big  <b>ne</b>ws</h1><p>1 < 2<br>see <a class="x" HREF="/a?b=1&amp;c">this
 page</a><table><tr><td>one<td>two</table><img src=i.png>"""
@@ -47,7 +48,9 @@ def test_a_page_gives_its_visible_text_and_links():
     ]
 
 
-@pytest.mark.parametrize("unit", ["<", "<a ", '<a b="', "<!--", "<script>", "<a href=x>", "&#9", "9"])
+@pytest.mark.parametrize(
+    "unit", ["<", "<a ", '<a b="', "<!--", "<script>", "<a href=x>", "&#9", "9"]
+)
 def test_long_broken_markup_is_read(unit):
     assert read_page("kept &#" + unit * 100_000).text.startswith("kept")
 

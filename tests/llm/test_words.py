@@ -35,7 +35,7 @@ def test_exactly_the_equal_runs_of_words_share_a_hash_and_a_number(texts, width)
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(0, 5), max_size=30), st.integers(1, 7), st.integers(1, 4000))
 def test_portions_never_part_a_group(keys, batch_rows, size):
-    table = pa.table({"key": np.sort(keys).astype(int), "text": pa.array(["x"] * len(keys), "utf8")})
+    table = pa.table({"key": np.sort(keys).astype(int), "text": pa.repeat("x", len(keys))})
     parts = list(in_whole_groups(table.to_batches(batch_rows), "key", "text", size))
     assert [key for part in parts for key in part["key"].to_pylist()] == sorted(keys)
     assert sum(len(part["key"].unique()) for part in parts) == len(set(keys))
