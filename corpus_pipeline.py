@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the source tables, and
 works on all that the stage before it kept. All but the last return the columns that they were
 given. Every stage takes nulls in any column, repeated rows, extra columns and an empty table.
+
+    spark-submit corpus_pipeline.py SOURCES OUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from closebook.llm import bpe, decontamination, jaccard, language
 from closebook.llm.columns import packed, select_with, unpacked
 from closebook.llm.queries import RANK_FILE, is_held_out, read_table, token_digests
 from closebook.llm.substring_dedup import remove_repeated_words
+from closebook.session import session_builder
 from closebook.storage.scratch import materialize
 
 
@@ -70,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("out_dir", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), args.data_dir).write.parquet(args.out_dir)
+
+
+if __name__ == "__main__":
+    main()
