@@ -170,6 +170,10 @@ def find_arrears(
     covered = F.datediff(F.least("term_end", "cancelled_on", run_date), "term_start")
     cent_days = (F.col("premium") * 100).cast("bigint") * F.greatest(covered, F.lit(0))
     cents = F.call_function("div", cent_days, F.datediff("term_end", "term_start"))
+    # A policy's first run also takes what was paid before its term began.
+    by_then = F.map_values(F.map_filter("receipts", lambda run, _: run <= run_date))
+    opening = F.aggregate(by_then, money(F.lit(0)), lambda so_much, more: money(so_much + more))
+    taken = F.when(run_date == own_first_run, opening).otherwise(F.col("receipts")[run_date])
     so_far = to_date("policy_id")
     last_paid_up = F.max(F.when(F.col("arrears") <= 0, run_date)).over(so_far)
     return (
@@ -181,7 +185,7 @@ def find_arrears(
             "policy_id",
             "customer_id",
             money(cents.cast("decimal(20,0)") / 100).alias("earned"),
-            F.try_element_at("receipts", run_date).alias("collected"),
+            taken.alias("collected"),
         )
         .withColumn("collected", total_over("collected", so_far))
         .withColumn("arrears", money(F.col("earned") - F.col("collected")))

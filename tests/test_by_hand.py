@@ -131,14 +131,15 @@ def test_arrears_start_afresh_after_a_run_in_which_all_was_paid(check):
     # The term has 153 days, of which 31, 61, 92 and, by its cancellation, 101 are covered.
     check(
         "premium_arrears_pit",
-        """2024-09-01 1 - 20.26  0.00 20.26 2024-09-01
+        """2024-09-01 1 - 20.26  9.00 11.26 2024-09-01
            2024-11-01 1 - 60.13 39.86 20.27 2024-11-01
            2024-12-01 1 - 66.01 39.86 26.15 2024-11-01""",
         policies="""policy_id term_start term_end cancelled_on premium
             1 2024-08-01 2025-01-01 2024-11-10 100""",
         payments="""payment_id policy_id paid_at amount status
-            1 1 2024-09-01 39.86 settled
-            1 1 2024-09-01 39.86 settled
+            0 1 2024-06-15  9.00 settled
+            1 1 2024-09-01 30.86 settled
+            1 1 2024-09-01 30.86 settled
             2 1 2024-10-15 99.00 failed
             3 1 2024-12-31 26.15 settled""",
     )
