@@ -162,19 +162,25 @@ def number_rows(
 
     For groups that are few, such as runs: one offset is broadcast per group and per slice. In
     return there is no window, since a number is the row's position in its slice plus the group's
-    rows in the slices before. With ``distinct``, copies are dropped where the sort has gathered them.
+    rows in the slices before. With ``distinct``, copies are dropped where the sort gathers them.
     """
     if (keys or distinct) and not order:
         raise ValueError("groups and copies need an order to be gathered by")
-    sliced = _pin(_sort(rows, task_count(rows), *keys, *order, distinct=distinct) if order else rows)
+    ordered = _sort(rows, task_count(rows), *keys, *order, distinct=distinct) if order else rows
+    sliced = _pin(ordered)
 
     pieces = sliced.groupBy(*keys, _SLICE).agg(F.count("*").alias("_rows"), F.max(_POSITION))
     counted, shifts = Counter(), []
     for *key, slice_no, size, last in sorted(pieces.collect(), key=itemgetter(_SLICE)):
         counted[tuple(key)] += size
         shifts.append((*key, slice_no, counted[tuple(key)] - last))
-    schema = pieces.select(*keys, _SLICE, F.col("_rows").alias("_offset")).schema
-    offsets = local_frame(rows.sparkSession, shifts, schema)
 
-    numbered = join_null_safe(sliced, F.broadcast(offsets), [_SLICE, *keys], "left")
-    return numbered.select(*rows.columns, (F.col(_POSITION) + F.col("_offset")).alias("row_no"))
+    if keys:
+        schema = pieces.select(*keys, _SLICE, F.col("_rows").alias("_offset")).schema
+        offsets = F.broadcast(local_frame(rows.sparkSession, shifts, schema))
+        sliced, offset = join_null_safe(sliced, offsets, [_SLICE, *keys], "left"), F.col("_offset")
+    else:
+        by_slice = dict(shifts)
+        listed = (f"{by_slice.get(n, 0)}L" for n in range(max(by_slice, default=0) + 1))
+        offset = F.expr(f"array({', '.join(listed)})")[F.col(_SLICE)]
+    return sliced.select(*rows.columns, (F.col(_POSITION) + offset).alias("row_no"))

@@ -86,7 +86,9 @@ def _schedules_of(runs: DataFrame) -> list[str]:
     return sorted(runs.agg(F.collect_set("schedule_type")).first()[0]) or [DAILY]
 
 
-def payment_rows_around(payments: DataFrame, policyholders: DataFrame, runs: DataFrame) -> DataFrame:
+def payment_rows_around(
+    payments: DataFrame, policyholders: DataFrame, runs: DataFrame
+) -> DataFrame:
     """The payment report's rows of some runs, and perhaps of others. Only their times are read."""
     near = payments.where(in_spans("paid_at", covering_spans(runs)))
     return payment_report_rows(near, policyholders, _schedules_of(runs))

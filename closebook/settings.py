@@ -83,9 +83,9 @@ class Settings:
             table = tomllib.loads(text).get(environment, {})
         table |= {name: value for name, value in overrides.items() if value is not None}
         if "database" in table:
-            listed = table["database"].get("splits", {})
-            splits = {report: _from_table(Split, split) for report, split in listed.items()}
-            table["database"] = _from_table(DatabaseSettings, table["database"] | {"splits": splits})
+            database = table["database"]
+            splits = {name: _from_table(Split, s) for name, s in database.get("splits", {}).items()}
+            table["database"] = _from_table(DatabaseSettings, database | {"splits": splits})
         return _from_table(cls, table | {"environment": environment})
 
     def _recipients(self, spark: SparkSession) -> DataFrame:
@@ -101,11 +101,12 @@ class Settings:
         return Catalog(spark)
 
     def report_job(self, spark: SparkSession, loaded_before: datetime | None = None) -> ReportJob:
-        """The report job of this environment, optionally blind to rows loaded from an instant on."""
+        """This environment's report job, over all rows or those loaded before an instant."""
         if self.database and loaded_before:
             raise ValueError("a database cannot be read as of an earlier load")
+        tables = None if self.database else SparkTables(spark, self.data_dir, loaded_before)
         return ReportJob(
-            self.source(spark) if self.database else SparkTables(spark, self.data_dir, loaded_before),
+            tables or self.source(spark),
             self._recipients(spark),
             self.out_dir,
             self.prefix,

@@ -4,6 +4,7 @@ import io
 import re
 from contextlib import redirect_stdout
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
@@ -106,11 +107,11 @@ def test_restatement_shuffles_only_changed_payments(spark, odd_dir):
 
 
 def test_the_sort_of_the_workbooks_drops_copies_in_its_own_shuffle(spark, monkeypatch):
-    plans = []
-    monkeypatch.setattr(ordered, "materialize", lambda r: plans.append(plan_of(r)) or materialize(r))
+    watched = Mock(wraps=materialize)
+    monkeypatch.setattr(ordered, "materialize", watched)
     rows = spark.range(100).selectExpr("id % 2 run", "id % 10 n")
     assert ordered.number_rows(rows, ["run"], ["n"], distinct=True).count() == 10
-    assert len(re.findall(r"\(\d+\) Exchange", plans[0])) == 1
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(*watched.call_args.args))) == 1
 
 
 @pytest.mark.usefixtures("as_if_large")

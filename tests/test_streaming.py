@@ -50,7 +50,8 @@ def rows_of(number: int, change: int) -> dict[str, list[dict]]:
     """A row for every table, all of whose ids are that number."""
     ids = dict.fromkeys(["request_id", "payment_id", "claim_id", "customer_id"], number)
     ids |= {"change_id": number + change, "txn_id": number + change}
-    times = dict.fromkeys(["submitted_at", "paid_at", "booked_at", "loaded_at"], datetime(2024, 1, 1))
+    new_year = datetime(2024, 1, 1)
+    times = dict.fromkeys(["submitted_at", "paid_at", "booked_at", "loaded_at"], new_year)
     row = ids | times | {"report_type": "payment", "schedule_type": "daily", "op": "update"}
     row |= {"amount": 1, "status": "settled"}
     unknown_claim = row | {"txn_id": number + change + 10, "claim_id": number + 1}

@@ -15,7 +15,7 @@ from closebook.plans.archive import load_archive
 from closebook.session import local_frame
 from closebook.storage.runs import Run
 from closebook.storage.tables import Table
-from closebook.storage.workbooks import WorkbookStore
+from closebook.storage.workbooks import WorkbookStore, part_names
 from tests.sheets import Workbook, local, write_foreign_workbook
 from tests.tables import AWKWARD_TEXT
 
@@ -24,8 +24,8 @@ NAME = "Acme_payment_daily_Report_01052024"
 
 
 def current_files(store: WorkbookStore) -> dict[str, Workbook]:
-    folder, notes = store.finished()[RUN]
-    return {name: Workbook(local(folder) / name) for name in notes["files"]}
+    stored = store.finished()[RUN]
+    return {name: Workbook(local(stored.folder) / name) for name in part_names(stored)}
 
 
 def test_look(spark, tmp_path):
