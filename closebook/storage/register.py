@@ -26,11 +26,15 @@ _PUBLISH_LOCK = Lock()
 
 @dataclass(frozen=True)
 class Write:
-    """Files that have been written but count for nothing yet."""
+    """Files that have been written but count for nothing yet.
+
+    If their format finds columns ``by_name``, they may have more columns than earlier writes.
+    """
 
     write_id: str
     partitions: list[str]
     schema: StructType
+    by_name: bool = True
 
 
 @dataclass
@@ -49,8 +53,19 @@ class Entry:
     marks: dict = field(default_factory=dict)
 
 
-def _columns(schema: StructType) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in schema}
+def _misfit(write: Write, entry: Entry) -> str | None:
+    """Why a write cannot stand beside the rows of an entry, if it can't."""
+    filled = next((name for name, ids in entry.writes.items() if ids), None)
+    if filled is None:
+        return None
+    if any(name.partition("=")[0] != filled.partition("=")[0] for name in write.partitions):
+        return "is partitioned differently"
+    stored, given = (
+        [column.simpleString() for column in schema]
+        for schema in (StructType.fromJson(entry.schema), write.schema)
+    )
+    fits = set(stored) <= set(given) if write.by_name else stored == given
+    return None if fits else f"has the columns {stored}, not {given}"
 
 
 def _entry_file(number: int) -> str:
@@ -105,7 +120,8 @@ class Register:
     ) -> None:
         """Empty the partitions in ``replaces`` and add the write to its own, all in one step.
 
-        A write with other columns than the rows that stay is refused and discarded.
+        A write is refused and discarded if it lacks a column of the rows that stay, gives one
+        another type, or is partitioned differently. Those rows get null in any column that it adds.
         """
         replaces = list(replaces)
         with _PUBLISH_LOCK:
@@ -114,10 +130,10 @@ class Register:
                 entry.number += 1
                 entry.writes.update({name: [] for name in replaces})
                 if write:
-                    if any(entry.writes.values()):
-                        self._require_columns(write, StructType.fromJson(entry.schema))
-                    else:
-                        entry.schema = write.schema.jsonValue()
+                    if misfit := _misfit(write, entry):
+                        self.discard(write.write_id, write.partitions)
+                        raise ValueError(f"{self.root.path} {misfit}")
+                    entry.schema = write.schema.jsonValue()
                     for name in write.partitions:
                         entry.writes.setdefault(name, []).append(write.write_id)
                 entry.notes.update(notes or {})
@@ -125,12 +141,6 @@ class Register:
                 if self.root.create_text(_entry_file(entry.number), json.dumps(vars(entry))):
                     return
 
-    def _require_columns(self, write: Write, stored: StructType) -> None:
-        if _columns(write.schema) != _columns(stored):
-            self.discard(write.write_id, write.partitions)
-            found, given = stored.simpleString(), write.schema.simpleString()
-            raise ValueError(f"{self.root.path} has the columns {found}, not {given}")
-
     def discard(self, write_id: str, partitions: Iterable[str]) -> None:
         """Remove folders that this run has just written and will not publish."""
         for name in partitions:

@@ -119,10 +119,8 @@ class CsvRunStore(RunStore):
     }
 
     def stage(self, rows: DataFrame) -> Write:
-        """Write rows without publishing them, in the stored order of columns: CSV has no other."""
-        stored = self.register.contents([])[0].names if self.exists() else []
-        same_names = sorted(stored) == sorted(rows.columns)
-        return super().stage(rows.select(*map(quote_name, stored)) if same_names else rows)
+        """Write rows without publishing them. CSV is read by position."""
+        return replace(super().stage(rows), by_name=False)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("csv").options(**self._DIALECT)

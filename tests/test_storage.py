@@ -85,7 +85,7 @@ def test_repeating_a_write_leaves_the_same_files_for_any_reader(spark, tmp_path)
     assert stored(store) == changed
 
 
-def test_a_write_with_other_columns_is_refused_while_older_runs_stay(spark, tmp_path):
+def test_a_write_may_add_columns_but_never_takes_one_from_older_runs(spark, tmp_path):
     store, first = RunStore(spark, tmp_path, "payment"), [("monthly", JUNE_1, 1, "Ann")]
     store.replace_runs(local_frame(spark, first, f"{RUN_SCHEMA}, id int, name string"))
     narrower = local_frame(spark, [("weekly", JUNE_8, 2)], f"{RUN_SCHEMA}, id int")
@@ -96,6 +96,10 @@ def test_a_write_with_other_columns_is_refused_while_older_runs_stay(spark, tmp_
 
     store.replace_runs(narrower, store.finished())
     assert stored(store) == [("weekly", JUNE_8, 2)]
+    store.replace_runs(local_frame(spark, first, f"{RUN_SCHEMA}, id int, name string"))
+    assert stored(store) == [*first, ("weekly", JUNE_8, 2, None)]
+    with pytest.raises(ValueError, match="partitioned differently"):
+        Table(spark, store.path, ranged_by="id").append(store.read())
 
 
 def test_a_ranged_table_reads_and_compacts_only_the_ranges_that_change(spark, tmp_path):
