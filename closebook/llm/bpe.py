@@ -6,7 +6,7 @@ data loader maps it, and much cheaper for Spark to carry than an array.
 
 import base64
 from dataclasses import dataclass, field
-from functools import cached_property, lru_cache, partial
+from functools import cached_property, partial
 
 import pyarrow as pa
 import regex
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from closebook.llm.arrays import Ragged
 from closebook.llm.chunks import ID_TYPE, ChunkEncoder
 from closebook.llm.columns import valid_text
-from closebook.llm.tasks import with_computed
+from closebook.llm.tasks import kept_in_worker, with_computed
 from closebook.llm.transducer import StreamDecoder, Transducer
 from closebook.llm.vocabularies import read_tokenizer_file
 
@@ -69,10 +69,9 @@ class _Codec:
         return texts
 
 
-@lru_cache(maxsize=1)
 def _codec(vocabulary: Vocabulary) -> _Codec:
-    """Kept by a Python worker, so that its later tasks find the transitions already built."""
-    return _Codec(vocabulary)
+    """Kept by a Python worker, so that its next tasks find the transitions already built."""
+    return kept_in_worker(_Codec, vocabulary)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -1,10 +1,11 @@
 """Run numpy code inside Spark tasks, on a bounded amount of text at a time."""
 
+import gc
 import io
 import posixpath
 import uuid
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from threading import Lock
@@ -34,6 +35,29 @@ _ROW_BYTES = 512
 _SHIPPING = Lock()
 _SHIPPED: WeakSet[SparkContext] = WeakSet()
 
+_KEPT: dict[tuple, object] = {}
+
+
+def kept_in_worker[T](build: Callable[..., T], *arguments: Hashable) -> T:
+    """``build(*arguments)``, which a Python worker keeps until it is given other work."""
+    if (build, arguments) not in _KEPT:
+        _make_room()
+        _KEPT[build, arguments] = build(*arguments)
+    return _KEPT[build, arguments]
+
+
+def _release_unused() -> None:
+    """Give freed memory back, which the allocators would hold for as long as the worker lives."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _make_room() -> None:
+    if _KEPT:
+        _KEPT.clear()
+        gc.collect()
+        _release_unused()
+
 
 def ship_package(spark: SparkSession) -> None:
     """Let the executors import this library, also where it isn't installed."""
@@ -96,6 +120,7 @@ def with_computed(
     def computed(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for portion in in_portions(arrays, size=size):
             yield pa.record_batch(compute(portion), schema=fields).to_struct_array()
+        _release_unused()
 
     result = F.arrow_udf(computed, added)(source)
     return rows.withColumns({name: result[name] for name in added.names})
@@ -109,6 +134,7 @@ def map_batches(
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _make_room()
         return (pa.record_batch(columns, schema=fields) for columns in work(batches))
 
     return rows.mapInArrow(mapped, schema)
@@ -128,6 +154,7 @@ def map_numbered(
     first, *second = (side.repartitionById(tasks, key).groupBy(key) for side in sides)
 
     def table(number: tuple, *groups: pa.Table) -> pa.Table:
+        _make_room()
         return pa.table(work(number[0].as_py(), *groups), schema=fields)
 
     if second:
