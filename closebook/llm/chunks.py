@@ -1,8 +1,8 @@
 """Encode each distinct word once, for tokenizers that split text with the GPT-2 pattern.
 
-That pattern never lets a piece run from a visible character into white space, and always starts one
-at a space before a visible character. Texts are cut at those places into chunks, whose ids don't
-depend on their neighbours.
+That pattern never lets a piece run from a visible character into white space, or from a letter or
+digit into punctuation, and always starts one at a space before a visible character. Texts are cut
+at those places into chunks, whose ids don't depend on their neighbours.
 """
 
 from collections.abc import Callable, Iterable
@@ -20,15 +20,32 @@ ID_TYPE = np.dtype("<u4")
 _REMEMBERED = 400_000
 _LONGEST_REMEMBERED = 32
 
+# The UTF-8 lead bytes with which white space beyond ASCII can begin.
+_WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
+
+
+def _cuts_between_bytes() -> np.ndarray:
+    """For every two bytes, whether a chunk starts at the first (bit 0) or the second (bit 1)."""
+    byte = np.arange(256)
+    visible = (byte > 0x20) & (byte < 0x7F)
+    alphanumeric = np.array([bytes([value]).isalnum() for value in range(256)])
+    starts_visible = visible | ((byte >= 0xC0) & ~np.isin(byte, _WIDE_SPACE_LEADS))
+    at_first = np.outer(byte == 0x20, starts_visible)
+    at_second = np.outer(visible, is_space(byte)) | np.outer(alphanumeric, visible & ~alphanumeric)
+    return (at_first | at_second << 1).astype(np.uint8).ravel()
+
+
+_CUTS = _cuts_between_bytes()
+
 
 def _chunk_bounds(texts: Ragged) -> np.ndarray:
     content = texts.values
-    visible = (content > 0x20) & (content < 0x7F)
-    cuts = np.zeros(len(content) + 1, bool)
-    cuts[1:-1] = visible[:-1] & is_space(content[1:])
-    cuts[:-2] |= (content[:-1] == 0x20) & visible[1:]
-    cuts[texts.offsets] = True
-    return np.flatnonzero(cuts)
+    found = _CUTS.take(content[:-1].astype(np.uint16) << 8 | content[1:])
+    cuts = np.zeros(len(content) + 1, np.uint8)
+    cuts[1:-1] = found >> 1
+    cuts[:-2] |= found & 1
+    cuts[texts.offsets] = 1
+    return np.flatnonzero(cuts.view(bool))
 
 
 class ChunkEncoder:
