@@ -41,6 +41,8 @@ _CUTS = _cuts_between_bytes()
 def _chunk_bounds(texts: Ragged) -> np.ndarray:
     content = texts.values
     found = _CUTS.take(content[:-1].astype(np.uint16) << 8 | content[1:])
+    # The last byte of a text and the first of the next are no neighbours.
+    found[texts.offsets[(texts.offsets > 0) & (texts.offsets < len(content))] - 1] = 0
     cuts = np.zeros(len(content) + 1, np.uint8)
     cuts[1:-1] = found >> 1
     cuts[:-2] |= found & 1

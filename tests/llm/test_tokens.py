@@ -11,16 +11,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from closebook.llm import bpe, pfor, queries, token_files
+from closebook.llm.chunks import ChunkEncoder
 from closebook.llm.transducer import StreamDecoder, Transducer
+from tests.llm.conftest import PATTERN
 from tests.llm.corpus import ODD_TEXTS, frame, prose, tally, with_clashing_columns
 
 BYTES = {value: bytes([value]) for value in range(256)}
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x10000))))
 
 
 def as_bytes(ids: list[int]) -> bytes:
@@ -73,6 +77,29 @@ def test_a_character_comes_with_its_last_byte():
     assert decoder.feed([999]) == "�"
 
 
+def piece_lengths(text: str) -> list[int]:
+    return [len(piece) for piece in regex.findall(PATTERN, text)]
+
+
+@settings(deadline=None, database=None, max_examples=1000)
+@given(st.lists(st.text(WHITE_SPACE + "'srel1٣²éя日—.!") | st.text(" 'sa1.я"), min_size=1))
+def test_chunks_split_into_the_pieces_of_the_whole_text(texts):
+    encoder = ChunkEncoder(lambda chunks: [as_bytes(piece_lengths(c.decode())) for c in chunks])
+    found = encoder.encode(pa.array(texts))
+    assert [found.row(row).tolist() for row in range(len(texts))] == list(map(piece_lengths, texts))
+
+
+def test_a_word_is_encoded_once_whatever_its_script_or_punctuation():
+    asked = []
+
+    def encode_chunks(chunks: list[bytes]) -> list[bytes]:
+        asked.extend(chunk.decode() for chunk in chunks)
+        return [as_bytes([0])] * len(chunks)
+
+    ChunkEncoder(encode_chunks).encode(pa.array([" word, word. word", " мир мир мир"]))
+    assert sorted(asked) == [" word", " мир", ",", "."]
+
+
 def test_tables_encode_like_tiktoken_and_decode_again(spark, encoding, tokenizer_dir):
     vocabulary = bpe.Vocabulary.load(spark, queries.RANK_FILE, str(tokenizer_dir))
     rows = [*enumerate(awkward_texts()), (None, "twice"), (None, "twice")]
