@@ -4,10 +4,10 @@ Rows that are close on the curve are close in every column, so each shard covers
 filter on any of the columns can skip most files.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.functions.columns import quote_name
@@ -17,6 +17,9 @@ from closebook.operators.ordered import number_rows, scan_large_groups, sum_befo
 # The cut points are constants of the plan, at most 2 ** MOST_BITS for each column.
 MOST_BITS = 12
 
+# Beside the shards, where a plain scan passes over them: their boxes, and a table without rows.
+_BOUNDS, _COLUMNS = "_index/bounds", "_index/columns"
+
 
 def _div(dividend: Column, divisor: int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
@@ -135,7 +138,37 @@ def shard_bounds(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     )
 
 
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a Parquet folder per shard, in slot order. Several tasks share a large shard."""
+def write_shards(sharded: DataFrame, path: str, dimensions: Sequence[str]) -> None:
+    """Write a Parquet folder per shard, in slot order. Several tasks share a large shard.
+
+    The shards' boxes over ``dimensions`` are taken from the stored rows and written last, so a
+    folder without them is unfinished.
+    """
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
+    stored = sharded.sparkSession.read.schema(sharded.schema).parquet(path)
+    stored.limit(0).write.parquet(f"{path}/{_COLUMNS}")
+    shard_bounds(stored, dimensions).write.parquet(f"{path}/{_BOUNDS}")
+
+
+def read_shards(spark: SparkSession, path: str, ranges: Mapping[str, tuple]) -> DataFrame:
+    """The stored rows within the (least, greatest) value that ``ranges`` gives some dimensions.
+
+    Only the shards whose box meets every range are listed and opened. Both ends count, and None
+    leaves one open. A null lies in no range. Without ranges every row comes back.
+    """
+    meets = inside = F.lit(True)
+    for name, (least, greatest) in ranges.items():
+        low, high, value = F.col("low")[name], F.col("high")[name], F.col(quote_name(name))
+        meets, inside = meets & low.isNotNull(), inside & value.isNotNull()
+        if least is not None:
+            meets, inside = meets & (high >= least), inside & (value >= least)
+        if greatest is not None:
+            meets, inside = meets & (low <= greatest), inside & (value <= greatest)
+
+    met = spark.read.parquet(f"{path}/{_BOUNDS}").where(meets).select("shard").collect()
+    no_rows = spark.read.parquet(f"{path}/{_COLUMNS}")
+    if not met:
+        return no_rows
+    reader = spark.read.schema(no_rows.schema).option("basePath", path)
+    return reader.parquet(*(f"{path}/shard={row.shard}" for row in met)).where(inside)

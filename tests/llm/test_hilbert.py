@@ -10,7 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.llm import queries
-from closebook.llm.hilbert import assign_shards, shard_bounds, with_curve_index, write_shards
+from closebook.llm.hilbert import (
+    assign_shards,
+    read_shards,
+    shard_bounds,
+    with_curve_index,
+    write_shards,
+)
 from tests.llm.corpus import frame, tally, with_clashing_columns
 
 
@@ -35,8 +41,9 @@ def test_a_filter_on_any_dimension_skips_most_shards(spark, tmp_path):
     rng = random.Random(9)
     rows = [(n, rng.expovariate(1), f"site{rng.randrange(500):03}") for n in range(3000)]
     sharded = assign_shards(frame(spark, rows, "doc_id long, x double, y string"), ["x", "y"], 64)
-    write_shards(sharded, str(tmp_path / "shards"))
-    stored = spark.read.parquet(str(tmp_path / "shards"))
+    path = str(tmp_path / "shards")
+    write_shards(sharded, path, ["x", "y"])
+    stored = spark.read.parquet(path)
 
     placed = sorted(stored.collect(), key=lambda row: (row.shard, row.slot))
     assert_even_and_gapless(placed, 64)
@@ -45,6 +52,25 @@ def test_a_filter_on_any_dimension_skips_most_shards(spark, tmp_path):
     assert sum(box.low.x <= 1.0 <= box.high.x for box in boxes) <= 20
     assert sum(box.low.y <= "site100" <= box.high.y for box in boxes) <= 20
 
+    found = read_shards(spark, path, {"x": (0.5, 1.0), "y": (None, "site100")})
+    wanted = [row for row in rows if 0.5 <= row[1] <= 1.0 and row[2] <= "site100"]
+    assert tally(found.select("doc_id", "x", "y")) == tally(wanted)
+    assert 0 < len({file.split("/")[-2] for file in found.inputFiles()}) <= 12
+
+
+def test_reading_by_ranges_keeps_repeated_rows_and_finds_no_nulls(spark, tmp_path):
+    rows = [(1, 5.0, 0, 0), (1, 5.0, 0, 1), (2, None, 0, 2), (2, None, 1, 0), (3, math.inf, 2, 0)]
+    path = str(tmp_path / "shards")
+    write_shards(frame(spark, rows, "low long, `a.b` double, shard int, slot long"), path, ["a.b"])
+
+    def read(ranges: dict) -> Counter:
+        return tally(read_shards(spark, path, ranges).select("low", "`a.b`", "shard", "slot"))
+
+    assert read({}) == tally(rows)
+    assert read({"a.b": (5, 5)}) == tally(rows[:2])
+    assert read({"a.b": (None, None)}) == tally([*rows[:2], rows[4]])
+    assert read({"a.b": (6, 7)}) == tally([])
+
 
 @pytest.mark.parametrize("shards", [7, 200])
 def test_nulls_ties_and_repeated_rows_are_spread_evenly(spark, shards):
@@ -55,8 +81,12 @@ def test_nulls_ties_and_repeated_rows_are_spread_evenly(spark, shards):
     assert tally([(*row[:4], row["row"]) for row in sharded]) == tally([(*r, "row") for r in rows])
 
 
-def test_an_empty_table_has_no_shards(spark):
-    assert assign_shards(frame(spark, []), ["text"], 3).collect() == []
+def test_an_empty_table_has_no_shards(spark, tmp_path):
+    sharded, path = assign_shards(frame(spark, []), ["text"], 3), str(tmp_path / "shards")
+    assert sharded.collect() == []
+    write_shards(sharded, path, ["text"])
+    stored = read_shards(spark, path, {"text": ("a", "b")})
+    assert sorted(stored.dtypes) == sorted(sharded.dtypes) and stored.collect() == []
 
 
 def test_the_query_describes_every_document(spark, tmp_path):
