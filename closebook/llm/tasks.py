@@ -6,7 +6,7 @@ import posixpath
 import uuid
 import zipfile
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
@@ -181,9 +181,14 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
     folder = posixpath.dirname(name)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     system.create_dir(folder)
-    with system.open_output_stream(draft, buffer_size=PORTION_BYTES) as stream:
-        yield stream
-    system.move(draft, name)
+    try:
+        with system.open_output_stream(draft, buffer_size=PORTION_BYTES) as stream:
+            yield stream
+        system.move(draft, name)
+    except Exception:
+        with suppress(OSError):
+            system.delete_file(draft)
+        raise
 
 
 def empty_folder(spark: SparkSession, path: str) -> str:
