@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
     session = (
         session_builder("closebook tests")
         .master("local[*, 2]")
+        .config("spark.stage.maxConsecutiveAttempts", "100")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.codegen.cache.maxEntries", "2000")

@@ -1,11 +1,14 @@
-"""Stop a job at a chosen moment, as a crash would."""
+"""Stop a job at a chosen moment, as a crash would, or take away what its executors held."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
+from threading import Event
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import SparkSession
 
 from closebook.storage.register import Register
 
@@ -24,3 +27,26 @@ def stop_at_publish(number: int, published: bool = False) -> Iterator[None]:
 
     with patch.object(Register, "publish", dying), pytest.raises(Exception, match="on purpose"):
         yield
+
+
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Forget all shuffle output again and again, as Spark does for an executor that it has lost.
+
+    The pauses grow, so a stage of any length gets through in the end.
+    """
+    outputs, over = spark.sparkContext._jsc.sc().env().mapOutputTracker(), Event()
+
+    def lose() -> None:
+        pause = 0.1
+        while not over.wait(pause):
+            outputs.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+            pause *= 1.1
+
+    with ThreadPoolExecutor(1) as pool:
+        losses = pool.submit(lose)
+        try:
+            yield
+        finally:
+            over.set()
+        losses.result()
