@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from closebook.functions.columns import quote_name
 
 
-def valid_text() -> Column:
-    """The column ``text``, with U+FFFD for any bytes that aren't UTF-8."""
-    return F.make_valid_utf8(F.col("text").cast("string"))
+def valid_text(name: str = "text") -> Column:
+    """A column as text, with U+FFFD for any bytes that aren't UTF-8."""
+    return F.make_valid_utf8(F.col(name).cast("string"))
 
 
 def packed(names: list[str]) -> Column:

@@ -2,6 +2,7 @@
 
 import gc
 import io
+import pickle
 import posixpath
 import uuid
 import zipfile
@@ -76,12 +77,23 @@ def ship_package(spark: SparkSession) -> None:
         _SHIPPED.add(context)
 
 
+def _sizes(values: pa.Array) -> np.ndarray:
+    """About how many bytes each value takes, where that can vary."""
+    if pa.types.is_struct(values.type):
+        return sum(map(_sizes, values.flatten()))
+    if pa.types.is_nested(values.type):
+        return 8 * pc.list_value_length(values).fill_null(0).to_numpy().astype(np.int64)
+    if pa.types.is_primitive(values.type):
+        return np.zeros(len(values), np.int64)
+    return pc.binary_length(values).fill_null(0).to_numpy()
+
+
 def in_portions(
     parts: Iterable[pa.Array | pa.RecordBatch], column: str | None = None, size: int = PORTION_BYTES
 ) -> Iterator:
-    """Cut arrays of text, or batches by their ``column``, into portions of about ``size`` bytes."""
+    """Cut arrays, or batches by their ``column``, into portions of about ``size`` bytes."""
     for part in parts:
-        lengths = pc.binary_length(part[column] if column else part).fill_null(0).to_numpy()
+        lengths = _sizes(part[column] if column else part)
         for rows in portions(offsets_of(lengths + _ROW_BYTES), size):
             yield part[rows]
 
@@ -109,7 +121,7 @@ def with_computed(
     schema: str,
     size: int = PORTION_BYTES,
 ) -> DataFrame:
-    """Add the columns that ``compute`` makes from each portion of a text or binary column.
+    """Add the columns that ``compute`` makes from each portion of a column.
 
     Only that column goes to Python, and only the new ones come back.
     """
@@ -140,6 +152,19 @@ def map_batches(
     return rows.mapInArrow(mapped, schema)
 
 
+def map_in_tasks(spark: SparkSession, work: Callable, numbers: Sequence[int]) -> list:
+    """``map`` for a few long calculations with small results, such as the parts of a model."""
+
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for place in (place for batch in batches for place in batch["id"].to_pylist()):
+            yield [[place], [pickle.dumps(work(numbers[place]))]]
+
+    tasks = max(min(len(numbers), spark.sparkContext.defaultParallelism), 1)
+    places = spark.range(0, len(numbers), numPartitions=tasks)
+    found = map_batches(places, results, "place long, result binary").collect()
+    return [pickle.loads(result) for _, result in sorted(found)]
+
+
 def map_numbered(
     sides: Sequence[DataFrame], key: str, count: int, work: Callable, schema: StructType | str
 ) -> DataFrame:

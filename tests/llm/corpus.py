@@ -25,7 +25,8 @@ ODD_TEXTS = [
 
 # Names that the operators use for columns of their own.
 CLASHING = """block row others bucket cell node label seed doc score n_removed window serial curve
-    shard token_ids has_letter n_words""".split()
+    shard token_ids has_letter n_words stratum shares cutoffs salt deviation talk index place
+    weight total steps key spans""".split()
 
 
 def words_of(text: str | None) -> list[str]:
