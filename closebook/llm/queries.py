@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.llm import bpe, decontamination, hilbert, jaccard, language, mtree, token_files
+from closebook.llm import (
+    bpe,
+    decontamination,
+    hilbert,
+    jaccard,
+    language,
+    mtree,
+    quality,
+    token_files,
+    whitening,
+)
 from closebook.llm.substring_dedup import remove_repeated_words, single_spaced
 from closebook.llm.suffix_dedup import remove_repeated_bytes
 from closebook.llm.vocabularies import read_tokenizer_file
@@ -124,3 +134,44 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document passes the rules, with cutoffs certified per language on ``labels``."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    measured = materialize(quality.measure(docs).drop("text"))
+    cutoffs = quality.calibrate(measured, read_table(spark, data_dir, "labels"))
+    return quality.judge(measured, cutoffs).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        F.array_join("failed_rules", ",").alias("failed_rules"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's first eight whitened coordinates, in steps of 1/1024, one per row.
+
+    The centring is exact, so a constant added to all entries would change nothing. ``deviation``
+    outgrows a long from some millions of rows on; it is null then, and ``wide_deviation`` has it.
+    """
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors, components=8, scale=1024)
+    rows = materialize(whitening.whiten(vectors, model).drop("embedding"))
+    error = whitening.identity_error(rows, len(model.components))
+    listed = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+    return listed.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.get(F.lit(model.explained).cast("array<double>"), "place").alias("explained"),
+        F.lit(error).alias("identity_error"),
+        listed["deviation"].alias("wide_deviation"),
+    )
