@@ -16,20 +16,12 @@ _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
 # Nothing reads the shuffles behind a written table again, so Spark may free their disk at once.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
-_local_folder: str | None = None
-
-
-def name_local_folder(folder: str | None) -> None:
-    """Say where sessions on a local master work if they name no shared folder themselves."""
-    global _local_folder
-    _local_folder = folder
-
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder and (context.master == "local" or context.master.startswith("local[")):
-        folder = _local_folder or spark.conf.get("spark.sql.warehouse.dir")
+        folder = spark.conf.get("spark.sql.warehouse.dir")
     if not folder:
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return folder.rstrip("/")

@@ -174,18 +174,17 @@ def test_csv_keeps_any_text_for_spark_and_for_other_readers(spark, tmp_path):
     assert found == {n: text or "" for n, text in enumerate(texts)}
 
 
-def test_scratch_space_is_in_the_shared_folder(monkeypatch):
-    monkeypatch.setattr(scratch, "_local_folder", "/named")
-
+def test_scratch_space_is_in_the_shared_folder():
     def session(master: str, folder: str | None):
         context = SimpleNamespace(master=master, applicationId="a1", getCheckpointDir=lambda: None)
-        return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": folder})
+        conf = {"spark.checkpoint.dir": folder, "spark.sql.warehouse.dir": "/warehouse"}
+        return SimpleNamespace(sparkContext=context, conf=conf)
 
     folder = scratch.new_folder(session("yarn", "hdfs:///shared/"), "rows")
     assert folder.startswith("hdfs:///shared/closebook/a1/rows-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.new_folder(session("yarn", None), "rows")
-    assert scratch.new_folder(session("local[2]", None), "rows").startswith("/named/closebook/")
+    assert scratch.new_folder(session("local[2]", None), "rows").startswith("/warehouse/closebook/")
 
 
 def test_scope_removes_only_what_was_materialized_in_it(spark):
