@@ -89,10 +89,13 @@ class Register:
         self._seen = number
         return number
 
+    def entry(self, number: int) -> Entry:
+        """The state after a number of publications."""
+        return Entry(**json.loads(self.root.read_text(_entry_file(number)))) if number else Entry()
+
     def latest(self) -> Entry:
         """The present state; number 0 if nothing was ever published."""
-        number = self._last_number()
-        return Entry(**json.loads(self.root.read_text(_entry_file(number)))) if number else Entry()
+        return self.entry(self._last_number())
 
     def new_write_id(self) -> str:
         """A unique id that sorts after those of all published writes."""

@@ -1,7 +1,7 @@
 """Report rows stored by run: ``report=<name>/schedule_type=<name>/run_date=<date>``."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
@@ -9,10 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.functions.columns import quote_name
 from closebook.operators.runs import RUN_COLUMNS
+from closebook.storage.published import CatalogTable
 from closebook.storage.register import Register, Write
-from closebook.storage.tables import Table
+from closebook.storage.tables import Table, storable
 
 RUN_SCHEMA = "schedule_type string, run_date date"
 
@@ -49,10 +49,21 @@ def finished_runs(register: Register) -> dict[Run, StoredRun]:
 
 
 class RunStore(Table):
-    """The stored runs of one report, as Parquet. Rows carry ``schedule_type`` and ``run_date``."""
+    """The stored runs of one report, as Parquet. Rows carry ``schedule_type`` and ``run_date``.
 
-    def __init__(self, spark: SparkSession, root: str, report: str):
+    With a ``catalog_schema``, the current rows are also the table ``<schema>.<report>``. The store
+    remembers that, so a later job keeps the table current even if it doesn't name the schema.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, report: str, catalog_schema: str | None = None
+    ):
         super().__init__(spark, f"{root}/report={report}", RUN_COLUMNS)
+        self.report = report
+        self.catalog_schema = catalog_schema
+        if catalog_schema is not None:
+            # A bad name, or one that is taken, is refused before anything is written.
+            CatalogTable(spark, catalog_schema, report).source()
 
     def finished(self) -> dict[Run, StoredRun]:
         """The finished runs, empty ones included."""
@@ -70,33 +81,31 @@ class RunStore(Table):
         A named run without rows becomes empty. A run whose rows are the same as before keeps its
         files, so repeating a job leaves the store as it was. ``notes`` are recorded with each run.
         """
-        write = self.stage(rows)
+        self._publish(self.stage(rows), runs, marks, notes)
+
+    def replace_run(self, rows: DataFrame, run: Run) -> None:
+        """Replace one run by any query's result. Jobs may do so for different runs at once."""
+        tags = (F.lit(value).alias(name) for name, value in run._asdict().items())
+        self._publish(self._stage_partition(storable(rows.select(*tags, "*")), run), [], None, {})
+
+    def _publish(self, write: Write, runs: Iterable[Run], marks: dict | None, notes: dict) -> None:
         named = {*write.partitions, *(run.partition for run in runs)}
-        unchanged = self._unchanged(write)
-        self.register.discard(write.write_id, unchanged)
-        changed = replace(write, partitions=sorted(set(write.partitions) - unchanged))
-        self.register.publish(changed, named - unchanged, dict.fromkeys(named, notes), marks)
-
-    def _unchanged(self, write: Write) -> set[str]:
-        """The partitions in which a write has just the rows that are published already."""
-        entry = self.register.latest()
-        again = [name for name in write.partitions if entry.writes.get(name)]
-        if not again:
-            return set()
-        folders = [self.register.folder(name, write.write_id) for name in again]
-        old, new = self.read(again), self._scan(write.schema, folders)
-        if old.schema.simpleString() != write.schema.simpleString():
-            return set()
-        values = [F.col(quote_name(name)) for name in old.columns]
-        content = [*(value.cast("string") for value in values), *map(F.isnull, values)]
-        sums = [F.sum(F.xxhash64(F.lit(seed), *content).cast("decimal(38,0)")) for seed in (0, 1)]
-        run = [F.col(name).cast("string") for name in RUN_COLUMNS]
-        same = old.groupBy(run).agg(*sums).intersect(new.groupBy(run).agg(*sums))
-        return {self.partition(row[: len(run)]) for row in same.collect()}
+        schema = self.catalog_schema or self.mark("catalog_schema")
+        marks = {**(marks or {}), "catalog_schema": schema}
+        self._replace(write, named, dict.fromkeys(named, notes), marks)
+        if schema:
+            table = CatalogTable(self.spark, schema, self.report)
+            table.follow(self.register, self.partition_by, take_over=bool(self.catalog_schema))
+
+    def replace_since(self, rows: DataFrame, schedules: Sequence[str], since: date | None) -> None:
+        """Make these rows the runs of some schedules from a date on, or else of all time."""
+        first = since or date.min
+        runs = [r for r in self.finished() if r.schedule_type in schedules and r.run_date >= first]
+        self.replace_runs(rows.where(F.col("run_date") >= since) if since else rows, runs)
 
     def replace_schedules(self, rows: DataFrame, *schedules: str) -> DataFrame:
         """Make these rows the whole history of some schedules, and return them as stored."""
-        self.replace_runs(rows, [run for run in self.finished() if run.schedule_type in schedules])
+        self.replace_since(rows, schedules, None)
         return self.read_runs(run for run in self.finished() if run.schedule_type in schedules)
 
 
@@ -118,9 +127,12 @@ class CsvRunStore(RunStore):
         "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     }
 
-    def stage(self, rows: DataFrame) -> Write:
-        """Write rows without publishing them. CSV is read by position."""
-        return replace(super().stage(rows), by_name=False)
+    def __init__(self, spark: SparkSession, root: str, report: str):
+        super().__init__(spark, root, report, catalog_schema=None)
+
+    def _publish(self, write: Write, runs: Iterable[Run], marks: dict | None, notes: dict) -> None:
+        # CSV is read by position.
+        super()._publish(replace(write, by_name=False), runs, marks, notes)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("csv").options(**self._DIALECT)

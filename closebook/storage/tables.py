@@ -2,10 +2,11 @@
 
 import posixpath
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
 from closebook.functions.columns import quote_name
 from closebook.session import ALL_CORES, local_frame, session_settings
@@ -41,6 +42,19 @@ def storable(rows: DataFrame) -> DataFrame:
     return renamed.withColumns({name: F.col(quote_name(name)).cast("string") for name in untyped})
 
 
+def _checksums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Two sums of row hashes for each key, which don't depend on the order of the rows."""
+    content = []
+    for field in rows.schema:
+        value = F.col(quote_name(field.name))
+        content += [value.cast("string"), value.isNull()]
+        # As plain text, a list of "a" and "b" looks like one of "a, b".
+        if not isinstance(field.dataType, AtomicType):
+            content.append(F.to_json(F.array(value)))
+    sums = (F.sum(F.xxhash64(F.lit(seed), *content).cast("decimal(38,0)")) for seed in (0, 1))
+    return rows.groupBy([F.col(key).cast("string") for key in keys]).agg(*sums)
+
+
 class Table:
     """A table that one job at a time appends to or rewrites.
 
@@ -122,15 +136,40 @@ class Table:
         folders = self.register.root.glob(f"{anywhere}/{WRITE_ID}={write_id}")
         return Write(write_id, [folder.rpartition("/")[0] for folder in folders], rows.schema)
 
+    def _unchanged(self, write: Write) -> set[str]:
+        """The partitions in which a write has just the rows that are published already."""
+        writes = self.register.latest().writes
+        if not (again := [name for name in write.partitions if writes.get(name)]):
+            return set()
+        old = self.read(again)
+        if old.schema.simpleString() != write.schema.simpleString():
+            return set()
+        folders = [self.register.folder(name, write.write_id) for name in again]
+        new = self._scan(write.schema, folders).select(*map(quote_name, old.columns))
+        same = _checksums(old, self.partition_by).intersect(_checksums(new, self.partition_by))
+        return {self.partition(row[: len(self.partition_by)]) for row in same.collect()}
+
+    def _replace(self, write: Write, partitions: set[str], notes: dict, marks: dict | None) -> None:
+        """Publish a write in place of some partitions, but for those that it doesn't change."""
+        unchanged = self._unchanged(write)
+        self.register.discard(write.write_id, unchanged)
+        changed = replace(write, partitions=sorted(set(write.partitions) - unchanged))
+        self.register.publish(changed, partitions - unchanged, notes, marks)
+
     def overwrite(self, rows: DataFrame, **marks) -> None:
-        """Make these rows the whole table."""
-        self.register.publish(self.stage(rows), self.register.latest().writes, marks=marks)
+        """Make these rows the whole table. Doing so again leaves no second copy."""
+        self._replace(self.stage(rows), set(self.register.latest().writes), {}, marks)
 
-    def replace_partition(self, rows: DataFrame, values: Sequence) -> None:
-        """Make these rows one partition. Jobs may do so for different partitions at once."""
+    def _stage_partition(self, rows: DataFrame, values: Sequence) -> Write:
+        """``stage`` for one partition, without the working folder that whole-table writes share."""
         write = Write(self.register.new_write_id(), [self.partition(values)], rows.schema)
         folder = self.register.folder(write.partitions[0], write.write_id)
         self._writer(rows.drop(*self.partition_by)).save(folder)
+        return write
+
+    def replace_partition(self, rows: DataFrame, values: Sequence) -> None:
+        """Make these rows one partition. Jobs may do so for different partitions at once."""
+        write = self._stage_partition(rows, values)
         self.register.publish(write, write.partitions)
 
     def append(self, rows: DataFrame, **marks) -> None:

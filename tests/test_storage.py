@@ -203,3 +203,15 @@ def test_tuning_yields_to_the_user_and_is_undone(spark):
             pass
         assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "1k")
     assert spark.conf.get(unset, None) is None
+
+
+def test_saving_the_same_rows_again_leaves_one_copy_for_any_reader(spark, tmp_path):
+    def save(*lists: list) -> list:
+        rows = local_frame(spark, enumerate(lists), "id int, texts array<string>")
+        return [row.texts for row in sorted(save_table(rows, tmp_path).collect())]
+
+    assert save(["a", "b"], None) == save(["a", "b"], None)
+    assert spark.read.parquet(str(tmp_path)).count() == 2
+    assert not Table(spark, tmp_path).register.superseded()
+    assert save(["a, b"], None) == [["a, b"], None]
+    assert save() == save() == []
