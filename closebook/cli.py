@@ -18,6 +18,7 @@ def add_settings_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--settings", help=f"the settings file (default: {DEFAULT_FILE})")
     parser.add_argument("--data_dir", help="the folder of the source tables")
     parser.add_argument("--out_dir", help="the folder for all output")
+    parser.add_argument("--catalog_schema", help="the catalog schema to publish tables in")
 
 
 def log_progress() -> None:
@@ -45,7 +46,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Bad arguments end with status 2 before Spark starts; a failed run ends with its error."""
     parser = _parser()
     args = parser.parse_args(argv)
-    overrides = {n: getattr(args, n) for n in ("data_dir", "out_dir", "template_dir", "prefix")}
+    names = "data_dir", "out_dir", "catalog_schema", "template_dir", "prefix"
+    overrides = {name: getattr(args, name) for name in names}
     try:
         request = RunRequest(args.report_type, args.schedule_type, args.odate, args.environment)
         settings = Settings.load(args.environment, args.settings, **overrides)

@@ -52,11 +52,20 @@ _OPTIONS = {
     Decimal: {"type": _amount},
     date: {"type": date.fromisoformat, "required": True},
     datetime: {"type": _instant, "required": True},
+    date | None: {"type": date.fromisoformat},
+    datetime | None: {"type": _instant},
     Sequence[date]: {"type": date.fromisoformat, "nargs": "*", "default": ()},
     Sequence[datetime]: {"type": _instant, "nargs": "*", "default": ()},
     Sequence[Run]: {"type": _run, "nargs": "+", "required": True, "metavar": "SCHEDULE:DATE"},
 }
-_FROM_SETTINGS = ("data_dir", "out_dir", "environment", "prefix")
+_FROM_SETTINGS = (
+    "data_dir",
+    "out_dir",
+    "environment",
+    "prefix",
+    "catalog_schema",
+    "refuse_surplus_parts",
+)
 
 # These read the environment's database, or else Spark's catalog, and no data folder.
 _SOURCE_JOBS = {job.__name__: job for job in (extracts.table_scan, extracts.snapshot_schema)}
@@ -108,8 +117,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser(jobs)
     args = parser.parse_args(argv)
     try:
-        folders = {"data_dir": args.data_dir, "out_dir": args.out_dir}
-        settings = Settings.load(args.environment, args.settings, **folders)
+        places = {name: getattr(args, name) for name in ("data_dir", "out_dir", "catalog_schema")}
+        settings = Settings.load(args.environment, args.settings, **places)
     except (ValueError, OSError) as error:
         parser.error(str(error))
     if not settings.data_dir and args.job not in _SOURCE_JOBS:

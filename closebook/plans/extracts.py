@@ -15,6 +15,7 @@ from closebook.sources.database import Database
 from closebook.sources.loads import Load
 from closebook.sources.tables import load_table
 from closebook.storage.files import folder_name
+from closebook.storage.published import CatalogTable
 from closebook.storage.scratch import output_folder
 from closebook.storage.tables import Table, save_table, storable
 
@@ -70,18 +71,26 @@ def control_totals(rows: DataFrame, table: str) -> DataFrame:
     return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
 
 
-def snapshot_schema(source: Catalog | Database, schema: str, out_dir: str) -> DataFrame:
+def snapshot_schema(
+    source: Catalog | Database, schema: str, out_dir: str, catalog_schema: str | None = None
+) -> DataFrame:
     """Copy every table of a schema whole into ``snapshots``, and return the copies' control totals.
 
-    Nothing is filtered or cleaned, and the source is only read. A rerun replaces each copy.
+    Nothing is filtered or cleaned, and the source is only read. A rerun replaces each copy that has
+    changed. With a ``catalog_schema``, the copies are its tables ``<schema>_<table>``.
     """
+    if isinstance(source, Catalog) and (catalog_schema or "").lower() == schema.lower():
+        raise ValueError(f"the copies cannot be published in their own source, {schema}")
     folder = f"{out_dir}/snapshots/schema={folder_name(schema.lower())}"
 
     def copy(item: tuple[str, str]) -> DataFrame:
         name, qualified = item
         rows = table_scan(source, qualified)
-        stored = save_table(storable(rows), f"{folder}/table={folder_name(name)}")
-        return control_totals(stored.toDF(*rows.columns), name)
+        stored = Table(source.spark, f"{folder}/table={folder_name(name)}")
+        stored.overwrite(storable(rows))
+        if catalog_schema:
+            CatalogTable(source.spark, catalog_schema, f"{schema}_{name}").follow(stored.register)
+        return control_totals(stored.read().toDF(*rows.columns), name)
 
     totals = side_by_side(source.spark, copy, source.tables(schema).items(), width=4)
     every_table = union_all(local_frame(source.spark, [], _CONTROLS), *totals)

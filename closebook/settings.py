@@ -52,7 +52,9 @@ class Settings:
 
     Templates run in ``database`` if there is one, and otherwise on the tables in ``data_dir``.
     ``recipients`` is one address or a list, and defaults to the table ``report_settings``.
-    Workbooks go to ``report_dir``, by default ``<out_dir>/<environment>/workbooks``.
+    Workbooks go to ``report_dir``, by default ``<out_dir>/<environment>/workbooks``, and
+    ``refuse_surplus_parts`` fails a rerun that would leave stale ones there. Jobs publish their
+    current rows as tables of ``catalog_schema``, if there is one.
     """
 
     environment: str
@@ -63,6 +65,8 @@ class Settings:
     prefix: str = DEFAULT_PREFIX
     recipients: str | list[str] | None = None
     database: DatabaseSettings | None = None
+    catalog_schema: str | None = None
+    refuse_surplus_parts: bool = False
 
     def __post_init__(self):
         if not self.out_dir:
@@ -113,4 +117,6 @@ class Settings:
             self.template_dir,
             report_dir=self.report_dir,
             splits=self.database.splits if self.database else None,
+            catalog_schema=self.catalog_schema,
+            refuse_surplus_parts=self.refuse_surplus_parts,
         )
