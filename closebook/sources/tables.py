@@ -9,6 +9,7 @@ SCHEMAS = {
         report_type string, schedule_type string, odate string""",
     "report_settings": "environment string, email string, email_list array<string>",
     "report_templates": "file_name string, sql_text string",
+    "source_templates": "file_name string, sql_text string",
     "coverage_types": """coverage_type_id bigint, typecode string, coverage_name string,
         retired boolean""",
     "policyholders": """customer_id bigint, customer_name string, territory string,

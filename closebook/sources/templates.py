@@ -27,6 +27,8 @@ _TEMPLATE_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_STANDARD_SQL = {"spark.sql.ansi.enabled": "true", "spark.sql.ansi.doubleQuotedIdentifiers": "true"}
+
 # Unless the caller has chosen otherwise, a join key is split once it fills twice a usual task.
 # Spark by itself waits for five times that, and for 256 MB.
 _SKEW_SETTINGS = {
@@ -72,13 +74,21 @@ class SparkTables:
 
     The queries run in a copy of the caller's session. So they can use its functions and views,
     their own views don't leak into it, and a bound means business wall time in any time zone.
-    With ``loaded_before``, tables that have a ``loaded_at`` show only the rows loaded by then.
+    With ``loaded_before``, tables that have a ``loaded_at`` show only the rows loaded by then. In
+    ``standard_sql`` double quotes mark a name, as in most databases, and not a string.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, loaded_before: datetime | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        loaded_before: datetime | None = None,
+        standard_sql: bool = False,
+    ):
         self.session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
         unchosen = {n: v for n, v in _SKEW_SETTINGS.items() if spark.conf.get(n, None) is None}
-        for name, value in (unchosen | _TEMPLATE_SETTINGS).items():
+        dialect = _STANDARD_SQL if standard_sql else {}
+        for name, value in (unchosen | _TEMPLATE_SETTINGS | dialect).items():
             self.session.conf.set(name, value)
         self._loaded_before = loaded_before
         folder = Folder(spark, data_dir)

@@ -48,6 +48,19 @@ _DAYS = [
 ]
 _NUDGES = [timedelta(seconds=s) for s in (0, 0, 0, -1, -0.5, -1e-6, 1e-6, 600, 600.000001)]
 
+# A user's own reports in standard SQL, made up for the tests.
+OLD_TEMPLATES = {
+    "payment": """-- The desk's list from #start_time#; settled money only
+        SELECT DISTINCT payment_id AS "payment_id", "customer_id", paid_at, amount FROM payments
+        WHERE status = 'settled' AND paid_at BETWEEN '#start_time#' AND '#end_time#'
+        ORDER BY "payment_id";""",
+    "cust_loss": """SELECT customer_id, sum(t.amount) AS "to_date_amount",
+               sum(CASE WHEN booked_at >= '#start_time#' THEN t.amount END) AS "amount"
+        FROM (SELECT DISTINCT * FROM claim_transactions WHERE booked_at <= '#end_time#') t
+        LEFT JOIN claims USING (claim_id)
+        GROUP BY customer_id HAVING max(booked_at) >= '#start_time#'""",
+}
+
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:
     """Rows of a source table; columns that a row doesn't name are null."""
@@ -218,6 +231,10 @@ def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
             {"environment": "prod", "email_list": ["a@example.com", None, "a@example.com", ""]},
         ],
         "report_templates": [],
+        "source_templates": [
+            {"file_name": f"{report}_template.sql", "sql_text": text}
+            for report, text in OLD_TEMPLATES.items()
+        ],
         "coverage_types": [
             {"coverage_type_id": n, "typecode": code, "coverage_name": name, "retired": n == 1}
             for n, (code, name) in enumerate(
