@@ -4,9 +4,9 @@ Spark repeats the last batch after a stop. Every sink here either gives the same
 is applied again, or saves the batch's number with its rows and skips a number it has seen.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from closebook.functions.clock import utc_time
 from closebook.functions.periods import WEEKLY, reporting_run
@@ -75,12 +75,37 @@ def add_to_totals(
     totals.upsert(changed, batch=batch_id)
 
 
+class RunningTotals(Table):
+    """Totals for very many keys, of which a batch changes a scattered few.
+
+    An upsert writes only what it adds to its keys, and reads none of the table. Reading folds
+    those changes into the totals, and so does the compaction of a range of keys, which is due once
+    in ``max_writes`` upserts. The same ``aggregates`` combine rows, changes and totals.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, aggregates: Sequence[Column]):
+        super().__init__(spark, path, ranged_by=key)
+        self.aggregates = aggregates
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.ranged_by).agg(*self.aggregates)
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The totals of every key."""
+        return self._folded(super().read(partitions))
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows to the totals of their keys, unless that batch is in them already."""
+        if self.mark("batch") != batch_id:
+            self.append(self._folded(rows), batch=batch_id)
+        self.compact()
+
+
 def total_once(
     stream: DataFrame,
     row_id: str,
-    totals: KeyedTable,
-    contributions: Callable[[DataFrame], DataFrame],
-    aggregates: Sequence[Column],
+    totals: Table,
+    add_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
 ) -> None:
     """Keep totals over a stream in which a row may come again at any later time.
@@ -95,7 +120,7 @@ def total_once(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.distinct().withColumn("load_week", load_week)
         fresh = materialize(seen.without_stored(arrived, row_id))
-        add_to_totals(totals, contributions(fresh), aggregates, batch_id)
+        add_batch(fresh, batch_id)
         seen.append(fresh.select(row_id, "load_week"))
         seen.compact()
 

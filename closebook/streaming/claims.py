@@ -11,7 +11,18 @@ from closebook.plans.facts import booked_run, each_transaction, is_kind
 from closebook.sources.tables import load_table, stream_table
 from closebook.storage.scratch import materialize, output_folder
 from closebook.storage.tables import KeyedTable, Table
-from closebook.streaming.batches import run_stream, total_once
+from closebook.streaming.batches import RunningTotals, run_stream, total_once
+
+
+def loss_balances(spark: SparkSession, out_dir: str) -> RunningTotals:
+    """The table ``cust_loss_balances`` of an output folder."""
+    aggregates = (
+        F.sum("losses").alias("losses"),
+        total("to_date_amount").alias("to_date_amount"),
+        total("reserved").alias("reserved"),
+        F.max("last_booked_at").alias("last_booked_at"),
+    )
+    return RunningTotals(spark, f"{out_dir}/cust_loss_balances", "customer_id", aggregates)
 
 
 def stream_cust_loss_balances(
@@ -19,31 +30,24 @@ def stream_cust_loss_balances(
 ) -> DataFrame:
     """Keep ``cust_loss_balances``: every customer's losses and reserve to date."""
     owners = load_table(spark, data_dir, "claims").where(F.col("customer_id").isNotNull())
-    path = f"{output_folder(spark, out_dir)}/cust_loss_balances"
-    balances = KeyedTable(spark, path, ["customer_id"], ranged_by="customer_id")
+    balances = loss_balances(spark, output_folder(spark, out_dir))
     transactions = (
         stream_table(spark, data_dir, "claim_transactions")
         .where(F.col("booked_at").isNotNull())
         .drop("coverage_type_id")
     )
 
-    def contributions(fresh: DataFrame) -> DataFrame:
+    def add_batch(fresh: DataFrame, batch_id: int) -> None:
         per_claim = fresh.groupBy("claim_id").agg(
             F.count("*").alias("losses"),
             total().alias("to_date_amount"),
             total(where=is_kind("reserve")).alias("reserved"),
             F.max("booked_at").alias("last_booked_at"),
         )
-        nearby = within_range_of(owners, fresh, "claim_id")
-        return per_claim.join(nearby.select("claim_id", "customer_id"), "claim_id")
+        nearby = within_range_of(owners, fresh, "claim_id").select("claim_id", "customer_id")
+        balances.upsert(per_claim.join(nearby, "claim_id"), batch_id)
 
-    aggregates = (
-        F.sum("losses").alias("losses"),
-        total("to_date_amount").alias("to_date_amount"),
-        total("reserved").alias("reserved"),
-        F.max("last_booked_at").alias("last_booked_at"),
-    )
-    total_once(transactions, "txn_id", balances, contributions, aggregates, every)
+    total_once(transactions, "txn_id", balances, add_batch, every)
     return balances.read()
 
 

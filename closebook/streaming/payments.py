@@ -75,7 +75,11 @@ def stream_daily_payment_totals(
         F.sum("late_count").alias("late_count"),
         total("late_amount").alias("late_amount"),
     )
-    total_once(payments, "payment_id", totals, contributions, aggregates, every)
+
+    def add_batch(fresh: DataFrame, batch_id: int) -> None:
+        add_to_totals(totals, contributions(fresh), aggregates, batch_id)
+
+    total_once(payments, "payment_id", totals, add_batch, every)
     return totals.read()
 
 

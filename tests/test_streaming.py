@@ -9,6 +9,7 @@ import pytest
 
 from closebook.storage.tables import Table
 from closebook.streaming import claims, deliveries, payments
+from closebook.streaming.batches import RunningTotals
 from tests.compare import assert_matches_sql
 from tests.faults import stop_at_publish
 from tests.tables import odd_tables, write_tables
@@ -91,6 +92,28 @@ def test_a_small_batch_opens_and_rewrites_only_its_own_range_of_ids(spark, tmp_p
     assert_matches_sql(job(spark, tmp_path, tmp_path / "out"), job, tmp_path)
 
 
+def test_a_batch_of_scattered_customers_reads_no_balance_until_compaction(
+    spark, tmp_path, monkeypatch
+):
+    def run(change: int):
+        for number in (1, 3 << 20, 7 << 20):
+            write_tables(tmp_path, rows_of(number, change))
+        return claims.stream_cust_loss_balances(spark, tmp_path, tmp_path / "out")
+
+    monkeypatch.setattr(RunningTotals, "max_writes", 2)
+    run(change=0)
+    intact = {file: file.read_bytes() for file in tmp_path.rglob("key_range=*/*/*.parquet")}
+    for file in intact:
+        file.write_text("Deliberately corrupted for the test.")
+    run(change=1)
+    for file, content in intact.items():
+        file.write_bytes(content)
+
+    assert_matches_sql(run(change=2), claims.stream_cust_loss_balances, tmp_path)
+    compacted = claims.loss_balances(spark, tmp_path / "out").read()
+    assert len(intact) == len(compacted.inputFiles()) == 3
+
+
 def test_stream_may_start_before_its_first_file_but_not_without_its_table(spark, tmp_path):
     job, arguments = payments.stream_daily_payment_totals, (spark, tmp_path, tmp_path / "out")
     with pytest.raises(FileNotFoundError, match="no table payments"):
