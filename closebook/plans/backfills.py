@@ -1,9 +1,10 @@
 """Many runs of the two reports in one job: a scan of the sources serves all periods at once."""
 
-from collections.abc import Callable, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date, datetime, timezone
 from functools import partial
-from itertools import groupby
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,13 +119,11 @@ def cust_loss_backfill(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store.replace_schedules(loss_report_rows(*sources, [WEEKLY, MONTHLY]), WEEKLY, MONTHLY)
 
 
-def runs_spanning(rows: DataFrame, time: str, schedule: str) -> dict[Run, bool]:
-    """Every run from that of the earliest row to that of the latest, and whether it has rows."""
-    busy = rows.agg(F.collect_set(periods.reporting_run(schedule, time)).alias("busy"))
-    span = periods.run_dates(schedule, F.array_min("busy"), F.array_max("busy"))
-    with_rows, dates = busy.select("busy", span).first()
-    runs = {Run(schedule, run_date): False for run_date in dates or []}
-    return runs | {Run(schedule, run_date): True for run_date in with_rows}
+def busy_runs(rows: DataFrame, time: str, schedule: str) -> list[Run]:
+    """The runs that report any of the rows, in order. None is dated after the end of 9999."""
+    due = F.least(periods.reporting_run(schedule, time), F.lit(date.max))
+    dates = rows.where(F.col(time).isNotNull()).agg(F.collect_set(due)).first()[0]
+    return [Run(schedule, run_date) for run_date in sorted(dates)]
 
 
 def only_runs(rows: DataFrame, runs: Sequence[Run]) -> DataFrame:
@@ -132,45 +131,76 @@ def only_runs(rows: DataFrame, runs: Sequence[Run]) -> DataFrame:
     return rows.join(local_frame(rows.sparkSession, runs, RUN_SCHEMA), RUN_COLUMNS, "left_semi")
 
 
+def _open_stretches(
+    days: Sequence[int], finished: Sequence[Sequence], months_per_step: int
+) -> Iterator[tuple[int, int]]:
+    """The unfinished part of the time from the first of some days to the last, as ordinals.
+
+    It is cut at both ends of each step of calendar months that holds one of the days.
+    """
+    cuts = {days[0], days[-1] + 1, *(day for first, stop, _ in finished for day in (first, stop))}
+    for day in map(date.fromordinal, days):
+        opening = (day.year * 12 + day.month - 1) // months_per_step * months_per_step
+        for year, month in (divmod(opening, 12), divmod(opening + months_per_step, 12)):
+            if date.min.year <= year <= date.max.year:
+                cuts.add(date(year, month + 1, 1).toordinal())
+    for start, stop in pairwise(sorted(cuts)):
+        if days[0] <= start <= days[-1] and not any(a <= start < b for a, b, _ in finished):
+            yield start, stop
+
+
 def resume_backfill(
     store: RunStore,
-    runs: Mapping[Run, bool],
-    rows_between: Callable[[tuple[date, date]], DataFrame],
+    runs: Sequence[Run],
+    rows_between: Callable[[tuple[date, date] | None], DataFrame],
     months_per_step: int = 12,
 ) -> int:
-    """Store those of the runs that aren't finished yet, and return the number of this attempt.
+    """Finish all runs from the first of ``runs`` to the last, and return this attempt's number.
 
-    ``runs`` tells whether each has rows, and ``rows_between`` gives the rows of the runs due from
-    one date through another. The work goes oldest first in steps of some calendar months. A step's
-    runs, empty ones included, enter the store's register together and with the attempt's number, so
-    a stop loses at most one step. Any stretch of steps without rows is finished at once.
+    ``runs`` are those of one schedule that have rows, in order. ``rows_between`` gives the rows of
+    the runs due from one date through another, or of all. The work goes oldest first in steps of
+    some calendar months. A step's rows enter the store's register together with its range of dates
+    and the attempt's number, so a stop loses at most one step. Empty runs are recorded by those
+    ranges alone: any stretch of them costs one publication and one range.
     """
     attempt = store.mark("attempt", 0) + 1
     store.register.publish(marks={"attempt": attempt})
-
-    def step_of(run: Run) -> int:
-        return (run.run_date.year * 12 + run.run_date.month - 1) // months_per_step
-
-    pending = sorted(set(runs) - set(store.finished()), key=lambda run: run.run_date)
-    steps = [list(members) for _, members in groupby(pending, step_of)]
-    for has_rows, stretch in groupby(steps, lambda step: any(map(runs.get, step))):
-        if has_rows:
-            for step in stretch:
-                rows = rows_between((step[0].run_date, step[-1].run_date))
-                store.replace_runs(only_runs(rows, step), step, attempt=attempt)
+    if not runs:
+        return attempt
+
+    mark, stored = f"finished_{runs[0].schedule_type}", store.finished()
+    days, finished = [run.run_date.toordinal() for run in runs], store.mark(mark, [])
+    for start, stop in list(_open_stretches(days, finished, months_per_step)):
+        goes_on = finished and finished[-1][1:] == [start, attempt]
+        finished.append([finished.pop()[0] if goes_on else start, stop, attempt])
+        inside = runs[bisect_left(days, start) : bisect_left(days, stop)]
+        if step := [run for run in inside if run not in stored]:
+            first, last = step[0].run_date, step[-1].run_date
+            rows = rows_between((first, last) if last < date.max else None)
+            rows = rows.withColumn("run_date", F.least("run_date", F.lit(date.max)))
+            store.replace_runs(only_runs(rows, step), step, marks={mark: finished}, attempt=attempt)
         else:
-            notes = {run.partition: {"attempt": attempt} for step in stretch for run in step}
-            store.register.publish(replaces=notes, notes=notes)
+            store.register.publish(marks={mark: finished})
     return attempt
 
 
+def _finished_runs(store: RunStore, note: str) -> DataFrame:
+    """The runs that have an entry in the store, and the empty ones in its backfilled ranges."""
+    entered = [(*run, stored.notes.get(note)) for run, stored in store.finished().items()]
+    listed = local_frame(store.spark, entered, f"{RUN_SCHEMA}, {note} int")
+    ranges = (
+        run_calendar(store.spark, [schedule], date.fromordinal(start), date.fromordinal(stop - 1))
+        .join(listed, RUN_COLUMNS, "left_anti")
+        .withColumn("attempt", F.lit(attempt))
+        for schedule in SCHEDULES
+        for start, stop, attempt in store.mark(f"finished_{schedule}", [])
+    )
+    return union_all(listed, *ranges).select(listed.columns)
+
+
 def stored_payment_runs(store: RunStore, note: str) -> DataFrame:
     """Each finished payment run with its stored count and total, and a number noted with it."""
-    finished = local_frame(
-        store.spark,
-        [(*run, stored.notes.get(note)) for run, stored in store.finished().items()],
-        f"{RUN_SCHEMA}, {note} int",
-    )
+    finished = _finished_runs(store, note)
     no_rows = local_frame(store.spark, [], f"{RUN_SCHEMA}, amount decimal(12,2)")
     rows = store.read() if store.exists() else no_rows
     sizes = rows.groupBy(RUN_COLUMNS).agg(F.count("*").alias("n"), total().alias("amount"))
@@ -189,7 +219,7 @@ def resume_payment_backfill(
     payments, policyholders = load_tables(spark, data_dir, "payments", "policyholders")
     store = RunStore(spark, output_folder(spark, out_dir), PAYMENT)
     rows_between = partial(payment_report_rows, payments, policyholders, [schedule])
-    resume_backfill(store, runs_spanning(payments, "paid_at", schedule), rows_between)
+    resume_backfill(store, busy_runs(payments, "paid_at", schedule), rows_between)
     return stored_payment_runs(store, "attempt")
 
 

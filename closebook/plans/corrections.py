@@ -59,18 +59,20 @@ class CorrectedPayments:
     def take_in(self, payments: DataFrame) -> None:
         """Add the payments that the table lacks. One that was changed or deleted stays so.
 
-        Only those loaded since the last time are looked at, unless a count shows that rows with an
-        earlier ``loaded_at`` have appeared as well.
+        Only those loaded since the last time are compared with the table, if a checksum shows that
+        the older loads still hold the very same ids.
         """
-        load, rows = Load.next_for(self.table, payments, None), payments.count()
-        unseen = rows - self.table.mark("source_rows", 0)
-        if load is None and not unseen:
-            return
-        if load and self.table.exists() and load.new(payments).count() == unseen:
+        load = Load.next_for(self.table, payments, None)
+        is_older = F.unix_micros("loaded_at") < F.lit(self.table.mark("loaded_before"))
+        hashed = F.xxhash64("payment_id").cast("decimal(38,0)")
+        of_all, of_older = payments.agg(F.sum(hashed), F.sum(F.when(is_older, hashed))).first()
+        if str(of_older) == self.table.mark("source_ids"):
+            if load is None:
+                return
             payments = load.new(payments)
         unchanged = {"deleted": F.lit(False), "last_change_id": F.lit(None).cast("bigint")}
         arrived = once(payments, "payment_id", *VALUES).withColumns(unchanged)
-        marks = {"source_rows": rows} | (load.marks if load else {})
+        marks = {"source_ids": str(of_all)} | (load.marks if load else {})
         self.table.upsert(self.table.without_stored(arrived, "payment_id"), **marks)
 
     def pending(self, changes: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def test_backfill_resumes_after_its_last_finished_step(spark, odd_dir, tmp_path)
     with stop_at_publish(4):
         backfills.resume_payment_backfill(spark, odd_dir, tmp_path / "stopped")
     first_attempt = store.finished()
-    assert max(first_attempt).run_date == date(2023, 12, 30)
+    listed = backfills.stored_payment_runs(store, "attempt").collect()
+    assert max(listed).run_date == date(2023, 12, 30)
     assert store.register.superseded() and store.read().where("year(run_date) > 2023").isEmpty()
 
     resumed = backfills.resume_payment_backfill(spark, odd_dir, tmp_path / "stopped")
@@ -82,6 +83,33 @@ def test_backfill_finishes_an_empty_century_in_one_step(spark, tmp_path):
     assert RunStore(spark, tmp_path / "out", "payment").register.latest().number == 4
 
 
+def test_a_payment_in_the_year_9999_adds_one_run_to_the_register(spark, tmp_path):
+    def backfill(*times: datetime) -> dict:
+        payments = [{"payment_id": time.year, "paid_at": time} for time in times]
+        data_dir = write_tables(tmp_path, {"payments": payments, "policyholders": []})
+        runs = backfills.resume_payment_backfill(spark, data_dir, tmp_path / "out")
+        totals = runs.groupBy("attempt").agg(F.count("*"), F.sum("record_count"))
+        return {attempt: figures for attempt, *figures in totals.collect()}
+
+    saturdays = (date.max - date(2024, 6, 8)).days // 7 + 1
+    assert backfill(datetime(2024, 6, 1), datetime.max) == {1: [saturdays + 1, 2]}
+    assert backfill(datetime(2023, 6, 3)) == {1: [saturdays + 1, 2], 2: [52, 1]}
+    entries = list(tmp_path.glob("out/report=payment/_register/*.json"))
+    assert len(entries) < 10 and max(entry.stat().st_size for entry in entries) < 2000
+
+
+def test_a_merge_finds_a_back_dated_payment_that_took_the_place_of_another(spark, tmp_path):
+    def merge(*ids: int) -> list[int]:
+        payments = [{"payment_id": n, "loaded_at": datetime(2024, 1, 9 - n)} for n in ids]
+        tables = {"payments": payments, "payment_changes": []}
+        data_dir = write_tables(tmp_path / str(max(ids)), tables)
+        merged = corrections.payment_change_merge(spark, data_dir, tmp_path / "out")
+        return sorted(row.payment_id for row in merged.collect())
+
+    assert merge(1, 2) == [1, 2]
+    assert merge(1, 3) == [1, 2, 3]
+
+
 def test_a_later_merge_takes_in_new_payments_but_undoes_no_change(spark, tmp_path):
     tables, job = odd_tables(), corrections.payment_change_merge
     by_load = sorted(tables["payments"], key=lambda payment: payment["loaded_at"])
