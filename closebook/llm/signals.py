@@ -60,4 +60,5 @@ def count_signals(docs: DataFrame) -> DataFrame:
     A null or empty text has 0 of everything, and a repeated row is counted again. A very long text
     is measured whole and alone, with memory in proportion to its words.
     """
-    return with_computed(docs, valid_text(), _count, ", ".join(f"{name} long" for name in COUNTS))
+    schema = ", ".join(f"{name} long" for name in COUNTS)
+    return with_computed(docs, valid_text(), _count, schema, before_filters=True)

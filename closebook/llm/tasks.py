@@ -3,11 +3,9 @@
 import gc
 import io
 import pickle
-import posixpath
 import uuid
 import zipfile
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
-from contextlib import contextmanager, suppress
 from pathlib import Path
 from threading import Lock
 from weakref import WeakSet
@@ -15,7 +13,6 @@ from weakref import WeakSet
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +24,7 @@ from closebook.llm.arrays import offsets_of, portions
 from closebook.operators.skew import shuffle_partitions
 from closebook.storage.files import Folder
 from closebook.storage.scratch import new_folder
+from closebook.task_files import split_path
 
 PORTION_BYTES = 1 << 20
 
@@ -120,10 +118,12 @@ def with_computed(
     compute: Callable[[pa.Array], list],
     schema: str,
     size: int = PORTION_BYTES,
+    before_filters: bool = False,
 ) -> DataFrame:
     """Add the columns that ``compute`` makes from each portion of a column.
 
-    Only that column goes to Python, and only the new ones come back.
+    Only that column goes to Python, and only the new ones come back. Spark would compute them once
+    for a filter on them and again for the result; ``before_filters`` keeps all filters behind.
     """
     ship_package(rows.sparkSession)
     added = StructType.fromDDL(schema)
@@ -134,8 +134,10 @@ def with_computed(
             yield pa.record_batch(compute(portion), schema=fields).to_struct_array()
         _release_unused()
 
-    result = F.arrow_udf(computed, added)(source)
-    return rows.withColumns({name: result[name] for name in added.names})
+    function, name = F.arrow_udf(computed, added), f"_{uuid.uuid4().hex}"
+    result = (function.asNondeterministic() if before_filters else function)(source)
+    columns = {field: F.col(name)[field] for field in added.names}
+    return rows.withColumn(name, result).withColumns(columns).drop(name)
 
 
 def map_batches(
@@ -187,38 +189,16 @@ def map_numbered(
     return first.applyInArrow(lambda n, a: table(n, a), schema)
 
 
-def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(path)
-
-
-def open_file(path: str) -> pa.NativeFile:
-    """Open a file of the shared storage for reading, from a task."""
-    system, name = _file_system(path)
-    return system.open_input_file(name)
-
-
-@contextmanager
-def create_file(path: str) -> Iterator[pa.NativeFile]:
-    """Write a file from a task. It appears whole or not at all, so the task can be retried."""
-    system, name = _file_system(path)
-    folder = posixpath.dirname(name)
-    draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-    system.create_dir(folder)
-    try:
-        with system.open_output_stream(draft, buffer_size=PORTION_BYTES) as stream:
-            yield stream
-        system.move(draft, name)
-    except Exception:
-        with suppress(OSError):
-            system.delete_file(draft)
-        raise
+def task_folder(spark: SparkSession, path: str) -> Folder:
+    """A folder whose files tasks will open. One that they can't reach is refused at once."""
+    folder = Folder(spark, path)
+    split_path(folder.path)
+    return folder
 
 
 def empty_folder(spark: SparkSession, path: str) -> str:
     """Make a folder to write files to, and give its full name. One with any content is refused."""
-    folder = Folder(spark, path)
+    folder = task_folder(spark, path)
     if folder.glob("*"):
         raise FileExistsError(f"{folder.path} is not empty")
     folder.make()

@@ -31,11 +31,11 @@ from closebook.llm import pfor
 from closebook.llm.arrays import Ragged, offsets_of, portions
 from closebook.llm.chunks import ID_TYPE, ChunkEncoder
 from closebook.llm.columns import valid_text
-from closebook.llm.tasks import create_file, empty_folder, in_portions, map_batches, open_file
+from closebook.llm.tasks import empty_folder, in_portions, map_batches, task_folder
 from closebook.operators.ordered import scan_large_groups, sum_before
 from closebook.operators.skew import shuffle_partitions, task_count
-from closebook.storage.files import Folder
 from closebook.storage.scratch import materialize
+from closebook.task_files import create_file, open_file
 
 _MARK = b"PFORIDS1"
 _TAIL = struct.Struct("<qq8s")
@@ -208,7 +208,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``start`` counts the ids of all documents before it. ``token_ids`` is binary, with a
     little-endian unsigned 32-bit integer per id, the end id included.
     """
-    folder = Folder(spark, path).path
+    folder = task_folder(spark, path).path
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for listed in chain.from_iterable(batch.to_pylist() for batch in batches):

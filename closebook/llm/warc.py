@@ -14,9 +14,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.llm.tasks import create_file, empty_folder, map_batches, open_file
+from closebook.llm.tasks import empty_folder, map_batches, task_folder
 from closebook.operators.skew import shuffle_partitions
 from closebook.storage.scratch import materialize
+from closebook.task_files import create_file, open_file
 
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _LINE_BREAK = re.compile(r"\r?\n")
@@ -119,14 +120,14 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The ``file`` and ``record`` of every record in WARC files, gzipped or not.
 
     The tasks stream whole files, so their memory follows the largest record. A damaged file fails
-    the job and is named.
+    the job and is named. ``task_files`` tells which storage they can open, and how.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for name in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
             yield from _records_of(name)
 
-    files = spark.read.format("binaryFile").load(path).select("path")
+    files = spark.read.format("binaryFile").load(task_folder(spark, path).path).select("path")
     tasks = min(max(files.count(), 1), shuffle_partitions(files))
     return map_batches(files.repartitionByRange(tasks, "path"), read, "file string, record binary")
 

@@ -1,14 +1,31 @@
-"""Files that tasks write."""
+"""What tasks are given: storage that they can open, and each computed column once."""
 
+import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
-from closebook.llm.tasks import create_file
+from closebook.llm.derivatives import write_derivatives
+from closebook.llm.tasks import with_computed
+from closebook.llm.token_files import read_token_files
+from closebook.llm.warc import read_warc, write_warc
+from tests.llm.corpus import frame
 
 
-def test_a_failed_attempt_leaves_the_finished_file_and_no_draft(tmp_path):
-    with create_file(f"file:{tmp_path}/part") as file:
-        file.write(b"whole")
-    with pytest.raises(ConnectionError), create_file(f"file:{tmp_path}/part") as file:
-        file.write(b"half")
-        raise ConnectionError("input lost")
-    assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == {"part": b"whole"}
+def test_storage_that_tasks_cannot_open_is_refused_before_any_job(spark):
+    failing = spark.range(1).select(F.raise_error("a job has run").cast("binary").alias("record"))
+    calls = {read_warc: spark, read_token_files: spark}
+    calls |= {write_warc: failing, write_derivatives: failing}
+    for function, first in calls.items():
+        with pytest.raises(ValueError, match="tasks cannot open"):
+            function(first, "http://example.com/crawl")
+
+
+def test_a_filter_on_computed_columns_need_not_compute_them_again(spark):
+    def lengths(texts) -> list:
+        seen.add(len(texts))
+        return [pc.utf8_length(texts), pc.binary_length(texts)]
+
+    seen, docs = spark.sparkContext.accumulator(0), frame(spark, [(1, "é"), (2, "three")])
+    rows = with_computed(docs, F.col("text"), lengths, "chars int, bytes int", before_filters=True)
+    assert rows.where("chars < bytes").collect() == [(1, "é", 1, 2)]
+    assert seen.value == 2
