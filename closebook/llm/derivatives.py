@@ -8,6 +8,7 @@ and names the conversion record in ``WARC-Concurrent-To``. Nothing is shuffled.
 import codecs
 import json
 import re
+import sys
 import uuid
 import zlib
 from typing import NamedTuple
@@ -19,12 +20,16 @@ from pyspark.sql import functions as F
 from closebook.llm import warc
 from closebook.llm.columns import packed, select_with, unpacked
 from closebook.llm.html_text import Page, read_page
-from closebook.llm.tasks import with_computed
+from closebook.llm.tasks import task_folder, with_computed
 from closebook.storage.scratch import materialize
 
+MOST_INFLATED_BYTES = 1 << 27
+
+_GZIP_MARK = b"\x1f\x8b"
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE | re.ASCII)
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})(?:[ ;][^\n]*|\r?)\n")
+_LATER_CHUNK_SIZE = re.compile(rb"\r\n[0-9a-fA-F]{1,15}(?:;[^\r\n]*)?\r\n")
 _BYTE_ORDER_MARKS = {
     codecs.BOM_UTF8: "utf-8-sig",
     codecs.BOM_UTF16_BE: "utf-16",
@@ -46,31 +51,63 @@ class Derivative(NamedTuple):
     record: bytes | None = None
 
 
-def _unchunk(body: bytes) -> bytes:
+def _unchunk(body: bytes, problems: list[str]) -> bytes:
     """Many crawlers store a body without its chunks but keep the header. That stays as it is."""
     chunks, at = [], 0
     while (size := _CHUNK_SIZE.match(body, at)) and (length := int(size[1], 16)):
         at = size.end() + length
         chunks.append(body[size.end() : at])
+    if chunks and not size:
+        if b"\n" in body[at:].lstrip():
+            problems.append("a chunk's header is damaged")
+            chunks.append(_LATER_CHUNK_SIZE.sub(b"", body[at:]))
+        else:
+            problems.append("the chunks end early")
     return b"".join(chunks) if chunks or size else body
 
 
-def _entity(body: bytes, headers: dict[str, str], most_bytes: int) -> bytes:
-    """A body without its transfer and content codings. Raises ``ValueError`` if that fails."""
+def _inflate(body: bytes, framing: int, step: int, room: int) -> tuple[bytearray, str | None]:
+    """What can be inflated, ``step`` bytes at a time, until it fills the room; and any fault."""
+    inflater, inflated, at = zlib.decompressobj(framing), bytearray(), 0
+    while at < len(body) and len(inflated) < room:
+        if inflater.eof:
+            if not body.startswith(_GZIP_MARK, at):
+                break
+            inflater = zlib.decompressobj(framing)
+        try:
+            inflated += inflater.decompress(body[at : at + step], room - len(inflated))
+        except zlib.error:
+            return inflated, "is damaged"
+        at = min(at + step, len(body)) - len(inflater.unused_data)
+    return inflated, None if inflater.eof else "ends early"
+
+
+def _entity(
+    body: bytes, headers: dict[str, str], most_bytes: int | None, problems: list[str]
+) -> bytes:
+    """All that can be read of a body without its codings. Raises ``ValueError`` if nothing can."""
     if "chunked" in headers.get("transfer-encoding", "").lower():
-        body = _unchunk(body)
+        body = _unchunk(body, problems)
+    elif re.fullmatch("[0-9]{1,18}", stated := headers.get("content-length", "")):
+        if 0 < len(body) < int(stated):
+            problems.append("the payload is shorter than its stated length")
     coding = headers.get("content-encoding", "").lower()
-    if coding in ("", "identity"):
+    if coding in ("", "identity") or not body:
         return body
     if coding in ("gzip", "x-gzip", "deflate"):
+        room = sys.maxsize if most_bytes is None else most_bytes + 1
         for framing in (32 + zlib.MAX_WBITS, -zlib.MAX_WBITS):
-            try:
-                inflated = zlib.decompressobj(framing).decompress(body, most_bytes + 1)
-            except zlib.error:
-                continue
-            if len(inflated) > most_bytes:
+            inflated, fault = _inflate(body, framing, 1 << 16, room)
+            if fault == "is damaged":
+                # Without a frame, nothing shows that the bytes before the damage were deflated.
+                if framing < 0:
+                    break
+                inflated, fault = _inflate(body, framing, 1, room)
+            if len(inflated) >= room:
                 raise ValueError(f"the payload inflates to over {most_bytes} bytes")
-            return inflated
+            if inflated or not fault:
+                problems += [f"the {coding} stream {fault}"] if fault else []
+                return bytes(inflated)
     raise ValueError(f"the payload can't be decoded as {coding}")
 
 
@@ -84,19 +121,19 @@ def _decode(entity: bytes, content_type: str) -> str:
         return entity.decode("utf-8", "replace")
 
 
-def _page(http: warc.Message, most_bytes: int) -> Page | None:
+def _page(http: warc.Message, most_bytes: int | None, problems: list[str]) -> Page | None:
     """The content of a response, if it is text of some kind."""
     headers = http.named()
     content_type = headers.get("content-type", "").lower()
     if content_type and not content_type.startswith(("text/", *_HTML_TYPES)):
         return None
-    text = _decode(_entity(http.body, headers, most_bytes), content_type)
+    text = _decode(_entity(http.body, headers, most_bytes, problems), content_type)
     if content_type.startswith(_HTML_TYPES) or (not content_type and text.lstrip().startswith("<")):
         return read_page(text)
     return Page(text, None, [], []) if content_type else None
 
 
-def derive(content: bytes | None, most_inflated_bytes: int) -> list[Derivative]:
+def derive(content: bytes | None, most_inflated_bytes: int | None) -> list[Derivative]:
     """The derivatives of one record, as ``derive_records`` describes them."""
     try:
         source = warc.parse_record(content or b"")
@@ -112,10 +149,12 @@ def derive(content: bytes | None, most_inflated_bytes: int) -> list[Derivative]:
     for part, covered in (("block", source.body), ("payload", http.body)):
         stated = named.get(f"warc-{part}-digest")
         digests[part] = stated or warc.digest(covered)
-        if warc.contradicts(stated, covered) and warc.contradicts(stated, _unchunk(covered)):
+        if warc.contradicts(stated, covered) and warc.contradicts(stated, _unchunk(covered, [])):
             problems.append(f"the {part} digest differs")
+    if "warc-truncated" in named:
+        problems.append(f"the crawler cut the payload ({named['warc-truncated']})")
     try:
-        page = _page(http, most_inflated_bytes)
+        page = _page(http, most_inflated_bytes, problems)
     except ValueError as error:
         page = None
         problems.append(str(error))
@@ -162,7 +201,9 @@ def derive(content: bytes | None, most_inflated_bytes: int) -> list[Derivative]:
     return [derivative("metadata", "application/json", summary, beside), *converted]
 
 
-def derive_records(records: DataFrame, most_inflated_bytes: int = 1 << 27) -> DataFrame:
+def derive_records(
+    records: DataFrame, most_inflated_bytes: int | None = MOST_INFLATED_BYTES
+) -> DataFrame:
     """A row for each ``Derivative`` of a ``record``, with the other columns of its source.
 
     Every response gives a ``metadata`` record, and one with HTML or other text, even if empty, a
@@ -171,8 +212,11 @@ def derive_records(records: DataFrame, most_inflated_bytes: int = 1 << 27) -> Da
     repeated row gives the same records.
 
     Nothing fails or goes silently. A null or unreadable record gives one row that has only a
-    ``problem``. A wrong digest is named there too, and so is a payload that has no conversion
-    because it can't be decoded or would inflate beyond ``most_inflated_bytes``.
+    ``problem``. A wrong digest is named there too. So is a payload that is cut or damaged, whose
+    conversion has all that can be read, and one that has none because it can't be decoded.
+
+    A record is converted whole, with memory in proportion to it. ``most_inflated_bytes`` guards
+    against compression bombs, which get a problem and no conversion; with None, all are converted.
     """
 
     def derived(contents: pa.Array) -> list:
@@ -188,9 +232,12 @@ def derive_records(records: DataFrame, most_inflated_bytes: int = 1 << 27) -> Da
     return select_with(present, unpacked("others", others), list(Derivative._fields))
 
 
-def write_derivatives(records: DataFrame, path: str) -> DataFrame:
+def write_derivatives(
+    records: DataFrame, path: str, most_inflated_bytes: int | None = MOST_INFLATED_BYTES
+) -> DataFrame:
     """Write WAT files to ``path/wat`` and WET files to ``path/wet``; return the rows' problems."""
-    derived = materialize(derive_records(records))
+    path = task_folder(records.sparkSession, path).path
+    derived = materialize(derive_records(records, most_inflated_bytes))
     for kind, short in (("metadata", "wat"), ("conversion", "wet")):
         chosen = derived.where(F.col("warc_type") == kind)
         warc.write_warc(chosen, f"{path}/{short}", suffix=f"warc.{short}")

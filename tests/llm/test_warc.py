@@ -4,7 +4,11 @@ import base64
 import gzip
 import hashlib
 import json
+import random
+import zlib
+from html.parser import HTMLParser
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +16,7 @@ from hypothesis import strategies as st
 from closebook.llm import warc
 from closebook.llm.derivatives import derive, derive_records, write_derivatives
 from closebook.llm.html_text import read_page
-from tests.llm.corpus import frame, tally, with_clashing_columns
+from tests.llm.corpus import frame, prose, tally, with_clashing_columns
 
 PAGE = """<!DOCTYPE html><html><head><TITLE>Caf&eacute; &amp; bar</title>
 <meta name=robots content='a>b'>
@@ -101,6 +105,67 @@ def test_payloads_of_every_kind(payload, http, text, problem):
     assert problem in metadata.problem if problem else metadata.problem is None
 
 
+def test_a_damaged_payload_keeps_what_can_be_read_and_names_its_fault():
+    text = prose(random.Random(1), 6000, "abcdefgh").encode()
+    zipped, wrapped, bare = gzip.compress(text), zlib.compress(text), zlib.compress(text, wbits=-15)
+    parts = [text[:5], text[5:900], text[900:], b""]
+    chunked = b"".join(b"%x\r\n%s\r\n" % (len(part), part) for part in parts)
+    gzip_header, deflate_header = (f"Content-Encoding: {name}" for name in ("gzip", "deflate"))
+    cases = [
+        (zipped[: len(zipped) // 2], gzip_header, "the gzip stream ends early", 0.45),
+        (wrapped[: len(wrapped) // 2], deflate_header, "the deflate stream ends early", 0.45),
+        (bare[: len(bare) // 2], deflate_header, "the deflate stream ends early", 0.45),
+        (zipped[:-8] + bytes(8), gzip_header, "the gzip stream is damaged", 1),
+        (b"".join(map(gzip.compress, parts)), gzip_header, None, 1),
+        (chunked[: len(chunked) // 2], "Transfer-Encoding: chunked", "the chunks end early", 0.45),
+        (chunked[:-5], "Transfer-Encoding: chunked", "the chunks end early", 1),
+        (text, "Content-Length: 999999", "the payload is shorter than its stated length", 1),
+    ]
+
+    def converted(payload: bytes, header: str) -> tuple[bytes, str | None]:
+        _, row = derive(response(payload, f"Content-Type: text/plain\r\n{header}"), None)
+        return warc.parse_record(row.record).body, row.problem
+
+    for payload, header, fault, share in cases:
+        kept, problem = converted(payload, header)
+        assert problem == fault and text.startswith(kept) and len(kept) >= share * len(text)
+    kept, problem = converted(chunked.replace(b"37f\r", b"3?f\r"), "Transfer-Encoding: chunked")
+    assert problem == "a chunk's header is damaged" and text[5:] in kept
+
+
+def test_the_limit_on_inflating_can_be_lifted_for_files(spark, tmp_path):
+    large = response(gzip.compress(b"a" * 5000), f"{HTML}\r\nContent-Encoding: gzip")
+    records = frame(spark, [(large,)], "record binary")
+    assert "inflates" in write_derivatives(records, f"{tmp_path}/guarded", 4999).first().problem
+    assert write_derivatives(records, f"{tmp_path}/whole", None).collect() == []
+
+
+class VisibleWords(HTMLParser):
+    """The words of a page as the standard library's parser sees them."""
+
+    def __init__(self, page: str):
+        super().__init__()
+        self.text = ""
+        self.feed(page)
+        self.close()
+
+    def handle_endtag(self, tag):
+        self.text += "" if tag in ("a", "b", "em", "i", "img", "span", "strong") else " "
+
+    def handle_starttag(self, tag, attrs):
+        self.handle_endtag(tag)
+
+    def handle_data(self, data):
+        self.text += "" if self.cdata_elem in ("script", "style") else data
+
+
+def test_converted_pages_have_the_words_that_another_parser_finds(data_root):
+    for page in [PAGE, *pq.read_table(data_root / "sf0.01/pages.parquet")["html"].to_pylist()]:
+        _, conversion = derive(response(page.encode()), None)
+        words = warc.parse_record(conversion.record).body.decode().split()
+        assert words == VisibleWords(page).text.split()
+
+
 @settings(deadline=None, database=None)
 @given(st.integers(0, 700), st.integers(0, 30), st.binary(max_size=8))
 def test_no_damage_raises(at, length, other):
