@@ -6,6 +6,7 @@ word by word. The masks are such that whichever words were replaced, one of them
 so no overlap within the tolerance is missed.
 
 Words are runs of letters and digits, in lower case, so punctuation and layout don't hide a passage.
+In the scripts that are written without spaces, each letter is a word.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,10 +20,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.arrays import Ragged, mix
+from closebook.llm.arrays import Ragged, mix, offsets_of
 from closebook.llm.columns import packed, select_with, unpacked, valid_text
 from closebook.llm.tasks import in_portions, map_batches
-from closebook.llm.words import Words, character_table, code_points, find_words, hash_words
+from closebook.llm.words import (
+    Words,
+    character_table,
+    code_points,
+    find_words,
+    hash_words,
+    word_slices,
+)
 from closebook.operators.joins import join_null_safe
 from closebook.storage.scratch import materialize
 
@@ -34,6 +42,22 @@ _SPARE_BITS, _MOST_BITS = 10, 27
 _BROADCAST_WORDS = 4 << 20
 _SALTS = 16
 
+_PORTION_BYTES = 1 << 18
+
+# The code points, from the first up to the second, of the scripts that have no spaces.
+_UNSPACED = np.ravel(
+    [
+        (0x0E00, 0x10A0),  # Thai, Lao, Tibetan and Myanmar
+        (0x1780, 0x1800),  # Khmer
+        (0x3000, 0x3130),  # kana and bopomofo
+        (0x31F0, 0x3200),  # katakana extensions
+        (0x3400, 0xA000),  # Han
+        (0xF900, 0xFB00),  # Han compatibility forms
+        (0xFF66, 0xFFA0),  # half-width katakana
+        (0x20000, 0x40000),  # rare Han
+    ]
+)
+
 
 class Shape(NamedTuple):
     """An overlap: ``width`` words in a row, of which at most ``substitutions`` differ."""
@@ -60,15 +84,27 @@ class Shape(NamedTuple):
             yield sum(words[place : place + count] * weights[place] for place in mask)
 
 
-def _hashed_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
-    lowered = Ragged.from_arrow(pc.utf8_lower(texts))
+def _words(texts: Ragged) -> Words:
     alphanumeric = character_table(np.strings.isalnum)
-    inside = alphanumeric[lowered.values]
-    (wide,) = (lowered.values >= 0x80).nonzero()
-    characters = code_points(lowered.cut(wide, wide + 1))
-    inside[wide] = alphanumeric[characters][np.cumsum(lowered.values[wide] >= 0xC0) - 1]
-    words = find_words(lowered, inside)
-    return words, hash_words(lowered, words)
+    inside = alphanumeric[texts.values]
+    (wide,) = (texts.values >= 0x80).nonzero()
+    characters, leads = code_points(texts.cut(wide, wide + 1)), texts.values[wide] >= 0xC0
+    inside[wide] = alphanumeric[characters][np.cumsum(leads) - 1]
+    alone = np.searchsorted(_UNSPACED, characters, "right") % 2 == 1
+    starts = wide[leads][alone]
+    return find_words(texts, inside, np.append(starts, starts + 3 + (characters[alone] > 0xFFFF)))
+
+
+def _pieces(batches: Iterator[pa.RecordBatch], key: str, overlap: int) -> Iterator[tuple]:
+    """Keys and texts in lower case, a few at a time, and the words before a slice of a long one."""
+    for portion in in_portions(batches, "text", _PORTION_BYTES):
+        texts = Ragged.from_arrow(pc.utf8_lower(portion["text"]))
+        if len(texts) > 1:
+            yield portion[key], texts, 0
+            continue
+        for part, skipped in word_slices(texts.values, _PORTION_BYTES, overlap, _words):
+            content = texts.values[part]
+            yield portion[key], Ragged(content, offsets_of([len(content)])), skipped
 
 
 def _seeded_windows(
@@ -77,12 +113,13 @@ def _seeded_windows(
     """A row per window and mask: ``key``, the window's ``start``, its ``words`` and the ``seed``.
 
     Documents come with a ``bitmap`` and give only the seeds that it holds. A benchmark item takes
-    the first shape if it is long enough, and else the one of its own length.
+    the first shape, the widest, if it is long enough, and else the one of its own length.
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for portion in in_portions(batches, "text", size=1 << 18):
-            words, hashes = _hashed_words(portion["text"])
+        for keys, texts, skipped in _pieces(batches, key, shapes[0].width - 1):
+            words = _words(texts)
+            hashes = hash_words(texts, words)
             for shape in shapes:
                 starts = words.windows(shape.width)
                 firsts, owners = starts.values, starts.owners
@@ -96,8 +133,8 @@ def _seeded_windows(
                     if len(first):
                         content = hashes[first[:, None] + np.arange(shape.width)].view(np.int64)
                         yield [
-                            portion[key].take(owner),
-                            first - words.offsets[owner],
+                            keys.take(owner),
+                            skipped + first - words.offsets[owner],
                             pa.FixedSizeListArray.from_arrays(content.ravel(), shape.width),
                             seeds[kept].view(np.int64),
                         ]
@@ -124,20 +161,19 @@ def _holds(bitmap: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return (bitmap[places >> 6] >> (places & 63) & 1).astype(bool)
 
 
-def _matches(
-    docs: DataFrame, benchmark: DataFrame, width: int, substitutions: int, shortest: int
-) -> DataFrame:
+def _matches(docs: DataFrame, benchmark: DataFrame, width: int, substitutions: int) -> DataFrame:
     """The verified hits: a ``doc``, which is an id and a hash of its text, beside an item."""
-    if not 0 <= substitutions <= width - 2 or not 2 <= shortest <= width:
-        raise ValueError("a window needs two words that match, and an item at least two words")
-    shapes = [Shape(width, substitutions), *(Shape(n, 0) for n in range(shortest, width))]
+    if not 0 <= substitutions <= width - 2:
+        raise ValueError("a window needs two words that match")
+    shapes = [Shape(length, length * substitutions // width) for length in range(width, 0, -1)]
     items = _seeded_windows(benchmark, "item_id", shapes)
     items = materialize(items.select("item_id", F.col("words").alias("wanted"), "seed").distinct())
     counts = dict(items.groupBy(F.size("wanted")).count().collect())
     total = sum(counts.values())
 
     bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(items, total))
-    windows = _seeded_windows(docs, "doc", [s for s in shapes if s.width in counts], bitmap)
+    needed = [shape for shape in shapes if shape.width in counts] or shapes[:1]
+    windows = _seeded_windows(docs, "doc", needed, bitmap)
     if total * width <= _BROADCAST_WORDS:
         hits = windows.join(F.broadcast(items), "seed")
     else:
@@ -145,7 +181,8 @@ def _matches(
         repeated = items.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
         hits = salted.join(repeated, ["seed", "salt"])
     differing = F.size(F.array_remove(F.zip_with("words", "wanted", lambda a, b: a == b), True))
-    return hits.withColumn("differing", differing).where(F.col("differing") <= substitutions)
+    tolerated = F.col("differing") * width <= F.size("wanted") * substitutions
+    return hits.withColumn("differing", differing).where(tolerated)
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -154,24 +191,23 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 
 def find_overlaps(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    width: int = 13,
-    substitutions: int = 2,
-    shortest: int = 8,
+    docs: DataFrame, benchmark: DataFrame, width: int = 13, substitutions: int = 2
 ) -> DataFrame:
     """One row for each document and each item (``item_id``, ``text``) that it overlaps.
 
-    They overlap if ``width`` words in a row differ in at most ``substitutions`` places. An item
-    with fewer words must appear whole and unchanged, and one below ``shortest`` words is too
-    common a phrase to count. Columns: ``doc_id``, ``item_id``, the document's ``n_windows`` that
-    match, the ``first_word`` and ``last_word`` that they cover (from 0), and the fewest
-    ``substitutions`` in any of them.
+    They overlap if ``width`` words in a row, or all words of a shorter item, differ in at most the
+    share ``substitutions / width`` of their places. By default that is two of 13 words, one of 7 to
+    12, and none of fewer. Every item that has a word is searched for, however common it is, so keep
+    bare answers such as "yes" out of the benchmark.
+
+    Columns: ``doc_id``, ``item_id``, the document's ``n_windows`` that match, the ``first_word``
+    and ``last_word`` that they cover (from 0), and the fewest ``substitutions`` in any of them.
 
     Clean documents, null and empty texts and an empty benchmark give no rows. A null id is
-    reported as null, and rows with the same id and text are reported once.
+    reported as null, and rows with the same id and text are reported once. A very long text is
+    searched in overlapping slices, with the same result.
     """
-    matches = _matches(_keyed(docs), benchmark, width, substitutions, shortest)
+    matches = _matches(_keyed(docs), benchmark, width, substitutions)
     overlaps = matches.groupBy("doc", "item_id").agg(
         F.count_distinct("start").alias("n_windows"),
         F.min("start").alias("first_word"),
@@ -182,15 +218,11 @@ def find_overlaps(
 
 
 def drop_contaminated(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    width: int = 13,
-    substitutions: int = 2,
-    shortest: int = 8,
+    docs: DataFrame, benchmark: DataFrame, width: int = 13, substitutions: int = 2
 ) -> DataFrame:
     """The rows, unchanged, in which ``find_overlaps`` finds nothing. Each is judged by its text."""
     keyed = _keyed(docs)
-    matches = _matches(keyed, benchmark, width, substitutions, shortest)
+    matches = _matches(keyed, benchmark, width, substitutions)
     contaminated = materialize(matches.select("doc").distinct())
     clean = join_null_safe(keyed, contaminated, ["doc"], "anti")
     return select_with(clean, unpacked("row", docs.columns), [])

@@ -1,6 +1,7 @@
 """Find, hash and compare the words of many UTF-8 texts at once."""
 
 import sys
+from collections.abc import Callable, Iterator
 from functools import cache
 from typing import NamedTuple
 
@@ -8,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from closebook.llm.arrays import Ragged, mix, offsets_of, ranges
+from closebook.llm.arrays import Ragged, mix, offsets_of, opens_run, ranges
 
 # The bits of an integer that hold its first 0 to 8 bytes.
 _BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -16,6 +17,9 @@ _BYTE_MASKS = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 # Any odd number has an inverse modulo 2 ** 64, which a rolling hash needs.
 _BASE = 0x9E3779B97F4A7C15
 
+# More integers than this are numbered by sorting, which takes a fifth of a hash table's memory.
+_HASHED_AT_ONCE = 1 << 19
+
 
 class Words(NamedTuple):
     """The byte range of each word, and where each text's words start among them."""
@@ -35,17 +39,43 @@ def is_space(content: np.ndarray) -> np.ndarray:
     return (content == 0x20) | ((content >= 0x09) & (content <= 0x0D))
 
 
-def find_words(texts: Ragged, inside: np.ndarray | None = None) -> Words:
-    """The longest runs of bytes that are ``inside`` a word: by default all but ASCII spaces."""
+def find_words(
+    texts: Ragged, inside: np.ndarray | None = None, breaks: np.ndarray | None = None
+) -> Words:
+    """The longest runs of bytes that are ``inside`` a word: by default all but ASCII spaces.
+
+    A run also ends before each of the ``breaks``.
+    """
     inside = ~is_space(texts.values) if inside is None else inside
     joined = np.zeros(len(inside) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
-    joined[texts.offsets] = False
+    joined[texts.offsets if breaks is None else np.append(texts.offsets, breaks)] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     ends = np.flatnonzero(inside & ~joined[1:]) + 1
     return Words(starts, ends, np.searchsorted(starts, texts.offsets))
 
 
+def word_slices(
+    text: np.ndarray, size: int, overlap: int, find: Callable[[Ragged], Words] = find_words
+) -> Iterator[tuple[slice, int]]:
+    """Slices of about ``size`` bytes of a text, each with the number of words before it.
+
+    Neighbours share ``overlap`` words, so every run of one word more lies in exactly one slice.
+    """
+    start, skipped, reach = 0, 0, size
+    while (stop := start + reach) < len(text):
+        while text[stop] & 0xC0 == 0x80:
+            stop -= 1
+        starts = start + find(Ragged(text[start:stop], offsets_of([stop - start]))).starts
+        # The last word may be cut, so it is left to the next slice.
+        if (own := len(starts) - 1 - overlap) > 0:
+            yield slice(start, int(starts[-1])), skipped
+            start, skipped, reach = int(starts[own]), skipped + own, size
+        else:
+            reach *= 2
+    yield slice(start, len(text)), skipped
+
+
 def integers_at(content: np.ndarray, dtype: str) -> np.ndarray:
     """A view with the integer that starts at each byte. Zeros follow the last byte."""
     padded = np.concatenate([content, np.zeros(np.dtype(dtype).itemsize, np.uint8)])
@@ -75,18 +105,29 @@ def hash_runs(hashes: np.ndarray, firsts: np.ndarray, lengths: np.ndarray | int)
 
 def number_values(values: np.ndarray | pa.Array) -> np.ndarray:
     """Number values from 0 so that exactly the equal ones share a number."""
+    if isinstance(values, np.ndarray) and len(values) > _HASHED_AT_ONCE:
+        order = np.argsort(values)
+        ranks = np.cumsum(opens_run(values[order]), dtype=np.int32)
+        numbers = np.empty(len(values), np.int64)
+        numbers[order] = ranks - 1
+        return numbers
     return pc.dictionary_encode(pa.array(values)).indices.to_numpy().astype(np.int64)
 
 
+def _number_words(texts: Ragged, words: Words) -> np.ndarray:
+    bounds = np.zeros(2 * len(words.starts) + 1, np.int64)
+    bounds[1::2], bounds[2::2] = words.starts, words.ends
+    gaps_and_words = Ragged(texts.values, bounds).to_arrow(pa.large_binary())
+    return number_values(gaps_and_words.take(np.arange(1, len(gaps_and_words), 2)))
+
+
 def number_runs(texts: Ragged, words: Words, width: int) -> np.ndarray:
     """Number the run of ``width`` words at each word, so that exactly equal runs share a number.
 
     A run stops short at the end of its text. No hash stands in for the words: two numbered runs
     that touch or overlap make a longer one, whose pair of numbers is numbered in turn.
     """
-    bounds = np.concatenate([[0], np.stack([words.starts, words.ends], axis=1).ravel()])
-    gaps_and_words = Ragged(texts.values, bounds).to_arrow(pa.large_binary())
-    numbers = number_values(gaps_and_words.take(np.arange(1, len(gaps_and_words), 2)))
+    numbers = _number_words(texts, words)
     left = np.repeat(words.offsets[1:], np.diff(words.offsets)) - np.arange(len(numbers))
     covered = 1
     while covered < width:

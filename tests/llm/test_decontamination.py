@@ -1,27 +1,33 @@
 """Spaced-seed decontamination against a comparison of every two windows."""
 
 import random
-import re
 from itertools import combinations
 
+import numpy as np
 import pytest
+import regex
 
-from closebook.llm import decontamination
+from closebook.llm import decontamination, queries
 from closebook.llm.decontamination import Shape, drop_contaminated, find_overlaps
 from tests.llm.corpus import ODD_TEXTS, edited, frame, prose, tally, with_clashing_columns
 
 ITEMS = "item_id long, text string"
 
+# A question made up for the test, in a script without spaces.
+CHINESE = "一辆汽车每小时行驶60公里，从甲地到乙地用了三小时，问两地相距多少公里？"
+
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
+WORD = regex.compile(rf"(?=\p{{L}}){UNSPACED}|(?:(?!{UNSPACED})[\p{{L}}\p{{N}}])+")
+
 
 def overlap(text: str | None, item: str | None) -> tuple | None:
-    words, wanted = (re.findall(r"[^\W_]+", (t or "").lower()) for t in (text, item))
-    width, allowed = (13, 2) if len(wanted) >= 13 else (max(len(wanted), 8), 0)
-    hits = [
-        (start, differing)
-        for start in range(len(words) - width + 1)
-        for at in range(len(wanted) - width + 1)
-        if (differing := sum(words[start + n] != wanted[at + n] for n in range(width))) <= allowed
-    ]
+    words, wanted = ([*map(hash, WORD.findall((t or "").lower()))] for t in (text, item))
+    if not 0 < (width := min(len(wanted), 13)) <= len(words):
+        return None
+    unequal = np.not_equal.outer(words, wanted)
+    rows, columns = np.subtract(unequal.shape, width - 1)
+    differing = sum(unequal[n : n + rows, n : n + columns] for n in range(width))
+    hits = [(start, differing[start, at]) for start, at in np.argwhere(13 * differing <= 2 * width)]
     starts = {start for start, _ in hits}
     return hits and (len(starts), min(starts), max(starts) + width - 1, min(n for _, n in hits))
 
@@ -32,11 +38,14 @@ def tables() -> tuple[list, list]:
     items = [prose(rng, length) for length in (40, 20, 13, 12, 8, 7)]
     texts = [f"{prose(rng, 7)} {edited(rng, item, n)} x" for item in items for n in (0, 1, 2, 3, 7)]
     texts += [items[0].upper().replace(" ", "”,\n"), " ".join(items[0].split()[5:17]), *ODD_TEXTS]
+    items += [prose(rng, 6), "Xylophone?", CHINESE, "𠀀𠀁かなไทย"]
+    texts += [f"so {items[6]}", edited(rng, items[6], 1), "a xylophone", "xylophones", "a𠀀𠀁かなไทยb"]
+    texts += [CHINESE, f"请回答{CHINESE.replace('汽', '火')}谢谢", CHINESE[::-1]]
     docs = [*enumerate(texts), (0, texts[0]), (0, "clean, under the same id"), (None, items[1])]
-    return docs, [*enumerate(items), (1, items[1]), (None, items[2]), (8, None), (9, "")]
+    return docs, [*enumerate(items), (1, items[1]), (None, items[2]), (18, None), (19, "")]
 
 
-@pytest.mark.parametrize("shape", [Shape(13, 2), Shape(20, 4), Shape(8, 0)], ids=str)
+@pytest.mark.parametrize("shape", [Shape(13, 2), Shape(20, 4), Shape(8, 0), Shape(7, 1)], ids=str)
 def test_some_mask_ignores_any_allowed_substitutions(shape):
     for replaced in combinations(range(shape.width), shape.substitutions):
         assert any(set(replaced).isdisjoint(mask) for mask in shape.masks)
@@ -67,3 +76,30 @@ def test_an_empty_side_has_no_overlaps(spark, tables):
     docs, items = tables
     assert find_overlaps(frame(spark, []), frame(spark, items, ITEMS)).collect() == []
     assert tally(drop_contaminated(frame(spark, docs), frame(spark, [], ITEMS))) == tally(docs)
+
+
+def test_short_and_unspaced_items_are_found_with_a_word_changed(spark):
+    rng = random.Random(5)
+    seven, twelve = prose(rng, 7), prose(rng, 12)
+    texts = [seven, edited(rng, twelve, 1), CHINESE.replace("甲", "丙")]
+    items = frame(spark, list(enumerate([seven, twelve, CHINESE])), ITEMS)
+    found = find_overlaps(frame(spark, list(enumerate(texts))), items)
+    assert sorted(found.select("doc_id", "item_id").collect()) == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_slices_of_long_texts_give_the_same_overlaps(spark, tables):
+    rng, items = random.Random(6), [tables[1][n] for n in (1, 5, 8)]
+    pieces = [text for _, text in items] + [prose(rng, 300)] * 3
+    docs = [(1, " ".join(rng.choices(pieces, k=800))), (2, f"{'w' * 600_000} {pieces[1]}")]
+    pairs = ((d, i, overlap(text, item)) for d, text in docs for i, item in items)
+    found = find_overlaps(frame(spark, docs), frame(spark, items, ITEMS))
+    assert tally(found) == tally([(d, i, *figures) for d, i, figures in pairs if figures])
+
+
+def test_the_query_matches_brute_force(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    docs = queries.read_table(spark, data_dir, "documents").collect()
+    items = queries.read_table(spark, data_dir, "benchmark").collect()
+    pairs = ((d.doc_id, i.item_id, overlap(d.text, i.text)) for d in docs for i in items)
+    expected = [(d, i, *figures) for d, i, figures in pairs if figures]
+    assert expected and tally(queries.benchmark_overlaps(spark, data_dir)) == tally(expected)
