@@ -1,53 +1,63 @@
 """Documents in blocks of a few megabytes, which are the same in every pass over them.
 
-So a pass can name a row or a byte by its block and its position there, and a later pass, or the
-retry of a lost task, finds it again.
+So a pass can leave notes for a block, and a later pass, or the retry of a lost task, finds its
+texts in the same order again. Only ids and texts go to Python; other columns stay in the JVM.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from closebook.llm.arrays import Ragged
 from closebook.llm.columns import packed, select_with, unpacked, valid_text
-from closebook.llm.tasks import map_numbered
+from closebook.llm.tasks import map_batches, map_numbered
 from closebook.storage.scratch import materialize
 
 BLOCK_BYTES = 3 << 20
 
 _ROW_BYTES = 128
-_MOST_ROWS_PER_ID = 16
+_SLICES_PER_BLOCK = 8
+
+# From a text and about how many bytes a slice should have, to the ranges of its slices.
+Slicer = Callable[[np.ndarray, int], Iterable[slice]]
 
 
 class Block(NamedTuple):
-    """A block's rows by ``doc_id``, nulls last, and their texts in the same order."""
+    """A block's ``doc_id``, ``row``, ``start`` and ``text`` in that order, with null ids last."""
 
     number: int
     rows: pa.Table
     texts: Ragged
 
 
-def _on_sorted_block(work: Callable) -> Callable:
-    def call(number: int, rows: pa.Table, *notes: pa.Table) -> list:
-        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        return work(Block(number, rows, Ragged.from_arrow(rows["text"])), *notes)
+def _sliced(texts: DataFrame, slices: Slicer, size: int) -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for batch in batches:
+            for row, doc_id, text in zip(batch["row"], batch["doc_id"], batch["text"]):
+                content = np.frombuffer(text.as_buffer(), np.uint8)
+                for part in slices(content, size):
+                    yield [[row], [doc_id], [part.start], [content[part].tobytes()]]
 
-    return call
+    is_long = (F.length("text") > size).eqNullSafe(True)
+    long = map_batches(texts.where(is_long), cut, "row long, doc_id long, start long, text binary")
+    return texts.where(~is_long).union(materialize(long))
 
 
 class Blocks:
-    """The documents, dealt by their ids. Copies of a text therefore spread like any other rows.
+    """The documents, dealt by their ``row``. Copies of a text therefore spread like any others.
 
-    If many rows share an id, or lack one, the rows are written down with serial numbers first and
-    dealt by those.
+    The row is the id. If any id is missing or repeated, the documents are written down with serial
+    numbers instead. Given ``slices``, a long text is dealt in pieces, each with its ``start``.
     """
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(
+        self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, slices: Slicer | None = None
+    ):
         self._names = docs.columns
         self._others = [name for name in docs.columns if name.lower() != "text"]
         rows = docs.select(
@@ -55,44 +65,37 @@ class Blocks:
             valid_text().alias("text"),
             packed(self._others).alias("others"),
         )
-        per_id = rows.groupBy("doc_id").agg(
-            F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")
-        )
-        totals = per_id.agg(F.max("rows"), F.sum("rows"), F.sum("bytes")).first()
-        most_per_id, row_count, self.text_bytes = (total or 0 for total in totals)
+        sizes = rows.select("doc_id", F.octet_length("text").alias("bytes"))
+        totals = sizes.agg(F.count_distinct("doc_id"), F.count("*"), F.sum("bytes"), F.max("bytes"))
+        ids, row_count, self.text_bytes, longest = (total or 0 for total in totals.first())
+        if ids == row_count:
+            self.docs = rows.withColumn("row", F.col("doc_id"))
+        else:
+            self.docs = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
 
         weight = self.text_bytes + _ROW_BYTES * row_count
         cores = docs.sparkSession.sparkContext.defaultParallelism
         self.count = max(math.ceil(weight / block_bytes), min(cores, 4 * weight // block_bytes), 1)
-        key = "doc_id"
-        if most_per_id > _MOST_ROWS_PER_ID:
-            key = "serial"
-            rows = materialize(rows.withColumn(key, F.monotonically_increasing_id()))
-        block = F.pmod(F.xxhash64(key), F.lit(self.count)).cast("int")
-        self._rows = rows.select(block.alias("block"), "doc_id", "text", "others")
+        start = F.lit(0).cast("long").alias("start")
+        pieces = self.docs.select("row", "doc_id", start, F.col("text").cast("binary"))
+        if slices and longest > (size := math.ceil(block_bytes / _SLICES_PER_BLOCK)):
+            pieces = _sliced(pieces, slices, size)
+        block = F.pmod(F.xxhash64("row", "start"), F.lit(self.count)).cast("int")
+        self._pieces = pieces.withColumn("block", block)
 
     def map(self, work: Callable, schema: str, *notes: DataFrame) -> DataFrame:
         """The columns that ``work(block, *notes)`` gives for every block.
 
         ``notes`` is at most one frame, of rows that name their ``block``.
         """
-        sides = [self._rows.drop("others"), *notes]
-        return map_numbered(sides, "block", self.count, _on_sorted_block(work), schema)
 
-    def revise(self, work: Callable, notes: DataFrame, added: str = "") -> DataFrame:
-        """The documents again, with all their columns.
-
-        ``work(block, notes)`` gives the rows of the block that stay, and their ``added`` columns.
-        """
+        def on_block(number: int, rows: pa.Table, *own_notes: pa.Table) -> list:
+            rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "row", "start")])
+            return work(Block(number, rows, Ragged.from_arrow(rows["text"])), *own_notes)
 
-        def revised(block: Block, own_notes: pa.Table) -> list:
-            rows, columns = work(block, own_notes)
-            return [rows["text"], rows["others"], *columns]
+        return map_numbered([self._pieces, *notes], "block", self.count, on_block, schema)
 
-        new = StructType.fromDDL(added) if added else StructType()
-        schema = StructType([*self._rows.select("text", "others").schema, *new])
-        sides = [self._rows, notes]
-        rows = map_numbered(sides, "block", self.count, _on_sorted_block(revised), schema)
+    def as_given(self, rows: DataFrame, added: list[str]) -> DataFrame:
+        """Rows of ``docs`` with the columns that they came with, and some ``added`` ones."""
         others = unpacked("others", self._others)
-        given = {name: others.get(name, F.col("text")) for name in self._names}
-        return select_with(rows, given, new.names)
+        return select_with(rows, {n: others.get(n, F.col("text")) for n in self._names}, added)

@@ -12,27 +12,37 @@ from closebook.llm.arrays import Ragged
 # The paper's weight of a binary probe against a step of the heap.
 _MU = 0.0085
 
+_ALL_ROWS = range(1 << 31)
+
 
 def merge_skip(
-    members: Sequence[int], lists: Iterable[tuple[int, int]], required: int
+    members: Sequence[int],
+    lists: Iterable[tuple[int, int]],
+    required: int,
+    among: Sequence[int] = _ALL_ROWS,
 ) -> Iterator[tuple[int, int]]:
     """Each member that is on at least ``required`` lists, and on how many it is.
 
     A list is an ascending, non-empty range of ``members``. When the least member falls short,
-    nothing before the ``required``-th least can do better, so the lists jump ahead to that.
+    nothing before the ``required``-th least can do better, so the lists jump ahead to that. They
+    also jump over all that isn't ``among`` the ascending members that are asked about.
     """
     heap = [(members[at], at, end) for at, end in lists]
     heapify(heap)
-    while len(heap) >= required:
+    while len(heap) >= required and heap[0][0] <= among[-1]:
         least, popped = heap[0][0], []
         while heap and heap[0][0] == least:
             popped.append(heappop(heap))
         if len(popped) >= required:
-            yield least, len(popped)
+            if among[bisect_left(among, least)] == least:
+                yield least, len(popped)
             target = least + 1
         else:
             popped += [heappop(heap) for _ in range(required - 1 - len(popped))]
             target = heap[0][0]
+        if target > among[-1]:
+            return
+        target = among[bisect_left(among, target)]
         for _, at, end in popped:
             if (at := bisect_left(members, target, at, end)) < end:
                 heappush(heap, (members[at], at, end))
@@ -44,12 +54,13 @@ class InvertedIndex:
     def __init__(self, sets: Ragged, chosen: Iterable[int]):
         chosen = np.fromiter(chosen, np.int64)
         held = sets.cut(sets.offsets[chosen], sets.offsets[chosen + 1])
-        self.count, self.least_size = len(chosen), int(held.lengths.min())
         self._postings = np.sort(held.values << 32 | np.repeat(chosen, held.lengths))
         self._members = memoryview(self._postings.astype(np.int32))
 
-    def search(self, tokens: np.ndarray, required: int) -> list[tuple[int, int]]:
-        """Each row with at least ``required`` of the distinct tokens, and how many it has.
+    def search(
+        self, tokens: np.ndarray, required: int, among: Sequence[int] = _ALL_ROWS
+    ) -> list[tuple[int, int]]:
+        """Each of some rows with at least ``required`` of the distinct tokens, and how many it has.
 
         This is DivideSkip. Fewer than ``required`` of the longest lists are set aside. The short
         ones are merged through a heap for the rest of the count, and only the rows that reach it
@@ -66,7 +77,7 @@ class InvertedIndex:
         long, short = longest_first[:aside], longest_first[aside:]
 
         lists = zip(starts[short].tolist(), ends[short].tolist())
-        candidates = list(merge_skip(self._members, lists, required - aside))
+        candidates = list(merge_skip(self._members, lists, required - aside, among))
         rows, counts = np.array(candidates, np.int64).reshape(-1, 2).T
         probes = heads[long, None] | rows
         found = self._postings.take(np.searchsorted(self._postings, probes), mode="clip") == probes

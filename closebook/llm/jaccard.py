@@ -4,32 +4,38 @@
    *prefixes*, the first quarter or so of each in that order. Most documents have only unique
    shingles there, and are done.
 2. The others go to the *cells* that the tickets of their prefixes name, each distinct text once.
-   A pair is sought only in the cell of its rarest common shingle, so a document leaves a cell if
-   too few of its shingles come after that to link with any member.
+   A pair belongs to the first cell that both name and is sought in no other, so a document leaves a
+   cell if too few of its shingles come after that to link with any member.
 3. A task numbers the actual shingles of a cell, builds its inverted lists, and searches them for
    the documents that reach the required overlap. A cell too large for that is cut into chunks.
+   The search skips the documents that ``screen`` rules out, and their texts don't travel to meet.
 
 Groups need only enough links to hold them together. So a large group of near copies takes work in
 proportion to its size, and only the documents outside a cell's main group meet all its chunks.
+For pages from one template that link with none, that is still quadratic, but in signatures alone.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.arrays import Ragged, mix, offsets_of, opens_run, ranges, run_bounds
+from closebook.llm.arrays import Ragged, mix, offsets_of, opens_run, ranges
 from closebook.llm.blocks import BLOCK_BYTES, Block, Blocks
 from closebook.llm.census import HOME_BITS, Census, Keys
 from closebook.llm.components import connected_components
 from closebook.llm.divide_skip import InvertedIndex
+from closebook.llm.screen import FACTS, Screen, signatures
 from closebook.llm.tasks import PORTION_BYTES, in_whole_groups, map_batches
-from closebook.llm.words import Words, find_words, hash_runs, hash_words, number_runs
+from closebook.llm.words import Words, find_words, hash_runs, hash_words, number_runs, number_values
 from closebook.operators.joins import look_up
+from closebook.operators.skew import shuffle_partitions
 from closebook.storage.scratch import materialize
 
 CHUNK_BYTES = 1 << 20
@@ -39,6 +45,9 @@ _BYTES_PER_SHARD = 3 << 20
 # What a document weighs in a chunk beside its text, which bounds the documents of a chunk too.
 _MEMBER_BYTES = 2048
 
+# Signatures are small, so they are compared in panels of this many chunks.
+_PANEL = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -85,7 +94,7 @@ class Similarity:
         return Ragged(held & 0xFFFFFFFF, offsets_of(np.bincount(held >> 32, minlength=len(texts))))
 
     def profile(self, block: Block, shingles: Keys, tickets: np.ndarray) -> list:
-        """Each row's size, cells and mean level of its shingles, and its text if it has a cell.
+        """Each row's size, cells and mean level; its signature and text too if it has a cell.
 
         Its ``reach`` in a cell is the size of the largest document that it could link with there.
         """
@@ -106,67 +115,123 @@ class Similarity:
         cells = pa.StructArray.from_arrays([shared[firsts] & 0xFFFFFFFF, reach], ["cell", "reach"])
         n_cells = np.bincount(holders, minlength=count)
         levels = np.bincount(owners, (shared & 0xFFFFFFFF) >> HOME_BITS, count)
+        in_cell = n_cells[owners] > 0
+        hashes = shingles.hashes[tickets > 0][in_cell]
         return [
-            block.number << 32 | np.arange(count),
+            block.rows["row"],
             block.rows["doc_id"],
             sizes,
+            sizes - n_shared,
+            signatures(hashes, owners[in_cell], sizes * (n_cells > 0)).to_arrow(),
             pa.ListArray.from_arrays(offsets_of(n_cells).astype(np.int32), cells),
             levels / np.maximum(sizes, 1),
             block.rows["text"].take(pa.array(np.arange(count), mask=n_cells == 0)),
         ]
 
-    def linked(self, index: InvertedIndex, sets: Ragged, row: int) -> Iterator[tuple]:
-        """The indexed rows that link with one row, each with the intersection and the union."""
-        tokens = sets.row(row)
-        least_partner = max(index.least_size, -(-self.percent * len(tokens) // 100))
-        required = -(-self.percent * (len(tokens) + least_partner) // (100 + self.percent))
-        for other, common in index.search(tokens, required):
-            union = len(tokens) + len(sets.row(other)) - common
-            if 100 * common >= self.percent * union:
+
+def _tiles_of(rows: pa.Table) -> list[np.ndarray]:
+    """The places of each ``tile``'s rows, which stand together."""
+    return np.split(np.arange(len(rows)), np.flatnonzero(opens_run(rows["tile"].to_numpy()))[1:])
+
+
+class _Search:
+    """The search of some tiles, whose rows have what a ``Screen`` reads, their cells and texts."""
+
+    def __init__(self, rows: pa.Table, similarity: Similarity):
+        self._rows, self._similarity = rows, similarity
+        self._screen = Screen(rows, similarity.percent)
+        self._cell, self.labels = rows["cell"].to_numpy(), rows["label"].to_pylist()
+        named, counts = pc.list_flatten(rows["cells"]), pc.list_value_length(rows["cells"])
+        self._cells = Ragged(named.to_numpy(), offsets_of(counts.to_numpy()))
+
+    @cached_property
+    def _sets(self) -> Ragged:
+        return self._similarity.numbered(Ragged.from_arrow(self._rows["text"]))
+
+    def partners(self, row: int, others: np.ndarray) -> np.ndarray:
+        """The others that pass the screen, and whose pair with the row belongs to this cell."""
+        others, cells = self._screen.partners(row, others), self._cells
+        earlier = cells.row(row)[cells.row(row) < self._cell[row]]
+        if not len(others) or not len(earlier):
+            return others
+        theirs = cells.cut(cells.offsets[others], cells.offsets[others + 1])
+        shared = earlier.take(np.searchsorted(earlier, theirs.values), mode="clip") == theirs.values
+        return others[~np.logical_or.reduceat(shared, theirs.offsets[:-1])]
+
+    def _linked(self, index: InvertedIndex, row: int, partners: np.ndarray) -> Iterator[tuple]:
+        """The partners that link with a row, each with the intersection and the union."""
+        tokens, percent = self._sets.row(row), self._similarity.percent
+        least_total = len(tokens) + int(self._screen.sizes[partners].min())
+        required = -(-percent * least_total // (100 + percent))
+        for other, common in index.search(tokens, required, partners.tolist()):
+            union = len(tokens) + len(self._sets.row(other)) - common
+            if 100 * common >= percent * union:
                 yield other, common, union
 
-    def spanning_links(self, sets: Ragged, rows: range, labels: list) -> Iterator[tuple]:
-        """Links between labels that connect what all links of these rows would.
+    def spanning_links(self, tile: np.ndarray) -> Iterator[tuple]:
+        """Links between labels that connect what all links of a tile would.
 
         A breadth-first search in which each row looks only among those not reached yet. Rows with
         the same label are known to be connected.
         """
-        waiting, index = defaultdict(list), None
-        for row in rows:
-            waiting[labels[row]].append(row)
-        left = len(rows)
+        waiting, left, index = defaultdict(list), np.ones(len(self.labels), bool), None
+        for row in tile.tolist():
+            waiting[self.labels[row]].append(row)
+
+        def reach(label: bytes) -> list[int]:
+            left[rows := waiting.pop(label, [])] = False
+            return rows
+
         while len(waiting) > 1:
-            reached = waiting.pop(next(iter(waiting)))
+            reached = reach(next(iter(waiting)))
             for row in reached:
-                if not waiting:
-                    break
-                if index is None or 2 * (left - len(reached)) < index.count:
-                    index = InvertedIndex(sets, (r for same in waiting.values() for r in same))
-                for other, _, _ in self.linked(index, sets, row):
-                    reached += waiting.pop(labels[other], ())
-            left -= len(reached)
-            least, *others = sorted({labels[row] for row in reached})
+                if waiting and len(partners := self.partners(row, tile[left[tile]])):
+                    index = index or InvertedIndex(self._sets, tile[left[tile]])
+                    for other, _, _ in self._linked(index, row, partners):
+                        reached += reach(self.labels[other])
+            least, *others = sorted({self.labels[row] for row in reached})
             yield from ((label, least) for label in others)
 
-    def all_links(self, sets: Ragged, rows: range, labels: list) -> Iterator[tuple]:
-        """Every link among these rows, with its intersection and union."""
-        index = InvertedIndex(sets, rows)
-        for row in rows:
-            for other, *sizes in self.linked(index, sets, row):
-                if labels[row] < labels[other]:
-                    yield labels[row], labels[other], *sizes
+    def all_links(self, tile: np.ndarray) -> Iterator[tuple]:
+        """Every link that belongs to a tile, with its intersection and union."""
+        index = None
+        for row in tile.tolist():
+            if len(partners := self.partners(row, tile[tile > row])):
+                index = index or InvertedIndex(self._sets, tile[tile > row])
+                for other, *sizes in self._linked(index, row, partners):
+                    yield self.labels[row], self.labels[other], *sizes
+
+
+def _chunks_to_meet(rows: pa.Table, percent: int) -> list:
+    """Each row of some pairs of panels, once for every chunk in which it may have a partner."""
+    screen, labels = Screen(rows, percent), number_values(rows["label"].combine_chunks())
+    chunks, places, met = rows["chunk"].to_numpy(), [], []
+    for tile in _tiles_of(rows):
+        present, columns = np.unique(chunks[tile], return_inverse=True)
+        meets = np.zeros((len(tile), len(present)), bool)
+        lower = np.count_nonzero(chunks[tile] // _PANEL == present[0] // _PANEL)
+        for place, row in enumerate(tile[:lower].tolist()):
+            others = tile[place + 1 if lower == len(tile) else lower :]
+            partners = screen.partners(row, others[labels[others] != labels[row]]) - tile[0]
+            meets[place, columns[partners]] = meets[partners, columns[place]] = True
+        places.append(tile[meets.nonzero()[0]])
+        met.append(present[meets.nonzero()[1]])
+    chosen = rows.select(["cell", "node", "label", "reach", "chunk"]).take(np.concatenate(places))
+    return [*(column.combine_chunks() for column in chosen.columns), np.concatenate(met)]
 
 
 def _chunk(count: str, draw: int = 0) -> Column:
     return F.pmod(F.xxhash64(F.lit(draw), "node"), F.col(count))
 
 
-def _every(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+def _paired(own: Column) -> dict[str, Column]:
+    """The ``tile`` where a row's own chunk or panel meets an ``other``, and its ``side`` there."""
+    tile = F.struct(F.least(own, "other"), F.greatest(own, "other"))
+    return {"tile": tile, "side": F.when(own != F.col("other"), own).otherwise(-1)}
 
 
 class _Join:
-    """The tables of one join. A ``node`` is a distinct text, and a ``row`` a place in a block."""
+    """The tables of one join. A ``node`` is a distinct text, and a ``row`` one document."""
 
     def __init__(self, docs: DataFrame, similarity: Similarity, block_bytes: int, chunk_bytes: int):
         self.similarity = similarity
@@ -176,8 +241,8 @@ class _Join:
         profiles = Census(similarity.hashed, _BYTES_PER_SHARD).run(
             self.blocks,
             similarity.profile,
-            """row long, doc_id long, n_shingles long,
-            cells array<struct<cell: long, reach: long>>, level double, text string""",
+            """row long, doc_id long, n_shingles long, n_unique long, signature binary,
+            cells array<struct<cell: long, reach: long>>, level double, text binary""",
         )
         node = F.substring(F.unhex(F.sha2("text", 256)), 1, 16)
         weight = F.octet_length("text").cast("long") + _MEMBER_BYTES
@@ -192,42 +257,63 @@ class _Join:
         cells = members.groupBy("cell").agg(
             F.count("*").alias("size"),
             self._chunks.alias("chunks"),
-            F.max(F.struct("level", "node"))["node"].alias("hub"),
+            F.max(F.struct("level", "node", "reach")).alias("hub"),
         )
         sized = look_up(members, cells, "cell", "node")
         self.members = materialize(sized.where(F.col("size") > 1))
 
+    def _filled(self, placed: DataFrame, kept: list[str], facts: list[Column | str]) -> DataFrame:
+        """Rows that place a ``node`` in a ``tile`` of a ``cell``, with facts about that node."""
+        tile = F.xxhash64("cell", "tile").alias("tile")
+        tiles = placed.select(tile, "cell", "node", "label", "reach", "side", *kept)
+        nodes = self.candidates.select("node", *FACTS, *facts).dropDuplicates(["node"])
+        return tiles.repartition("node").distinct().join(nodes, "node")
+
     def _search(self, placed: DataFrame, links_of: Callable, schema: str) -> DataFrame:
-        """Search each ``tile`` of a ``cell``, given as rows of a ``node`` and its ``label``."""
-        numbered = self.similarity.numbered
+        """What a method of ``_Search`` finds in each tile."""
+        similarity = self.similarity
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
             for rows in in_whole_groups(batches, "tile", "text", PORTION_BYTES // 4):
-                sets, labels = numbered(Ragged.from_arrow(rows["text"])), rows["label"].to_pylist()
-                firsts, sizes = run_bounds(opens_run(rows["tile"].to_numpy()))
-                tiles = map(range, firsts, firsts + sizes)
-                if links := [link for tile in tiles for link in links_of(sets, tile, labels)]:
+                tiles = _Search(rows, similarity)
+                if links := [link for tile in _tiles_of(rows) for link in links_of(tiles, tile)]:
                     yield list(map(list, zip(*links)))
 
-        texts = self.candidates.select("node", "level", "text").dropDuplicates(["node"])
-        tiles = placed.select(F.xxhash64("cell", "tile").alias("tile"), "node", "label")
-        filled = tiles.repartition("node").distinct().join(texts, "node")
+        filled = self._filled(placed, [], ["level", F.col("cells.cell").alias("cells"), "text"])
         ordered = filled.repartition("tile").sortWithinPartitions("tile", F.desc("level"), "node")
-        return map_batches(ordered.select("tile", "label", "text"), search, schema)
+        return map_batches(ordered, search, schema)
 
     def _spanning_links(self, placed: DataFrame) -> DataFrame:
-        return self._search(placed, self.similarity.spanning_links, "one binary, other binary")
+        return self._search(placed, _Search.spanning_links, "one binary, other binary")
 
-    def _against_all(self, askers: DataFrame, members: DataFrame) -> DataFrame:
-        """Tiles in which each block of a cell's askers meets each chunk of its members."""
-        sizes = askers.groupBy("cell").agg(
-            self._chunks.alias("blocks"), F.max("reach").alias("most")
+    def _against_all(self, members: DataFrame, asks: Column) -> DataFrame:
+        """Tiles in which a member that ``asks`` meets each possible partner of its cell once.
+
+        Those that ask and the others are dealt into chunks and panels of their own. The signatures
+        of every two panels are compared first, and only the members that pass go to a tile.
+        """
+        percent = self.similarity.percent
+
+        def screened(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+            for rows in in_whole_groups(batches, "tile", "signature", PORTION_BYTES):
+                yield _chunks_to_meet(rows, percent)
+
+        blocks, most = self._chunks.alias("blocks"), F.max("reach").alias("most")
+        sizes = members.where(asks).groupBy("cell").agg(blocks, most)
+        asking, others = (F.ceil(F.col(count) / _PANEL) for count in ("blocks", "chunks"))
+        chunk = F.when(asks, _chunk("blocks")).otherwise(asking * _PANEL + _chunk("chunks"))
+        last_panel = asking + F.when(asks, others).otherwise(0) - 1
+        panels = (
+            look_up(members, sizes, "cell", "node")
+            .where(F.col("n_shingles") <= F.col("most"))
+            .withColumns({"chunk": chunk, "other": F.explode(F.sequence(F.lit(0), last_panel))})
+            .withColumns(_paired(F.floor(F.col("chunk") / _PANEL)))
         )
-        askers, members = (look_up(side, sizes, "cell", "node") for side in (askers, members))
-        members = members.where(F.col("n_shingles") <= F.col("most"))
-        asking = askers.select("*", _chunk("blocks").alias("i"), _every("chunks").alias("j"))
-        asked = members.select("*", _every("blocks").alias("i"), _chunk("chunks").alias("j"))
-        return asking.unionByName(asked).withColumn("tile", F.struct("i", "j"))
+        # These tasks have much work for their bytes, so Spark must not merge them.
+        dealt = self._filled(panels, ["chunk"], []).repartition(shuffle_partitions(panels), "tile")
+        schema = "cell long, node binary, label binary, reach long, chunk long, other long"
+        passed = map_batches(dealt.sortWithinPartitions("tile", "chunk"), screened, schema)
+        return materialize(passed).withColumns(_paired(F.col("chunk")))
 
     def roots(self) -> DataFrame:
         """The connected components of all links between nodes.
@@ -237,11 +323,12 @@ class _Join:
         cell's largest component is searched against the whole cell, so no link is missed.
         """
         places = (
-            F.struct(F.col(node).alias("node"), _chunk("chunks", draw).alias("tile"))
-            for node, draw in (("node", 0), ("node", 1), ("hub", 0))
+            F.struct(f"{whose}node", f"{whose}reach", _chunk("chunks", draw).alias("tile"))
+            for whose, draw in (("", 0), ("", 1), ("hub.", 0))
         )
         drawn = self.members.select("cell", F.inline(F.array(*places))).distinct()
-        roots = connected_components(self._spanning_links(drawn.withColumn("label", F.col("node"))))
+        drawn = drawn.withColumns({"label": F.col("node"), "side": F.lit(-1)})
+        roots = connected_components(self._spanning_links(drawn))
 
         chunked = self.members.where(F.col("chunks") > 1)
         if chunked.isEmpty():
@@ -250,10 +337,10 @@ class _Join:
         weights = labelled.groupBy("cell", "label").agg(F.sum("weight").alias("weight"))
         mains = weights.groupBy("cell").agg(F.max(F.struct("weight", "label")).alias("main"))
         members = materialize(look_up(labelled, mains, "cell", "node", source=chunked))
-        outside = members.where(F.col("label") != F.col("main.label"))
-        if outside.isEmpty():
+        outside = F.col("label") != F.col("main.label")
+        if members.where(outside).isEmpty():
             return roots
-        more = materialize(self._spanning_links(self._against_all(outside, members)))
+        more = materialize(self._spanning_links(self._against_all(members, outside)))
         return roots if more.isEmpty() else connected_components(more.union(roots))
 
     def grouped(self) -> DataFrame:
@@ -266,11 +353,10 @@ class _Join:
         return look_up(labelled, firsts, "label", "row")
 
     def links(self) -> DataFrame:
-        """Every link between two nodes."""
-        members = self.members.withColumn("label", F.col("node"))
-        tiles = self._against_all(members, members).where(F.col("i") <= F.col("j"))
+        """Every link between two nodes, once."""
+        tiles = self._against_all(self.members.withColumn("label", F.col("node")), F.lit(True))
         schema = "one binary, other binary, n_common long, n_union long"
-        return self._search(tiles, self.similarity.all_links, schema).distinct()
+        return self._search(tiles, _Search.all_links, schema)
 
 
 def _label() -> Column:
@@ -289,6 +375,9 @@ def group_similar(
     under one id don't. A row without an id links like any other, and its ``component_id`` is null
     only if no row of its group has one. Null and empty texts stay alone. ``block_bytes`` and
     ``chunk_bytes`` size the tasks' work and never change the result.
+
+    A set is compared whole, so a very long text isn't sliced: a task needs about twenty times the
+    size of the texts that it holds, which are a few at a time.
     """
     join = _Join(docs, similarity, block_bytes, chunk_bytes)
     alone = join.profiles.where(F.col("node").isNull()).select("doc_id", "n_shingles", "doc_id")
@@ -304,15 +393,8 @@ def keep_first_of_similar(
 ) -> DataFrame:
     """One row, with all its columns, of each group of ``group_similar``: one with its least id."""
     join = _Join(docs, similarity, block_bytes, chunk_bytes)
-    later = join.grouped().where(F.col("row") != F.col("first.row"))
-
-    def without_later(block: Block, notes: pa.Table) -> tuple[pa.Table, list]:
-        stays = np.ones(len(block.rows), bool)
-        stays[notes["row"].to_numpy() & 0xFFFFFFFF] = False
-        return block.rows.filter(stays), []
-
-    block = F.shiftright("row", 32).cast("int").alias("block")
-    return join.blocks.revise(without_later, later.select(block, "row"))
+    later = materialize(join.grouped().where(F.col("row") != F.col("first.row")).select("row"))
+    return join.blocks.as_given(join.blocks.docs.join(later, "row", "left_anti"), [])
 
 
 def similar_pairs(

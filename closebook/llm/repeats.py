@@ -8,10 +8,12 @@ its prefilter and its way to group equal windows.
    their content. All but a group's first document lose the window.
 3. A *crowded* key, one with hundreds of occurrences or more, is salted over as many buckets as it
    needs. The few windows that win there meet in a last aggregation.
-4. The lost spans go back to their blocks.
+4. The lost spans are joined to their documents and cut out.
+
+Until that last step a long text is a series of overlapping slices, spread over many tasks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple, Protocol
 
@@ -19,11 +21,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from closebook.llm.arrays import Ragged, mix, offsets_of, opens_run, run_bounds
 from closebook.llm.blocks import Block, Blocks
 from closebook.llm.census import HOME_BITS, Census, Keys
-from closebook.llm.tasks import in_whole_groups, map_batches
+from closebook.llm.tasks import in_whole_groups, map_batches, with_computed
 from closebook.operators.runs import union_all
 from closebook.storage.scratch import materialize
 
@@ -59,14 +62,17 @@ class Windows(Protocol):
     census: Census
     added_columns: str
 
+    def slices(self, text: np.ndarray, size: int) -> Iterable[slice]:
+        """Slices of about ``size`` bytes, such that each window of a text lies in exactly one."""
+
     def group(self, stretches: Ragged, buckets: np.ndarray) -> tuple[Spans, np.ndarray]:
         """Every window in order, and numbers that exactly the equal windows of a bucket share."""
 
     def canonical(self, window: Column) -> Column:
         """The bytes of a window in a form that is the same for equal windows."""
 
-    def cut(self, block: Block, lost: Spans) -> tuple[pa.Table, list]:
-        """The block's rows and their added columns, given the spans that they lose."""
+    def cut(self, given: pa.Array, texts: Ragged, lost: Spans) -> list:
+        """The ``added_columns`` of some texts, given the spans that they lose."""
 
 
 def _stretches(block: Block, keys: Keys, tickets: np.ndarray, crowd_level: int) -> list:
@@ -80,11 +86,12 @@ def _stretches(block: Block, keys: Keys, tickets: np.ndarray, crowd_level: int)
     salt = mix((block.number << 32) + owners + (starts >> 12)).view(np.int64) & (salts - 1)
     buckets = (salt << HOME_BITS | tickets % (1 << HOME_BITS)) << 1 | (salts > 1)
     firsts, sizes = run_bounds(opens_run(buckets, owners, chosen - np.arange(len(chosen))))
+    shifts = block.rows["start"].to_numpy() - block.texts.offsets[:-1]
     return [
         buckets[firsts],
         block.rows["doc_id"].take(owners[firsts]),
-        np.full(len(firsts), block.number),
-        starts[firsts],
+        block.rows["row"].take(owners[firsts]),
+        starts[firsts] + shifts[owners[firsts]],
         block.texts.cut(starts[firsts], ends[firsts + sizes - 1]).to_arrow(),
     ]
 
@@ -105,9 +112,9 @@ def _verdicts(rows: pa.Table, kind: Windows) -> Iterator[list]:
 
     def listed(spans: Spans, opens_row: np.ndarray, window: pa.Array) -> list:
         joined, firsts = _joined(spans, opens_row)
-        in_block = np.stack([joined.starts, joined.ends], axis=1) + shifts[joined.owners, None]
-        packed = Ragged(in_block.ravel(), 2 * offsets_of(run_bounds(opens_row[firsts])[1]))
-        sources = rows.select(["block", "doc_id"]).take(spans.owners[opens_row])
+        in_text = np.stack([joined.starts, joined.ends], axis=1) + shifts[joined.owners, None]
+        packed = Ragged(in_text.ravel(), 2 * offsets_of(run_bounds(opens_row[firsts])[1]))
+        sources = rows.select(["row", "doc_id"]).take(spans.owners[opens_row])
         return [*(c.combine_chunks() for c in sources.columns), packed.to_arrow(), window]
 
     windows, groups = kind.group(stretches, buckets)
@@ -127,16 +134,20 @@ def _verdicts(rows: pa.Table, kind: Windows) -> Iterator[list]:
     yield listed(winners, opens, stretches.cut(*winners.take(opens)[:2]).to_arrow())
 
 
-def _lost_spans(block: Block, verdicts: pa.Table) -> Spans:
-    """The longest runs of bytes that a block's documents lose."""
-    bounds = Ragged.from_arrow(verdicts["spans"], np.int64).values.reshape(-1, 2)
+def _cut(rows: pa.StructArray, kind: Windows) -> list:
+    """Join each text's lost ``spans`` into the longest runs of bytes, and have them cut."""
+    given, listed = rows.flatten()
+    texts, spans = Ragged.from_arrow(given), Ragged.from_arrow(listed, np.int64)
+    bounds = (spans.values + texts.offsets[spans.owners]).reshape(-1, 2)
     starts, ends = bounds[np.argsort(bounds[:, 0])].T
-    owners = block.texts.rows_at(starts)
-    return _joined(Spans(starts, np.maximum.accumulate(ends), owners), opens_run(owners))[0]
+    owners = texts.rows_at(starts)
+    lost, _ = _joined(Spans(starts, np.maximum.accumulate(ends), owners), opens_run(owners))
+    return kind.cut(given, texts, lost)
 
 
-def remove_repeats(blocks: Blocks, kind: Windows, crowd_level: int = CROWD_LEVEL) -> DataFrame:
-    """Every row of the blocks, as ``kind`` cuts it."""
+def remove_repeats(docs: DataFrame, kind: Windows, block_bytes: int, crowd_level: int) -> DataFrame:
+    """Every document, as ``kind`` cuts it."""
+    blocks = Blocks(docs, block_bytes, kind.slices)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for rows in in_whole_groups(batches, "bucket", "content", _GROUPED_AT_ONCE):
@@ -145,10 +156,10 @@ def remove_repeats(blocks: Blocks, kind: Windows, crowd_level: int = CROWD_LEVEL
     stretches = kind.census.run(
         blocks,
         partial(_stretches, crowd_level=crowd_level),
-        "bucket long, doc_id long, block int, start long, content binary",
+        "bucket long, doc_id long, row long, start long, content binary",
     )
     by_bucket = stretches.repartition("bucket").sortWithinPartitions("bucket")
-    schema = "block int, doc_id long, spans binary, window binary"
+    schema = "row long, doc_id long, spans binary, window binary"
     verdicts = materialize(map_batches(by_bucket, judge, schema))
 
     is_winner = F.col("window").isNotNull()
@@ -159,7 +170,14 @@ def remove_repeats(blocks: Blocks, kind: Windows, crowd_level: int = CROWD_LEVEL
         .where(F.col("first") < F.col("last"))
     )
     beaten = winners.join(contested, "window").where(F.col("doc_id") > F.col("first"))
-    lost = union_all(verdicts.where(~is_winner).drop("window"), beaten).select("block", "spans")
-    return blocks.revise(
-        lambda block, notes: kind.cut(block, _lost_spans(block, notes)), lost, kind.added_columns
+    lost = union_all(verdicts.where(~is_winner).drop("window"), beaten)
+    per_row = lost.groupBy("row").agg(F.listagg("spans").alias("spans"))
+    rows = with_computed(
+        blocks.docs.join(per_row, "row", "left"),
+        F.struct("text", "spans"),
+        partial(_cut, kind=kind),
+        kind.added_columns,
+        before_filters=True,
     )
+    added = StructType.fromDDL(kind.added_columns).names
+    return blocks.as_given(rows, [name for name in added if name != "text"])

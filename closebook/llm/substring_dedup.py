@@ -5,6 +5,7 @@ The merged sketch overestimates, so the second pass loses nothing when it takes
 estimated to repeat. It groups those by their actual words. See ``repeats`` for the plan.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,10 +16,17 @@ from pyspark.sql import functions as F
 
 from closebook.llm import count_min
 from closebook.llm.arrays import Ragged, opens_run
-from closebook.llm.blocks import BLOCK_BYTES, Block, Blocks
+from closebook.llm.blocks import BLOCK_BYTES
 from closebook.llm.census import Census, Keys
 from closebook.llm.repeats import CROWD_LEVEL, Spans, remove_repeats
-from closebook.llm.words import find_words, hash_runs, hash_words, number_runs, number_values
+from closebook.llm.words import (
+    find_words,
+    hash_runs,
+    hash_words,
+    number_runs,
+    number_values,
+    word_slices,
+)
 
 # Only sizes the sketch. With shorter words it overestimates a little more often.
 _BYTES_PER_WORD = 6
@@ -33,13 +41,16 @@ def single_spaced(text: Column) -> Column:
 class _WordWindows:
     width: int
 
-    added_columns = "n_words long, n_removed long"
+    added_columns = "text string, n_words long, n_removed long"
 
     @property
     def census(self) -> Census:
         shard_bytes = count_min.CAPACITY * _BYTES_PER_WORD
         return Census(self._hashes, shard_bytes, count_min.merge_and_estimate)
 
+    def slices(self, text: np.ndarray, size: int) -> Iterable[slice]:
+        return (part for part, _ in word_slices(text, size, self.width - 1))
+
     def _hashes(self, texts: Ragged) -> Keys:
         words = find_words(texts)
         firsts = words.windows(self.width).values
@@ -57,17 +68,15 @@ class _WordWindows:
     def canonical(self, window: Column) -> Column:
         return single_spaced(window.cast("string"))
 
-    def cut(self, block: Block, lost: Spans) -> tuple[pa.Table, list]:
-        texts, words = block.texts, find_words(block.texts)
+    def cut(self, given: pa.Array, texts: Ragged, lost: Spans) -> list:
+        words = find_words(texts)
         firsts, stops = (np.searchsorted(words.starts, at) for at in (lost.starts, lost.ends))
         next_starts = np.append(words.starts, len(texts.values))[stops]
         with_spaces = lost._replace(ends=np.minimum(next_starts, texts.offsets[lost.owners + 1]))
 
         kept = with_spaces.cut_from(texts).to_arrow(pa.string())
-        text = pc.if_else(block.rows["text"].is_valid(), kept, None)
         removed = np.bincount(lost.owners, stops - firsts, len(texts)).astype(np.int64)
-        rows = block.rows.drop_columns("text").append_column("text", text)
-        return rows, [np.diff(words.offsets), removed]
+        return [pc.if_else(given.is_valid(), kept, None), np.diff(words.offsets), removed]
 
 
 def remove_repeated_words(
@@ -81,9 +90,10 @@ def remove_repeated_words(
 
     Every row comes back, even with nothing left. A null text stays null and has no words. Rows with
     the same id, such as repeated ones, take nothing from each other, and a row without an id
-    neither loses nor takes anything. ``block_bytes`` and ``crowd_level`` size the tasks' work and
-    never change the result.
+    neither loses nor takes anything. A very long text is searched in overlapping slices; only the
+    cut holds it whole, in a few copies. ``block_bytes`` and ``crowd_level`` size the tasks' work
+    and never change the result.
     """
     if width < 1:
         raise ValueError("width must be at least 1")
-    return remove_repeats(Blocks(docs, block_bytes), _WordWindows(width), crowd_level)
+    return remove_repeats(docs, _WordWindows(width), block_bytes, crowd_level)

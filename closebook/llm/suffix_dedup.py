@@ -8,6 +8,7 @@ There is one suffix array per bucket, and equal strings share a bucket: it follo
 occurs only once cannot repeat, so its suffix is never shuffled. See ``repeats`` for the plan.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from closebook.llm.arrays import Ragged, mix, offsets_of, opens_run, ranges
-from closebook.llm.blocks import BLOCK_BYTES, Block, Blocks
+from closebook.llm.blocks import BLOCK_BYTES
 from closebook.llm.census import Census, Keys
 from closebook.llm.repeats import CROWD_LEVEL, Spans, remove_repeats
 from closebook.llm.words import integers_at
@@ -73,6 +74,9 @@ class _ByteWindows:
         bytes_per_anchor = (self.width - self._anchor_bytes + 2) // 2
         return Census(self._anchors, _ANCHORS_PER_SHARD * bytes_per_anchor)
 
+    def slices(self, text: np.ndarray, size: int) -> Iterable[slice]:
+        return (slice(start, start + size + self.width - 1) for start in range(0, len(text), size))
+
     def _least_hashes(self, eights: np.ndarray, count: int) -> np.ndarray:
         """The anchor of the first ``count`` strings, given the eight bytes at each position."""
         choices = self.width - self._anchor_bytes + 1
@@ -124,14 +128,14 @@ class _ByteWindows:
     def canonical(self, window: Column) -> Column:
         return window
 
-    def cut(self, block: Block, lost: Spans) -> tuple[pa.Table, list]:
-        texts, kept = block.texts, lost.cut_from(block.texts)
+    def cut(self, given: pa.Array, texts: Ragged, lost: Spans) -> list:
+        kept = lost.cut_from(texts)
         bounds = [bound - texts.offsets[lost.owners] for bound in (lost.starts, lost.ends)]
         removed = pa.ListArray.from_arrays(
             offsets_of(np.bincount(lost.owners, minlength=len(texts))).astype(np.int32),
             pa.StructArray.from_arrays(bounds, ["start", "end"]),
         )
-        return block.rows, [kept.to_arrow(), texts.lengths, texts.lengths - kept.lengths, removed]
+        return [kept.to_arrow(), texts.lengths, texts.lengths - kept.lengths, removed]
 
 
 def remove_repeated_bytes(
@@ -144,9 +148,10 @@ def remove_repeated_bytes(
     Strings are judged on the input and never cross documents.
 
     Every row comes back. A null text counts as empty. Rows with the same id, such as repeated ones,
-    take nothing from each other, and a row without an id neither loses nor takes anything.
+    take nothing from each other, and a row without an id neither loses nor takes anything. A very
+    long text is searched in overlapping slices; only the cut holds it whole, in a few copies.
     ``block_bytes`` and ``crowd_level`` size the tasks' work and never change the result.
     """
     if width < 1:
         raise ValueError("width must be at least 1")
-    return remove_repeats(Blocks(docs, block_bytes), _ByteWindows(width), crowd_level)
+    return remove_repeats(docs, _ByteWindows(width), block_bytes, crowd_level)

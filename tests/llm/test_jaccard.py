@@ -1,14 +1,16 @@
 """The Jaccard join and its parts against brute force."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from closebook.llm import queries
+from closebook.llm import jaccard, queries
 from closebook.llm.arrays import Ragged, offsets_of
 from closebook.llm.components import connected_components
 from closebook.llm.divide_skip import InvertedIndex, merge_skip
@@ -71,6 +73,32 @@ def near_the_threshold() -> list[tuple]:
     return list(enumerate(texts))
 
 
+def form_letters(count: int, slots: int) -> list[tuple]:
+    """Letters from one template, in which every seventh word is one of four."""
+    rng = random.Random(slots)
+    parts = [(prose(rng, 6), prose(rng, 4).split()) for _ in range(slots)]
+    letters = (" ".join(f"{fixed} {rng.choice(own)}" for fixed, own in parts) for _ in range(count))
+    return list(enumerate(letters))
+
+
+def test_a_pair_is_searched_once_and_form_letters_hardly_at_all(spark):
+    def searched(search, tile):
+        for row in tile:
+            partners = search.partners(row, tile[tile > row])
+            yield from (sorted([search.labels[row], search.labels[other]]) for other in partners)
+
+    def searches(case: tuple[list, int]) -> Counter:
+        join = jaccard._Join(frame(spark, case[0]), jaccard.Similarity(), 8000, case[1])
+        tiles = join._against_all(join.members.withColumn("label", F.col("node")), F.lit(True))
+        assert join.members.count() > 2 * join.members.select("node").distinct().count()
+        return tally(join._search(tiles, searched, "one binary, other binary"))
+
+    cases = [(near_the_threshold(), 7000), (form_letters(1000, 30), jaccard.CHUNK_BYTES)]
+    near, letters = side_by_side(spark, searches, cases)
+    assert set(near.values()) == {1}
+    assert letters.total() < 100
+
+
 def test_groups_match_brute_force_whole_or_in_chunks(spark, odd_rows):
     def check(case: tuple[list, dict]) -> None:
         (rows, sizes), expected = case, []
@@ -80,6 +108,7 @@ def test_groups_match_brute_force_whole_or_in_chunks(spark, odd_rows):
         assert tally(group_similar(frame(spark, rows), **sizes)) == tally(expected)
 
     cases = [(odd_rows, {}), (odd_rows, TINY), (near_the_threshold(), TINY), ([], {})]
+    cases.append((form_letters(300, 8), {"chunk_bytes": 20_000}))
     side_by_side(spark, check, cases)
 
 

@@ -64,7 +64,9 @@ def corpus(hot_id: bool) -> list[tuple]:
 @pytest.mark.parametrize(("width", "sizes"), PLANS.values(), ids=PLANS)
 def test_repeated_bytes_match_brute_force(spark, width, sizes):
     rows = corpus(hot_id=bool(sizes))
-    result = remove_repeated_bytes(frame(spark, rows), width, **sizes).collect()
+    given_rows = with_clashing_columns(frame(spark, rows))
+    result = remove_repeated_bytes(given_rows, width, **sizes).collect()
+    assert {(r.row, r.spans, r["a.b c"][1]) for r in result} == {("row", "spans", "one")}
     found = [
         (r.doc_id, r.n_bytes, r.n_removed, tuple(map(tuple, r.removed)), r.kept) for r in result
     ]
