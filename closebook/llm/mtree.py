@@ -1,7 +1,7 @@
 """Exact top-k search by inner product, over M-trees (Ciaccia, Patella and Zezula, 1997).
 
-The vectors are dealt into shards and the queries into blocks, both of bounded size. A task builds
-the tree of one shard and searches it for one block, and Spark merges the shards' best rows.
+Each vector goes to one shard of bounded size. A task builds the tree of a shard once and lets all
+queries stream past it in blocks, and Spark merges the shards' best rows.
 
 An inner product is no metric. But one more coordinate can give all vectors of a tree the same
 norm, and with 0 there for the query, the highest product is the least Euclidean distance.
@@ -11,18 +11,26 @@ Distances only prune, with room for rounding; scores and ties are decided in int
 import heapq
 import itertools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from closebook.llm.tasks import map_numbered
+from closebook.llm.tasks import map_batches
+from closebook.llm.vectors import is_finite, padded
 
 _ROUNDING = 1e-6
 
+# By default a shard has at most this many numbers, and no fewer rows than are worth a task.
+_SHARD_ENTRIES, _LEAST_SHARD_ROWS = 1 << 22, 4096
+
+# Vectors whose squared lengths are below this have products that fit a long.
+_WIDE_SQUARE = 2.0**62
+_LONGS = np.iinfo(np.int64)
+
 
 @dataclass(frozen=True)
 class Page:
@@ -88,7 +96,7 @@ class MTree:
             return np.sqrt(np.maximum(both_squares - 2.0 * scores, 0))
 
         best: list[tuple[int, int]] = []
-        reach, least_score, arrival = math.inf, np.iinfo(np.int64).min, itertools.count()
+        reach, least_score, arrival = math.inf, _LONGS.min, itertools.count()
         waiting = [(0.0, next(arrival), distance(self._vectors[0] @ query), self.root)]
         while waiting and waiting[0][0] <= reach:
             _, _, to_parent, page = heapq.heappop(waiting)
@@ -110,21 +118,41 @@ class MTree:
         return [(vec_id, -negated) for negated, vec_id in best]
 
 
+def _is_wide(vectors: np.ndarray) -> np.ndarray:
+    return np.square(vectors.astype(float).clip(-(2.0**32), 2.0**32)).sum(axis=-1) >= _WIDE_SQUARE
+
+
+class _Shard:
+    """A tree, and beside it any vectors so long that they are scored in Python's integers."""
+
+    def __init__(self, rows: pa.Table):
+        self._ids, self._vectors = rows["vec_id"].to_numpy(), padded(rows["vector"])
+        self.width = self._vectors.shape[1]
+        usual = ~_is_wide(self._vectors)
+        self._wide, self._tree = np.flatnonzero(~usual), None
+        if usual.any():
+            self._tree = MTree(self._ids[usual], self._vectors[usual].astype(np.int64))
+
+    def search(self, query: np.ndarray, k: int, own_id: int | None) -> list[tuple[int, int]]:
+        """``MTree.search`` for any query. A score that no long can hold is given as the nearest."""
+        found, others = [], range(len(self._ids))
+        if self._tree and not _is_wide(query):
+            found, others = self._tree.search(query.astype(np.int64), k, own_id), self._wide
+        for row in others:
+            if self._ids[row] != own_id:
+                score = math.sumprod(map(int, self._vectors[row]), map(int, query))
+                found.append((self._ids[row], min(max(score, _LONGS.min), _LONGS.max)))
+        return heapq.nsmallest(k, found, key=lambda hit: (-hit[1], hit[0]))
+
+
 def quantise(vector: Column, scale: int) -> Column:
-    """``floor(scale * x)`` for each component.
+    """``floor(scale * x)`` for each component, as a double, which holds it exactly at any size.
 
-    Null if the vector or a component is null or not finite, or if its square exceeds a long.
+    Null if the vector is null, or if any ``scale * x`` is null or not finite.
     """
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
-    return F.when(square < 2.0**63, F.transform(scaled, lambda x: F.floor(x)))
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    filled = np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]
-    matrix[filled] = pc.list_flatten(vectors).to_numpy()
-    return matrix
+    floors = F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**52, F.floor(x)).otherwise(x))
+    return F.when(is_finite(scaled), floors)
 
 
 def top_k(
@@ -132,48 +160,53 @@ def top_k(
     vectors: DataFrame,
     k: int,
     skip_own: bool = True,
-    shard_rows: int = 8192,
+    shard_rows: int | None = None,
     block_rows: int = 4096,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    Both inputs have ``vec_id`` and an integer ``vector`` (see ``quantise``). Ties go to the smaller
-    id, and with ``skip_own`` a query never finds its own id. Rows with a null id or vector take no
-    part, and a repeated row counts once. Different vectors under one id are separate candidates,
-    and as queries share one ranking. A shorter vector counts as padded with zeros.
+    Both inputs have ``vec_id`` and a ``vector`` of whole numbers (see ``quantise``). Ties go to the
+    smaller id, and with ``skip_own`` a query never finds its own id. Rows with a null id or vector
+    take no part, and a repeated row counts once. Different vectors under one id are separate
+    candidates, and as queries share one ranking. A shorter vector counts as padded with zeros.
+    Vectors may be of any size; the job fails only if a score that it must return exceeds a long.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     queries, vectors = (
-        side.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-        for side in (queries, vectors)
+        side.select(F.col("vec_id").cast("long"), "vector") for side in (queries, vectors)
+    )
+    count, width = vectors.agg(F.count("*"), F.max(F.array_size("vector"))).first()
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    fitting = min(_SHARD_ENTRIES / (width or 1), max(count / cores, _LEAST_SHARD_ROWS))
+    shards = max(math.ceil(count / (shard_rows or math.ceil(fitting))), 1)
+
+    def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        held, shard = [], None
+        for batch in map(pa.RecordBatch.drop_null, batches):
+            if first_query := batch["asks"].false_count:
+                held.append(batch[:first_query])
+            for start in range(first_query, len(batch), block_rows) if held else ():
+                shard = shard or _Shard(pa.Table.from_batches(held))
+                block, found = batch[start : start + block_rows], []
+                asked = padded(block["vector"], shard.width)[:, : shard.width]
+                for own, query in zip(block["vec_id"].to_pylist(), asked):
+                    hits = shard.search(query, k, own if skip_own else None)
+                    found += [(own, *hit) for hit in hits]
+                yield list(np.array(found, np.int64).reshape(-1, 3).T)
+
+    # Repeated rows would crowd one shard, so an aggregation drops them first.
+    own_shard = F.pmod(F.hash("vec_id", "vector"), F.lit(shards))
+    every_shard = F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
+    held, asking = (
+        side.distinct().withColumns({"shard": shard, "asks": F.lit(asks)})
+        for side, shard, asks in ((vectors, own_shard, False), (queries, every_shard, True))
     )
-    blocks = max(math.ceil(queries.count() / block_rows), 1)
-    shards = max(math.ceil(vectors.count() / shard_rows), 1)
-    if blocks * shards >= 1 << 31:
-        raise ValueError(f"{blocks} blocks by {shards} shards are too many; make them larger")
-
-    def one_of(count: int) -> Column:
-        return F.pmod(F.hash("vec_id", "vector"), F.lit(count))
-
-    def in_tiles(side: DataFrame, first: Column, count: int, step: int) -> DataFrame:
-        tiles = F.sequence(first, first + (count - 1) * step, F.lit(step))
-        return side.distinct().withColumn("tile", F.explode(tiles))
-
-    def search_tile(_: int, asked: pa.Table, held: pa.Table) -> list:
-        asked, held, found = asked.drop_null(), held.drop_null(), []
-        if len(asked) and len(held):
-            width = max(pc.max(pc.list_value_length(t["vector"])).as_py() for t in (asked, held))
-            tree = MTree(held["vec_id"].to_numpy(), _matrix(held["vector"], width))
-            for own, query in zip(asked["vec_id"].to_pylist(), _matrix(asked["vector"], width)):
-                found += [(own, *hit) for hit in tree.search(query, k, own if skip_own else None)]
-        return list(np.array(found, np.int64).reshape(-1, 3).T)
-
-    sides = [
-        in_tiles(queries, one_of(blocks) * shards, shards, 1),
-        in_tiles(vectors, one_of(shards), blocks, shards),
-    ]
-    schema = "query_id long, vec_id long, score long"
-    found = map_numbered(sides, "tile", blocks * shards, search_tile, schema)
+    dealt = held.union(asking).repartitionById(shards, "shard").sortWithinPartitions("asks")
+    found = map_batches(dealt, search_shard, "query_id long, vec_id long, score long")
+
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    overflow = F.format_string("the score of %d and %d exceeds a long", "query_id", "vec_id")
+    score = F.when(F.col("score").isin(_LONGS.min, _LONGS.max), F.raise_error(overflow))
+    best = found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return best.withColumn("score", score.otherwise(F.col("score")))

@@ -3,12 +3,14 @@
 import math
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from closebook.llm import queries
+from closebook.llm import mtree, queries
 from closebook.llm.mtree import MTree, quantise, top_k
+from closebook.llm.tasks import map_batches
 from tests.compare import assert_matches_sql
 from tests.llm.corpus import frame, tally, with_clashing_columns
 
@@ -45,7 +47,7 @@ def test_odd_vectors_over_many_shards_and_blocks(spark):
     rng = np.random.default_rng(1)
     usable = [*enumerate(rng.normal(size=(60, 3)).tolist()), (60, []), (61, [9.0]), (62, [0.0] * 5)]
     usable += [(n, [1.5, 1.5, -0.001]) for n in range(70, 100)]
-    unusable = [None, [None, 1.0], [math.nan], [math.inf, 0.0], [-math.inf], [1e300]]
+    unusable = [None, [None, 1.0], [math.nan], [math.inf, 0.0], [-math.inf], [1e308]]
     rows = [*usable, usable[0], *enumerate(unusable, 100), (None, [50.0, 50.0, 50.0])]
     vectors = with_clashing_columns(frame(spark, rows, EMBEDDINGS)).withColumn(
         "vector", quantise(F.col("embedding"), 256)
@@ -58,6 +60,34 @@ def test_odd_vectors_over_many_shards_and_blocks(spark):
     assert top_k(vectors, vectors.limit(0), 5).collect() == []
 
 
+def test_huge_vectors_are_ranked_and_only_a_returned_score_must_fit(spark):
+    rows = list(enumerate([[1.2e7, 0.0], [-1e300, 1.0], [1.0, 2.0], [0.5, -1.0], [0.0, 3.0]], 1))
+    vectors = frame(spark, rows, EMBEDDINGS).withColumn("vector", quantise(F.col("embedding"), 256))
+    exact = {i: [math.floor(256 * x) for x in vector] for i, vector in rows}
+    hits = ((i, enumerate(best(exact.items(), exact[i], 3, i), 1)) for i in (1, 3, 4, 5))
+    found = top_k(vectors.where("vec_id != 2"), vectors, 3)
+    assert tally(found) == tally([(i, rank, *hit) for i, own in hits for rank, hit in own])
+    with pytest.raises(Exception, match="score of 3 and 2 exceeds a long"):
+        top_k(vectors.where("vec_id = 3"), vectors, 4).collect()
+
+
+def test_a_vector_goes_to_one_task_however_many_blocks_of_queries_there_are(
+    spark, settings, monkeypatch
+):
+    def spying(rows, *others):
+        dealt.append(rows)
+        return map_batches(rows, *others)
+
+    dealt, points = [], np.random.default_rng(2).integers(-9, 9, (90, 4)).tolist()
+    monkeypatch.setattr(mtree, "map_batches", spying)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
+    vectors = frame(spark, list(enumerate(points)), "vec_id long, vector array<long>")
+    found = top_k(vectors, vectors, 2, shard_rows=30, block_rows=5).drop("rank")
+    expected = [(i, *hit) for i, p in enumerate(points) for hit in best(enumerate(points), p, 2, i)]
+    assert tally(found) == tally(expected)
+    assert dealt[0].where("NOT asks").count() == 90 and dealt[0].rdd.getNumPartitions() == 3
+
+
 def test_the_query_matches_its_sql(spark, data_root):
     job, data_dir = queries.nearest_vectors, str(data_root / "sf0.1")
     assert_matches_sql(job(spark, data_dir), job, data_dir)
