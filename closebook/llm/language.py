@@ -18,21 +18,43 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.arrays import Ragged, mix, offsets_of
+from closebook.llm.arrays import Ragged, mix
 from closebook.llm.columns import packed, select_with, unpacked, valid_text
-from closebook.llm.tasks import in_portions, map_batches, with_computed
-from closebook.llm.words import character_table, code_points
+from closebook.llm.tasks import PORTION_BYTES, in_portions, map_batches, with_computed
+from closebook.llm.words import character_table
 
 UNDETERMINED = "und"
 
-# The prototypes go to every task, so more labels than this are refused.
-MOST_LANGUAGES = 2000
-
 _GAP = ord(" ")
 _POINT_BITS = 21
 _GRAMS_AT_ONCE = 512
 
 
+def _symbols(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts' letters in lower case with a gap around every word, and the text of each.
+
+    They come a bounded slice at a time, wherever the texts begin and end.
+    """
+    lowered = pc.utf8_lower(texts.fill_null("")).cast(pa.string())
+    padded = Ragged.from_arrow(pc.binary_join_element_wise("", lowered, "", " "))
+    has_letter = np.zeros(len(texts), bool)
+    for start in range(0, len(padded.values), PORTION_BYTES):
+        stop = start + PORTION_BYTES
+        places = np.flatnonzero(padded.values[start:stop] & 0xC0 != 0x80)
+        bounds = np.searchsorted(places, padded.offsets - start)
+        owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(bounds))
+
+        # A gap stands before a letter, so the character after the slice is read as well.
+        content = padded.values[start : stop + 8].tobytes().decode(errors="ignore") + " "
+        points = np.frombuffer(content.encode("utf-32-le"), np.uint32)[: len(places) + 1]
+        is_letter = character_table(np.strings.isalpha)[points]
+        has_letter[owners[is_letter[:-1]]] = True
+        kept = is_letter[:-1] | is_letter[1:]
+        ends_here = (padded.offsets[1:] > start) & (padded.offsets[1:] <= stop)
+        kept[bounds[1:][ends_here] - 1] = has_letter[ends_here]
+        yield np.where(is_letter, points, _GAP)[:-1][kept], owners[kept]
+
+
 @dataclass(frozen=True)
 class Profiler:
     """Turns texts into vectors. The letter vectors follow from ``seed``, so none is stored."""
@@ -47,25 +69,18 @@ class Profiler:
         if not 1 <= self.gram <= 3:
             raise ValueError("an n-gram has from 1 to 3 letters")
 
-    def _grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each n-gram's packed code points and its text. A gap stands around every word."""
-        lowered = pc.utf8_lower(texts.fill_null(""))
-        padded = pc.binary_join_element_wise("", lowered.cast(pa.string()), "", " ")
-        points = code_points(Ragged.from_arrow(padded))
-        firsts = offsets_of(pc.utf8_length(padded).to_numpy())[:-1]
-
-        is_letter = character_table(np.strings.isalpha)[points]
-        kept = is_letter | np.roll(is_letter, 1)
-        kept[firsts] = np.logical_or.reduceat(is_letter, firsts)
-        symbols = np.where(is_letter, points, _GAP)[kept].astype(np.int64)
-        owners = np.repeat(np.arange(len(texts)), np.add.reduceat(kept, firsts, dtype=np.int64))
-
-        count = max(len(symbols) - self.gram + 1, 0)
-        grams = symbols[:count]
-        for place in range(1, self.gram):
-            grams = grams << _POINT_BITS | symbols[place : place + count]
-        whole = owners[:count] == owners[self.gram - 1 :]
-        return grams[whole], owners[:count][whole]
+    def _grams(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each n-gram's packed code points and its text. A slice takes over the last one's end."""
+        symbols, owners = np.empty(0, np.int64), np.empty(0, np.int32)
+        for more_symbols, more_owners in _symbols(texts):
+            symbols, owners = np.append(symbols, more_symbols), np.append(owners, more_owners)
+            count = max(len(symbols) - self.gram + 1, 0)
+            grams = symbols[:count]
+            for place in range(1, self.gram):
+                grams = grams << _POINT_BITS | symbols[place : place + count]
+            whole = owners[:count] == owners[self.gram - 1 :]
+            yield grams[whole], owners[:count][whole]
+            symbols, owners = symbols[count:], owners[count:]
 
     def letter_bits(self, points: np.ndarray) -> np.ndarray:
         """The vector of each code point in 64-bit words. A set bit stands for -1."""
@@ -85,10 +100,13 @@ class Profiler:
 
         Each distinct n-gram is bound once and then weighted by its counts.
         """
-        grams, owners = self._grams(texts)
+        size, slices = int(groups.max()) + 1, self._grams(texts)
+        return sum(self._summed(grams, groups[owners], size) for grams, owners in slices)
+
+    def _summed(self, grams: np.ndarray, groups: np.ndarray, size: int) -> np.ndarray:
         coded = pc.dictionary_encode(pa.array(grams))
-        distinct, size = coded.dictionary.to_numpy(), int(groups.max()) + 1
-        cells = np.sort(coded.indices.to_numpy().astype(np.int64) * size + groups[owners])
+        distinct = coded.dictionary.to_numpy()
+        cells = np.sort(coded.indices.to_numpy().astype(np.int64) * size + groups)
 
         minuses = np.zeros((size, self.dimensions))
         for first in range(0, len(distinct), _GRAMS_AT_ONCE):
@@ -98,7 +116,7 @@ class Profiler:
             counts = counts.reshape(len(bits), size).T.astype(np.float32)
             met = counts.any(axis=1)
             minuses[met] += counts[met] @ bits.astype(np.float32)
-        return np.bincount(groups[owners], minlength=size)[:, None] - 2 * minuses
+        return np.bincount(groups, minlength=size)[:, None] - 2 * minuses
 
 
 @dataclass(frozen=True)
@@ -122,16 +140,19 @@ class LanguageModel:
         return [names.take(best), cosines.max(axis=1).clip(0, 1), norms > 0]
 
 
-def learn_languages(docs: DataFrame, profiler: Profiler = Profiler()) -> LanguageModel:
+def learn_languages(
+    docs: DataFrame, profiler: Profiler = Profiler(), most_languages: int = 2000
+) -> LanguageModel:
     """Bundle every ``text`` into the prototype of its ``lang``.
 
-    Rows without a label or without a letter teach nothing. A repeated row counts each time.
+    Rows without a label or without a letter teach nothing. A repeated row counts each time. The
+    prototypes go to every task, so more labels than ``most_languages`` are refused.
     """
     labelled = docs.select(F.col("lang").cast("string"), valid_text().alias("text")).where(
         F.col("lang").isNotNull()
     )
-    if labelled.select("lang").distinct().count() > MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
+    if labelled.select("lang").distinct().count() > most_languages:
+        raise ValueError(f"lang has more than {most_languages} values")
 
     def sums_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         sums = defaultdict(int)
@@ -158,7 +179,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Every row gets its own result, repeated or not. A text that is null or has no letter is ``und``
     with score 0, as is any text if the model learnt nothing. Ties go to the language that sorts
-    first.
+    first. A very long text is read in slices, with the same result and little memory beside itself.
     """
     schema = "lang_pred string, score double, has_letter boolean"
     return with_computed(docs, valid_text(), model.nearest, schema)

@@ -1,5 +1,6 @@
 """Hyperdimensional language identification: the vectors, the accuracy and the odd rows."""
 
+import math
 import re
 import zlib
 
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from closebook.llm import queries
+from closebook.llm import language, queries
 from closebook.llm.language import (
     Profiler,
     identify_languages,
@@ -32,14 +33,34 @@ def bundled_one_by_one(profiler: Profiler, text: str | None) -> np.ndarray:
     return total
 
 
+@pytest.mark.parametrize("slice_bytes", [1, 7, language.PORTION_BYTES])
 @pytest.mark.parametrize("gram", [1, 3])
-def test_a_vector_is_the_sum_of_bound_and_permuted_letters(gram):
+def test_a_vector_is_the_sum_of_bound_and_permuted_letters(gram, slice_bytes, monkeypatch):
+    monkeypatch.setattr(language, "PORTION_BYTES", slice_bytes)
     many_grams = "".join(map(chr, range(0x4E00, 0x5200)))
     profiler, texts = Profiler(256, gram), [*ODD_TEXTS, ENGLISH, many_grams]
     bundled = profiler.bundle(pa.array(texts), np.arange(len(texts)))
     assert np.array_equal(bundled, [bundled_one_by_one(profiler, text) for text in texts])
 
 
+def test_prototypes_and_scores_match_plain_loops(spark):
+    profiler = Profiler(256)
+    texts = {"de": [GERMAN, "noch ein Satz", GERMAN], "en": [ENGLISH, ODD_TEXTS[5], None]}
+    labelled = frame(spark, [(0, text, lang) for lang in texts for text in texts[lang]], LABELLED)
+    model = learn_languages(labelled, profiler)
+    prototypes = [sum(bundled_one_by_one(profiler, text) for text in own) for own in texts.values()]
+    assert np.array_equal(model.prototypes, prototypes)
+
+    asked = list(enumerate(["that hat", "die Mütze", "x", *ODD_TEXTS[5:]]))
+    for row in identify_languages(frame(spark, asked), model).collect():
+        vector = bundled_one_by_one(profiler, row.text)
+        cosines = [vector @ own / math.hypot(*vector) / math.hypot(*own) for own in prototypes]
+        assert row.lang_pred == list(texts)[np.argmax(cosines)]
+        assert row.score == pytest.approx(max(*cosines, 0))
+    with pytest.raises(ValueError, match="more than 1 values"):
+        learn_languages(labelled, most_languages=1)
+
+
 def test_held_out_documents_get_their_language(spark, data_root):
     docs = pq.read_table(data_root / "sf0.01/documents.parquet").to_pydict()
     truth = dict(zip(docs["doc_id"], docs["lang"]))
