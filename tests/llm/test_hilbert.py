@@ -37,6 +37,36 @@ def test_the_curve_visits_every_cell_by_single_steps(spark, axes, bits):
     assert all(math.dist(a[0], b[0]) == 1 for a, b in pairwise(path))
 
 
+def place_on_curve(x: int, y: int, half: int) -> int:
+    """The curve by its definition: four quadrants, of which the first and the last are mirrored."""
+    if not half:
+        return 0
+    quadrant = [(0, 0), (0, 1), (1, 1), (1, 0)].index((x // half, y // half))
+    x, y = x % half, y % half
+    within = {0: (y, x), 3: (half - 1 - y, half - 1 - x)}.get(quadrant, (x, y))
+    return quadrant * half * half + place_on_curve(*within, half // 2)
+
+
+def test_cells_curve_and_slots_match_plain_loops(spark):
+    def cell(value, values: list) -> int:
+        """The sixteenth of the sorted values in which the middle of this one's rows lies."""
+        if value is None:
+            return 0
+        below = sum(other is None or other < value for other in values)
+        return int((below + values.count(value) / 2) * 16 // len(values))
+
+    rng = random.Random(10)
+    xs = [rng.choice([None, 5, 5, *rng.sample(range(99), 6)]) for _ in range(500)]
+    ys = [rng.choice([None, "", *"abcdefghijklmnopqrstuvwxyzé"]) for _ in range(500)]
+    order = sorted((place_on_curve(cell(xs[n], xs), cell(ys[n], ys), 8), n) for n in range(500))
+    shards = [place * 7 // 500 for place in range(500)]
+    expected = [(*order[at], shard, at - shards.index(shard)) for at, shard in enumerate(shards)]
+
+    rows = frame(spark, list(zip(range(500), xs, ys)), "doc_id long, x int, y string")
+    found = assign_shards(rows, ["x", "y"], 7, bits=4).select("curve", "doc_id", "shard", "slot")
+    assert sorted(found.collect()) == expected
+
+
 def test_a_filter_on_any_dimension_skips_most_shards(spark, tmp_path):
     rng = random.Random(9)
     rows = [(n, rng.expovariate(1), f"site{rng.randrange(500):03}") for n in range(3000)]
