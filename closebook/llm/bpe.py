@@ -77,7 +77,8 @@ def _codec(vocabulary: Vocabulary) -> _Codec:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for each row's whole ``text``, repeated or not.
 
-    A null or empty text has no ids. There are no special tokens: their names are ordinary text.
+    A null or empty text has no ids. There are no special tokens: their names are ordinary text. A
+    very long text is encoded alone, with memory in proportion to its words.
     """
 
     def encoded(texts: pa.Array) -> list:

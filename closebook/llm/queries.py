@@ -33,17 +33,6 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
-def token_digests(coded: DataFrame, *more: str) -> DataFrame:
-    """The digests of what ``bpe.encode_and_decode`` gives, and any ``more`` of its columns."""
-    return coded.select(
-        "doc_id",
-        "n_tokens",
-        F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-        *more,
-    )
-
-
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by prototypes learnt from those that aren't held out."""
     docs = read_table(spark, data_dir, "documents")
@@ -88,7 +77,12 @@ def bpe_round_trip(
     """Digests of every document's ids, and of the text that they decode to."""
     vocabulary = bpe.Vocabulary.load(spark, RANK_FILE, tokenizer_dir)
     docs = read_table(spark, data_dir, "documents")
-    return token_digests(bpe.encode_and_decode(docs, vocabulary))
+    return bpe.encode_and_decode(docs, vocabulary).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

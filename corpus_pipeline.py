@@ -1,8 +1,9 @@
 """From raw documents to token ids: identify, deduplicate, decontaminate and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the source tables, and
-works on all that the stage before it kept. All but the last return the columns that they were
-given. Every stage takes nulls in any column, repeated rows, extra columns and an empty table.
+works on all that the stage before it kept. All return the columns that they were given, and the
+last adds the token ids. Every stage takes nulls in any column, repeated rows, extra columns and an
+empty table, and reads a very long text whole, as its operator describes.
 
     spark-submit corpus_pipeline.py SOURCES OUT
 """
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from closebook.llm import bpe, decontamination, jaccard, language
 from closebook.llm.columns import packed, select_with, unpacked
-from closebook.llm.queries import RANK_FILE, is_held_out, read_table, token_digests
+from closebook.llm.queries import RANK_FILE, read_table
 from closebook.llm.substring_dedup import remove_repeated_words
 from closebook.session import session_builder
 from closebook.storage.scratch import materialize
@@ -23,9 +24,9 @@ from closebook.storage.scratch import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the labelled languages.
 
-    The prototypes are learnt from these documents. With no labels, every text with a letter stays.
+    The prototypes are learnt from all labels there are. With none, every text with a letter stays.
     """
-    return language.keep_known_languages(docs, language.learn_languages(docs.where(~is_held_out())))
+    return language.keep_known_languages(docs, language.learn_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,9 +56,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's ``token_ids``, with their count and digests of them and of their decoded text."""
-    coded = bpe.encode_and_decode(docs, bpe.Vocabulary.load(spark, RANK_FILE))
-    return token_digests(coded, "token_ids")
+    """Add every row's ``token_ids`` and ``n_tokens``. A null or empty text has none."""
+    return bpe.encode(docs, bpe.Vocabulary.load(spark, RANK_FILE))
 
 
 STAGES = [

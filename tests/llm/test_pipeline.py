@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import edited, frame, prose, with_clashing_columns
+from closebook.session import side_by_side
+from tests.llm.corpus import edited, frame, prose, tally, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -56,6 +58,42 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, encoding, tmp_
     assert [list(np.frombuffer(row.token_ids, "<u4")) for row in results[-1]] == [
         encoding.encode_ordinary(text) for text in kept
     ]
+    assert [(row.lang, row.n_chars) for row in results[-1]] == [r[2:5:2] for r in results[-2]]
+
+
+def test_every_label_teaches_and_short_benchmark_items_count(spark, tmp_path):
+    # Sentences made up for the test, each the only one of its language.
+    texts = ["это совсем другой язык", "αυτή είναι άλλη γλώσσα", "两地相距多少公里", "שפה אחרת לגמרי"]
+    docs = frame(spark, [(n, text, str(n), None, 0) for n, text in enumerate(texts)], DOCUMENTS)
+    assert tally(corpus_pipeline.keep_known_languages(spark, docs, tmp_path)) == tally(docs)
+    write_tables(spark, tmp_path, [], [(0, "Совсем другой?"), (1, "相距多少")])
+    kept = corpus_pipeline.drop_contaminated(spark, docs, tmp_path)
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+
+
+def test_each_stage_alone_takes_null_empty_and_very_long_texts(spark, encoding, tmp_path):
+    rng = random.Random(12)
+    vocabulary, item = prose(rng, 3000).split(), prose(rng, 20)
+    long = " ".join(rng.choices(vocabulary, k=2_100_000))
+    assert len(long.encode()) > 16_000_000
+    texts = [(1, None), (2, ""), (2, ""), (None, " "), (3, long), (4, f"{long} {item}")]
+    docs = write_tables(spark, tmp_path, texts, [(0, item)])
+    docs = docs.withColumn("age", F.make_ym_interval(F.lit(1), F.lit(2)))
+
+    def lengths(stage):
+        rows = stage(spark, docs, tmp_path).where("age = INTERVAL 14 MONTHS")
+        size = "n_tokens" if "n_tokens" in rows.columns else F.length("text")
+        return tally(rows.select("doc_id", size))
+
+    odd, first = [(1, None), (2, 0), (2, 0), (None, 1)], (3, len(long))
+    tokens = [(n, len(encoding.encode_ordinary(text or ""))) for n, text in texts]
+    assert side_by_side(spark, lengths, [stage for _, stage in corpus_pipeline.STAGES]) == [
+        tally([first, (4, len(texts[-1][1]))]),
+        tally([*odd, first]),
+        tally([*odd, first, (4, len(item))]),
+        tally([*odd, first]),
+        tally(tokens),
+    ]
 
 
 def test_empty_tables_run_through(spark, tmp_path):
