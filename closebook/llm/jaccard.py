@@ -305,7 +305,7 @@ class _Join:
         last_panel = asking + F.when(asks, others).otherwise(0) - 1
         panels = (
             look_up(members, sizes, "cell", "node")
-            .where(F.col("n_shingles") <= F.col("most"))
+            .where(asks | (F.col("n_shingles") <= F.col("most")))
             .withColumns({"chunk": chunk, "other": F.explode(F.sequence(F.lit(0), last_panel))})
             .withColumns(_paired(F.floor(F.col("chunk") / _PANEL)))
         )

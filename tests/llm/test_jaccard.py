@@ -99,6 +99,14 @@ def test_a_pair_is_searched_once_and_form_letters_hardly_at_all(spark):
     assert letters.total() < 100
 
 
+def test_a_lone_asker_meets_a_partner_much_smaller_than_itself(spark):
+    words = prose(random.Random(7), 130).split()
+    docs = frame(spark, [(1, " ".join(words[:100])), (2, " ".join(words))])
+    join = jaccard._Join(docs, jaccard.Similarity(), **TINY)
+    members = join.members.withColumn("label", F.col("node"))
+    assert join._spanning_links(join._against_all(members, F.col("n_shingles") > 100)).count() == 1
+
+
 def test_groups_match_brute_force_whole_or_in_chunks(spark, odd_rows):
     def check(case: tuple[list, dict]) -> None:
         (rows, sizes), expected = case, []
