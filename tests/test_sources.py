@@ -75,6 +75,16 @@ def test_a_split_is_ranges_that_an_index_can_serve_and_the_nulls(database):
     ]
 
 
+def test_a_table_is_split_by_a_column_that_no_value_crowds(database):
+    def split_of(columns: str) -> Split | None:
+        return database.even_split(f"(SELECT {columns} FROM claim_transactions) t")
+
+    crowded = "CASE WHEN MOD(txn_id, 4) > 0 THEN 0 ELSE txn_id END AS fleet"
+    assert split_of(f"kind, {crowded}, txn_id * 0.5 AS half, txn_id") == Split("HALF")
+    assert split_of(f"0 AS same, {crowded}") == Split("FLEET")
+    assert split_of("kind") is None
+
+
 def test_wall_times_ignore_the_time_zone_of_the_machine(spark, database):
     sql = "SELECT TIMESTAMP('2024-06-30 23:59:59.999999') AS booked_at FROM sysibm.sysdummy1"
     with machine_zone(spark, "Asia/Tokyo"):
