@@ -21,7 +21,7 @@ from closebook.storage.runs import RunStore
 
 def _store(spark: SparkSession, schema: str, report: str, root: str | None) -> RunStore:
     """A report's store: in ``root``, else the one that its table shows, else in the warehouse."""
-    if root is None and (source := CatalogTable(spark, schema, report).source()):
+    if (source := CatalogTable(spark, schema, report).source()) and root is None:
         root = posixpath.dirname(source)
     warehouse = unquote(spark.conf.get("spark.sql.warehouse.dir"))
     return RunStore(spark, root or f"{warehouse}/closebook/published/{schema}", report, schema)
