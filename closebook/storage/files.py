@@ -12,6 +12,11 @@ def folder_name(text: str) -> str:
     return re.sub(r"[^\w.-]", lambda found: f"~{ord(found[0]):x}~", text, flags=re.ASCII)
 
 
+def glob_escaped(path: str) -> str:
+    """A path as the pattern that matches only itself."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
+
+
 class Folder:
     """A folder on HDFS, an object store or a mounted disk, opened with Spark's own credentials."""
 
@@ -26,7 +31,7 @@ class Folder:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted names, relative to the folder, that match a pattern."""
-        root = re.sub(r"([\\{}\[\]*?])", r"\\\1", self.path)
+        root = glob_escaped(self.path)
         found = self._system.globStatus(self._hadoop_path(f"{root}/{pattern}")) or []
         depth = pattern.count("/") + 1
         return sorted("/".join(item.getPath().toString().split("/")[-depth:]) for item in found)

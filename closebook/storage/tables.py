@@ -10,6 +10,7 @@ from pyspark.sql.types import AtomicType, StructType
 
 from closebook.functions.columns import quote_name
 from closebook.session import ALL_CORES, local_frame, session_settings
+from closebook.storage.files import glob_escaped
 from closebook.storage.register import WRITE_ID, Register, Write
 from closebook.storage.scratch import materialize
 
@@ -24,7 +25,7 @@ def load_folders(spark: SparkSession, reader: DataFrameReader, folders: Sequence
     tasks = str(2 * spark.sparkContext.defaultParallelism)
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
     with session_settings(spark, listing):
-        return reader.load(list(folders))
+        return reader.load(list(map(glob_escaped, folders)))
 
 
 def storable(rows: DataFrame) -> DataFrame:
