@@ -3,10 +3,17 @@
 from collections import Counter
 
 from closebook.llm import queries
+from closebook.llm.conversations import repair_conversations
 from closebook.session import side_by_side
 from tests.faults import losing_shuffles
 from tests.llm.corpus import tally
 
+
+def repairs_in_segments(spark, data_dir: str):
+    turns = queries.read_table(spark, data_dir, "conversations")
+    return repair_conversations(turns, segment_bytes=4000, fan_in=2).report()
+
+
 WITH_SHUFFLES = [
     queries.near_duplicate_groups,
     queries.repeated_words,
@@ -16,6 +23,8 @@ WITH_SHUFFLES = [
     queries.benchmark_overlaps,
     queries.predicted_languages,
     queries.nearest_vectors,
+    queries.quality_verdicts,
+    repairs_in_segments,
 ]
 
 
