@@ -11,6 +11,7 @@ _BLOCKS = """
     section summary table tr ul
 """.split()
 _GAPS = dict.fromkeys(_BLOCKS, "\0") | {"td": " ", "th": " "}
+_GAPS |= {f"/{name}": gap for name, gap in _GAPS.items()}
 
 # The attribute in which an element names another resource.
 _LINK_ATTRIBUTES = {
@@ -52,7 +53,9 @@ def _unescape(text: str) -> str:
 
 
 def _line(text: str) -> str:
-    return " ".join(_unescape(text).split())
+    text = _unescape(text)
+    # The space is the only printable white space, so most lines need not be taken apart.
+    return text.strip() if "  " not in text and text.isprintable() else " ".join(text.split())
 
 
 def _attributes(source: str) -> dict[str, str]:
@@ -66,6 +69,9 @@ def read_page(html: str) -> Page:
     pieces, title, metas, links, anchor_start = [first], None, [], [], None
 
     for raw, raw_attributes, content, tag, attributes, after in zip(*[iter(parts)] * 6):
+        if tag in _GAPS:
+            pieces.append(_GAPS[tag] + after)
+            continue
         name = (tag or raw or "").lower()
         if anchor_start is not None and name in ("a", "/a"):
             anchor, start = anchor_start
@@ -78,7 +84,7 @@ def read_page(html: str) -> Page:
             metas.append(_attributes(attributes))
         elif name == "title" and title is None:
             title = _line(content or "")
-        pieces.append(_GAPS.get(name.removeprefix("/"), "") + after)
+        pieces.append(_GAPS.get(name, "") + after)
 
     lines = [title, *map(_line, filter(None, "".join(pieces).split("\0")))]
     return Page("\n".join(filter(None, lines)), title, metas, links)

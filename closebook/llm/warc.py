@@ -19,9 +19,9 @@ from closebook.operators.skew import shuffle_partitions
 from closebook.storage.scratch import materialize
 from closebook.task_files import create_file, open_file
 
-_END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
-_LINE_BREAK = re.compile(r"\r?\n")
-_FOLD = re.compile(r"\r?\n[ \t]+")
+# Both patterns begin with a fixed character, which lets the search skip ahead to it.
+_END_OF_HEAD = re.compile(rb"\n\r?\n")
+_FOLD = re.compile(r"\n[ \t]+")
 _LENGTH = re.compile(r"[0-9]{1,18}")
 _BATCH_BYTES = 4 << 20
 
@@ -37,11 +37,12 @@ class Message(NamedTuple):
     def parse(cls, content: bytes) -> "Message":
         """Split at the first empty line. Fields keep their order, spelling and repeats."""
         head, *body = _END_OF_HEAD.split(content, maxsplit=1)
+        head = (head.removesuffix(b"\r") if body else head).replace(b"\r\n", b"\n")
         try:
             text = head.decode()
         except UnicodeDecodeError:
             text = head.decode("latin-1")
-        first_line, *lines = _LINE_BREAK.split(_FOLD.sub(" ", text))
+        first_line, *lines = _FOLD.sub(" ", text).split("\n")
         pairs = (line.partition(":") for line in lines if line)
         return cls(first_line, [(n.strip(), v.strip()) for n, _, v in pairs], b"".join(body))
 
