@@ -1,12 +1,14 @@
 """Reading from the catalog, and from a database that lives in the test's own JVM."""
 
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date, datetime
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from closebook import cli, jobs
 from closebook.plans.extracts import snapshot_schema, table_scan
@@ -57,7 +59,10 @@ def test_database_evaluates_the_query_and_keeps_its_types(database, odd_dir):
     assert_same(totals, duck(odd_dir, wanted))
 
 
-@pytest.mark.parametrize("split", [None, Split("claim_id"), Split("claim_id", (10, 40))])
+@pytest.mark.parametrize(
+    "split",
+    [None, Split("claim_id"), Split("claim_id", (10, 40)), Split("claim_id", cuts=[40, 10])],
+)
 def test_no_split_loses_or_doubles_a_row(spark, database, odd_dir, split):
     columns = "txn_id", "claim_id", "amount", "booked_at"
     rows = database.table("app.claim_transactions", split).select(*columns)
@@ -85,6 +90,30 @@ def test_a_table_is_split_by_a_column_that_no_value_crowds(database):
     assert split_of("kind") is None
 
 
+@pytest.mark.parametrize(
+    "key",
+    [
+        "CASE WHEN MOD(txn_id, 100) = 0 THEN txn_id + 900000000000 ELSE txn_id END",
+        "DATE(booked_at)",
+        "booked_at",
+        "CAST('TXN-' || CAST(txn_id AS CHAR(20)) AS VARCHAR(30))",
+    ],
+)
+def test_connections_get_even_shares_of_sparse_ids_dates_times_and_texts(database, key):
+    relation = f"(SELECT {key} AS only_key FROM claim_transactions) t"
+    rows = database.table(relation).select("only_key", F.spark_partition_id()).collect()
+    shares = Counter(connection for _, connection in rows)
+    assert len(shares) == 3 and max(shares.values()) <= len(rows) / 2
+    unsplit = database.query(f"SELECT * FROM {relation}").collect()
+    assert Counter(row[0] for row in rows) == Counter(row[0] for row in unsplit)
+
+
+def test_an_empty_table_is_read_and_a_column_without_order_is_refused(database):
+    assert database.table("(SELECT * FROM claim_transactions WHERE 1 = 0) t").count() == 0
+    with pytest.raises(ValueError, match="cannot split by KIND"):
+        database.table("claim_transactions", Split("kind"))
+
+
 def test_wall_times_ignore_the_time_zone_of_the_machine(spark, database):
     sql = "SELECT TIMESTAMP('2024-06-30 23:59:59.999999') AS booked_at FROM sysibm.sysdummy1"
     with machine_zone(spark, "Asia/Tokyo"):
