@@ -13,6 +13,7 @@ from closebook.llm.arrays import Ragged
 _MU = 0.0085
 
 _ALL_ROWS = range(1 << 31)
+_PROBES_AT_ONCE = 1 << 18
 
 
 def merge_skip(
@@ -52,9 +53,11 @@ class InvertedIndex:
     """For every token, the ascending list of the chosen rows of ``sets`` that hold it."""
 
     def __init__(self, sets: Ragged, chosen: Iterable[int]):
-        chosen = np.fromiter(chosen, np.int64)
-        held = sets.cut(sets.offsets[chosen], sets.offsets[chosen + 1])
-        self._postings = np.sort(held.values << 32 | np.repeat(chosen, held.lengths))
+        chosen = np.fromiter(chosen, np.int32)
+        self._postings = np.concatenate([np.empty(0, np.int64), *map(sets.row, chosen.tolist())])
+        self._postings <<= 32
+        self._postings |= np.repeat(chosen, sets.offsets[chosen + 1] - sets.offsets[chosen])
+        self._postings.sort()
         self._members = memoryview(self._postings.astype(np.int32))
 
     def search(
@@ -66,9 +69,9 @@ class InvertedIndex:
         ones are merged through a heap for the rest of the count, and only the rows that reach it
         are looked up in the long ones, by binary search.
         """
-        heads = tokens << 32
-        starts, ends = np.searchsorted(self._postings, [heads, heads + (1 << 32)])
-        lengths = ends - starts
+        heads = tokens.astype(np.int64) << 32
+        starts = np.searchsorted(self._postings, heads).astype(np.int32)
+        lengths = np.searchsorted(self._postings, heads + (1 << 32)).astype(np.int32) - starts
         filled = np.count_nonzero(lengths)
         if filled < required:
             return []
@@ -76,10 +79,12 @@ class InvertedIndex:
         aside = min(int(required / (_MU * math.log2(lengths.max()) + 1)), required - 1)
         long, short = longest_first[:aside], longest_first[aside:]
 
-        lists = zip(starts[short].tolist(), ends[short].tolist())
+        lists = zip(starts[short].tolist(), (starts[short] + lengths[short]).tolist())
         candidates = list(merge_skip(self._members, lists, required - aside, among))
         rows, counts = np.array(candidates, np.int64).reshape(-1, 2).T
-        probes = heads[long, None] | rows
-        found = self._postings.take(np.searchsorted(self._postings, probes), mode="clip") == probes
-        counts = counts + found.sum(axis=0)
+        step = max(_PROBES_AT_ONCE // max(len(rows), 1), 1)
+        for first in range(0, aside, step):
+            probes = heads[long[first : first + step], None] | rows
+            nearest = self._postings.take(np.searchsorted(self._postings, probes), mode="clip")
+            counts = counts + (nearest == probes).sum(axis=0)
         return [(row, n) for row, n in zip(rows.tolist(), counts.tolist()) if n >= required]

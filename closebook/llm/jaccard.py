@@ -26,14 +26,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.arrays import Ragged, mix, offsets_of, opens_run, ranges
+from closebook.llm.arrays import Ragged, offsets_of, opens_run, ranges
 from closebook.llm.blocks import BLOCK_BYTES, Block, Blocks
 from closebook.llm.census import HOME_BITS, Census, Keys
 from closebook.llm.components import connected_components
 from closebook.llm.divide_skip import InvertedIndex
 from closebook.llm.screen import FACTS, Screen, signatures
+from closebook.llm.shingles import hashed_sets, numbered_sets
 from closebook.llm.tasks import PORTION_BYTES, in_whole_groups, map_batches
-from closebook.llm.words import Words, find_words, hash_runs, hash_words, number_runs, number_values
+from closebook.llm.words import number_values
 from closebook.operators.joins import look_up
 from closebook.operators.skew import shuffle_partitions
 from closebook.storage.scratch import materialize
@@ -64,34 +65,14 @@ class Similarity:
         if self.words < 1 or not 0 < self.percent <= 100:
             raise ValueError("a shingle needs a word, and the percentage is from 1 to 100")
 
-    def _split(self, texts: Ragged) -> tuple[Ragged, Words, Ragged]:
-        """The texts in lower case, their words, and the first word of each shingle."""
-        is_capital = (texts.values >= ord("A")) & (texts.values <= ord("Z"))
-        lowered = Ragged(texts.values | is_capital * np.uint8(0x20), texts.offsets)
-        words = find_words(lowered)
-        lengths = np.diff(words.offsets)
-        counts = np.maximum(lengths - self.words + 1, lengths > 0)
-        return lowered, words, Ragged(ranges(words.offsets[:-1], counts), offsets_of(counts))
-
     def hashed(self, texts: Ragged) -> Keys:
         """Each text's distinct shingles as 64-bit hashes."""
-        lowered, words, firsts = self._split(texts)
-        owners = firsts.owners
-        widths = np.minimum(np.diff(words.offsets), self.words)[owners]
-        hashes = hash_runs(hash_words(lowered, words), firsts.values, widths)
-        tagged = hashes + mix(np.arange(len(texts)))[owners]
-        order = np.argsort(tagged)
-        kept = np.ones(len(order), bool)
-        kept[order[~opens_run(tagged[order])]] = False
-        return Keys(hashes[kept], texts.offsets[owners[kept]], texts.offsets[owners[kept] + 1])
+        sets, bounds = hashed_sets(texts, self.words), texts.offsets
+        return Keys(sets.values, bounds[:-1].repeat(sets.lengths), bounds[1:].repeat(sets.lengths))
 
     def numbered(self, texts: Ragged) -> Ragged:
         """Each text's distinct shingles as numbers that exactly the equal ones share."""
-        lowered, words, firsts = self._split(texts)
-        numbers = number_runs(lowered, words, self.words)[firsts.values]
-        held = np.sort(firsts.owners << 32 | numbers)
-        held = held[opens_run(held)]
-        return Ragged(held & 0xFFFFFFFF, offsets_of(np.bincount(held >> 32, minlength=len(texts))))
+        return numbered_sets(texts, self.words)
 
     def profile(self, block: Block, shingles: Keys, tickets: np.ndarray) -> list:
         """Each row's size, cells and mean level; its signature and text too if it has a cell.
@@ -376,8 +357,8 @@ def group_similar(
     only if no row of its group has one. Null and empty texts stay alone. ``block_bytes`` and
     ``chunk_bytes`` size the tasks' work and never change the result.
 
-    A set is compared whole, so a very long text isn't sliced: a task needs about twenty times the
-    size of the texts that it holds, which are a few at a time.
+    A very long text is read in overlapping slices, and none of it is left out. Its set is compared
+    whole, which takes a task about a hundred bytes for each distinct shingle of that text.
     """
     join = _Join(docs, similarity, block_bytes, chunk_bytes)
     alone = join.profiles.where(F.col("node").isNull()).select("doc_id", "n_shingles", "doc_id")

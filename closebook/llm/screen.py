@@ -16,6 +16,7 @@ from closebook.llm.arrays import Ragged, offsets_of
 FACTS = ["n_shingles", "n_unique", "signature"]
 
 _SHINGLES_PER_WORD = 32
+_FLIPS_AT_ONCE = 1 << 16
 
 
 def signatures(hashes: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> Ragged:
@@ -25,9 +26,11 @@ def signatures(hashes: np.ndarray, owners: np.ndarray, sizes: np.ndarray) -> Rag
     """
     widths = (sizes > 0).astype(np.int64) << np.frexp((sizes - 1) // _SHINGLES_PER_WORD)[1]
     offsets = offsets_of(widths)
-    places = offsets[owners] + ((hashes >> 6).view(np.int64) & widths[owners] - 1)
     words = np.zeros(offsets[-1], np.uint64)
-    np.bitwise_xor.at(words, places, np.uint64(1) << (hashes & 63))
+    for first in range(0, len(hashes), _FLIPS_AT_ONCE):
+        flips, sets = (values[first : first + _FLIPS_AT_ONCE] for values in (hashes, owners))
+        places = offsets[sets] + ((flips >> 6).view(np.int64) & widths[sets] - 1)
+        np.bitwise_xor.at(words, places, np.uint64(1) << (flips & 63))
     return Ragged(words, offsets)
 
 
