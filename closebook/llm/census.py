@@ -1,10 +1,15 @@
 """Tell every block which of its hashed keys occur elsewhere, and where they can meet.
 
-Each block counts its own keys and sends each distinct one once, to the shard that owns it, so a key
-in a third of all documents costs its shard one entry per block. The shard merges the counts and
-answers every entry with a *ticket*. Both the number of blocks and of shards grow with the corpus,
-and nothing is collected or broadcast. An entry is five bytes, and those from one block to one shard
-share a row; beyond some terabytes, a row seldom has more than one.
+Each block counts its own keys and sends each distinct one once, to the shard that owns it. The
+shard merges the counts and answers every entry with a *ticket*. Both the number of blocks and of
+shards grow with the corpus, and nothing is collected or broadcast. An entry is five bytes, and
+those from one block to one shard share a row.
+
+With very many shards such a row would hold a single entry, and a key in a third of all documents
+would bring its shard a row from every block. So then the entries go by way of *relays*. A relay
+serves as many blocks as shards, the square root of all shards, and so gets about one block's worth
+of entries. It adds up their counts, passes them on, and hands the tickets back. Rows stay full, an
+entry is nine bytes on the first hop and eight on the second, and the tickets are the same.
 
 A ticket is 0 for a key that occurs once. Otherwise it holds the key's *level*, the base-2
 logarithm of its count rounded up, above a hash of its *home*, the first small region of a block
@@ -21,6 +26,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from closebook.llm.arrays import Ragged, mix, offsets_of, opens_run, portions, run_bounds
 from closebook.llm.blocks import Block, Blocks
@@ -28,7 +34,12 @@ from closebook.llm.tasks import map_numbered
 
 HOME_BITS = 27
 
+# With more shards than this, half-empty rows cost more than a second hop.
+DIRECT_SHARDS = 1 << 15
+
 _REGIONS = 256
+_ASKED = "lot int, sender int, keys binary, repeats binary, regions binary"
+_ANSWERED = "sender int, lot int, tickets binary"
 
 
 class Keys(NamedTuple):
@@ -81,52 +92,107 @@ def _tickets(totals: np.ndarray, homes: np.ndarray) -> np.ndarray:
     return tickets
 
 
+def _spread_tickets(entries: _Distinct, answers: pa.Table) -> np.ndarray:
+    tickets = Ragged.from_arrow(answers.sort_by("lot")["tickets"], np.uint32).values
+    if len(tickets) != len(entries.values):
+        raise RuntimeError("the documents changed between two passes over them")
+    return entries.spread(tickets)
+
+
+class _Hop(NamedTuple):
+    """Rows from senders that each speak for so many ``blocks``, to lots of so many ``shards``."""
+
+    blocks: int
+    shards: int
+
+    def _types(self) -> dict[str, np.dtype]:
+        limits = {"keys": self.shards << 32, "repeats": 1 << 32, "regions": self.blocks * _REGIONS}
+        return {name: np.min_scalar_type(limit - 1) for name, limit in limits.items()}
+
+    def pack(self, sender: int, entries: np.ndarray, counts: np.ndarray, homes: np.ndarray) -> list:
+        """A row for each lot of some ascending entries, whose homes are regions of the sender."""
+        lots = entries // (self.shards << 32)
+        firsts, sizes = run_bounds(opens_run(lots))
+        # A count that fills 32 bits has the highest level already.
+        fields = entries - lots * (self.shards << 32), counts.clip(max=1 << 32) - 1, homes
+        typed = (field.astype(kind) for field, kind in zip(fields, self._types().values()))
+        packed = (Ragged(field, offsets_of(sizes)).to_arrow() for field in typed)
+        return [lots[firsts], np.full(len(firsts), sender), *packed]
+
+    def unpack(self, rows: pa.Table) -> tuple[Ragged, np.ndarray, np.ndarray]:
+        """Each row's keys within its lot, and all their counts and places."""
+        keys, repeats, regions = (Ragged.from_arrow(rows[c], t) for c, t in self._types().items())
+        senders = np.repeat(rows["sender"].to_numpy().astype(np.int64), keys.lengths)
+        places = senders * (self.blocks * _REGIONS) + regions.values
+        return keys, repeats.values.astype(np.int64) + 1, places
+
+
 class Census(NamedTuple):
-    """How to make the keys of some texts, the text bytes per shard, and how a shard merges."""
+    """How to make the keys of some texts, the text bytes per shard, and how a shard merges.
+
+    Relays are used beyond ``direct_shards``, which never changes a ticket.
+    """
 
     keys_of: Callable[[Ragged], Keys]
     bytes_per_shard: int
     merge: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple] = merge_exactly
+    direct_shards: int = DIRECT_SHARDS
+
+    def _ask_shards(self, asked: DataFrame, hop: _Hop, shards: int) -> DataFrame:
+        def answer(_: int, rows: pa.Table) -> list:
+            keys, counts, places = hop.unpack(rows)
+            tickets = Ragged(_tickets(*self.merge(keys.values, counts, places)), keys.offsets)
+            return [rows["sender"], rows["lot"], tickets.to_arrow()]
+
+        return map_numbered([asked], "lot", shards, answer, _ANSWERED)
+
+    def _ask_relays(self, asked: DataFrame, hop: _Hop, shards: int, blocks: int) -> DataFrame:
+        width, onward = hop.shards, _Hop(hop.shards, 1)
+        lots = math.ceil(shards / width)
+        relays = math.ceil(blocks / width) * lots
+
+        def pass_on(relay: int, rows: pa.Table) -> list:
+            (sender, lot), (keys, counts, places) = divmod(relay, lots), hop.unpack(rows)
+            distinct = _Distinct(keys.values)
+            entries = distinct.values + np.uint64(lot * width << 32)
+            homes = distinct.reduce(np.minimum, places) % (width * _REGIONS)
+            return onward.pack(sender, entries, distinct.reduce(np.add, counts), homes)
+
+        def hand_back(_: int, rows: pa.Table, answers: pa.Table) -> list:
+            keys = hop.unpack(rows)[0]
+            tickets = Ragged(_spread_tickets(_Distinct(keys.values), answers), keys.offsets)
+            return [rows["sender"], rows["lot"], tickets.to_arrow()]
+
+        asked = asked.withColumn("relay", F.expr(f"int(sender div {width} * {lots} + lot)"))
+        merged = map_numbered([asked], "relay", relays, pass_on, _ASKED)
+        answers = self._ask_shards(merged, onward, shards)
+        answers = answers.withColumn("relay", F.expr(f"int(sender * {lots} + lot div {width})"))
+        return map_numbered([asked, answers], "relay", relays, hand_back, _ANSWERED)
 
     def run(self, blocks: Blocks, work: Callable, schema: str) -> DataFrame:
         """The columns that ``work(block, keys, tickets)`` gives for every block."""
         shards = max(math.ceil(blocks.text_bytes / self.bytes_per_shard), 1)
+        hop = _Hop(1, 1 if shards <= self.direct_shards else math.isqrt(shards - 1) + 1)
 
-        def entries_of(block: Block) -> tuple[Keys, _Distinct]:
+        def entries_of(keys: Keys) -> _Distinct:
             """An entry is a shard above the 32 bits that name a key within it."""
-            keys = keys_in_portions(block.texts, self.keys_of)
-            shard = (keys.hashes >> 32) * shards >> 32
-            return keys, _Distinct(shard << 32 | keys.hashes & 0xFFFFFFFF)
+            return _Distinct((keys.hashes >> 32) * shards >> 32 << 32 | keys.hashes & 0xFFFFFFFF)
 
         def summarise(block: Block) -> list:
-            keys, entries = entries_of(block)
-            regions = keys.starts * _REGIONS // max(len(block.texts.values), 1)
-            firsts, sizes = run_bounds(opens_run(entries.values >> 32))
-            fields = (
-                entries.values.astype(np.uint32),
-                entries.counts.astype(np.uint32) - 1,
-                entries.reduce(np.minimum, regions.astype(np.uint8)),
-            )
-            packed = (Ragged(field, offsets_of(sizes)).to_arrow() for field in fields)
-            return [entries.values[firsts] >> 32, np.full(len(firsts), block.number), *packed]
-
-        def answer(_: int, asked: pa.Table) -> list:
-            keys, repeats = (Ragged.from_arrow(asked[c], np.uint32) for c in ("keys", "repeats"))
-            senders = np.repeat(asked["block"].to_numpy().astype(np.int64), keys.lengths)
-            places = senders * _REGIONS + Ragged.from_arrow(asked["regions"]).values
-            merged = self.merge(keys.values, repeats.values.astype(np.int64) + 1, places)
-            tickets = Ragged(_tickets(*merged), keys.offsets)
-            return [asked["block"], asked["shard"], tickets.to_arrow()]
+            keys = keys_in_portions(block.texts, self.keys_of)
+            regions = (keys.starts * _REGIONS // max(len(block.texts.values), 1)).astype(np.uint8)
+            entries = entries_of(keys)
+            del keys
+            homes = entries.reduce(np.minimum, regions)
+            return hop.pack(block.number, entries.values, entries.counts, homes)
 
         def with_tickets(block: Block, answers: pa.Table) -> list:
-            keys, entries = entries_of(block)
-            tickets = Ragged.from_arrow(answers.sort_by("shard")["tickets"], np.uint32).values
-            if len(tickets) != len(entries.values):
-                raise RuntimeError("the documents changed between two passes over them")
-            return work(block, keys, entries.spread(tickets))
-
-        summary = "shard int, block int, keys binary, repeats binary, regions binary"
-        asked = blocks.map(summarise, summary)
-        reply = "block int, shard int, tickets binary"
-        answers = map_numbered([asked], "shard", shards, answer, reply)
-        return blocks.map(with_tickets, schema, answers)
+            keys = keys_in_portions(block.texts, self.keys_of)
+            return work(block, keys, _spread_tickets(entries_of(keys), answers))
+
+        asked = blocks.map(summarise, _ASKED)
+        if hop.shards == 1:
+            answers = self._ask_shards(asked, hop, shards)
+        else:
+            answers = self._ask_relays(asked, hop, shards, blocks.count)
+        return blocks.map(with_tickets, schema, answers.withColumnRenamed("sender", "block"))
