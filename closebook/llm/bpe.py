@@ -28,6 +28,9 @@ _PIECES = regex.compile(
 _IDS_AT_ONCE = 1024
 _PORTION_BYTES = 2 << 20
 
+# Every core of an executor holds these words and a transducer's tables, outside the JVM's heap.
+_WORDS_REMEMBERED = 170_000
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -58,7 +61,7 @@ class _Codec:
         def encode_chunk(chunk: bytes) -> bytes:
             return b"".join([encode_piece(p.encode()) for p in _PIECES.findall(chunk.decode())])
 
-        return ChunkEncoder(partial(map, encode_chunk))
+        return ChunkEncoder(partial(map, encode_chunk), _WORDS_REMEMBERED)
 
     def decode(self, ids: Ragged) -> list[str]:
         decoder, texts = StreamDecoder(self._tokens), []

@@ -53,12 +53,14 @@ def _chunk_bounds(texts: Ragged) -> np.ndarray:
 class ChunkEncoder:
     """Encodes texts through a function from chunks to their ids as bytes.
 
-    It remembers a bounded number of short chunks: the first it meets, among which the frequent
+    It keeps at most ``remembered`` short chunks: the first it meets, among which the frequent
     ones are.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[bytes]], Iterable[bytes]]):
-        self._encode_chunks = encode_chunks
+    def __init__(
+        self, encode_chunks: Callable[[list[bytes]], Iterable[bytes]], remembered: int = _REMEMBERED
+    ):
+        self._encode_chunks, self._remembered = encode_chunks, remembered
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -73,7 +75,7 @@ class ChunkEncoder:
         encoded = self._encode_chunks(distinct[unknown].tolist())
         ids[unknown] = np.fromiter(encoded, object, len(unknown))
         short = pc.binary_length(coded.dictionary).to_numpy()[unknown] <= _LONGEST_REMEMBERED
-        learnt = unknown[short][: _REMEMBERED - len(self._known)]
+        learnt = unknown[short][: self._remembered - len(self._known)]
         self._known.update(zip(distinct[learnt], ids[learnt]))
 
         by_chunk = Ragged.from_arrow(pa.array(ids, pa.large_binary()).take(coded.indices), ID_TYPE)

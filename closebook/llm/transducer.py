@@ -12,6 +12,7 @@ from itertools import pairwise, repeat
 _ID_BYTES = 4
 _BYTES = [bytes([value]) for value in range(256)]
 _NO_MERGE = 1 << 32
+_RECENT = 1 << 14
 
 # For a lead byte of UTF-8: how many bytes follow, and the range of the first of them.
 _CONTINUATION = range(0x80, 0xC0)
@@ -34,7 +35,7 @@ class Transducer:
     Transitions are built when first taken. At ``most_transitions`` the table starts afresh.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], most_transitions: int = 600_000):
+    def __init__(self, ranks: Mapping[bytes, int], most_transitions: int = 170_000):
         if not all(byte in ranks for byte in _BYTES):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self._ranks = ranks
@@ -42,9 +43,9 @@ class Transducer:
         self._longest = max(map(len, ranks))
         self._most_transitions = most_transitions
         self._transitions: dict[bytes, tuple[bytes, int]] = {}
-        self._may_follow = lru_cache(1 << 16)(self._may_follow)
-        self._path = lru_cache(1 << 16)(self._path)
-        self._output = lru_cache(1 << 16)(self._output)
+        self._may_follow = lru_cache(_RECENT)(self._may_follow)
+        self._path = lru_cache(_RECENT)(self._path)
+        self._output = lru_cache(_RECENT)(self._output)
 
     def _may_follow(self, before: bytes, token: bytes) -> bool:
         """Whether the merges, lowest rank first, make just these two tokens of their bytes."""
