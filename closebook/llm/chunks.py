@@ -12,14 +12,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from closebook.llm.arrays import Ragged
-from closebook.llm.words import is_space
+from closebook.llm.words import Words, hash_words, is_space
 
 # Ids are little-endian unsigned 32-bit integers wherever they are held as bytes.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED = 400_000
+# Every core of an executor holds this many bytes of known chunks, outside the JVM's heap.
+_ROOM = 32 << 20
 _LONGEST_REMEMBERED = 32
 
+# A known chunk has two bounds, and an index entry: the upper half of its hash above its place.
+_ENTRY_BYTES = 16
+_MARK = np.uint64(0xFFFFFFFF << 32)
+
 # The UTF-8 lead bytes with which white space beyond ASCII can begin.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -50,33 +55,65 @@ def _chunk_bounds(texts: Ragged) -> np.ndarray:
     return np.flatnonzero(cuts.view(bool))
 
 
+def _marks(chunks: Ragged) -> np.ndarray:
+    starts = chunks.offsets[:-1]
+    ends = starts + chunks.lengths.clip(max=_LONGEST_REMEMBERED)
+    return hash_words(chunks, Words(starts, ends, np.arange(len(chunks) + 1))) & _MARK
+
+
 class ChunkEncoder:
     """Encodes texts through a function from chunks to their ids as bytes.
 
-    It keeps at most ``remembered`` short chunks: the first it meets, among which the frequent
-    ones are.
+    It keeps short chunks and their ids in ``room`` bytes: the first it meets, among which the
+    frequent ones are. They lie in flat arrays, which take a third of a dictionary's memory. A hash
+    only says where to look, and the chunk found there is compared in full.
     """
 
-    def __init__(
-        self, encode_chunks: Callable[[list[bytes]], Iterable[bytes]], remembered: int = _REMEMBERED
-    ):
-        self._encode_chunks, self._remembered = encode_chunks, remembered
-        self._known: dict[bytes, bytes] = {}
+    def __init__(self, encode_chunks: Callable[[list[bytes]], Iterable[bytes]], room: int = _ROOM):
+        self._encode_chunks, self._room = encode_chunks, room
+        # Chunks and their ids alternate. The first is the empty chunk, at which every search ends.
+        self._content = np.empty(room, np.uint8)
+        self._bounds = np.zeros(3, np.int32)
+        self._index = np.array([_MARK])
+
+    def _known(self, places: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._content)]
+        known = pa.Array.from_buffers(pa.binary(), len(self._bounds) - 1, buffers)
+        return known.take(places).cast(pa.large_binary())
+
+    def _remember(self, chunks: pa.Array, ids: pa.Array, marks: np.ndarray) -> None:
+        sizes = pc.add(pc.binary_length(chunks), pc.binary_length(ids)).to_numpy() + _ENTRY_BYTES
+        if not (count := int(np.searchsorted(np.cumsum(sizes), self._room, "right"))):
+            return
+        self._room -= int(sizes[:count].sum())
+        order = np.argsort(marks[:count])
+        in_turn = np.column_stack([order, order + len(chunks)]).ravel()
+        added = Ragged.from_arrow(pa.concat_arrays([chunks, ids]).take(in_turn))
+        end = int(self._bounds[-1])
+        entries = marks[order] | (len(self._bounds) - 1 + 2 * np.arange(count, dtype=np.uint64))
+        self._content[end : end + len(added.values)] = added.values
+        self._bounds = np.concatenate([self._bounds, end + added.offsets[1:]], dtype=np.int32)
+        self._index = np.insert(self._index, np.searchsorted(self._index, entries), entries)
+
+    def _ids(self, chunks: pa.Array) -> pa.Array:
+        content = Ragged.from_arrow(chunks)
+        marks = _marks(content)
+        entries = self._index[np.searchsorted(self._index, marks)]
+        places = entries & ~_MARK
+        unknown = pc.not_equal(self._known(places), chunks)
+        asked = chunks.filter(unknown).to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(list(self._encode_chunks(asked)), pa.large_binary())
+        ids = pc.replace_with_mask(self._known(places + 1), unknown, encoded)
+
+        new = (entries & _MARK != marks) & (content.lengths <= _LONGEST_REMEMBERED)
+        self._remember(chunks.filter(new), ids.filter(new), marks[new])
+        return ids
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. A null has none."""
         content = Ragged.from_arrow(texts)
         bounds = _chunk_bounds(content)
         coded = pc.dictionary_encode(Ragged(content.values, bounds).to_arrow())
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-
-        ids = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        (unknown,) = (~ids.astype(bool)).nonzero()
-        encoded = self._encode_chunks(distinct[unknown].tolist())
-        ids[unknown] = np.fromiter(encoded, object, len(unknown))
-        short = pc.binary_length(coded.dictionary).to_numpy()[unknown] <= _LONGEST_REMEMBERED
-        learnt = unknown[short][: self._remembered - len(self._known)]
-        self._known.update(zip(distinct[learnt], ids[learnt]))
-
-        by_chunk = Ragged.from_arrow(pa.array(ids, pa.large_binary()).take(coded.indices), ID_TYPE)
+        ids = self._ids(coded.dictionary.cast(pa.large_binary()))
+        by_chunk = Ragged.from_arrow(ids.take(coded.indices), ID_TYPE)
         return Ragged(by_chunk.values, by_chunk.offsets[np.searchsorted(bounds, content.offsets)])

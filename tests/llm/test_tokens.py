@@ -100,6 +100,39 @@ def test_a_word_is_encoded_once_whatever_its_script_or_punctuation():
     assert sorted(asked) == [" word", " мир", ",", "."]
 
 
+def spelling_encoder(asked: list[bytes], room: int) -> ChunkEncoder:
+    """Gives a chunk's bytes as its ids, and notes the chunks that it had to encode."""
+
+    def encode_chunks(chunks: list[bytes]) -> list[bytes]:
+        asked.extend(chunks)
+        return [as_bytes(list(chunk)) for chunk in chunks]
+
+    return ChunkEncoder(encode_chunks, room)
+
+
+@pytest.mark.parametrize("room", [0, 300, 1 << 20])
+@pytest.mark.parametrize("hashes", [None, 1, 5], ids=["own", "one", "five"])
+def test_neither_a_full_memory_nor_equal_hashes_change_the_ids(monkeypatch, room, hashes):
+    def few_hashes(texts, words) -> np.ndarray:
+        return ~((words.ends - words.starts) % hashes << 32).astype(np.uint64)
+
+    if hashes:
+        monkeypatch.setattr("closebook.llm.chunks.hash_words", few_hashes)
+    encoder, texts = spelling_encoder([], room), awkward_texts()
+    for some in ([], [None], texts[:200], texts[100:], texts):
+        found = encoder.encode(pa.array(some, pa.string()))
+        spelt = [bytes(found.row(row).tolist()).decode() for row in range(len(found))]
+        assert spelt == [text or "" for text in some]
+
+
+def test_words_are_remembered_across_portions_until_the_room_is_used():
+    asked, words = [], [f" {number:04d}".encode() for number in range(1000)]
+    encoder = spelling_encoder(asked, room=600 * (5 + 20 + 16))
+    for some in (words[:400], words[200:], words):
+        encoder.encode(pa.array([b"".join(some)]))
+    assert asked == words + words[600:]
+
+
 def test_tables_encode_like_tiktoken_and_decode_again(spark, encoding, tokenizer_dir):
     vocabulary = bpe.Vocabulary.load(spark, queries.RANK_FILE, str(tokenizer_dir))
     rows = [*enumerate(awkward_texts()), (None, "twice"), (None, "twice")]
