@@ -4,6 +4,9 @@ The vectors are put on an integer grid. Every task sums their outer products wit
 Spark adds the tasks' sums, so the fit doesn't depend on the partitioning, on the order of the rows
 or on how far their mean is from 0. No vector is shuffled. The driver gets one square matrix of the
 vectors' width, and hands the primes and roots of ``spectrum`` out to tasks again.
+
+Exact sums can also be stored, added and taken away. So a growing corpus is refitted from the
+``moment_table`` of each batch, without reading any vector again.
 """
 
 from collections.abc import Iterator
@@ -55,18 +58,37 @@ def _moments_of_task(batches: Iterator[pa.RecordBatch], scale: int) -> Iterator[
         yield [rows, columns, np.full(len(rows), shift), limbs.astype(np.int64)]
 
 
-def exact_moments(rows: DataFrame, scale: int) -> np.ndarray:
-    """The sum of the outer products of ``(1, x)``, whose first row is the count and the sums."""
+def _summed(limbs: DataFrame) -> DataFrame:
+    total = F.sum(F.col("limb").cast("decimal(38,0)")).alias("limb")
+    return limbs.groupBy("scale", "one", "other", "shift").agg(total)
+
+
+def moment_table(rows: DataFrame, scale: int = 1024, removed: bool = False) -> DataFrame:
+    """All that a fit needs of some rows, in a table whose size follows only the vectors' width.
+
+    It holds the sum of the outer products of ``(1, x)``. The union of several such tables stands
+    for all their rows, less those of the tables that were made as ``removed``. Rows take part as in
+    ``fit_whitening``, and without any the table is empty.
+    """
+    if scale < 1:
+        raise ValueError("the scale must be at least 1")
     partial_sums = map_batches(
         _usable(rows).select("embedding"),
         partial(_moments_of_task, scale=scale),
         "one int, other int, shift int, limb long",
     )
-    limb = F.sum(F.col("limb").cast("decimal(38,0)"))
-    sums = partial_sums.groupBy("one", "other", "shift").agg(limb).toArrow()
+    limb = -F.col("limb") if removed else F.col("limb")
+    return _summed(partial_sums.withColumns({"scale": F.lit(scale).cast("long"), "limb": limb}))
+
+
+def _moment_matrix(table: DataFrame, scale: int) -> np.ndarray:
+    """The sums of a moment table as a matrix, whose first row is the count and the sums."""
+    sums = _summed(table).toArrow()
+    if others := set(sums["scale"].unique().to_pylist()) - {scale}:
+        raise ValueError(f"moments on the scales {sorted(others)} cannot be fitted on {scale}")
     size = sums["other"].to_numpy().max(initial=0) + 1
     upper = np.zeros((size, size), object)
-    for one, other, shift, total in zip(*(column.to_pylist() for column in sums.columns)):
+    for one, other, shift, total in zip(*(column.to_pylist() for column in sums.columns[1:])):
         upper[one, other] += int(total) << shift
     return upper + np.triu(upper, 1).T
 
@@ -130,12 +152,23 @@ def fit_whitening(rows: DataFrame, components: int = 8, scale: int = 1024) -> Wh
     can't be whitened, so there are fewer components if the vectors span less: none for an empty
     table, or for one of equal vectors.
     """
-    if components < 1 or scale < 1:
-        raise ValueError("components and scale must be at least 1")
-    moments = exact_moments(rows, scale)
+    return fit_to_moments(moment_table(rows, scale), components, scale)
+
+
+def fit_to_moments(table: DataFrame, components: int = 8, scale: int = 1024) -> Whitening:
+    """Exactly the fit to the rows that a union of ``moment_table`` results stands for.
+
+    Its width is that of the widest vector ever added. Removing rows that were never added is
+    refused if it leaves a negative count, or a dimension with a negative variance.
+    """
+    if components < 1:
+        raise ValueError("there must be at least 1 component")
+    moments = _moment_matrix(table, scale)
     count, sums = moments[0, 0], moments[0, 1:]
     scatter = count * moments[1:, 1:] - np.outer(sums, sums)
-    found = leading_eigenpairs(scatter, components, partial(map_in_tasks, rows.sparkSession))
+    if min([count, *scatter.diagonal()]) < 0:
+        raise ValueError("rows have been removed from these moments that were never added")
+    found = leading_eigenpairs(scatter, components, partial(map_in_tasks, table.sparkSession))
     return Whitening(scale, count, sums, sum(scatter.diagonal()), tuple(found))
 
 

@@ -10,7 +10,13 @@ from hypothesis import strategies as st
 
 from closebook.llm import queries
 from closebook.llm.spectrum import characteristic_polynomial, leading_eigenpairs, roots_above
-from closebook.llm.whitening import fit_whitening, identity_error, whiten
+from closebook.llm.whitening import (
+    fit_to_moments,
+    fit_whitening,
+    identity_error,
+    moment_table,
+    whiten,
+)
 from closebook.session import side_by_side
 from tests.llm.corpus import frame, with_clashing_columns
 
@@ -126,6 +132,28 @@ def test_hard_spectra_are_whitened_all_the_same(spark):
     side_by_side(spark, check, cases)
 
 
+def test_stored_moments_of_batches_give_the_very_same_fit(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    narrow, wide, huge = (
+        frame(spark, list(enumerate((size * rng.normal(size=(30, width))).tolist())), EMBEDDINGS)
+        for size, width in ((1, 3), (1, 5), (1e30, 5))
+    )
+    batches = [moment_table(rows) for rows in (narrow, wide.union(huge), wide.limit(0))]
+    for table in (*batches, moment_table(huge, removed=True)):
+        table.write.parquet(str(tmp_path), "append")
+    stored = spark.read.parquet(str(tmp_path))
+
+    refit, direct = (
+        (model.count, model.trace, list(model.sums), [(e, list(v)) for e, v in model.components])
+        for model in (fit_to_moments(stored), fit_whitening(narrow.union(wide)))
+    )
+    assert refit == direct and len(refit[-1]) == 5
+    with pytest.raises(ValueError, match="scales"):
+        fit_to_moments(stored.union(moment_table(wide, scale=256)))
+    with pytest.raises(ValueError, match="never added"):
+        fit_to_moments(stored.union(moment_table(huge, removed=True)))
+
+
 def test_a_deviation_beyond_a_long_stays_exact(spark, tmp_path):
     rows = frame(spark, [(1, [0.0]), (2, [2.0**30])], EMBEDDINGS)
     rows.write.parquet(f"{tmp_path}/wide/embeddings.parquet")
