@@ -12,7 +12,8 @@ A rule rejects a text in which something takes too large a share. What is too la
    certified at once, so that choice keeps the guarantee.
 
 Texts are reduced to counts per stratum and rung before they meet, so a stratum may be of any size,
-and the strata stay in the cluster, so there may be any number of them.
+and the strata stay in the cluster, so there may be any number of them. The guarantee lasts only
+while texts are drawn like the labelled ones; ``audit`` tells from fresh labels whether it holds.
 """
 
 from collections.abc import Iterator, Sequence
@@ -31,7 +32,7 @@ from closebook.functions.columns import quote_name
 from closebook.llm.binomial import lower_tail, upper_bound
 from closebook.llm.columns import packed, select_with, unpacked
 from closebook.llm.signals import COUNTS, count_signals
-from closebook.llm.tasks import map_batches
+from closebook.llm.tasks import map_batches, with_computed
 from closebook.operators.joins import look_up
 from closebook.storage.scratch import materialize
 
@@ -223,6 +224,49 @@ def judge(measured: DataFrame, cutoffs: DataFrame, by: Sequence[str] = ("lang",)
     return select_with(judged, unpacked("row", measured.columns), added)
 
 
+def audit(
+    measured: DataFrame,
+    cutoffs: DataFrame,
+    labels: DataFrame,
+    by: Sequence[str] = ("lang",),
+    risk: Risk = Risk(),
+) -> DataFrame:
+    """Hold cutoffs against labels that they weren't chosen on, such as those of a later crawl.
+
+    Each ``stratum`` with labelled texts gets the four counts of a ``Choice``, and exact bounds
+    ``risk_low`` and ``risk_high`` on its false rejection, which hold for all strata at once. Its
+    ``guarantee`` is ``confirmed`` or ``breached`` if both lie on one side of the limit, and else
+    ``open``. Texts and labels count as in ``calibrate``; a stratum without cutoffs rejects nothing.
+    """
+    texts = materialize(_labelled_texts(measured, labels, by))
+    good, rejected = F.col("good"), reduce(or_, _exceeds(F.col("cutoffs")).values())
+    counts = materialize(
+        look_up(texts, cutoffs.select("stratum", "cutoffs"), "stratum", "text_hash")
+        .groupBy("stratum")
+        .agg(
+            F.count_if(good).alias("n_good"),
+            F.count_if(~good).alias("n_bad"),
+            F.count_if(good & rejected).alias("good_rejected"),
+            F.count_if(~good & rejected).alias("bad_rejected"),
+        )
+    )
+    doubt = (1 - risk.confidence) / (2 * max(counts.count(), 1))
+
+    def bounds(tallies: pa.Array) -> list:
+        pairs = tallies.to_pylist()
+        lows = [1 - upper_bound(total - lost, total, doubt) for lost, total in pairs]
+        return [lows, [upper_bound(lost, total, doubt) for lost, total in pairs]]
+
+    tallies = F.array("good_rejected", "n_good")
+    guarantee = (
+        F.when(F.col("risk_high") <= risk.false_rejection, "confirmed")
+        .when(F.col("risk_low") > risk.false_rejection, "breached")
+        .otherwise("open")
+    )
+    bounded = with_computed(counts, tallies, bounds, "risk_low double, risk_high double")
+    return bounded.withColumn("guarantee", guarantee)
+
+
 def keep_good(
     docs: DataFrame, labels: DataFrame, by: Sequence[str] = ("lang",), risk: Risk = Risk()
 ) -> DataFrame:

@@ -13,8 +13,9 @@ from hypothesis import strategies as st
 
 from closebook.llm import queries
 from closebook.llm.binomial import lower_tail, upper_bound
-from closebook.llm.quality import Risk, calibrate, judge, keep_good, measure
+from closebook.llm.quality import Risk, audit, calibrate, judge, keep_good, measure
 from closebook.llm.signals import COUNTS, count_signals
+from closebook.storage.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, frame, prose, tally, with_clashing_columns, words_of
 
 DOCUMENTS = "doc_id long, text string, lang string"
@@ -109,6 +110,40 @@ def test_each_stratum_gets_its_own_cutoffs(spark, tables, as_if_large):
     assert all(row.kept != bool(row.failed_rules) for row in verdicts)
 
 
+def test_an_audit_tells_the_stratum_whose_good_texts_have_changed(spark, tables):
+    earlier, rng = measure(frame(spark, tables[0], DOCUMENTS)), random.Random(13)
+    cutoffs = calibrate(earlier, frame(spark, tables[1], LABELS))
+    kinds = [("en", " ")] * 160 + [("en", "## ")] * 40 + [("code", "<> ")] * 200
+    kinds += [(None, " ")] * 10 + [("new", "## ")] * 10
+    docs = [(n, prose(rng, 60).replace(" ", gap), lang) for n, (lang, gap) in enumerate(kinds)]
+    odd = [*docs[:5], (900, None, "en"), (901, "", "en"), (None, docs[0][1], "unlabelled")]
+    later = measure(with_clashing_columns(frame(spark, docs + odd, DOCUMENTS)))
+    labels = frame(spark, [(n, 1) for n in (*range(1000), None)], LABELS)
+
+    rows = {row.stratum: row for row in audit(later, cutoffs, labels).collect()}
+    assert {name: (r.n_good, r.good_rejected, r.guarantee) for name, r in rows.items()} == {
+        '["en"]': (200, 40, "breached"),
+        '["code"]': (200, 0, "confirmed"),
+        "[null]": (10, 0, "open"),
+        '["new"]': (10, 0, "open"),
+    }
+    drifted, doubt = rows['["en"]'], pytest.approx(0.05 / 8)
+    assert lower_tail(40, 200, drifted.risk_high) == doubt
+    assert 1 - lower_tail(39, 200, drifted.risk_low) == doubt
+    assert audit(later, cutoffs, labels.limit(0)).collect() == []
+
+
+def test_cutoffs_hold_on_texts_whose_labels_they_never_saw(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    docs, labels = (queries.read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    measured, unseen = materialize(measure(docs).drop("text")), "pmod(text_hash, 5) = 0"
+    cutoffs = calibrate(measured.where(f"NOT {unseen}"), labels)
+    found = audit(measured.where(unseen), cutoffs, labels).toPandas()
+    assert "breached" not in set(found.guarantee)
+    assert found.good_rejected.sum() < 0.05 * found.n_good.sum()
+    assert found.bad_rejected.sum() > 0.8 * found.n_bad.sum()
+
+
 def test_copies_of_a_text_are_no_further_evidence(spark, tables):
     few = tables[0][:30] + tables[0][300:305]
     docs = [(n, text, lang) for n, (_, text, lang) in enumerate(few * 30)]
