@@ -55,18 +55,26 @@ def workbook_export(
     expected_runs: Sequence[date] = (date(2025, 2, 1),),
     catalog_schema: str | None = None,
     refuse_surplus_parts: bool = False,
+    keep_part_count: bool = False,
 ) -> DataFrame:
     """Write the workbooks of all monthly payment runs, and return each file's control totals.
 
     A run in ``expected_runs`` gets a workbook even if it has no payments. ``WorkbookStore`` tells
-    how the last two settings keep readers from the parts that a smaller rerun no longer needs.
+    how the last three settings keep readers from the parts that a smaller rerun no longer needs.
     """
     payments = load_table(spark, data_dir, "payments")
     reported = thinned(payments, "payment_id", "paid_at", "customer_id", "amount", "status")
     rows = assign_runs(reported, "paid_at", [MONTHLY]).drop("schedule_type")
     root = f"{output_folder(spark, out_dir)}/workbooks"
-    for_readers = {"catalog_schema": catalog_schema, "refuse_surplus_parts": refuse_surplus_parts}
-    store = WorkbookStore(spark, root, PAYMENT, rows_per_file=rows_per_file, **for_readers)
+    store = WorkbookStore(
+        spark,
+        root,
+        PAYMENT,
+        rows_per_file=rows_per_file,
+        catalog_schema=catalog_schema,
+        refuse_surplus_parts=refuse_surplus_parts,
+        keep_part_count=keep_part_count,
+    )
     runs = store.write_runs(rows, MONTHLY, ["paid_at", "payment_id"], expected_runs, distinct=True)
     return control_totals(store.read(runs), store.prefix)
 

@@ -52,7 +52,8 @@ class Settings:
 
     Templates run in ``database`` if there is one, and otherwise on the tables in ``data_dir``.
     ``recipients`` is one address or a list, and defaults to the table ``report_settings``.
-    Workbooks go to ``report_dir``, by default ``<out_dir>/<environment>/workbooks``, and
+    Workbooks go to ``report_dir``, by default ``<out_dir>/<environment>/workbooks``.
+    ``keep_part_count`` spreads a smaller rerun over all the files that its run has, and
     ``refuse_surplus_parts`` fails a rerun that would leave stale ones there. Jobs publish their
     current rows as tables of ``catalog_schema``, if there is one.
     """
@@ -67,6 +68,7 @@ class Settings:
     database: DatabaseSettings | None = None
     catalog_schema: str | None = None
     refuse_surplus_parts: bool = False
+    keep_part_count: bool = False
 
     def __post_init__(self):
         if not self.out_dir:
@@ -119,4 +121,5 @@ class Settings:
             splits=self.database.splits if self.database else None,
             catalog_schema=self.catalog_schema,
             refuse_surplus_parts=self.refuse_surplus_parts,
+            keep_part_count=self.keep_part_count,
         )

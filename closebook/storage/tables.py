@@ -43,7 +43,7 @@ def storable(rows: DataFrame) -> DataFrame:
     return renamed.withColumns({name: F.col(quote_name(name)).cast("string") for name in untyped})
 
 
-def _checksums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def checksums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Two sums of row hashes for each key, which don't depend on the order of the rows."""
     content = []
     for field in rows.schema:
@@ -147,7 +147,7 @@ class Table:
             return set()
         folders = [self.register.folder(name, write.write_id) for name in again]
         new = self._scan(write.schema, folders).select(*map(quote_name, old.columns))
-        same = _checksums(old, self.partition_by).intersect(_checksums(new, self.partition_by))
+        same = checksums(old, self.partition_by).intersect(checksums(new, self.partition_by))
         return {self.partition(row[: len(self.partition_by)]) for row in same.collect()}
 
     def _replace(self, write: Write, partitions: set[str], notes: dict, marks: dict | None) -> None:
