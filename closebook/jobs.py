@@ -19,7 +19,7 @@ from zoneinfo import ZoneInfo
 from closebook import models, plans, streaming
 from closebook.cli import add_settings_arguments, log_progress
 from closebook.functions.clock import BUSINESS_ZONE
-from closebook.plans import extracts
+from closebook.plans import extracts, handover
 from closebook.session import session_builder
 from closebook.settings import Settings
 from closebook.storage.runs import Run
@@ -65,11 +65,16 @@ _FROM_SETTINGS = (
     "prefix",
     "catalog_schema",
     "refuse_surplus_parts",
+    "keep_part_count",
+    "report_dir",
 )
 
 # These read the environment's database, or else Spark's catalog, and no data folder.
 _SOURCE_JOBS = {job.__name__: job for job in (extracts.table_scan, extracts.snapshot_schema)}
 
+# These read only what other jobs have written.
+_OUTPUT_JOBS = {job.__name__: job for job in (handover.hand_over_reports, handover.verify_handover)}
+
 
 def _option(parameter: inspect.Parameter) -> dict:
     """How the command line takes a job's parameter."""
@@ -113,7 +118,7 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a job. One that has no output of its own gets its result saved as ``results/<job>``."""
-    jobs = all_jobs() | _SOURCE_JOBS
+    jobs = all_jobs() | _SOURCE_JOBS | _OUTPUT_JOBS
     parser = _parser(jobs)
     args = parser.parse_args(argv)
     try:
@@ -121,7 +126,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         settings = Settings.load(args.environment, args.settings, **places)
     except (ValueError, OSError) as error:
         parser.error(str(error))
-    if not settings.data_dir and args.job not in _SOURCE_JOBS:
+    if not settings.data_dir and args.job not in _SOURCE_JOBS | _OUTPUT_JOBS:
         parser.error(f"{args.environment} has no data_dir")
 
     log_progress()

@@ -5,11 +5,13 @@ an object store needs credentials that pyarrow can find on every executor. The m
 nothing else from the package and travels with each task.
 """
 
+import hashlib
 import posixpath
 import re
+import shutil
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
 
 import pyarrow as pa
@@ -79,3 +81,23 @@ def put_in_place(draft: str, path: str) -> None:
     """Make a finished draft the file at a path, in one step."""
     system, name = _locate(path)
     system.move(_locate(draft)[1], name)
+
+
+def copy_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copy each row's ``source`` to its ``path``, and give the rows back."""
+    for batch in batches:
+        for source, path in zip(batch["source"].to_pylist(), batch["path"].to_pylist()):
+            with open_file(source) as original, create_file(path) as copy:
+                shutil.copyfileobj(original, copy, _BUFFER_BYTES)
+        yield batch
+
+
+def digest_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``path`` with its file's ``size`` and ``sha256``. No file is held whole."""
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        digest, size = hashlib.sha256(), 0
+        with open_file(path) as file:
+            while block := file.read(_BUFFER_BYTES):
+                digest.update(block)
+                size += len(block)
+        yield pa.record_batch({"path": [path], "size": [size], "sha256": [digest.hexdigest()]})
