@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.llm.arrays import Ragged
-from closebook.llm.chunks import ID_TYPE, ChunkEncoder
+from closebook.llm.chunks import ID_TYPE, ROOM, ChunkEncoder
 from closebook.llm.columns import valid_text
 from closebook.llm.tasks import kept_in_worker, with_computed
 from closebook.llm.transducer import StreamDecoder, Transducer
@@ -47,8 +47,8 @@ class Vocabulary:
 
 
 class _Codec:
-    def __init__(self, vocabulary: Vocabulary):
-        self._ranks = vocabulary.ranks()
+    def __init__(self, vocabulary: Vocabulary, room: int):
+        self._ranks, self._room = vocabulary.ranks(), room
         self._tokens = {rank: token for token, rank in self._ranks.items()}
 
     @cached_property
@@ -58,7 +58,7 @@ class _Codec:
         def encode_chunk(chunk: bytes) -> bytes:
             return b"".join([encode_piece(p.encode()) for p in _PIECES.findall(chunk.decode())])
 
-        return ChunkEncoder(partial(map, encode_chunk))
+        return ChunkEncoder(partial(map, encode_chunk), self._room)
 
     def decode(self, ids: Ragged) -> list[str]:
         decoder, texts = StreamDecoder(self._tokens), []
@@ -69,20 +69,21 @@ class _Codec:
         return texts
 
 
-def _codec(vocabulary: Vocabulary) -> _Codec:
+def _codec(vocabulary: Vocabulary, room: int = ROOM) -> _Codec:
     """Kept by a Python worker, so that its next tasks find the transitions already built."""
-    return kept_in_worker(_Codec, vocabulary)
+    return kept_in_worker(_Codec, vocabulary, room)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, room: int = ROOM) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens`` for each row's whole ``text``, repeated or not.
 
     A null or empty text has no ids. There are no special tokens: their names are ordinary text. A
-    very long text is encoded alone, with memory in proportion to its words.
+    very long text is encoded alone, with memory in proportion to its words. Each worker remembers
+    encoded words in ``room`` bytes, which changes the speed and never the ids.
     """
 
     def encoded(texts: pa.Array) -> list:
-        ids = _codec(vocabulary).encoder.encode(texts)
+        ids = _codec(vocabulary, room).encoder.encode(texts)
         return [ids.to_arrow(), ids.lengths]
 
     schema = "token_ids binary, n_tokens long"

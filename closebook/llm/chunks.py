@@ -18,7 +18,7 @@ from closebook.llm.words import Words, hash_words, is_space
 ID_TYPE = np.dtype("<u4")
 
 # Every core of an executor holds this many bytes of known chunks, outside the JVM's heap.
-_ROOM = 32 << 20
+ROOM = 32 << 20
 _LONGEST_REMEMBERED = 32
 
 # A known chunk has two bounds, and an index entry: the upper half of its hash above its place.
@@ -69,7 +69,7 @@ class ChunkEncoder:
     only says where to look, and the chunk found there is compared in full.
     """
 
-    def __init__(self, encode_chunks: Callable[[list[bytes]], Iterable[bytes]], room: int = _ROOM):
+    def __init__(self, encode_chunks: Callable[[list[bytes]], Iterable[bytes]], room: int = ROOM):
         self._encode_chunks, self._room = encode_chunks, room
         # Chunks and their ids alternate. The first is the empty chunk, at which every search ends.
         self._content = np.empty(room, np.uint8)

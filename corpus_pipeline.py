@@ -20,6 +20,9 @@ from closebook.llm.substring_dedup import remove_repeated_words
 from closebook.session import session_builder
 from closebook.storage.scratch import materialize
 
+# By the last stage an executor's heap is at its fullest, so the encoder remembers fewer words.
+_ENCODER_ROOM = 16 << 20
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the labelled languages.
@@ -57,7 +60,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add every row's ``token_ids`` and ``n_tokens``. A null or empty text has none."""
-    return bpe.encode(docs, bpe.Vocabulary.load(spark, RANK_FILE))
+    return bpe.encode(docs, bpe.Vocabulary.load(spark, RANK_FILE), _ENCODER_ROOM)
 
 
 STAGES = [
