@@ -8,6 +8,7 @@ one summary row per slice. The results are exactly those of a window over the wh
 
 from collections import Counter
 from collections.abc import Sequence
+from math import ceil
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -25,6 +26,9 @@ _SLICE, _POSITION = "_slice", "_position"
 # monotonically_increasing_id counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
+# A task holds its slice once for each sort and window, at some hundred bytes a row in all.
+_SLICE_ROWS = 500_000
+
 
 class Measure(NamedTuple):
     """Something to learn from the rows strictly before, or strictly after, a row in its group."""
@@ -75,6 +79,14 @@ def first_after(value: Column | str) -> Measure:
     return Measure(column(value), summed=False, before=False)
 
 
+def _slice_count(rows: DataFrame) -> int:
+    """Enough slices that more rows make more tasks and not larger ones, whatever the session has.
+
+    The rows are counted, since Spark's estimate is of compressed files and overlooks an explode.
+    """
+    return max(task_count(rows), ceil(rows.count() / _SLICE_ROWS))
+
+
 def _sort(rows: DataFrame, slices: int, *columns: str, distinct: bool = False) -> DataFrame:
     """Sort into slices of equal row counts. ``orderBy`` would even out their compressed bytes."""
     ranged = rows.repartitionByRange(slices, *columns)
@@ -103,7 +115,7 @@ def scan_large_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
 ) -> DataFrame:
     """``scan_small_groups`` for groups of any size, whose rows the order must tell apart."""
-    slices = task_count(rows)
+    slices = _slice_count(rows)
     sliced = _pin(_sort(rows, slices, *keys, *order))
 
     # Only a group that opens a slice can span several, so both summaries have at most two rows
@@ -166,7 +178,7 @@ def number_rows(
     """
     if (keys or distinct) and not order:
         raise ValueError("groups and copies need an order to be gathered by")
-    ordered = _sort(rows, task_count(rows), *keys, *order, distinct=distinct) if order else rows
+    ordered = _sort(rows, _slice_count(rows), *keys, *order, distinct=distinct) if order else rows
     sliced = _pin(ordered)
 
     pieces = sliced.groupBy(*keys, _SLICE).agg(F.count("*").alias("_rows"), F.max(_POSITION))

@@ -19,7 +19,7 @@ from closebook.plans.facts import (
 )
 from closebook.plans.requests import accepted
 from closebook.sources.tables import load_tables
-from closebook.storage.scratch import output_folder
+from closebook.storage.scratch import materialize, output_folder
 from closebook.storage.tables import save_table
 
 # Quantiles of the delays are off by at most one in this many ranks.
@@ -130,8 +130,10 @@ def measure_shortfalls(requests: DataFrame, payments: DataFrame) -> DataFrame:
         "request_id",
         "run_date",
     )
+    # The timeline is counted, sampled and then sorted. Copies are dropped once for all three.
+    paid = materialize(each_payment(payments, "paid_at", "amount", "loaded_at"))
     loads = (
-        assign_runs(each_payment(payments, "paid_at", "amount", "loaded_at"), "paid_at")
+        assign_runs(paid, "paid_at")
         .withColumnsRenamed({"run_date": "due_date", "loaded_at": "moment"})
         .drop("paid_at")
     )

@@ -69,6 +69,22 @@ def test_scan_groups_splits_the_hot_group(settings, lopsided, probed):
     assert largest_share(scanned.where("n >= 0")) < 0.2
 
 
+@pytest.mark.parametrize("scanned", [False, True])
+def test_slices_stay_small_when_rows_outgrow_their_estimate(spark, settings, monkeypatch, scanned):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    pinned, write = [], ordered.materialize
+    monkeypatch.setattr(ordered, "materialize", lambda r: pinned.append(write(r)) or pinned[-1])
+    rows = spark.range(1100).selectExpr("explode(sequence(1000 * id + 1, 1000 * id + 1000)) n")
+    if scanned:
+        summed = ordered.scan_large_groups(rows, [], ["n"], before=ordered.sum_before(F.lit(1)))
+        numbered = summed.withColumn("row_no", F.col("before") + 1)
+    else:
+        numbered = ordered.number_rows(rows, order=["n"])
+
+    assert numbered.where("row_no = n").count() == 1_100_000
+    assert max(size for _, size in pinned[-1].groupBy("_slice").count().collect()) < 550_000
+
+
 def test_number_rows_equals_a_window(lopsided):
     wanted = lopsided.select("*", F.row_number().over(Window.partitionBy("key").orderBy("id")))
     numbered = ordered.number_rows(lopsided, ["key"], ["id"])
