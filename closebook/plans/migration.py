@@ -59,6 +59,9 @@ def template_rows(
     source: Source, template: str, runs: DataFrame, comparison: Comparison
 ) -> list[DataFrame]:
     """What a template returns for each of some runs. Spark or a database may evaluate it."""
+    bounded = runs.withColumn("bounds", period(F.col("schedule_type"), "run_date")).collect()
+    if isinstance(source, SparkTables):
+        source = source.repeated(len(bounded))
 
     def evaluate(run: Row) -> DataFrame:
         rows = source.query(bind(template, Period(run.bounds.start_time, run.bounds.end_time)))
@@ -66,8 +69,7 @@ def template_rows(
         dated = rows.hint("rebalance").withColumns({name: F.lit(run[name]) for name in RUN_COLUMNS})
         return materialize(comparison.of(dated))
 
-    bounded = runs.withColumn("bounds", period(F.col("schedule_type"), "run_date"))
-    return side_by_side(runs.sparkSession, evaluate, bounded.collect())
+    return side_by_side(runs.sparkSession, evaluate, bounded)
 
 
 def match_rows(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,10 +1,11 @@
 """SQL templates: a report is a file ``<report>_template.sql`` with tokens for its period."""
 
 import re
+from copy import copy
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from threading import Lock
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -69,6 +70,10 @@ def load_templates(spark: SparkSession, folder: str | None = None) -> dict[str,
     return {name.removesuffix(SUFFIX): files.read_text(name) for name in files.glob(f"*{SUFFIX}")}
 
 
+def _cloned(spark: SparkSession) -> SparkSession:
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+
+
 class SparkTables:
     """Evaluates templates as Spark SQL over a data folder's tables and those of the catalog.
 
@@ -85,7 +90,7 @@ class SparkTables:
         loaded_before: datetime | None = None,
         standard_sql: bool = False,
     ):
-        self.session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        self.session = _cloned(spark)
         unchosen = {n: v for n, v in _SKEW_SETTINGS.items() if spark.conf.get(n, None) is None}
         dialect = _STANDARD_SQL if standard_sql else {}
         for name, value in (unchosen | _TEMPLATE_SETTINGS | dialect).items():
@@ -98,6 +103,20 @@ class SparkTables:
         }
         self._opening = Lock()
 
+    def repeated(self, times: int) -> Self:
+        """The same tables, for a template that is evaluated many times, such as once per past run.
+
+        Every query collects its broadcast tables on the driver anew. So the evaluations share the
+        session's broadcast threshold, and a table beyond that share is joined on the executors.
+        """
+        other = copy(self)
+        with self._opening:
+            other.session, other._unopened = _cloned(self.session), dict(self._unopened)
+        threshold = self.session._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+        other.session.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold // max(times, 1))
+        other.session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", -1)
+        return other
+
     def _open_tables(self, sql: str) -> None:
         """Open only tables whose name occurs in the query, as each one costs a file listing."""
         with self._opening:

@@ -1,12 +1,15 @@
 """The comparison of a user's templates with the built-in reports follows the templates' text."""
 
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from closebook.operators.runs import run_calendar
+from closebook.plans import migration
 from closebook.plans.migration import report_migration_check
-from closebook.sources.templates import bind, period_of
+from closebook.sources.templates import SparkTables, bind, period_of
 from closebook.storage.tables import Table
 from tests.compare import duck
 from tests.tables import OLD_TEMPLATES, write_tables
@@ -89,3 +92,30 @@ def test_the_old_rows_are_those_that_another_engine_gets_from_the_text(spark, sa
             bound = bind(template["sql_text"], period_of(spark, "weekly", run.run_date))
             assert run.old_rows == duck(sample_dir, bound).num_rows > 0
             assert run.old_rows == run.agreeing_rows + run.old_only + run.differs
+
+
+def test_a_joined_table_is_not_broadcast_again_for_every_run(
+    spark, settings, data_dir, monkeypatch, capsys
+):
+    size = spark.read.parquet(f"{data_dir}/claims.parquet").select("_metadata.file_size").first()[0]
+    limits = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    settings(dict.fromkeys(limits, str(size)))
+    watched = Mock(wraps=migration.materialize)
+    monkeypatch.setattr(migration, "materialize", watched)
+    source = SparkTables(spark, data_dir, standard_sql=True)
+    template, comparison = OLD_TEMPLATES["cust_loss"], migration.COMPARISONS["cust_loss"]
+
+    def evaluate(last_run: date) -> tuple[set, int]:
+        watched.reset_mock()
+        runs = run_calendar(spark, ["monthly"], FEBRUARY, last_run)
+        february, *_ = migration.template_rows(source, template, runs, comparison)
+        broadcasting = 0
+        for (rows,), _ in watched.call_args_list:
+            rows.collect()
+            rows.explain()
+            broadcasting += "BroadcastExchange" in capsys.readouterr().out
+        return set(february.collect()), broadcasting
+
+    among_many, broadcasting = evaluate(date(2025, 1, 1))
+    assert (len(among_many), watched.call_count, broadcasting) == (3, 12, 0)
+    assert evaluate(FEBRUARY) == (among_many, 1)
