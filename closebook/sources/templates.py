report_migration_check: scan a template's tables once, not per run

Symptom: Comparing 24 months read the payments and the claim transactions 24 times each, and the tables joined to them as often.
Evidence: Spark skips no Parquet data by a wall-time filter, so every run's scan read all months. On 0.09 GB the event log shows 85.1 million rows read in 374 stages, 139 of them scans.
Fix: The runs share their scans. The rows and columns that their plans need are copied once by month, each run opens only its months, and four runs make one plan, which reads a joined table once. The templates run as written.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2278 -> 1623 s, shuffle 8.65 -> 8.81 GB, spill 0.00 -> 0.00 GB, read 11.47 -> 3.93 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 527 -> 527 MB; at 6 GB of input CPU 6562 -> 5832 s, shuffle 55.46 -> 56.47 GB, spill 0.00 -> 0.00 GB, read 69.99 -> 24.82 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 709 -> 709 MB; with hot keys, at 1 GB of input CPU 1811 -> 1379 s, shuffle 8.80 -> 8.95 GB, spill 0.00 -> 0.00 GB, read 11.35 -> 3.89 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 527 -> 527 MB.

@@ -1,6 +1,7 @@
 """SQL templates: a report is a file ``<report>_template.sql`` with tokens for its period."""
 
 import re
+from collections.abc import Sequence
 from copy import copy
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from closebook.functions.clock import BUSINESS_ZONE
 from closebook.functions.periods import period
-from closebook.session import local_frame
+from closebook.session import local_frame, side_by_side
+from closebook.sources.scans import file_scans, split_by_month
 from closebook.storage.files import Folder
 
 SUFFIX = "_template.sql"
@@ -101,6 +103,7 @@ class SparkTables:
             name.removesuffix(".parquet").lower(): f"{folder.path}/{name}"
             for name in folder.glob("*.parquet")
         }
+        self._names = sorted(self._unopened)
         self._opening = Lock()
 
     def repeated(self, times: int) -> Self:
@@ -135,3 +138,22 @@ class SparkTables:
         self._open_tables(sql)
         self.session.sql(f"DESCRIBE QUERY\n{sql}")
         return self.session.sql(sql)
+
+    def queries(self, texts: Sequence[str]) -> list[DataFrame]:
+        """The results of several queries, such as those of one template for several periods.
+
+        A table of which each wants a stretch of time is scanned once, into a copy by month. Every
+        query then runs as it is written, but opens only its own months.
+        """
+        results = side_by_side(self.session, self.query, texts)
+        scans = side_by_side(self.session, file_scans, results)
+        with self._opening:
+            session = _cloned(self.session)
+            tables = {n: session.table(f"`{n}`") for n in self._names if n not in self._unopened}
+        stand_ins = {name: split_by_month(table, scans) for name, table in tables.items()}
+        for position, sql in enumerate(texts):
+            if any(position in own for own in stand_ins.values()):
+                for name, table in tables.items():
+                    stand_ins[name].get(position, table).createOrReplaceTempView(f"`{name}`")
+                results[position] = session.sql(sql)
+        return results

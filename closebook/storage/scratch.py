@@ -1,7 +1,7 @@
 """Working space in the folder that the cluster shares, so that it outlives any executor."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -46,7 +46,7 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Compute rows once and carry on from a written table.
 
     That cuts the lineage, fixes anything that could differ on a retry, and gives later joins the
@@ -56,7 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "rows")
     with session_settings(spark, _FREE_SHUFFLES):
-        rows.write.mode("errorifexists").parquet(path)
+        rows.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
 
     made = spark._jvm.org.apache.hadoop.fs.Path(path)
     system = made.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -1,5 +1,6 @@
 """The comparison of a user's templates with the built-in reports follows the templates' text."""
 
+import re
 from datetime import date, datetime
 from unittest.mock import Mock
 
@@ -32,7 +33,7 @@ def data_dir(tmp_path_factory) -> str:
             for n, (claim_id, time, amount) in enumerate([*booked, (1, datetime(2024, 2, 9), 1)])
         ],
         "claims": [{"claim_id": n, "customer_id": n} for n in (1, 2)],
-        "policyholders": [],
+        "policyholders": [{"customer_id": 1}],
     }
     return write_tables(tmp_path_factory.mktemp("migration"), tables)
 
@@ -119,3 +120,22 @@ def test_a_joined_table_is_not_broadcast_again_for_every_run(
     among_many, broadcasting = evaluate(date(2025, 1, 1))
     assert (len(among_many), watched.call_count, broadcasting) == (3, 12, 0)
     assert evaluate(FEBRUARY) == (among_many, 1)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_runs_share_the_scans_of_their_tables(spark, data_dir, tmp_path, monkeypatch, capsys):
+    watched = Mock(wraps=migration.materialize)
+    monkeypatch.setattr(migration, "materialize", watched)
+    joining = OLD_TEMPLATES["payment"].replace(
+        "FROM payments", "FROM payments LEFT JOIN policyholders USING (customer_id)"
+    )
+    joining = joining.replace("amount FROM", "amount, territory FROM")
+    found = check(spark, data_dir, tmp_path, {"payment": joining})
+    assert [row[2:4] for row in found] == [(2, "new_only"), (3, "new_only")]
+
+    (three_runs,) = (rows for (rows,), _ in watched.call_args_list if "verdict" not in rows.columns)
+    assert not any("payments.parquet" in file for file in three_runs.inputFiles())
+    three_runs.collect()
+    three_runs.explain()
+    final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert len(re.findall("FileScan parquet .*territory", final_plan)) == 1
