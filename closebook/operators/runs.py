@@ -86,6 +86,14 @@ def in_spans(time: str, spans: Sequence[tuple[Column, Column]]) -> Column:
     return reduce(lambda a, b: a | b, inside, F.lit(False))
 
 
+def on_days_of(rows: DataFrame, time: str, runs: DataFrame) -> DataFrame:
+    """The rows of the days that some runs' periods touch. The calendar bounds the broadcast."""
+    bounds = periods.period(F.col("schedule_type"), "run_date")
+    first, last = (bounds[name].cast("date") for name in ("start_time", "end_time"))
+    days = runs.select(F.explode(F.sequence(first, last)).alias("_day")).distinct()
+    return rows.join(F.broadcast(days), F.col(time).cast("date") == F.col("_day"), "left_semi")
+
+
 def assign_runs(
     rows: DataFrame,
     time: str,

@@ -1,7 +1,7 @@
 """Many runs of the two reports in one job: a scan of the sources serves all periods at once."""
 
 from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from datetime import date, datetime, timezone
 from functools import partial
 from itertools import pairwise
@@ -21,13 +21,14 @@ from closebook.operators.runs import (
     covering_spans,
     in_runs,
     in_spans,
+    on_days_of,
     run_calendar,
     to_date,
     union_all,
 )
-from closebook.plans.facts import each_payment, each_transaction, sum_by_owner
+from closebook.plans.facts import each_payment, each_transaction, paid_run, sum_by_owner
 from closebook.plans.requests import accepted, quarantine_requests
-from closebook.session import local_frame, side_by_side
+from closebook.session import in_smaller_tasks, local_frame, side_by_side
 from closebook.sources.loads import Load
 from closebook.sources.tables import load_table, load_tables
 from closebook.storage.runs import RUN_SCHEMA, Run, RunStore
@@ -48,8 +49,13 @@ def payment_report_rows(
     policyholders: DataFrame,
     schedules: Sequence[str],
     between: tuple[date, date] | None = None,
+    gathered: bool = False,
 ) -> DataFrame:
-    """The rows of every run of the payment report, or of the runs due between two dates."""
+    """The rows of every run of the payment report, or of the runs due between two dates.
+
+    ``gathered`` rows can be stored as they lie. They are brought together by week before they are
+    repeated for each schedule, so a payment is shuffled once for all its runs.
+    """
     if between:
         payments = payments.where(in_runs("paid_at", schedules, *between))
     rows = each_payment(payments, "paid_at", "customer_id", "amount", "status")
@@ -57,6 +63,9 @@ def payment_report_rows(
     named = look_up(rows, names, "customer_id", "payment_id", source=payments).select(
         "payment_id", "paid_at", "customer_id", "customer_name", "amount", "status"
     )
+    if gathered:
+        by_week = named.withColumn("week", paid_run(WEEKLY)).hint("rebalance", "week").drop("week")
+        named = in_smaller_tasks(by_week, len(schedules))
     return assign_runs(named, "paid_at", schedules, between)
 
 
@@ -88,11 +97,14 @@ def _schedules_of(runs: DataFrame) -> list[str]:
 
 
 def payment_rows_around(
-    payments: DataFrame, policyholders: DataFrame, runs: DataFrame
+    payments: DataFrame, policyholders: DataFrame, runs: DataFrame, gathered: bool = False
 ) -> DataFrame:
     """The payment report's rows of some runs, and perhaps of others. Only their times are read."""
     near = payments.where(in_spans("paid_at", covering_spans(runs)))
-    return payment_report_rows(near, policyholders, _schedules_of(runs))
+    if gathered:
+        # Spans may cover much more than scattered runs, and the rest isn't worth gathering.
+        near = on_days_of(near, "paid_at", runs)
+    return payment_report_rows(near, policyholders, _schedules_of(runs), gathered=gathered)
 
 
 def loss_rows_through(transactions: DataFrame, claims: DataFrame, runs: DataFrame) -> DataFrame:
@@ -260,14 +272,17 @@ def _within_calendar(due: Column) -> Column:
 
 
 def serve_requests(
-    requests: DataFrame, reports: Mapping[str, Callable[[DataFrame], DataFrame]], out_dir: str
+    requests: DataFrame,
+    reports: Mapping[str, Callable[[DataFrame], DataFrame]],
+    out_dir: str,
+    gathered: Collection[str] = (),
 ) -> DataFrame:
     """Store every period that a queue asks for, and enter each request in ``request_manifest``.
 
     ``reports`` has for each report a function from runs to their rows. Requests for one period
     share its rows, stored under its due date; the manifest's ``rows_folder`` leads there, and is
     null for an empty report. The requested periods stay in the cluster: only the names of the runs
-    that have stored rows leave it.
+    that have stored rows leave it. The reports named in ``gathered`` are stored without a shuffle.
     """
     spark = requests.sparkSession
     quarantine_requests(requests, out_dir)
@@ -296,7 +311,8 @@ def serve_requests(
         asked = wanted.where(F.col("report_type") == report)
         due = asked.select("schedule_type", F.col("due_date").alias("run_date"))
         rows = reports[report](asked).withColumn("run_date", _within_calendar(F.col("run_date")))
-        store.replace_runs(rows.join(due, RUN_COLUMNS, "left_semi"), names(runs_with_rows()))
+        rows = rows.join(due, RUN_COLUMNS, "left_semi")
+        store.replace_runs(rows, names(runs_with_rows()), gathered=report in gathered)
         filled = runs_with_rows()
         counted = count_runs(store.read_runs(names(filled)), filled)
         named = counted.withColumns({"report_type": F.lit(report), "due_date": F.col("run_date")})
@@ -318,11 +334,11 @@ def report_request_batch(
     paid = load_tables(spark, data_dir, "payments", "policyholders")
     lost = load_tables(spark, data_dir, "claim_transactions", "claims")
     reports = {
-        PAYMENT: partial(payment_rows_around, *paid),
+        PAYMENT: partial(payment_rows_around, *paid, gathered=True),
         CUST_LOSS: partial(loss_rows_through, *lost),
     }
     requests = load_table(spark, data_dir, "report_requests")
-    manifest = serve_requests(requests, reports, output_folder(spark, out_dir))
+    manifest = serve_requests(requests, reports, output_folder(spark, out_dir), gathered=[PAYMENT])
     return manifest.drop("due_date", "rows_folder")
 
 

@@ -1,5 +1,6 @@
 """The Spark session, and the little that the jobs ask of it."""
 
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -55,6 +56,22 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.unset(name)
 
 
+def in_smaller_tasks(rows: DataFrame, times: int) -> DataFrame:
+    """The same rows in a copy of their session, which aims at that many times smaller tasks.
+
+    Spark sizes a task by the bytes that it fetches, and overlooks what an explode makes of them.
+    """
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    rows.createTempView(view)
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    moved = session.table(view)
+    spark.catalog.dropTempView(view)
+    size = spark._jvm.org.apache.spark.sql.internal.SQLConf.ADVISORY_PARTITION_SIZE_IN_BYTES()
+    usual = spark._jsparkSession.sessionState().conf().getConf(size)
+    session.conf.set(size.key(), max(usual // times, 1))
+    return moved
+
+
 def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
     """A DataFrame of a job's parameters or bookkeeping. Spark knows its exact size."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -74,14 +74,19 @@ class RunStore(Table):
         return self.read(run.partition for run in runs)
 
     def replace_runs(
-        self, rows: DataFrame, runs: Iterable[Run] = (), marks: dict | None = None, **notes
+        self,
+        rows: DataFrame,
+        runs: Iterable[Run] = (),
+        marks: dict | None = None,
+        gathered: bool = False,
+        **notes,
     ) -> None:
         """Replace every run that has rows here or is named in ``runs``, and no other.
 
         A named run without rows becomes empty. A run whose rows are the same as before keeps its
         files, so repeating a job leaves the store as it was. ``notes`` are recorded with each run.
         """
-        self._publish(self.stage(rows), runs, marks, notes)
+        self._publish(self.stage(rows, gathered), runs, marks, notes)
 
     def replace_run(self, rows: DataFrame, run: Run) -> None:
         """Replace one run by any query's result. Jobs may do so for different runs at once."""

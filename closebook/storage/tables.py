@@ -123,13 +123,17 @@ class Table:
         schema, folders = self.register.contents(partitions)
         return self._scan(schema, folders).select([quote_name(name) for name in schema.names])
 
-    def stage(self, rows: DataFrame) -> Write:
-        """Write rows without publishing them. Spark splits large partitions over several tasks."""
+    def stage(self, rows: DataFrame, gathered: bool = False) -> Write:
+        """Write rows without publishing them. Spark splits large partitions over several tasks.
+
+        Rows are ``gathered`` if each partition's lie in few tasks already, and need no shuffle.
+        """
         write_id = self.register.new_write_id()
         if not self.partition_by:
             self._writer(rows).save(self.register.folder("", write_id))
             return Write(write_id, [""], rows.schema)
-        spread = self._placed(rows).hint("rebalance", *self.partition_by)
+        placed = self._placed(rows)
+        spread = placed if gathered else placed.hint("rebalance", *self.partition_by)
         with session_settings(rows.sparkSession, ALL_CORES):
             writer = self._writer(spread.withColumn(WRITE_ID, F.lit(write_id)))
             writer.partitionBy(*self.partition_by, WRITE_ID).mode("append").save(self.path)
