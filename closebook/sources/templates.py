report_folder_publish: evaluate a report once for all environments

Symptom: dev and prod evaluated the same six reports over the same rows, and every schedule scanned the payments again.
Evidence: On the smallest tables the job read 246,575 rows in 98 scans and 248 stages. On 0.09 GB it read 20.7 million rows, with eight scans of each source table.
Fix: run_together evaluates equal queries once for jobs over the same folder as of the same load, and their periods share one scan of the payments. Each run still writes its own workbooks and notice.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 861 -> 936 s, shuffle 1.74 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 1.93 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2539 -> 2537 s, shuffle 12.95 -> 8.52 GB, spill 0.00 -> 0.00 GB, read 25.46 -> 11.56 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 1 GB of input CPU 1154 -> 794 s, shuffle 1.61 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 1.90 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -104,6 +104,7 @@ class SparkTables:
             for name in folder.glob("*.parquet")
         }
         self._names = sorted(self._unopened)
+        self.origin = spark, folder.path, loaded_before, standard_sql
         self._opening = Lock()
 
     def repeated(self, times: int) -> Self:
